@@ -22,10 +22,15 @@ class LinearModel:
 
     ``slopes`` maps each feature column to the name of its coefficient column. With constant or
     collinear features the fit takes the best slopes of least Euclidean length.
+
+    ``guess`` may name a column with a rough first slope, constant within each fit. Only what it
+    leaves unexplained is then solved for, which keeps an almost perfect fit accurate even when
+    its features are almost collinear.
     """
 
     label: str
     slopes: Mapping[str, str]
+    guess: str | None = None
 
     @property
     def coefficients(self) -> list[str]:
@@ -51,6 +56,8 @@ class LinearModel:
         if where:
             terms = [f"if({where}, {term}, NULL)" for term in terms]
         aggregates = {f"_mean{a}": f"avg({term})" for a, term in enumerate(terms)}
+        if self.guess:
+            terms[-1] = f"{terms[-1]} - {self.guess} * {terms[0]}"
         for a in range(len(self.slopes)):
             for b in range(a, len(terms)):
                 aggregates[f"_cov{a}_{b}"] = f"covar_pop({terms[a]}, {terms[b]})"
@@ -76,6 +83,9 @@ class LinearModel:
         )
         for feature in range(label):
             rows = _take_out(rows, feature, range(feature + 1, label + 1))
+            if self.guess and feature == 0:
+                first = f"_weight{label}_0"
+                rows = _assign(rows, {first: f"{first} + if(_varies, {self.guess}, 0D)"})
         explained = " + ".join(f"_weight{label}_{i} * _mean{i}" for i in range(label))
         return rows.selectExpr(
             *kept,

@@ -149,29 +149,36 @@ def roll_forward(origins: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return origins
 
 
-def row_per_step(horizon: int = HORIZON, **columns: str) -> Column:
+def row_per_step(steps: range, **columns: str) -> Column:
     """Generator of one row per ``step``; ``{step}`` in each SQL expression is its number."""
 
     def row(step: int) -> str:
         fields = (f"{sql.format(step=step)} AS {name}" for name, sql in columns.items())
         return f"struct({step}L AS step, {', '.join(fields)})"
 
-    return F.expr(f"inline(array({', '.join(map(row, range(1, horizon + 1)))}))")
+    return F.expr(f"inline(array({', '.join(map(row, steps))}))")
 
 
-def forecast_steps(horizon: int = HORIZON, **columns: str) -> Column:
+def forecast_steps(steps: range, **columns: str) -> Column:
     """Generator of ``step``, ``month`` and ``forecast`` from the output of :func:`roll_forward`."""
     month = "add_months(last_month, {step})"
-    return row_per_step(horizon, month=month, forecast="forecast_{step}", **columns)
+    return row_per_step(steps, month=month, forecast="forecast_{step}", **columns)
+
+
+def forecast_paths(
+    features: DataFrame, keys: Sequence[str] = SERIES, horizon: int = HORIZON
+) -> DataFrame:
+    """One row per series with its model refitted on all rows and rolled forward from the last."""
+    moments = features.groupBy(*keys).agg(*SERIES_MODEL.moments(), *_latest_origin())
+    return roll_forward(SERIES_MODEL.solve(moments), horizon)
 
 
 def recursive_forecast(
     features: DataFrame, keys: Sequence[str] = SERIES, horizon: int = HORIZON
 ) -> DataFrame:
     """One row per series and step after its own last month, with the ``last_price`` seen."""
-    moments = features.groupBy(*keys).agg(*SERIES_MODEL.moments(), *_latest_origin())
-    paths = roll_forward(SERIES_MODEL.solve(moments), horizon)
-    return paths.select(*keys, forecast_steps(horizon), "last_price")
+    paths = forecast_paths(features, keys, horizon)
+    return paths.select(*keys, forecast_steps(range(1, horizon + 1)), "last_price")
 
 
 def series_outlook(

@@ -73,7 +73,8 @@ def region_weather_monthly(region_weather: DataFrame) -> DataFrame:
 
 def join_weather(monthly: DataFrame, weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of monthly ``weather``; uncovered months get nulls."""
-    return monthly.join(_calendar_lookup(weather, by), [*by, "month"], "left")
+    joined = monthly.join(_calendar_lookup(weather, by), [*by, "month"], "left")
+    return joined.select(*dict.fromkeys(monthly.columns + weather.columns))
 
 
 def join_cpi(monthly: DataFrame, cpi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
