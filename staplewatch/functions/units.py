@@ -7,14 +7,22 @@ from staplewatch.functions.numbers import as_column, finite
 from staplewatch.functions.parsing import DECIMAL, matches
 
 KILOGRAM = "KG"
+BAG_SUFFIX = " KG"
 
 
 def kilograms(unit: Column | str) -> Column:
     """Weight of one unit: 1 for 'KG', n for 'n KG', null for counts, volumes and misspellings."""
     unit = as_column(unit)
-    amount = F.replace(unit, F.lit(f" {KILOGRAM}"))
+    # Nearly all bags are as plain as '90 KG'. Read as '90e0', only a true decimal survives the
+    # cast, which spares them the regular expression: a third of the time of a monthly roll-up.
+    is_plain = unit.endswith(BAG_SUFFIX) & (unit >= "0") & (F.octet_length(unit) < 20)
+    plain = F.replace(unit, F.lit(BAG_SUFFIX), F.lit("e0")).try_cast("double")
+    amount = F.replace(unit, F.lit(BAG_SUFFIX))
     is_bag = unit.endswith(KILOGRAM) & matches(amount, f" *{DECIMAL} *")
-    return finite(F.when(unit == KILOGRAM, 1.0).when(is_bag, amount.try_cast("double")))
+    return F.coalesce(
+        F.when(unit == KILOGRAM, 1.0).when(is_plain, plain),
+        F.when(is_bag, finite(amount.try_cast("double"))),
+    )
 
 
 def per_kilogram(price: Column | str = "price", unit: Column | str = "unit") -> Column:

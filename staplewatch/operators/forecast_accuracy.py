@@ -96,8 +96,10 @@ def forecast_band(
     misses = [
         f"percentile(try_divide(abs(actual_{s} - forecast_{s}), _level), {coverage}D)" for s in steps
     ]
+    # A hair more per step keeps rounding error from making an equally wide band look narrower.
+    hair = f"{NOISE} * max_by({' + '.join(f'abs(forecast_{s})' for s in steps)} + _level, month)"
     widths = [
-        f"max_by(_level, month) * greatest({NOISE}, {', '.join(misses[:s])}) AS width_{s}"
+        f"max_by(_level, month) * greatest(0D, {', '.join(misses[:s])}) + {s} * {hair} AS width_{s}"
         for s in steps
     ]
     latest = [f"max_by(forecast_{s}, month) AS forecast_{s}" for s in steps]

@@ -38,10 +38,13 @@ def stratified_sample(
     picks = (
         join_on_key(drawn, populations, [stratum], "inner")
         .groupBy("fingerprint", "population")
-        .agg(F.collect_list("draw").alias("_draws"))
+        .agg(F.collect_list(F.col("draw").cast("long")).alias("_draws"))
     )
+    quote = F.struct(*rows.columns, "_draws", "population")
     return (
         hashed.join(broadcast_if_small(picks), "fingerprint")
-        .dropDuplicates(["fingerprint"])
-        .select(*rows.columns, F.explode(F.col("_draws").cast("array<long>")).alias("draw"), "population")
+        .groupBy("fingerprint")
+        .agg(F.first(quote).alias("quote"))
+        .select("quote.*")
+        .select(*rows.columns, F.explode("_draws").alias("draw"), "population")
     )

@@ -65,7 +65,9 @@ def write_stages(
         # Sorted files let a lookup skip the pages of other commodities and regions.
         return draft.write(MART, rows.sortWithinPartitions(*by, "commodity", "region", "month"))
 
+    # The new mart holds no updates yet, whatever had been merged or streamed into the old one.
     draft.withdraw(MART_UPDATES)
+    draft.streams.pop(MART, None)
     mart, _, _ = run_together(
         draft.spark,
         write_mart,
@@ -138,6 +140,11 @@ def all_tables(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return ensure_mart(Warehouse(spark, target), MartSources.read(spark, data_dir), ALL_STAGES)
 
 
+def rebuild_all_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace every stored stage from the sources as they are now, and report the row counts."""
+    return rebuild_tables(Warehouse(spark, target), MartSources.read(spark, data_dir))
+
+
 def regional_weather_mart(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,12 @@
 """Paths on whatever file system the session can reach, through Hadoop's API."""
 
+from collections.abc import Mapping
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from staplewatch.errors import BuildError
+
 
 class Location:
     """A file or folder, for the small bookkeeping that DataFrame readers and writers lack."""
@@ -32,9 +37,14 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
+        """The file's content. Raises ``ValueError`` if it is corrupt."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            raise ValueError(f"{self.path} fails its checksum") from error
         finally:
             stream.close()
 
@@ -54,3 +64,10 @@ class Location:
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+def require_paths(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Stop with one message that names every source whose path does not exist."""
+    missing = {name: path for name, path in paths.items() if not Location(spark, path).exists()}
+    if missing:
+        raise BuildError(f"Missing {', '.join(missing)}: nothing at {', '.join(missing.values())}.")

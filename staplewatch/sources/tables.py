@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staplewatch.errors import BuildError
 from staplewatch.schemas import SOURCE_SCHEMAS
-from staplewatch.sources.folders import Location
+from staplewatch.sources.folders import Location, require_paths
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,9 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several source tables, or stop with one message that names all the missing ones."""
-    missing = [name for name in names if not Location(spark, table_path(data_dir, name)).exists()]
-    if missing:
-        raise BuildError(f"Source tables not found in {data_dir}: {', '.join(missing)}.")
+    require_paths(spark, {name: table_path(data_dir, name) for name in names})
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -34,6 +31,6 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, table_path(data_dir, name)).is_folder():
         return reader.parquet(table_path(data_dir, name))
-    read_tables(spark, data_dir, name)
+    require_paths(spark, {name: table_path(data_dir, name)})
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -43,8 +44,15 @@ class StoredTable:
     key: Sequence[str] = ()
 
 
+class StreamPosition(NamedTuple):
+    """The checkpoint folder of the stream that feeds a table, and the last batch in the table."""
+
+    checkpoint: str
+    batch: int = -1
+
+
 class Release:
-    """The tables of a warehouse at one moment, and the last batch that each stream has applied."""
+    """The tables of a warehouse at one moment."""
 
     def __init__(
         self,
@@ -52,13 +60,13 @@ class Release:
         root: Location,
         number: int,
         tables: Mapping[str, StoredTable],
-        batches: Mapping[str, int],
+        streams: Mapping[str, StreamPosition],
     ):
         self.spark = spark
         self.root = root
         self.number = number
         self.tables = dict(tables)
-        self.batches = dict(batches)
+        self.streams = dict(streams)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, with its upserts applied."""
@@ -110,7 +118,7 @@ class Draft(Release):
     """The next release while it is being written. It reads its own writes."""
 
     def __init__(self, base: Release):
-        super().__init__(base.spark, base.root, base.number + 1, base.tables, base.batches)
+        super().__init__(base.spark, base.root, base.number + 1, base.tables, base.streams)
         self._attempt = uuid.uuid4().hex
         self._folder = f"data/{self._attempt}"
 
@@ -195,7 +203,7 @@ class Draft(Release):
 
     def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        manifest = json.dumps({"attempt": self._attempt, "tables": tables, "batches": self.batches})
+        manifest = json.dumps({"attempt": self._attempt, "tables": tables, "streams": self.streams})
         staged = self.root / self._folder / self._attempt
         (staged / MANIFEST).write_text(manifest)
         (self.root / "releases").make_folder()
@@ -233,7 +241,8 @@ class Warehouse:
         except ValueError:
             listed = {}
         tables = {name: StoredTable(**table) for name, table in listed.get("tables", {}).items()}
-        return Release(self.spark, self.root, number, tables, listed.get("batches", {}))
+        streams = {name: StreamPosition(*at) for name, at in listed.get("streams", {}).items()}
+        return Release(self.spark, self.root, number, tables, streams)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
@@ -254,13 +263,6 @@ class Warehouse:
             raise
         draft._publish()
 
-    def declare(self, name: str, schema: StructType | str) -> None:
-        """Publish an empty table unless one of that name exists."""
-        current = self.current()
-        if name not in current.tables:
-            with self.release(current) as draft:
-                draft.declare(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table whole, and return it as stored."""
         with self.release() as draft:

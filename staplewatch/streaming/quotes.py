@@ -12,7 +12,12 @@ from staplewatch.plans.builds import MART, MartSources, ensure_mart
 from staplewatch.plans.upserts import refresh_mart, revise_months
 from staplewatch.schemas import SERIES_MONTH
 from staplewatch.sources.warehouse import Draft, Warehouse
-from staplewatch.streaming.runner import first_deliveries, start_stream, start_upserts
+from staplewatch.streaming.runner import (
+    first_deliveries,
+    start_appends,
+    start_stream,
+    start_upserts,
+)
 
 CLEAN_QUOTES = "clean_quotes"
 DAILY_QUALITY = "daily_quality"
@@ -39,10 +44,7 @@ def start_clean_quotes(
     rows = marts.deflate_prices(joined, "price_per_kg", "real_price_per_kg").select(
         *clean.columns, "rainfall_mm", "real_price_per_kg"
     )
-    warehouse.declare(CLEAN_QUOTES, rows.schema)
-    return start_stream(
-        rows, warehouse, CLEAN_QUOTES, lambda draft, batch: draft.append(CLEAN_QUOTES, batch), every
-    )
+    return start_appends(rows, warehouse, CLEAN_QUOTES, every)
 
 
 def start_quality_monitor(
@@ -75,10 +77,12 @@ def start_mart_upsert(
     updates: DataFrame, sources: MartSources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Seed the mart from ``sources``, then insert, update and delete rows as updates arrive."""
-    ensure_mart(warehouse, sources)
-    return start_stream(
-        updates, warehouse, MART, lambda draft, batch: refresh_mart(draft, sources, batch), every
-    )
+
+    def refresh(draft: Draft, batch: DataFrame) -> None:
+        refresh_mart(draft, sources, batch)
+
+    mart = ensure_mart(warehouse, sources)
+    return start_stream(updates, warehouse, MART, mart.schema, refresh, every)
 
 
 def start_forecast_errors(
@@ -86,8 +90,8 @@ def start_forecast_errors(
 ) -> StreamingQuery:
     """Store forecasts from ``prices`` once, then score them against the updates in force."""
 
-    def errors(draft: Draft, actuals: DataFrame) -> DataFrame:
-        return actuals.join(draft.read(FORECASTS), list(SERIES_MONTH)).selectExpr(
+    def errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+        return actuals.join(forecasts, list(SERIES_MONTH)).selectExpr(
             *SERIES_MONTH,
             "step",
             "forecast",
@@ -99,11 +103,12 @@ def start_forecast_errors(
     def score(draft: Draft, batch: DataFrame) -> None:
         # The actual prices come from the updates alone, not from the quotes behind the forecast.
         actuals = revise_months(draft, FORECAST_OUTCOMES, prices.where("false"), batch)
-        draft.upsert(FORECAST_ERRORS, errors(draft, actuals), SERIES_MONTH, F.isnull("actual_price"))
+        revised = errors(draft.read(FORECASTS), actuals)
+        draft.upsert(FORECAST_ERRORS, revised, SERIES_MONTH, deleted=F.isnull("actual_price"))
 
+    monthly = marts.prices_monthly(cleaning.clean_prices(prices))
     if FORECASTS not in warehouse.current().tables:
-        monthly = marts.prices_monthly(cleaning.clean_prices(prices))
-        with warehouse.release() as first:
-            first.write(FORECASTS, forecasting.recursive_forecast(forecasting.forecast_features(monthly)))
-            first.declare(FORECAST_ERRORS, errors(first, monthly).schema)
-    return start_stream(updates, warehouse, FORECAST_ERRORS, score, every)
+        features = forecasting.forecast_features(monthly)
+        warehouse.publish(FORECASTS, forecasting.recursive_forecast(features))
+    schema = errors(warehouse.read(FORECASTS), monthly).schema
+    return start_stream(updates, warehouse, FORECAST_ERRORS, schema, score, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from staplewatch.distributed.joins import join_on_key
 from staplewatch.distributed.workspace import pin, run_together
@@ -40,7 +41,7 @@ def start_price_files(
     key = ["country", *SERIES_MONTH]
 
     def totals(parsed: DataFrame) -> DataFrame:
-        clean = cleaning.clean_prices(parsed.where("reason IS NULL"), "country")
+        clean = cleaning.clean_prices(price_files.accepted_quotes(parsed), "country")
         return marts.monthly_totals(clean, ["country"]).where("n_quotes > 0")
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
@@ -59,12 +60,11 @@ def start_price_files(
             lambda: draft.append(INGESTED_FILES, fresh.select("file_id")),
         )
 
-    warehouse.declare(
-        COUNTRY_PRICES,
+    schema = (
         "country string, region string, commodity string, month date,"
-        " n_quotes bigint, price_sum double, avg_price double",
+        " n_quotes bigint, price_sum double, avg_price double"
     )
-    return start_stream(files, warehouse, COUNTRY_PRICES, ingest, every)
+    return start_stream(files, warehouse, COUNTRY_PRICES, StructType.fromDDL(schema), ingest, every)
 
 
 def start_latest_trend(
@@ -88,13 +88,12 @@ def start_latest_trend(
         )
         draft.upsert(LATEST_TREND, _latest_trend(_recent_months(months)), SERIES)
 
-    warehouse.declare(
-        LATEST_TREND,
+    schema = (
         "region string, commodity string, last_month date, avg_price double,"
         " prev_month_price double, mom_pct_change double, rolling_3mo_avg double,"
-        " recent array<struct<month: date, n_quotes: bigint, price_sum: double>>",
+        " recent array<struct<month: date, n_quotes: bigint, price_sum: double>>"
     )
-    return start_stream(quotes, warehouse, LATEST_TREND, advance, every)
+    return start_stream(quotes, warehouse, LATEST_TREND, StructType.fromDDL(schema), advance, every)
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:

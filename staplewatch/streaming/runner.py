@@ -1,13 +1,16 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from staplewatch.sources.warehouse import Draft, Warehouse
+from staplewatch.errors import BuildError
+from staplewatch.sources.warehouse import Draft, StreamPosition, Warehouse
 
 # No delivery is ever too late, so state only grows. RocksDB keeps it off the executors' heaps.
 STATE_SETTINGS = {
@@ -22,30 +25,39 @@ STATE_SETTINGS = {
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    table: str,
+    schema: StructType,
     apply: Callable[[Draft, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish one release per micro-batch, written by ``apply``.
+    """Feed ``table`` with one release per micro-batch, written by ``apply``.
 
-    The release records the batch's number, so a batch that Spark replays after a stop is skipped.
-    With ``every``, such as '5 minutes', the stream keeps running; otherwise it takes what has
-    arrived and ends. Starting it again under the same ``name`` resumes it.
+    Each release records the stream's position, so a batch that Spark replays after a stop is
+    skipped, and a table that was built anew gets the whole stream again. With ``every``, such as
+    '5 minutes', the stream keeps running; otherwise it takes what has arrived and ends.
     """
+    if table not in warehouse.current().streams:
+        with warehouse.release() as first:
+            first.declare(table, schema)
+            first.streams[table] = StreamPosition(f"streams/{table}-{uuid.uuid4().hex}")
+    checkpoint = warehouse.current().streams[table].checkpoint
 
     def publish(batch: DataFrame, number: int) -> None:
         current = warehouse.current()
-        if number <= current.batches.get(name, -1):
+        position = current.streams.get(table)
+        if position == (checkpoint, number):
             # Stateful operators commit their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.release(current) as draft:
-            apply(draft, batch)
-            draft.batches[name] = number
+        elif position == (checkpoint, number - 1):
+            with warehouse.release(current) as draft:
+                apply(draft, batch)
+                draft.streams[table] = StreamPosition(checkpoint, number)
+        else:
+            raise BuildError(f"{table} is at {position}, not just before batch {number} of {checkpoint}.")
 
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root.path}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root.path}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
     )
@@ -57,10 +69,22 @@ def start_upserts(
     rows: DataFrame, warehouse: Warehouse, table: str, key: list[str], every: str | None = None
 ) -> StreamingQuery:
     """Keep a table current from a stream that emits the new row of each key that changed."""
-    warehouse.declare(table, rows.schema)
-    return start_stream(
-        rows, warehouse, table, lambda draft, batch: draft.upsert(table, batch, key), every
-    )
+
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        draft.upsert(table, batch, key)
+
+    return start_stream(rows, warehouse, table, rows.schema, upsert, every)
+
+
+def start_appends(
+    rows: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
+) -> StreamingQuery:
+    """Add every row of a stream to a table."""
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        draft.append(table, batch)
+
+    return start_stream(rows, warehouse, table, rows.schema, append, every)
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from functools import cache
 
 import numpy as np
 
-from staplewatch.plans import forecasts_sql, inputs_sql
+from staplewatch.plans import forecasts_sql, inputs_sql, upserts_sql
 from staplewatch.schemas import QUOTE_SCHEMA
-from tests.support import add_months, sql_rows, table_rows
+from tests.support import add_months, arrow_table, sql_rows, table_rows
 
 NEEDED_COLUMNS = {"date", "admin1", "commodity", "unit", "priceflag", "pricetype", "price"}
 
@@ -86,6 +86,17 @@ def long_series(data_dir: str) -> dict[tuple[str, str], Series]:
     return {key: Series(rows) for key, rows in groups.items() if len(rows) >= 12}
 
 
+def forecast_errors(data_dir: str) -> list[tuple]:
+    sql = inputs_sql.monthly_prices(f"({upserts_sql.WINNING_UPDATES})")
+    actuals = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
+    return [
+        (*key, month, step, forecast, actual, abs(actual - forecast), abs(actual - series.prices[-1]))
+        for key, series in long_series(data_dir).items()
+        for step, month, forecast in series.forecast()
+        if (actual := actuals.get((*key, month))) is not None
+    ]
+
+
 @cache
 def pooled_backtests(data_dir: str) -> dict[str, tuple[list[tuple], Backtest]]:
     """Per commodity, the (month, region) of its test rows and its back-test."""
@@ -128,7 +139,7 @@ def typed(text: str, kind: str):
 
 def read_file(content: str | None) -> tuple[list[str], list[tuple[int, str, list[str] | None]]]:
     """The header, and the number, text and fields of each data line; no fields if misshapen."""
-    first, *rest = (content or "").removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    first, *rest = (content or "").removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     header, lines = split_line(first) or [], []
     for number, line in enumerate(rest, 2):
         if line and not line.startswith("#"):
@@ -209,3 +220,31 @@ def load_payloads(data_dir: str, table: str) -> tuple[list[dict], list[int]]:
 def latest(records: list[dict], *key: str) -> list[dict]:
     """The last record of every key."""
     return list({tuple(record[name] for name in key): record for record in records}.values())
+
+
+def per_country(sql: str, data_dir: str) -> list[tuple]:
+    """Run a statement on each country's decoded feeds in place of the home country's tables."""
+    quotes, _ = load_files(data_dir)
+    days, _ = load_payloads(data_dir, "weather_payloads")
+    years, _ = load_payloads(data_dir, "cpi_payloads")
+    national = [day for day in days if day["site"] == "national"]
+    decoded = {
+        "prices": quotes,
+        "weather_daily": latest(national, "country", "time"),
+        "cpi": latest(years, "country", "year"),
+    }
+    rows = []
+    for country in {quote["country"] for quote in quotes}:
+        tables = {
+            name: arrow_table(name, [record for record in records if record["country"] == country])
+            for name, records in decoded.items()
+        }
+        rows += [(country, *row) for row in sql_rows(sql, data_dir, **tables)]
+    return rows
+
+
+def country_prices(data_dir: str) -> list[tuple]:
+    sql = f"""
+        SELECT region, commodity, month, count(*), avg(price_per_kg)
+        FROM ({inputs_sql.USABLE_QUOTES}) GROUP BY ALL"""
+    return per_country(sql, data_dir)

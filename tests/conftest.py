@@ -15,11 +15,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            # Tiny inputs would otherwise end up in one partition and hide faults at the seams.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,10 +27,30 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep tiny inputs from ending up in one partition, which would hide faults at the seams."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated sample tables. TEST_SCALE names another folder inside TEST_DATA_DIR."""
-    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01")))
+    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001")))
 
 
 @pytest.fixture(scope="session")

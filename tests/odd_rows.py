@@ -18,7 +18,7 @@ START = date(2019, 3, 15)
 LANDED = datetime(2024, 1, 10, 23, 30)
 
 # The last four tell apart Unicode forms, and code point order from UTF-16 order.
-REGIONS = [DEFAULT_REGION, "N'ÉKO-EAST", "a/b, c", "NORTH ", "É", "É", "Ａ", "\U00010400"]
+REGIONS = [DEFAULT_REGION, "N'ÉKO-EAST", "a/b, c", "NORTH ", "É", "E\u0301", "\uff21", "\U00010400"]
 COMMODITIES = ["Maize", "Maize (flint)", 'Tea ("dust" grade)']
 UNITS = ["KG", "50 KG", "2.5 KG", " 40 KG", "1e1 KG", "+5. KG", ".5  KG", "4 KG KG"]
 BAD_UNITS = ["40KG", "40 kg", "40 KG ", "0 KG", "Sack KG", "Crate", " KG", "", "7d KG", "1_0 KG"]
@@ -156,7 +156,7 @@ def _price_files(chance: random.Random, prices: list[dict]) -> list[dict]:
     broken += [good.replace("NORTH", text) for text in ['"A"B', 'A"B', '""', '""""', '"A""', "A\rB"]]
     contents = [
         export(count=2300),
-        "﻿" + export(lineterminator="\r\n"),
+        "\ufeff" + export(lineterminator="\r\n"),
         export(quoting=csv.QUOTE_ALL),
         export(columns[::-1]),
         export(["remark", *columns[:2], "", *columns[7:], "price", "Price"]),
@@ -169,7 +169,7 @@ def _price_files(chance: random.Random, prices: list[dict]) -> list[dict]:
         export().partition("\n")[2],
         "\n" + export(),
         '"' + export(),
-        "﻿",
+        "\ufeff",
         "",
         None,
     ]

@@ -1,9 +1,12 @@
 """Building small tables, querying them with DuckDB, and comparing results."""
 
+import io
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -90,6 +93,17 @@ def rows_of(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def physical_plan(frame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def stored_files(frame) -> list[Path]:
+    """The files that a DataFrame reads, in name order."""
+    return sorted(Path(unquote(urlparse(name).path)) for name in frame.inputFiles())
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with numbers equal within a relative or absolute tolerance."""
     actual, expected = (

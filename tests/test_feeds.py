@@ -10,41 +10,13 @@ from staplewatch.schemas import QUOTE_COLUMNS
 from staplewatch.sources.warehouse import Warehouse
 from staplewatch.streaming import jobs as streams
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, deliver, rows_of, sql_rows, table_rows
+from tests.support import assert_same_rows, deliver, table_rows
 
 
 def values(records: list[dict]) -> list[tuple]:
     return [tuple(record.values()) for record in records]
 
 
-def per_country(sql: str, data_dir: str) -> list[tuple]:
-    """Run a statement on each country's decoded feeds in place of the home country's tables."""
-    quotes, _ = brute_force.load_files(data_dir)
-    days, _ = brute_force.load_payloads(data_dir, "weather_payloads")
-    years, _ = brute_force.load_payloads(data_dir, "cpi_payloads")
-    national = [day for day in days if day["site"] == "national"]
-    decoded = {
-        "prices": quotes,
-        "weather_daily": brute_force.latest(national, "country", "time"),
-        "cpi": brute_force.latest(years, "country", "year"),
-    }
-    rows = []
-    for country in {quote["country"] for quote in quotes}:
-        tables = {
-            name: arrow_table(name, [record for record in records if record["country"] == country])
-            for name, records in decoded.items()
-        }
-        rows += [(country, *row) for row in sql_rows(sql, data_dir, **tables)]
-    return rows
-
-
-def country_prices(data_dir: str) -> list[tuple]:
-    sql = f"""
-        SELECT region, commodity, month, count(*), avg(price_per_kg)
-        FROM ({inputs_sql.USABLE_QUOTES}) GROUP BY ALL"""
-    return per_country(sql, data_dir)
-
-
 def test_every_line_is_staged_or_quarantined(spark, data_dir, tmp_path):
     quotes, rejects = brute_force.load_files(data_dir)
     assert_same_rows(feeds.load_price_files(spark, data_dir, tmp_path), values(quotes))
@@ -124,7 +96,7 @@ def test_weather_merges_alike_in_any_batches(spark, odd_dir, tmp_path):
 
 def test_every_country_gets_its_own_mart(spark, data_dir, tmp_path):
     mart = feeds.build_marts_from_feeds(spark, data_dir, tmp_path)
-    assert_same_rows(mart, per_country(inputs_sql.MART, data_dir))
+    assert_same_rows(mart, brute_force.per_country(inputs_sql.MART, data_dir))
     release = Warehouse(spark, tmp_path).current()
     assert release.number == 1
     assert {"staged_prices", "prices_clean", "weather_monthly", "prices_monthly"} < set(release.tables)
@@ -138,7 +110,7 @@ def test_a_missing_feed_stops_the_build(spark, tmp_path):
 
 
 def test_streamed_files_give_monthly_prices(spark, data_dir):
-    assert_same_rows(streams.stream_price_files(spark, data_dir), country_prices(data_dir))
+    assert_same_rows(streams.stream_price_files(spark, data_dir), brute_force.country_prices(data_dir))
 
 
 @pytest.mark.parametrize("commodity", ["Maize", 'Tea ("dust" grade)'])
@@ -148,7 +120,7 @@ def test_staple_across_countries(spark, data_dir, commodity):
                avg({inputs_sql.PER_KILOGRAM.replace("price", "usdprice")})
         FROM ({inputs_sql.USABLE_QUOTES}) LEFT JOIN ({inputs_sql.YEARLY_INDEX}) ON year = year(date)
         WHERE commodity = '{commodity}' AND month NOTNULL GROUP BY month"""
-    rows = per_country(sql, data_dir)
+    rows = brute_force.per_country(sql, data_dir)
 
     def dollars(row: tuple) -> float:
         return float("-inf") if row[-1] is None else round(row[-1], 9)
@@ -157,4 +129,4 @@ def test_staple_across_countries(spark, data_dir, commodity):
         (*row, 1 + sum(other[1] == row[1] and dollars(other) > dollars(row) for other in rows))
         for row in rows
     ]
-    assert_same_rows(rows_of(feeds.staple_across_countries(spark, data_dir, commodity)), expected)
+    assert_same_rows(feeds.staple_across_countries(spark, data_dir, commodity), expected)

@@ -13,10 +13,16 @@ from staplewatch.plans import (
     steps,
     trends,
     trends_sql,
-    upserts_sql,
 )
 from staplewatch.streaming import jobs as streams
-from tests.brute_force import Backtest, grouped, least_squares, long_series, pooled_backtests
+from tests.brute_force import (
+    Backtest,
+    forecast_errors,
+    grouped,
+    least_squares,
+    long_series,
+    pooled_backtests,
+)
 from tests.support import assert_same_rows, sql_rows
 
 TOLERANCE = 1e-7
@@ -26,17 +32,6 @@ def backtests(data_dir: str):
     return [(key, series, Backtest(series.x, series.y)) for key, series in long_series(data_dir).items()]
 
 
-def forecast_errors(data_dir: str) -> list[tuple]:
-    sql = inputs_sql.monthly_prices(f"({upserts_sql.WINNING_UPDATES})")
-    actuals = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
-    return [
-        (*key, month, step, forecast, actual, abs(actual - forecast), abs(actual - series.prices[-1]))
-        for key, series in long_series(data_dir).items()
-        for step, month, forecast in series.forecast()
-        if (actual := actuals.get((*key, month))) is not None
-    ]
-
-
 def test_fit_per_series(spark, data_dir):
     expected = [(*key, test.n_train, *test.model) for key, _, test in backtests(data_dir)]
     assert_same_rows(forecasts.fit_per_series(spark, data_dir), expected, TOLERANCE)
