@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.workspace import pin
@@ -17,9 +17,9 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """
     texts = [f"coalesce(octet_length(`{name}`), 0L)" for name, t in rows.dtypes if t == "string"]
     row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
-    size = Observation()
-    rows = pin(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return F.broadcast(rows) if size.get["bytes"] <= limit_bytes else rows.hint("merge")
+    rows = pin(rows)
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -34,5 +34,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
     Spark applies the limit of one row before the shuffle too, so a hot key sends one row per task.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    # With a hash in front, the sort rarely has to compare the text of the keys.
+    newest_first = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*map(F.desc, version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staplewatch.distributed.workspace import pin
+from staplewatch.distributed.workspace import partition_count, pin
 
 
 def number_rows(
@@ -52,17 +52,15 @@ def rank_descending(
     scored = rows.withColumns({"_score": score, "_weight": F.lit(1) if weight is None else weight})
     descending = F.desc_nulls_last("_score")
     sliced = pin(_slices(scored, by, [descending, F.xxhash64(*rows.columns)]))
-    sliced = sliced.withColumn("_tie", F.struct("_group", "_score"))
-
     in_slice = Window.partitionBy("_group", "_slice").orderBy(descending)
-    through_tie = F.sum("_weight").over(in_slice)
-    tied = F.sum("_weight").over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
-    carried = F.expr("coalesce(_group_carry, 0) - coalesce(_tie_carry, 0)")
-    return (
-        sliced.join(_carried_weight(sliced, "_group"), ["_group", "_slice"], "left")
-        .join(_carried_weight(sliced, "_tie"), ["_tie", "_slice"], "left")
-        .select(*rows.columns, (1 + through_tie - tied + carried).alias(name))
-    )
+    tied = in_slice.rangeBetween(Window.currentRow, Window.currentRow)
+    rank = 1 + F.sum("_weight").over(in_slice) - F.sum("_weight").over(tied)
+    if partition_count(sliced) > 1:
+        runs = sliced = sliced.withColumn("_tie", F.struct("_group", "_score"))
+        for run in ("_group", "_tie"):
+            sliced = sliced.join(_carried_weight(runs, run), [run, "_slice"], "left")
+        rank += F.expr("coalesce(_group_carry, 0) - coalesce(_tie_carry, 0)")
+    return sliced.select(*rows.columns, rank.alias(name))
 
 
 def equal_classes(classes: int) -> Column:

@@ -38,6 +38,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The partitions of a scan or a pinned table, which Spark knows without running a job."""
+    return rows.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan that is too small to keep all cores busy with costly work on its rows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if partition_count(scan) < cores else scan
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from staplewatch.functions.numbers import finite
 
-DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# The written form of each type that a field may have.
+PATTERNS = {
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "bigint": r"[+-]?[0-9]++",
+    "double": DECIMAL,
+}
+
 # A quoted or a bare CSV field. The quantifiers are possessive, so long fields never backtrack.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
@@ -18,31 +23,21 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_date(text: Column) -> Column:
-    """A valid yyyy-MM-dd date, else null."""
-    return F.when(matches(text, DATE), text.try_cast("date"))
-
-
-def parse_integer(text: Column) -> Column:
-    """Optionally signed digits that fit 64 bits, else null."""
-    return F.when(matches(text, INTEGER), text.try_cast("long"))
+def parse_as(text: Column, kind: str) -> Column:
+    """The text as a valid yyyy-MM-dd 'date', a 'bigint' or a finite 'double'; else null."""
+    value = F.when(matches(text, PATTERNS[kind]), text.try_cast(kind))
+    return finite(value) if kind == "double" else value
 
 
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number with an optional exponent, else null."""
-    return finite(F.when(matches(text, DECIMAL), text.try_cast("double")))
+def csv_values(line: Column) -> Column:
+    """The values of one CSV line, unquoted; null when its quoting is broken."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line, still quoted; null when its quoting is broken."""
     ended = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(ended, F.lit(f"({_CSV_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(ended, f"(?:{_CSV_FIELD},)*+"),
-        F.regexp_extract_all(ended, F.lit(f"({_CSV_FIELD}),")),
+        matches(ended, f"(?:{_CSV_FIELD},)*+"), F.transform(fields, unquote)
     )
-
-
-def csv_value(field: Column) -> Column:
-    """The text that one element of :func:`csv_fields` stands for; null when it is empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -90,7 +90,7 @@ def price_attribution(
 
     def residual_without(cause: str | None) -> str:
         used = (place for place in range(label) if terms[place] not in CAUSES.get(cause, ()))
-        return f"{_eliminated('products', used)}[{label}][{label}]"
+        return f"{_eliminated(used)}[{label}][{label}]"
 
     def share(worse_fit: str) -> str:
         return f"if(total < {NOISE}, NULL, ({worse_fit} - unexplained) / total)"
@@ -109,24 +109,27 @@ def _centred_cross_products(rows: DataFrame, terms: list[str]) -> DataFrame:
     """Per commodity, ``n_rows`` and the matrix ``products`` of the terms centred by series."""
     names = [f"x{place}" for place in range(len(terms))]
     series = f"OVER (PARTITION BY {', '.join(SERIES)})"
-    # Subtracting a value of the series first makes a constant term exactly zero, not nearly.
-    centred = (
-        rows.selectExpr(*SERIES, *(f"{term} AS {name}" for term, name in zip(terms, names)))
-        .selectExpr(*SERIES, *(f"{name} - min({name}) {series} AS {name}" for name in names))
-        .selectExpr("commodity", *(f"{name} - avg({name}) {series} AS {name}" for name in names))
+    with_means = rows.selectExpr(*SERIES, *(f"{term} AS {x}" for term, x in zip(terms, names))).selectExpr(
+        "*", *(f"avg({x}) {series} AS mean_{x}" for x in names)
     )
-    matrix_rows = (
-        f"array({', '.join(f'sum({min(a, b)} * {max(a, b)})' for b in names)})" for a in names
-    )
-    return centred.groupBy("commodity").agg(
-        F.count("*").alias("n_rows"), F.expr(f"array({', '.join(matrix_rows)}) AS products")
+    # A term that is constant in a series must come out as exactly zero, not as rounding error.
+    deviations = (f"if(abs({x} - mean_{x}) > 1e-13 * abs({x}), {x} - mean_{x}, 0D) AS {x}" for x in names)
+    # Summing the matrix row by row keeps the aggregate narrow enough for generated code.
+    sums = F.expr(f"array({', '.join(f'sum(x * {name})' for name in names)}) AS sums")
+    return (
+        with_means.selectExpr("commodity", *deviations)
+        .selectExpr("*", f"posexplode(array({', '.join(names)})) AS (place, x)")
+        .groupBy("commodity", "place")
+        .agg(F.count("*").alias("n_rows"), sums)
+        .groupBy("commodity", "n_rows")
+        .agg(F.expr("sort_array(collect_list(struct(place, sums))).sums AS products"))
     )
 
 
-def _eliminated(matrix: str, pivots: Iterable[int]) -> str:
+def _eliminated(pivots: Iterable[int]) -> str:
     """SQL for the cross products that remain after regressing out the terms at ``pivots``."""
     return f"""
-        aggregate(array({", ".join(map(str, pivots))}), {matrix}, (m, p) ->
-            if(m[p][p] > {COLLINEAR_SHARE} * {matrix}[p][p],
+        aggregate(array({", ".join(map(str, pivots))}), products, (m, p) ->
+            if(m[p][p] > {COLLINEAR_SHARE} * products[p][p],
                transform(m, r -> zip_with(r, m[p], (a, b) -> a - r[p] * b / m[p][p])),
                m))"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staplewatch.functions.parsing import csv_value, parse_date, parse_decimal, parse_integer
+from staplewatch.functions.parsing import parse_as
 from staplewatch.schemas import QUOTE_COLUMNS
 from staplewatch.sources.price_files import file_lines, with_header
 
@@ -18,7 +18,7 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     return (
         with_header(files)
         .withColumn("expected", F.lit(list(QUOTE_COLUMNS)))
-        .withColumn("column_name", F.explode(F.array_union("expected", F.array_compact("header"))))
+        .withColumn("column_name", F.explode(F.array_union("expected", F.array_remove("header", ""))))
         .selectExpr(
             "file_id",
             "column_name",
@@ -32,19 +32,19 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits every value of each column in a country's exports."""
-    value = F.col("value")
+    layout = F.md5(F.to_json("header"))
+    # Dates and numbers start with a sign, a point or a digit, all of which sort before ':'.
+    candidate = F.expr("if(value < ':', value, NULL)")
     # Files of one layout are counted together by position, and the positions are named afterwards.
     counts = (
-        file_lines(files)
-        .selectExpr("country", "to_json(header) AS layout", "fields")
-        .selectExpr("country", "layout", "posexplode_outer(fields) AS (place, field)")
-        .withColumn("value", csv_value(F.col("field")))
+        file_lines(files, layout)
+        .selectExpr("country", "layout", "posexplode_outer(fields) AS (place, value)")
         .groupBy("country", "layout", "place")
         .agg(
-            F.count(value).alias("n_values"),
-            F.count(parse_date(value)).alias("n_dates"),
-            F.count(parse_integer(value)).alias("n_integers"),
-            F.count(parse_decimal(value)).alias("n_numbers"),
+            F.expr("count_if(value != '') AS n_values"),
+            F.count(parse_as(candidate, "date")).alias("n_dates"),
+            F.count(parse_as(candidate, "bigint")).alias("n_integers"),
+            F.count(parse_as(candidate, "double")).alias("n_numbers"),
         )
     )
     measures = ["n_values", "n_dates", "n_integers", "n_numbers"]
@@ -52,8 +52,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         with_header(files)
         .selectExpr("country", "if(file_fault IS NULL, header, NULL) AS header")
         .distinct()
-        .selectExpr("*", "to_json(header) AS layout", "posexplode_outer(header) AS (place, column_name)")
-        .where("array_position(header, column_name) = place + 1")
+        .select("*", layout.alias("layout"), F.posexplode_outer("header").alias("place", "column_name"))
+        .where("column_name != '' AND array_position(header, column_name) = place + 1")
     )
     inferred_type = """
         CASE n_values WHEN 0 THEN 'string'

@@ -22,20 +22,14 @@ from staplewatch.operators.forecasting import (
     roll_forward,
     row_per_step,
 )
-from staplewatch.operators.series import (
-    dated_series,
-    in_month_order,
-    rolling_mean,
-    series_so_far,
-    whole_series,
-)
+from staplewatch.operators.series import dated_series, in_month_order, rolling_mean, whole_series
 from staplewatch.schemas import SERIES
 
 
 def leak_free_backtest(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Back-test errors with and without the predicted price in the rolling mean."""
     series = rolling_mean(dated_series(monthly, keys), keys, include_current=False, name="_earlier")
-    split = chronological_split(forecast_features(series, keys), keys)
+    split = chronological_split(forecast_features(series, keys))
     leaky = backtest_predictions(split, keys).withColumnRenamed("predicted", "_leaky")
     scored = backtest_predictions(leaky.withColumn("rolling_3mo_avg", F.col("_earlier")), keys)
     leaky_mae = mean_absolute_error("_leaky").alias("leaky_mae")
@@ -53,18 +47,18 @@ def rolling_origin_backtest(
     """
     steps = range(1, horizon + 1)
     calendar = Window.partitionBy(*keys).orderBy("_month_index")
-    outcomes = features.withColumn("_month_index", month_index("month")).withColumns(
-        {f"actual_{s}": F.first("avg_price").over(calendar.rangeBetween(s, s)) for s in steps}
-    )
-    # Feature rows start at the second row of a series.
-    history = F.row_number().over(in_month_order(keys)) + 1
+    up_to_origin = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_months = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    actuals = {f"actual_{s}": F.first("avg_price").over(calendar.rangeBetween(s, s)) for s in steps}
     # The guess cancels out of every fit, so taking it from the whole series leaks nothing.
-    slope = F.regr_slope("avg_price", "prev_month_price").over(whole_series(keys))
-    guess = F.when(F.abs(slope) < 10, slope).otherwise(0.0)
-    fitted = replace(SERIES_MODEL, guess="_guess").fit_over(
-        outcomes.withColumns({"_history": history, "_guess": guess}), series_so_far(keys)
+    slope = F.regr_slope("avg_price", "prev_month_price").over(all_months)
+    outcomes = (
+        features.withColumn("_month_index", month_index("month"))
+        .withColumns({**actuals, "_slope": slope})
+        .withColumn("_guess", F.expr("if(abs(_slope) < 10, _slope, 0D)"))
     )
-    replays = _forecast_from_each_row(fitted.where(F.col("_history") >= MIN_HISTORY), horizon)
+    fitted = replace(SERIES_MODEL, guess="_guess").fit_over(outcomes, up_to_origin)
+    replays = _forecast_from_each_row(fitted.where(F.col("place") >= MIN_HISTORY), horizon)
     pairs = row_per_step(steps, forecast="forecast_{step}", actual="actual_{step}")
     return (
         replays.select(*keys, "last_price", pairs)

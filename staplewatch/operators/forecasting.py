@@ -63,17 +63,13 @@ def forecast_features(
     min_rows: int = MIN_HISTORY,
 ) -> DataFrame:
     """Feature rows of the series with enough history. A first row has no lag and is dropped."""
-    series = min_history(dated_series(monthly, keys), min_rows, keys)
-    return drop_incomplete(add_features(series, keys, include_current), ["prev_month_price"])
+    features = min_history(add_features(dated_series(monthly, keys), keys, include_current), min_rows, keys)
+    return drop_incomplete(features, ["prev_month_price"])
 
 
-def chronological_split(
-    features: DataFrame, keys: Sequence[str] = SERIES, train_share: float = TRAIN_SHARE
-) -> DataFrame:
-    """Add ``is_train``, true for the earliest ``floor(train_share * n)`` rows of a series."""
-    position = F.row_number().over(in_month_order(keys))
-    n_rows = F.count("*").over(whole_series(keys))
-    return features.withColumn("is_train", position <= n_rows * train_share)
+def chronological_split(features: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Add ``is_train``, true for the earliest ``floor(train_share * n)`` of n feature rows."""
+    return features.withColumn("is_train", F.expr(f"place - 1 <= (n_months - 1) * {train_share}D"))
 
 
 def fit_per_series(split: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -185,7 +181,7 @@ def series_outlook(
     features: DataFrame, keys: Sequence[str] = SERIES, horizon: int = HORIZON
 ) -> DataFrame:
     """One row per series with its scorecard, its refitted model and its forecasts."""
-    scored = backtest_predictions(chronological_split(features, keys), keys)
+    scored = backtest_predictions(chronological_split(features), keys)
     scorecards = model_vs_baseline(scored, keys, *SERIES_MODEL.moments(), *_latest_origin())
     return roll_forward(SERIES_MODEL.solve(scorecards), horizon)
 

@@ -1,5 +1,7 @@
 """A repeatable random sample of quotes for spot checks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from staplewatch.distributed.joins import broadcast_if_small, join_on_key
 from staplewatch.functions.hashing import fingerprint
 
 SAMPLE_SIZE = 30
+BUCKETS = 2048
 
 
 def stratified_sample(
@@ -14,37 +17,54 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, adding ``draw`` and ``population``.
 
-    Every row gets an exponential waiting time from a hash of its values, and the first to arrive
-    are drawn, so storage order plays no part. Identical rows would share one time. Instead, the
-    gaps between m copies are exponential with rates m, m - 1 and so on, which is how m independent
-    times are spaced. Each copy thus has its own fair chance, yet copies are only ever counted.
+    Chance comes from hashes of the values, so storage order plays no part, and every copy of a
+    repeated row has a chance of its own. A first draw over the row counts of hash buckets decides
+    how many rows each bucket gives; only the rows of those few buckets are ever shuffled.
     """
-    hashed = rows.select("*", fingerprint(rows.columns))
-    distinct = hashed.groupBy(stratum, "fingerprint").agg(F.count("*").alias("_copies"))
-
-    def first_to_arrive(candidates: DataFrame, arrival: Column) -> DataFrame:
-        order = Window.partitionBy(stratum).orderBy("_arrival", "fingerprint")
-        timed = candidates.withColumn("_arrival", arrival)
-        return timed.withColumn("draw", F.row_number().over(order)).where(F.col("draw") <= size)
-
-    uniform = f"(shiftrightunsigned(xxhash64({int(seed)}L, fingerprint, _copy), 12) + 0.5D) / pow(2, 52)"
-    gap = F.expr(f"-ln({uniform}) / (_copies - _copy)")
-    leaders = first_to_arrive(distinct.withColumn("_copy", F.expr("0L")), gap)
-    copies = leaders.withColumn("_copy", F.expr(f"explode(sequence(0L, least(_copies, {size}) - 1))"))
-    so_far = Window.partitionBy(stratum, "fingerprint").orderBy("_copy")
-    drawn = first_to_arrive(copies, F.sum(gap).over(so_far))
-
-    populations = rows.groupBy(stratum).agg(F.count("*").alias("population"))
-    picks = (
-        join_on_key(drawn, populations, [stratum], "inner")
-        .groupBy("fingerprint", "population")
-        .agg(F.collect_list(F.col("draw").cast("long")).alias("_draws"))
+    bucket = [stratum, "_bucket"]
+    hashed = rows.select("*", fingerprint(rows.columns)).withColumn(
+        "_bucket", F.pmod("fingerprint", F.lit(BUCKETS))
+    )
+    buckets = (
+        hashed.groupBy(*bucket)
+        .agg(F.count("*").alias("_tickets"))
+        .withColumn("population", F.sum("_tickets").over(Window.partitionBy(stratum)))
+    )
+    quotas = (
+        _draw_tickets(buckets, [stratum], "_bucket", size, seed)
+        .groupBy(*bucket, "population")
+        .agg(F.count("*").alias("_quota"))
     )
-    quote = F.struct(*rows.columns, "_draws", "population")
+    candidates = (
+        join_on_key(hashed, broadcast_if_small(quotas), bucket, "inner")
+        .groupBy(*bucket, "population", "_quota", "fingerprint")
+        .agg(F.count("*").alias("_tickets"), F.first(F.struct(*rows.columns)).alias("_row"))
+    )
+    numbering = Window.partitionBy(stratum).orderBy("_bucket", "_place")
     return (
-        hashed.join(broadcast_if_small(picks), "fingerprint")
-        .groupBy("fingerprint")
-        .agg(F.first(quote).alias("quote"))
-        .select("quote.*")
-        .select(*rows.columns, F.explode("_draws").alias("draw"), "population")
+        _draw_tickets(candidates, bucket, "fingerprint", size, seed)
+        .where("_place <= _quota")
+        .select("_row.*", F.row_number().over(numbering).cast("long").alias("draw"), "population")
     )
+
+
+def _draw_tickets(
+    holders: DataFrame, pool: Sequence[str], holder: str, size: int, seed: int
+) -> DataFrame:
+    """Draw ``size`` tickets per pool: a holder's row once per winning ticket, with its ``_place``.
+
+    Every ticket waits an exponential time and the first to arrive win. The m tickets of a holder
+    arrive after exponential gaps with rates m, m - 1 and so on, so only the first few are made.
+    """
+    hashed = f"xxhash64({int(seed)}L, {', '.join(pool)}, {holder}, _ticket)"
+    gap = F.expr(f"-ln((shiftrightunsigned({hashed}, 12) + 0.5D) / pow(2, 52)) / (_tickets - _ticket)")
+
+    def first_to_arrive(tickets: DataFrame, arrival: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*pool).orderBy("_arrival", holder))
+        placed = tickets.withColumn("_arrival", arrival).withColumn("_place", place)
+        return placed.where(F.col("_place") <= size)
+
+    leaders = first_to_arrive(holders.withColumn("_ticket", F.expr("0L")), gap)
+    further = F.expr(f"explode(sequence(0L, least(_tickets, {int(size)}) - 1))")
+    waited = F.sum(gap).over(Window.partitionBy(*pool, holder).orderBy("_ticket"))
+    return first_to_arrive(leaders.withColumn("_ticket", further), waited)

@@ -41,10 +41,19 @@ def dated_series(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return drop_incomplete(monthly, [*keys, "month"])
 
 
+def with_places(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add each row's ``place`` in its series, from 1, and the series' length, ``n_months``."""
+    return series.withColumns(
+        {
+            "place": F.row_number().over(in_month_order(keys)),
+            "n_months": F.count("*").over(whole_series(keys)),
+        }
+    )
+
+
 def min_history(series: DataFrame, min_rows: int, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The series that have at least ``min_rows`` rows."""
-    counted = series.withColumn("_rows", F.count("*").over(whole_series(keys)))
-    return counted.where(F.col("_rows") >= min_rows).drop("_rows")
+    """The series that have at least ``min_rows`` rows, with the columns of :func:`with_places`."""
+    return with_places(series, keys).where(F.col("n_months") >= min_rows)
 
 
 def lag_price(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

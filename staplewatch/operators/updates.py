@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from staplewatch.distributed.joins import join_on_key, latest_per_key
 from staplewatch.functions.calendar import month_start
 from staplewatch.functions.numbers import NOISE
-from staplewatch.operators.cleaning import clean_prices
+from staplewatch.operators.cleaning import clean_prices, filter_pricetype
 from staplewatch.operators.marts import monthly_totals
 from staplewatch.operators.series import drop_incomplete
 from staplewatch.schemas import QUOTE_KEY, SERIES_MONTH, UPDATE_VERSION
 
+_PRICING_COLUMNS = (*QUOTE_KEY, "priceflag", "unit", "price")
+
+
+def wholesale_updates(updates: DataFrame) -> DataFrame:
+    """The updates and columns that bear on monthly prices."""
+    return filter_pricetype(updates).select(*_PRICING_COLUMNS, *UPDATE_VERSION)
+
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of every quote key; redelivered copies count once."""
@@ -50,7 +57,7 @@ def revised_months(prices: DataFrame, winners: DataFrame, arrivals: DataFrame) -
     touched = arrivals.withColumn("_month", month_start("date")).select(*cell).distinct()
 
     def in_touched_months(quotes: DataFrame) -> DataFrame:
-        placed = quotes.withColumn("_month", month_start("date"))
+        placed = quotes.select(*_PRICING_COLUMNS, month_start("date").alias("_month"))
         return join_on_key(placed, touched, cell, "left_semi").drop("_month")
 
     quotes = quotes_in_force(in_touched_months(prices), in_touched_months(winners))

@@ -62,8 +62,8 @@ def write_stages(
     def write_mart() -> DataFrame:
         monthly, weather = run_together(draft.spark, monthly_prices, monthly_weather)
         rows = marts.region_month_mart(monthly, weather, sources.cpi, by)
-        # Sorted files let a lookup skip the pages of other commodities and regions.
-        return draft.write(MART, rows.sortWithinPartitions(*by, "commodity", "region", "month"))
+        # Sorted files let a lookup skip the pages of other regions.
+        return draft.write(MART, rows.sortWithinPartitions("region"))
 
     # The new mart holds no updates yet, whatever had been merged or streamed into the old one.
     draft.withdraw(MART_UPDATES)

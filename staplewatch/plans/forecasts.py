@@ -9,7 +9,8 @@ from staplewatch.schemas import SERIES_MONTH
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, rolling and season features of every long series, split in time."""
-    return forecasting.chronological_split(inputs.series_features(spark, data_dir)).drop("price_two_back")
+    split = forecasting.chronological_split(inputs.series_features(spark, data_dir))
+    return split.select(*SERIES_MONTH, "avg_price", *forecasting.SERIES_MODEL.slopes, "is_train")
 
 
 def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:

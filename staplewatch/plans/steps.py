@@ -120,7 +120,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly prices of the series that are long enough to forecast."""
     dated = series.dated_series(inputs.prices_monthly(spark, data_dir))
-    return series.min_history(dated, forecasting.MIN_HISTORY)
+    return series.min_history(dated, forecasting.MIN_HISTORY).select(*dated.columns)
 
 
 def series_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplewatch.operators import marts, updates
-from staplewatch.operators.cleaning import filter_pricetype
 from staplewatch.plans.builds import MART, MART_UPDATES, MartSources, ensure_mart
 from staplewatch.schemas import QUOTE_COLUMNS, QUOTE_KEY, SERIES_MONTH, UPDATE_VERSION
 from staplewatch.sources.tables import read_table, read_tables
@@ -38,10 +37,8 @@ def merge_price_updates(draft: Draft, arrivals: DataFrame) -> DataFrame:
 
 def revise_months(draft: Draft, log: str, prices: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Keep the winning wholesale updates in ``log``; return the monthly prices they now revise."""
-    columns = [*QUOTE_KEY, "priceflag", "unit", "price"]
-    arrivals = filter_pricetype(arrivals).select(*columns, *UPDATE_VERSION)
-    accepted = merge_newer(draft, log, arrivals, QUOTE_KEY, UPDATE_VERSION)
-    return updates.revised_months(prices.select(*columns), draft.read(log), accepted)
+    accepted = merge_newer(draft, log, updates.wholesale_updates(arrivals), QUOTE_KEY, UPDATE_VERSION)
+    return updates.revised_months(prices, draft.read(log), accepted)
 
 
 def refresh_mart(draft: Draft, sources: MartSources, arrivals: DataFrame) -> DataFrame:

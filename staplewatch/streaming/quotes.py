@@ -8,6 +8,7 @@ from staplewatch.functions.calendar import month_start
 from staplewatch.functions.units import per_kilogram
 from staplewatch.operators import cleaning, forecasting, marts
 from staplewatch.operators.quality import AUDITED_COLUMNS
+from staplewatch.operators.updates import wholesale_updates
 from staplewatch.plans.builds import MART, MartSources, ensure_mart
 from staplewatch.plans.upserts import refresh_mart, revise_months
 from staplewatch.schemas import SERIES_MONTH
@@ -82,7 +83,7 @@ def start_mart_upsert(
         refresh_mart(draft, sources, batch)
 
     mart = ensure_mart(warehouse, sources)
-    return start_stream(updates, warehouse, MART, mart.schema, refresh, every)
+    return start_stream(wholesale_updates(updates), warehouse, MART, mart.schema, refresh, every)
 
 
 def start_forecast_errors(
@@ -111,4 +112,4 @@ def start_forecast_errors(
         features = forecasting.forecast_features(monthly)
         warehouse.publish(FORECASTS, forecasting.recursive_forecast(features))
     schema = errors(warehouse.read(FORECASTS), monthly).schema
-    return start_stream(updates, warehouse, FORECAST_ERRORS, schema, score, every)
+    return start_stream(wholesale_updates(updates), warehouse, FORECAST_ERRORS, schema, score, every)

@@ -77,7 +77,7 @@ def start_latest_trend(
     """
 
     def advance(draft: Draft, batch: DataFrame) -> None:
-        arrived = dated_series(marts.monthly_totals(cleaning.clean_prices(batch)))
+        arrived = dated_series(marts.monthly_totals(batch))
         arrived = _recent_months(arrived.where("n_quotes > 0"))
         held = draft.read(LATEST_TREND).selectExpr(*SERIES, "recent AS held")
         months = (
@@ -93,7 +93,9 @@ def start_latest_trend(
         " prev_month_price double, mom_pct_change double, rolling_3mo_avg double,"
         " recent array<struct<month: date, n_quotes: bigint, price_sum: double>>"
     )
-    return start_stream(quotes, warehouse, LATEST_TREND, StructType.fromDDL(schema), advance, every)
+    # Columns chosen on the stream are pruned at the scan; inside a batch they no longer are.
+    clean = cleaning.clean_prices(quotes).select(*SERIES, "date", "price_per_kg")
+    return start_stream(clean, warehouse, LATEST_TREND, StructType.fromDDL(schema), advance, every)
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
