@@ -105,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(name)
             else:
                 kind = str if default is None else type(default)
-                command.add_argument(f"--{name}", type=kind, default=default, help="default: %(default)s")
+                command.add_argument(
+                    f"--{name}", type=kind, default=default, help="default: %(default)s"
+                )
         command.add_argument("--output", help="also write the result as Parquet to this new folder")
         command.add_argument("--rows", type=int, default=10, help="how many rows to print")
     return parser

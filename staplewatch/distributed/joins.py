@@ -11,14 +11,13 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a flat join side once and broadcast it only if its measured size allows.
+    """Compute a join side once and broadcast it only if its measured size allows.
 
     A larger side gets a sort-merge join, whose hot keys adaptive execution splits.
     """
-    texts = [f"coalesce(octet_length(`{name}`), 0L)" for name, t in rows.dtypes if t == "string"]
-    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
     rows = pin(rows)
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    # The length of a row as JSON text is a generous measure of its size, whatever its types.
+    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 

@@ -74,13 +74,11 @@ class LinearModel:
         """
         label = len(self.slopes)
         kept = [f"`{name}`" for name in moments.columns if not name.startswith(("_mean", "_cov"))]
-        rows = _assign(
-            moments,
-            {
-                f"_noise{i}": f"{DEVIATION_NOISE} * sqrt(_cov{i}_{i}) + {MEAN_NOISE} * abs(_mean{i})"
-                for i in range(label)
-            },
-        )
+        noises = {
+            f"_noise{i}": f"{DEVIATION_NOISE} * sqrt(_cov{i}_{i}) + {MEAN_NOISE} * abs(_mean{i})"
+            for i in range(label)
+        }
+        rows = _assign(moments, noises)
         for feature in range(label):
             rows = _take_out(rows, feature, range(feature + 1, label + 1))
             if self.guess and feature == 0:

@@ -69,7 +69,9 @@ def seasonal_profile(monthly: DataFrame) -> DataFrame:
         .withColumns({"_months": F.count("*").over(year), "_mean": F.avg("avg_price").over(year)})
         .where("_months = 12")
         .groupBy("commodity", month_number("month").alias("month_num"))
-        .agg(F.count("*").alias("n_series_years"), F.expr("avg(avg_price / _mean) AS seasonal_index"))
+        .agg(
+            F.count("*").alias("n_series_years"), F.expr("avg(avg_price / _mean) AS seasonal_index")
+        )
     )
 
 
@@ -109,11 +111,12 @@ def _centred_cross_products(rows: DataFrame, terms: list[str]) -> DataFrame:
     """Per commodity, ``n_rows`` and the matrix ``products`` of the terms centred by series."""
     names = [f"x{place}" for place in range(len(terms))]
     series = f"OVER (PARTITION BY {', '.join(SERIES)})"
-    with_means = rows.selectExpr(*SERIES, *(f"{term} AS {x}" for term, x in zip(terms, names))).selectExpr(
-        "*", *(f"avg({x}) {series} AS mean_{x}" for x in names)
-    )
+    named = rows.selectExpr(*SERIES, *(f"{term} AS {x}" for term, x in zip(terms, names)))
+    with_means = named.selectExpr("*", *(f"avg({x}) {series} AS mean_{x}" for x in names))
     # A term that is constant in a series must come out as exactly zero, not as rounding error.
-    deviations = (f"if(abs({x} - mean_{x}) > 1e-13 * abs({x}), {x} - mean_{x}, 0D) AS {x}" for x in names)
+    deviations = (
+        f"if(abs({x} - mean_{x}) > 1e-13 * abs({x}), {x} - mean_{x}, 0D) AS {x}" for x in names
+    )
     # Summing the matrix row by row keeps the aggregate narrow enough for generated code.
     sums = F.expr(f"array({', '.join(f'sum(x * {name})' for name in names)}) AS sums")
     return (

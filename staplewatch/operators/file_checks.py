@@ -18,7 +18,9 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     return (
         with_header(files)
         .withColumn("expected", F.lit(list(QUOTE_COLUMNS)))
-        .withColumn("column_name", F.explode(F.array_union("expected", F.array_remove("header", ""))))
+        .withColumn(
+            "column_name", F.explode(F.array_union("expected", F.array_remove("header", "")))
+        )
         .selectExpr(
             "file_id",
             "column_name",
@@ -52,7 +54,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         with_header(files)
         .selectExpr("country", "if(file_fault IS NULL, header, NULL) AS header")
         .distinct()
-        .select("*", layout.alias("layout"), F.posexplode_outer("header").alias("place", "column_name"))
+        .select(
+            "*", layout.alias("layout"), F.posexplode_outer("header").alias("place", "column_name")
+        )
         .where("column_name != '' AND array_position(header, column_name) = place + 1")
     )
     inferred_type = """

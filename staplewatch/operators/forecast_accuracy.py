@@ -88,7 +88,8 @@ def forecast_band(
     replays = _forecast_from_each_row(SERIES_MODEL.fit_over(outcomes, whole_series(keys)), horizon)
     level = "(abs(last_price) + abs(second_last_price) + abs(third_last_price)) / 3"
     misses = [
-        f"percentile(try_divide(abs(actual_{s} - forecast_{s}), _level), {coverage}D)" for s in steps
+        f"percentile(try_divide(abs(actual_{s} - forecast_{s}), _level), {coverage}D)"
+        for s in steps
     ]
     # A hair more per step keeps rounding error from making an equally wide band look narrower.
     hair = f"{NOISE} * max_by({' + '.join(f'abs(forecast_{s})' for s in steps)} + _level, month)"

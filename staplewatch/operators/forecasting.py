@@ -63,7 +63,9 @@ def forecast_features(
     min_rows: int = MIN_HISTORY,
 ) -> DataFrame:
     """Feature rows of the series with enough history. A first row has no lag and is dropped."""
-    features = min_history(add_features(dated_series(monthly, keys), keys, include_current), min_rows, keys)
+    features = min_history(
+        add_features(dated_series(monthly, keys), keys, include_current), min_rows, keys
+    )
     return drop_incomplete(features, ["prev_month_price"])
 
 

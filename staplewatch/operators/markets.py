@@ -36,7 +36,8 @@ def matched_market_index(markets: DataFrame) -> DataFrame:
         )
     )
     chained = 100 * F.exp(F.sum("_log_link").over(series_so_far(["commodity"])))
-    return links.withColumns({"link": F.exp("_log_link"), "chained_index": chained}).drop("_log_link")
+    indexed = links.withColumns({"link": F.exp("_log_link"), "chained_index": chained})
+    return indexed.drop("_log_link")
 
 
 def coverage_adjusted_trend(markets: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def join_cpi(monthly: DataFrame, cpi: DataFrame, by: Sequence[str] = ()) -> Data
     )
 
 
-def deflate_prices(rows: DataFrame, price: str = "avg_price", name: str = "real_price") -> DataFrame:
+def deflate_prices(
+    rows: DataFrame, price: str = "avg_price", name: str = "real_price"
+) -> DataFrame:
     """Add the price in money of the index's base year; null when ``cpi`` is missing or zero."""
     return rows.withColumn(name, F.try_divide(price, F.col("cpi") / 100))
 
@@ -107,5 +109,5 @@ def regional_weather_mart(monthly: DataFrame, weather: DataFrame, cpi: DataFrame
 
 
 def _calendar_lookup(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A few numbers per month or year are bounded by the calendar; further keys must be measured."""
+    """One row per month or year is bounded by the calendar; with further keys it is measured."""
     return broadcast_if_small(rows) if by else F.broadcast(rows)

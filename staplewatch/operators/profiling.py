@@ -84,7 +84,9 @@ def approx_coverage(prices: DataFrame) -> DataFrame:
     """
     sketches = (
         drop_incomplete(prices, ["commodity", "date"])
-        .select("commodity", calendar_year("date").alias("year"), "market_id", fingerprint(QUOTE_KEY))
+        .select(
+            "commodity", calendar_year("date").alias("year"), "market_id", fingerprint(QUOTE_KEY)
+        )
         .groupBy("commodity", "year")
         .agg(
             F.count("*").alias("n"),
@@ -92,11 +94,15 @@ def approx_coverage(prices: DataFrame) -> DataFrame:
             F.hll_sketch_agg("fingerprint", SKETCH_BITS).alias("keys"),
         )
     )
-    return sketches.cube("commodity", "year").agg(
-        F.sum("n").alias("n_quotes"),
+    totals = [
+        F.expr("coalesce(sum(n), 0) AS n_quotes"),
         _distinct_estimate("markets").alias("approx_markets"),
         _distinct_estimate("keys").alias("approx_keys"),
-    )
+    ]
+    levels = [["commodity", "year"], ["commodity"], ["year"]]
+    subtotals = sketches.groupingSets(levels, "commodity", "year").agg(*totals)
+    # Unlike a cube, a separate grand total has its row even when there are no quotes.
+    return subtotals.unionByName(sketches.agg(*totals), allowMissingColumns=True)
 
 
 def approx_price_quantiles(clean: DataFrame) -> DataFrame:
@@ -107,7 +113,9 @@ def approx_price_quantiles(clean: DataFrame) -> DataFrame:
         .groupBy("commodity", month_start("date").alias("month"))
         .agg(F.count("price_per_kg").alias("n_quotes"), quantiles.alias("at"))
         .where("n_quotes > 0")
-        .selectExpr("commodity", "month", "n_quotes", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90")
+        .selectExpr(
+            "commodity", "month", "n_quotes", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
+        )
     )
 
 

@@ -107,7 +107,16 @@ def suspect_quotes(prices: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFra
     )
     return (
         quotes.join(broadcast_if_small(medians), group)
-        .select("region", "market", "commodity", "date", "unit", "price", "price_per_kg", "median_per_kg")
+        .select(
+            "region",
+            "market",
+            "commodity",
+            "date",
+            "unit",
+            "price",
+            "price_per_kg",
+            "median_per_kg",
+        )
         .withColumn("ratio", F.try_divide("price_per_kg", "median_per_kg"))
         .where(far)
     )

@@ -53,7 +53,9 @@ def rainfall_lead_correlation(
     local_rain = earlier_rainfall(regional, "regional", ["region"], leads)
     changes = calendar_change(dated_series(monthly).join(local_rain, ["region", "month"], "left"))
     changes = join_weather(changes, earlier_rainfall(national, "national", leads=leads))
-    pairings = [f"'{source}', {k}L, {source}_{k}" for source in ("national", "regional") for k in leads]
+    pairings = [
+        f"'{source}', {k}L, {source}_{k}" for source in ("national", "regional") for k in leads
+    ]
     rain = f"stack({len(pairings)}, {', '.join(pairings)}) AS (weather_source, lead_months, rain)"
     correlation = f"""
         CASE WHEN least(stddev(change), stddev(rain)) >= {NOISE}

@@ -57,7 +57,9 @@ def _draw_tickets(
     arrive after exponential gaps with rates m, m - 1 and so on, so only the first few are made.
     """
     hashed = f"xxhash64({int(seed)}L, {', '.join(pool)}, {holder}, _ticket)"
-    gap = F.expr(f"-ln((shiftrightunsigned({hashed}, 12) + 0.5D) / pow(2, 52)) / (_tickets - _ticket)")
+    gap = F.expr(
+        f"-ln((shiftrightunsigned({hashed}, 12) + 0.5D) / pow(2, 52)) / (_tickets - _ticket)"
+    )
 
     def first_to_arrive(tickets: DataFrame, arrival: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*pool).orderBy("_arrival", holder))

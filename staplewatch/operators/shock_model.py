@@ -78,7 +78,9 @@ def score_later_months(examples: DataFrame, train_share: float = TRAIN_SHARE) ->
     # With only one kind of example there is nothing to tell apart.
     probability = _fit(examples.where(~is_test)) if 0 < n_shocks < n_train else base_rate
     return examples.where(is_test).select(
-        *SERIES_MONTH, "is_shock", base_rate.alias("base_rate"), probability.alias("shock_probability")
+        *SERIES_MONTH, "is_shock", base_rate.alias("base_rate"), probability.alias(
+            "shock_probability"
+        )
     )
 
 
@@ -115,7 +117,9 @@ def _wetness(weather: DataFrame, prefix: str, by: Sequence[str] = ()) -> DataFra
     same_season = Window.partitionBy(*by, F.month("month")).orderBy("month")
     rain = F.col("rainfall_mm") + RAIN_FLOOR_MM
     grouped = weather.repartition(*by) if by else weather
-    wetness = grouped.withColumn("wetness", F.log(F.try_divide(rain, F.avg(rain).over(same_season))))
+    wetness = grouped.withColumn(
+        "wetness", F.log(F.try_divide(rain, F.avg(rain).over(same_season)))
+    )
     return earlier_rainfall(wetness, prefix, by, measure="wetness")
 
 
@@ -124,7 +128,9 @@ def _training_months(
 ) -> Sequence[tuple[datetime.date, int, int]]:
     """The months that hold one of the earliest ``floor(train_share * n)`` examples."""
     earlier = list(accumulate((n for _, n, _ in months), initial=0))
-    return [month for month, start in zip(months, earlier) if start < int(train_share * earlier[-1])]
+    return [
+        month for month, start in zip(months, earlier) if start < int(train_share * earlier[-1])
+    ]
 
 
 def _fit(training: DataFrame) -> Column:

@@ -12,7 +12,7 @@ from staplewatch.errors import BuildError, PublishConflict
 from staplewatch.operators import browsing, cleaning, marts
 from staplewatch.plans import inputs
 from staplewatch.sources.tables import read_table, read_tables
-from staplewatch.sources.warehouse import Draft, Release, Warehouse
+from staplewatch.sources.warehouse import Draft, Warehouse
 
 MART = "region_month_mart"
 MONTHLY_STAGES = ("weather_monthly", "prices_monthly", MART)
@@ -111,13 +111,17 @@ def rebuild_tables(warehouse: Warehouse, sources: MartSources) -> DataFrame:
     with warehouse.release(before) as after:
         write_stages(after, sources, ALL_STAGES)
     tagged = [
-        release.read(name).select(F.lit(name).alias("table_name"), F.lit(release is after).alias("new"))
+        release.read(name).select(
+            F.lit(name).alias("table_name"), F.lit(release is after).alias("new")
+        )
         for release in (before, after)
         for name in ALL_STAGES
         if release.is_complete(name)
     ]
     # A row that is neither old nor new keeps empty tables in the report.
-    names = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(ALL_STAGES))), F.lit(None))
+    names = warehouse.spark.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(ALL_STAGES))), F.lit(None)
+    )
     return (
         reduce(DataFrame.union, [*tagged, names])
         .groupBy("table_name")

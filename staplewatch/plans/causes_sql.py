@@ -48,7 +48,8 @@ RAINFALL_ANOMALY = """
     )
     SELECT *, avg(rainfall_mm) OVER (PARTITION BY region, month(month)) AS normal_mm,
            rainfall_mm - normal_mm AS anomaly_mm,
-           sum(rainfall_mm) OVER (PARTITION BY region, year(month) ORDER BY month) AS year_to_date_mm
+           sum(rainfall_mm) OVER (PARTITION BY region, year(month) ORDER BY month)
+             AS year_to_date_mm
     FROM monthly"""
 
 RAINFALL_LEAD_CORRELATION = f"""
@@ -62,7 +63,8 @@ RAINFALL_LEAD_CORRELATION = f"""
         SELECT *, 'regional' AS weather_source
         FROM changes JOIN ({REGION_WEATHER_MONTHLY}) USING (region, month)
     )
-    SELECT region, commodity, weather_source, lead_months::BIGINT AS lead_months, count(*) AS n_pairs,
+    SELECT region, commodity, weather_source, lead_months::BIGINT AS lead_months,
+           count(*) AS n_pairs,
            if(least(stddev_samp(mom_pct_change), stddev_samp(rainfall_mm)) < 1e-9,
               NULL, corr(mom_pct_change, rainfall_mm)) AS correlation
     FROM pairs WHERE rainfall_mm NOTNULL GROUP BY ALL HAVING n_pairs >= 3"""

@@ -36,7 +36,9 @@ def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months ahead for every long series, each prediction feeding the next."""
-    return forecasting.recursive_forecast(inputs.series_features(spark, data_dir)).drop("last_price")
+    return forecasting.recursive_forecast(inputs.series_features(spark, data_dir)).drop(
+        "last_price"
+    )
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with rainfall for one model per commodity, split exactly in time."""
-    monthly, weather = inputs.prices_monthly(spark, data_dir), inputs.weather_monthly(spark, data_dir)
+    monthly, weather = inputs.prices_monthly(spark, data_dir), inputs.weather_monthly(
+        spark, data_dir
+    )
     return pooled.pooled_split(marts.join_weather(monthly, weather))
 
 

@@ -4,7 +4,8 @@ PER_KILOGRAM = r"""
     CASE WHEN NOT isfinite(price) THEN NULL
          WHEN unit = 'KG' THEN price
          WHEN suffix(unit, 'KG')
-              AND regexp_full_match(replace(unit, ' KG', ''), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+              AND regexp_full_match(replace(unit, ' KG', ''),
+                                    ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
               AND isfinite(try(replace(unit, ' KG', '')::DOUBLE))
            THEN price / nullif(try(replace(unit, ' KG', '')::DOUBLE), 0)
     END"""

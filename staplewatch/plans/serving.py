@@ -38,7 +38,9 @@ def write_dashboard(draft: Draft) -> DataFrame:
     def write_forecasts() -> None:
         outlook = pin(forecasting.series_outlook(forecasting.forecast_features(mart)))
         chart = browsing.stitch_forecast(mart, browsing.bridge_forecast(outlook))
-        draft.write_all({"chart_lines": chart, "scorecards": browsing.scorecard_texts(mart, outlook)})
+        draft.write_all(
+            {"chart_lines": chart, "scorecards": browsing.scorecard_texts(mart, outlook)}
+        )
 
     run_together(
         draft.spark,
@@ -60,7 +62,9 @@ def open_for_sql(warehouse: Warehouse, sources: MartSources) -> None:
 
 def selection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions and commodities that a reader can choose from, numbered in name order."""
-    return browsing.selection_lists(cleaning.filter_convertible(inputs.clean_quotes(spark, data_dir)))
+    return browsing.selection_lists(
+        cleaning.filter_convertible(inputs.clean_quotes(spark, data_dir))
+    )
 
 
 def series_lookup(
@@ -102,7 +106,9 @@ def staple_study(
 
         def write_backtest(mart: DataFrame) -> None:
             backtest = pooled.pooled_backtest(cleaning.filter_commodity(mart, commodity))
-            draft.write("staple_backtest", backtest.select("region", "month", "avg_price", *verdict))
+            draft.write(
+                "staple_backtest", backtest.select("region", "month", "avg_price", *verdict)
+            )
 
         def build_and_analyse() -> None:
             mart = write_stages(draft, sources, DERIVED_STAGES)

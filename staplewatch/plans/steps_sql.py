@@ -39,7 +39,8 @@ PRICES_WITH_VOLATILITY = f"SELECT {_MONTHLY}, region_price_stddev FROM ({MART_WI
 STAPLE_WITH_VOLATILITY = f"""
     SELECT {_MONTHLY}, region_price_stddev FROM ({SERIES_TRENDS}) WHERE {_STAPLE}"""
 STAPLE_WITH_RANK = f"""
-    SELECT {_MONTHLY}, region_price_stddev, volatility_rank FROM ({SERIES_TRENDS}) WHERE {_STAPLE}"""
+    SELECT {_MONTHLY}, region_price_stddev, volatility_rank
+    FROM ({SERIES_TRENDS}) WHERE {_STAPLE}"""
 
 SPLIT_MONTHS = f"SELECT region, commodity, month, is_train FROM ({FORECAST_FEATURES})"
 NAIVE_BASELINE = f"""

@@ -29,7 +29,9 @@ def staple_analysis(
 def series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend report for all commodities at once."""
     report = volatility.series_trends(inputs.prices_monthly(spark, data_dir))
-    return report.select(*SERIES_MONTH, "avg_price", *_TREND, "region_price_stddev", "volatility_rank")
+    return report.select(
+        *SERIES_MONTH, "avg_price", *_TREND, "region_price_stddev", "volatility_rank"
+    )
 
 
 def calendar_aligned_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ SERIES_VOLATILITY = f"""
     FROM ({PRICES_MONTHLY}) GROUP BY ALL"""
 
 VOLATILITY_RANK_SERIES = f"""
-    SELECT * EXCLUDE n_months, rank() OVER (ORDER BY round(price_stddev, 9) DESC) AS volatility_rank,
+    SELECT * EXCLUDE n_months,
+           rank() OVER (ORDER BY round(price_stddev, 9) DESC) AS volatility_rank,
            region || ' · ' || commodity AS label
     FROM ({SERIES_VOLATILITY})"""
 

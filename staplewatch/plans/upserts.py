@@ -19,12 +19,16 @@ def merge_newer(
 ) -> DataFrame:
     """Upsert the arrivals that are newer than what the table holds, and return those."""
     draft.declare(name, arrivals.schema)
-    return draft.upsert(name, updates.newer_than_stored(arrivals, draft.read(name), key, version), key)
+    return draft.upsert(
+        name, updates.newer_than_stored(arrivals, draft.read(name), key, version), key
+    )
 
 
 def store_prices(draft: Draft, prices: DataFrame) -> DataFrame:
     """Start the table of current prices from a full pull, which any update supersedes."""
-    unversioned = ["CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS update_id"]
+    unversioned = [
+        "CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS update_id"
+    ]
     return draft.write(CURRENT_PRICES, prices.selectExpr(*QUOTE_COLUMNS, *unversioned))
 
 
@@ -37,7 +41,9 @@ def merge_price_updates(draft: Draft, arrivals: DataFrame) -> DataFrame:
 
 def revise_months(draft: Draft, log: str, prices: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Keep the winning wholesale updates in ``log``; return the monthly prices they now revise."""
-    accepted = merge_newer(draft, log, updates.wholesale_updates(arrivals), QUOTE_KEY, UPDATE_VERSION)
+    accepted = merge_newer(
+        draft, log, updates.wholesale_updates(arrivals), QUOTE_KEY, UPDATE_VERSION
+    )
     return updates.revised_months(prices, draft.read(log), accepted)
 
 
@@ -56,12 +62,16 @@ def refresh_mart(draft: Draft, sources: MartSources, arrivals: DataFrame) -> Dat
     return updates.mart_changes(old_mart, revised)
 
 
-def upsert_price_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_price_updates(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge new, late and corrected quotes into the stored prices, which the first run creates."""
     prices, arrivals = read_tables(spark, data_dir, "prices", "price_updates")
-    with Warehouse(spark, target).release() as draft:
-        if CURRENT_PRICES not in draft.tables:
+    warehouse = Warehouse(spark, target)
+    if CURRENT_PRICES not in warehouse.current().tables:
+        with warehouse.release() as draft:
             store_prices(draft, prices)
+    with warehouse.release() as draft:
         return merge_price_updates(draft, arrivals).drop("received_at")
 
 

@@ -158,7 +158,9 @@ class Draft(Release):
         self.declare(name, rows.schema)
         parts = {**self.tables[name].rows, **self._store(name, rows)}
         if len(parts) > MAX_PARTS:
-            smallest = {part: parts.pop(part) for part in sorted(parts, key=parts.get)[: MAX_PARTS // 2]}
+            smallest = {
+                part: parts.pop(part) for part in sorted(parts, key=parts.get)[: MAX_PARTS // 2]
+            }
             parts.update(self._store(name, self._scan(rows.schema, smallest)))
         self.tables[name] = replace(self.tables[name], rows=parts)
 
@@ -213,7 +215,9 @@ class Draft(Release):
         if (final / MANIFEST).read_text() != manifest:
             (final / self._attempt).remove()
             self._discard()
-            raise PublishConflict(f"Another job published release {self.number} of {self.root.path}.")
+            raise PublishConflict(
+                f"Another job published release {self.number} of {self.root.path}."
+            )
 
     def _discard(self) -> None:
         (self.root / self._folder).remove()

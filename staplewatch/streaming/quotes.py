@@ -112,4 +112,6 @@ def start_forecast_errors(
         features = forecasting.forecast_features(monthly)
         warehouse.publish(FORECASTS, forecasting.recursive_forecast(features))
     schema = errors(warehouse.read(FORECASTS), monthly).schema
-    return start_stream(wholesale_updates(updates), warehouse, FORECAST_ERRORS, schema, score, every)
+    return start_stream(
+        wholesale_updates(updates), warehouse, FORECAST_ERRORS, schema, score, every
+    )

@@ -46,12 +46,16 @@ def start_price_files(
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
         draft.declare(INGESTED_FILES, batch.select("file_id").schema)
-        fresh = batch.dropDuplicates(["file_id"]).join(draft.read(INGESTED_FILES), "file_id", "left_anti")
+        fresh = batch.dropDuplicates(["file_id"]).join(
+            draft.read(INGESTED_FILES), "file_id", "left_anti"
+        )
         needed = ["country", *price_files.REQUIRED_COLUMNS, *price_files.REJECT_COLUMNS]
         parsed = pin(price_files.parse_price_files(fresh).select(*needed))
         earlier = draft.read(COUNTRY_PRICES).selectExpr(*key, "n_quotes AS n", "price_sum AS total")
         revised = join_on_key(totals(parsed), earlier, key, "left").selectExpr(
-            *key, "n_quotes + coalesce(n, 0) AS n_quotes", "price_sum + coalesce(total, 0) AS price_sum"
+            *key,
+            "n_quotes + coalesce(n, 0) AS n_quotes",
+            "price_sum + coalesce(total, 0) AS price_sum",
         )
         run_together(
             draft.spark,

@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+SALT_ROWS = 4096
+
 
 def start_stream(
     rows: DataFrame,
@@ -53,7 +55,9 @@ def start_stream(
                 apply(draft, batch)
                 draft.streams[table] = StreamPosition(checkpoint, number)
         else:
-            raise BuildError(f"{table} is at {position}, not just before batch {number} of {checkpoint}.")
+            raise BuildError(
+                f"{table} is at {position}, not just before batch {number} of {checkpoint}."
+            )
 
     writer = (
         rows.writeStream.outputMode("update")
@@ -91,18 +95,22 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each ``update_id`` once, however late its copies arrive.
 
     Streaming deduplication shuffles every row, so a flood of one update would land on one task.
-    The first pass, salted by input partition, spreads such a flood and thins it out.
+    A first pass within runs of neighbouring rows spreads such a flood and thins it out.
     """
-    salted = updates.withColumn("_salt", F.spark_partition_id())
+    salted = updates.withColumn("_salt", F.expr(f"monotonically_increasing_id() div {SALT_ROWS}"))
     return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open; a starting stream copies them."""
-    open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Spark's own default would open 200 state stores per operator on a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

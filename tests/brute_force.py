@@ -90,7 +90,15 @@ def forecast_errors(data_dir: str) -> list[tuple]:
     sql = inputs_sql.monthly_prices(f"({upserts_sql.WINNING_UPDATES})")
     actuals = {row[:3]: row[3] for row in sql_rows(sql, data_dir)}
     return [
-        (*key, month, step, forecast, actual, abs(actual - forecast), abs(actual - series.prices[-1]))
+        (
+            *key,
+            month,
+            step,
+            forecast,
+            actual,
+            abs(actual - forecast),
+            abs(actual - series.prices[-1]),
+        )
         for key, series in long_series(data_dir).items()
         for step, month, forecast in series.forecast()
         if (actual := actuals.get((*key, month))) is not None
@@ -164,7 +172,9 @@ def load_files(data_dir: str) -> tuple[list[dict], list[tuple]]:
                 rejects.append((file["file_id"], number, "bad_shape", line))
                 continue
             texts = {name: fields[header.index(name)] if name in header else "" for name in kinds}
-            values = {name: typed(text, kinds[name]) if text else None for name, text in texts.items()}
+            values = {
+                name: typed(text, kinds[name]) if text else None for name, text in texts.items()
+            }
             if any(text and values[name] is None for name, text in texts.items()):
                 rejects.append((file["file_id"], number, "bad_value", line))
             else:
@@ -193,7 +203,10 @@ def _weather_days(document) -> list[dict]:
 
 def _index_years(document) -> list[dict]:
     return [
-        dict(year=int(re.fullmatch("[0-9]{4}", row["date"])[0]), fp_cpi_totl=_number(row.get("value")))
+        dict(
+            year=int(re.fullmatch("[0-9]{4}", row["date"])[0]),
+            fp_cpi_totl=_number(row.get("value")),
+        )
         for row in _listed(document[1])
     ]
 
@@ -203,7 +216,9 @@ def load_payloads(data_dir: str, table: str) -> tuple[list[dict], list[int]]:
     """The records of the accepted payloads, oldest fetch first, and the ids of the others."""
     decode = _weather_days if table == "weather_payloads" else _index_years
     accepted, rejected = [], []
-    for row in sorted(table_rows(data_dir, table), key=lambda r: (r["fetched_at"], r["payload_id"])):
+    for row in sorted(
+        table_rows(data_dir, table), key=lambda r: (r["fetched_at"], r["payload_id"])
+    ):
         try:
             records = decode(json.loads(row.pop("body"), parse_constant=int))
             keys = {next(iter(record.values())) for record in records} - {None}

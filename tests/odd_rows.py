@@ -72,12 +72,16 @@ def _prices(chance: random.Random) -> list[dict]:
             level = chance.uniform(2, 6)
             for offset in range(chance.randrange(12), chance.choice([30, 40, 40])):
                 level *= chance.lognormvariate(0.02, 0.15)
-                for pricetype, markup in [("Wholesale", 1), ("Retail", 1.3)][: chance.randint(1, 2)]:
+                for pricetype, markup in [("Wholesale", 1), ("Retail", 1.3)][
+                    : chance.randint(1, 2)
+                ]:
                     unit = chance.choice(UNITS)
                     price = round(level * markup * float(unit.replace("KG", "") or 1), 2)
                     terms = dict(pricetype=pricetype, unit=unit, price=price)
                     terms["usdprice"] = round(price / (3 + offset / 10), 2)
-                    rows.append(quote(date=add_months(START, offset), commodity=commodity, **place, **terms))
+                    rows.append(
+                        quote(date=add_months(START, offset), commodity=commodity, **place, **terms)
+                    )
     rows = [row for row in rows if chance.random() < 0.97]
     spoilers = [{column: None} for column in QUOTE_COLUMNS] * 4
     spoilers += [{"unit": unit} for unit in BAD_UNITS] + [{"unit": "-2 KG"}, {"price": 9e3}]
@@ -94,7 +98,11 @@ def _prices(chance: random.Random) -> list[dict]:
         rows += [quote(date=add_months(start, n), price=p, **place) for n, p in enumerate(prices)]
     for length in range(2, 8):
         rows += [
-            quote(date=add_months(START, 12 + n), commodity=f"Rare {length}", price=chance.uniform(1, 3))
+            quote(
+                date=add_months(START, 12 + n),
+                commodity=f"Rare {length}",
+                price=chance.uniform(1, 3),
+            )
             for n in range(length)
         ]
     return rows
@@ -123,13 +131,17 @@ def _weather(chance: random.Random) -> list[dict]:
 
     days = [date(2019, 7, 20) + timedelta(offset) for offset in range(0, 1200, 3)]
     return [
-        dict(time=day, precipitation_sum=reading(day, 0, 20), temperature_2m_max=reading(day, 20, 35))
+        dict(
+            time=day, precipitation_sum=reading(day, 0, 20), temperature_2m_max=reading(day, 20, 35)
+        )
         for day in days
     ]
 
 
 def _region_weather(chance: random.Random) -> list[dict]:
-    rows = [dict(admin1=name, **day) for name in [*REGIONS[:3], "NORTH"] for day in _weather(chance)]
+    rows = [
+        dict(admin1=name, **day) for name in [*REGIONS[:3], "NORTH"] for day in _weather(chance)
+    ]
     rows += [{**day, "admin1": REGIONS[4], "precipitation_sum": 0.0} for day in _weather(chance)]
     return rows + chance.sample(rows, 100) + [rows[0]] * 300
 
@@ -150,10 +162,16 @@ def _price_files(chance: random.Random, prices: list[dict]) -> list[dict]:
     misfits = [{"date": text} for text in ["15/03/2021", "2021-02-30", "2021-3-15", "0000-01-01"]]
     misfits += [{"date": " 2021-03-15"}, {"date": "2021-03-15T00:00"}, {"market": '5" pipe'}]
     misfits += [{"market_id": text} for text in ["1.0", "+7", "-0", "9" * 19, "1" * 19, "٣", "7 "]]
-    misfits += [{"price": text} for text in ["n/a", "1e3", "1.", ".5", ".", "7d", "1e999", " 1", "1,5"]]
+    misfits += [
+        {"price": text} for text in ["n/a", "1e3", "1.", ".5", ".", "7d", "1e999", " 1", "1,5"]
+    ]
     good = _csv(columns, [quote()]).splitlines()[1]
-    broken = ["", "#tag", good + ",", good.rpartition(",")[0], good + '"', '"' + good, " ", "," * 15]
-    broken += [good.replace("NORTH", text) for text in ['"A"B', 'A"B', '""', '""""', '"A""', "A\rB"]]
+    broken = [
+        "", "#tag", good + ",", good.rpartition(",")[0], good + '"', '"' + good, " ", "," * 15
+    ]
+    broken += [
+        good.replace("NORTH", text) for text in ['"A"B', 'A"B', '""', '""""', '"A""', "A\rB"]
+    ]
     contents = [
         export(count=2300),
         "\ufeff" + export(lineterminator="\r\n"),
@@ -174,7 +192,13 @@ def _price_files(chance: random.Random, prices: list[dict]) -> list[dict]:
         None,
     ]
     return [
-        dict(file_id=n, country=f"Q{'ABC'[n % 3]}X", file_name=f"{n}.csv", landed_at=LANDED, content=text)
+        dict(
+            file_id=n,
+            country=f"Q{'ABC'[n % 3]}X",
+            file_name=f"{n}.csv",
+            landed_at=LANDED,
+            content=text,
+        )
         for n, text in enumerate([*contents, contents[1]])
     ]
 
@@ -189,18 +213,29 @@ def _weather_bodies(chance: random.Random) -> list[str | None]:
         )
         return json.dumps({"daily": {**daily, **arrays}, "note": [{"daily": 1}]}, indent=indent)
 
-    bodies = [body(70) for _ in range(14)] + [body(indent=1), body(0), body(gust=[1]), f" {body()}\n"]
-    bodies += [body(time=["2021-01-01", day]) for day in ["2021-01-01", "2021-02-30", "2021-1-2", None, 5]]
-    bodies += [body(precipitation_sum=[1, value]) for value in ["2", "NaN", math.nan, True, [2], ""]]
+    bodies = [body(70) for _ in range(14)] + [
+        body(indent=1), body(0), body(gust=[1]), f" {body()}\n"
+    ]
+    bodies += [
+        body(time=["2021-01-01", day]) for day in ["2021-01-01", "2021-02-30", "2021-1-2", None, 5]
+    ]
+    bodies += [
+        body(precipitation_sum=[1, value]) for value in ["2", "NaN", math.nan, True, [2], ""]
+    ]
     bodies += [body(precipitation_sum=value) for value in [[1], None, 3, "[1, 2]"]]
-    bodies += [body()[:-1], body() + "x", body() + "]", body() * 2, f"{body()},{body()}", f"[{body()}]"]
+    bodies += [
+        body()[:-1], body() + "x", body() + "]", body() * 2, f"{body()},{body()}", f"[{body()}]"
+    ]
     return [*bodies, body().replace('"', "'"), '{"error": true}', "<html></html>", "null", "", None]
 
 
 def _cpi_bodies(chance: random.Random) -> list[str | None]:
     def body(*extra) -> str:
         records = [
-            {"value": chance.choice([None, 0, 120, 133.25, chance.uniform(90, 300)]), "date": str(year)}
+            {
+                "value": chance.choice([None, 0, 120, 133.25, chance.uniform(90, 300)]),
+                "date": str(year),
+            }
             for year in range(2022, chance.randrange(2017, 2021), -1)
         ]
         return json.dumps([{"page": 1}, [*records, *extra]])

@@ -80,7 +80,8 @@ def connect(data_dir, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
         if name in tables:
             connection.register(name, tables[name])
         elif path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
@@ -111,7 +112,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
         assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected)
 

@@ -9,7 +9,16 @@ import pytest
 
 from staplewatch.distributed.workspace import run_together
 from staplewatch.errors import BuildError
-from staplewatch.plans import audits_sql, builds, feeds, inputs_sql, serving, serving_sql, trends_sql
+from staplewatch.plans import (
+    audits_sql,
+    builds,
+    builds_sql,
+    feeds,
+    inputs_sql,
+    serving,
+    serving_sql,
+    trends_sql,
+)
 from staplewatch.plans.builds import MART, MartSources, build_tables, ensure_mart, rebuild_tables
 from staplewatch.schemas import QUOTE_COLUMNS
 from staplewatch.sources import catalog
@@ -38,7 +47,8 @@ def test_a_usable_mart_is_reused_and_a_damaged_one_rebuilt(spark, sources, tmp_p
     warehouse, newer = Warehouse(spark, tmp_path), source(spark, "prices", [quote(price=9.0)])
     first = ensure_mart(warehouse, sources)
     assert rows_of(first) == [MART_ROW]
-    assert stored_files(ensure_mart(warehouse, sources._replace(prices=newer))) == stored_files(first)
+    second = ensure_mart(warehouse, sources._replace(prices=newer))
+    assert stored_files(second) == stored_files(first)
     stored_files(first)[-1].unlink()
     assert ensure_mart(warehouse, sources._replace(prices=newer)).first().avg_price == 9
 
@@ -86,7 +96,7 @@ def test_the_study_delivers_every_stage(spark, odd_dir, tmp_path):
         "quality_report": audits_sql.QUALITY_REPORT,
         "duplicate_keys": audits_sql.DUPLICATE_KEYS,
         "excluded_units": audits_sql.EXCLUDED_UNITS,
-        "prices_clean": audits_sql.CLEAN_PRICES,
+        "prices_clean": builds_sql.CLEAN_PRICES,
         "weather_monthly": inputs_sql.WEATHER_MONTHLY,
         "prices_monthly": inputs_sql.PRICES_MONTHLY,
         MART: inputs_sql.MART,

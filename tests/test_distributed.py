@@ -26,7 +26,12 @@ def skewed(spark):
     chance = random.Random(1)
     groups = ["hot"] * 12 + ["warm", "warm", "cool", None]
     rows = [
-        (n, chance.choice(groups), chance.choice([0.0, chance.gauss(0, 1), chance.randrange(5) / 2]), n % 7 + 1)
+        (
+            n,
+            chance.choice(groups),
+            chance.choice([0.0, chance.gauss(0, 1), chance.randrange(5) / 2]),
+            n % 7 + 1,
+        )
         for n in range(3000)
     ]
     rows += [(3000 + n, chance.choice(groups), None, 2) for n in range(300)]
@@ -101,7 +106,9 @@ def test_fit_takes_the_shortest_slopes_at_every_rank(spark):
     ],
 )
 def test_all_clusters_are_used_unless_points_are_fewer(spark, points, used):
-    clustered = standardised_k_means(spark.createDataFrame(points, "x double, y double"), "x", "y", 4)
+    clustered = standardised_k_means(
+        spark.createDataFrame(points, "x double, y double"), "x", "y", 4
+    )
     assert {row.cluster for row in clustered.collect()} == set(range(1, used + 1))
 
 

@@ -11,7 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staplewatch.operators import forecast_accuracy, forecasting, profiling, segmentation, shock_model
+from staplewatch.operators import (
+    forecast_accuracy,
+    forecasting,
+    profiling,
+    segmentation,
+    shock_model,
+)
 from staplewatch.operators.sampling import stratified_sample
 from staplewatch.plans import alerts, audits, inputs, inputs_sql, trends
 from staplewatch.sources.tables import read_table
@@ -30,7 +36,8 @@ def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark, large_
     sql = """
         SELECT commodity, year(date), count(*), count(DISTINCT market_id),
                count(DISTINCT (admin1, market, commodity, date, pricetype))
-        FROM prices WHERE commodity NOTNULL AND date NOTNULL GROUP BY CUBE (commodity, year(date))"""
+        FROM prices WHERE commodity NOTNULL AND date NOTNULL
+        GROUP BY CUBE (commodity, year(date))"""
     exact = {row[:3]: row[3:] for row in sql_rows(sql, large_dir)}
     estimated = rows_of(audits.approx_coverage(spark, large_dir))
     assert {row[:3] for row in estimated} == set(exact)
@@ -47,7 +54,9 @@ def test_quantile_estimates_lie_near_their_rank(spark, data_dir):
         WHERE commodity NOTNULL AND month NOTNULL"""
     groups = grouped(sql_rows(sql, data_dir), 2)
     estimated = rows_of(audits.approx_price_quantiles(spark, data_dir))
-    assert {row[:2]: row[2] for row in estimated} == {key: len(rows) for key, rows in groups.items()}
+    assert {row[:2]: row[2] for row in estimated} == {
+        key: len(rows) for key, rows in groups.items()
+    }
     for commodity, month, count, *quantiles in estimated:
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.1, 0.5, 0.9), quantiles):
@@ -63,7 +72,9 @@ def test_sample_holds_real_quotes_of_every_commodity(spark, data_dir, tmp_path):
     populations = Counter(row[8] for row in quotes)
     sample = rows_of(audits.spot_check_sample(spark, data_dir, str(tmp_path / "sample")))
     assert tally(sample) <= tally(quotes)
-    draws = [(name, n + 1, size) for name, size in populations.items() for n in range(min(size, 30))]
+    draws = [
+        (name, n + 1, size) for name, size in populations.items() for n in range(min(size, 30))
+    ]
     assert_same_rows([(row[8], *row[16:]) for row in sample], draws)
     written = [
         row
@@ -81,7 +92,9 @@ def test_sample_depends_on_the_seed_but_not_on_storage_order(spark, odd_dir):
 
 
 def test_each_copy_of_a_row_has_its_own_chance(spark):
-    rows = spark.range(60_000).selectExpr("id % 200 AS commodity", "if(id < 20000, -1, id) AS value")
+    rows = spark.range(60_000).selectExpr(
+        "id % 200 AS commodity", "if(id < 20000, -1, id) AS value"
+    )
     drawn = [row.value for row in stratified_sample(rows).collect()]
     assert len(drawn) == 6000
     assert drawn.count(-1) / 6000 == pytest.approx(1 / 3, abs=0.03)
@@ -91,7 +104,9 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
 def test_bands_hold_the_forecast_and_never_narrow(spark, odd_dir):
     bands = forecast_accuracy.forecast_band(inputs.series_features(spark, odd_dir))
     for steps in grouped(rows_of(bands), 2).values():
-        assert all(-math.inf < low <= forecast <= high < math.inf for *_, forecast, low, high in steps)
+        assert all(
+            -math.inf < low <= forecast <= high < math.inf for *_, forecast, low, high in steps
+        )
         widths = [high - low for *_, low, high in steps]
         assert widths == sorted(widths)
 
@@ -130,7 +145,9 @@ def test_segments_are_compact_settled_and_numbered_by_volatility(spark, data_dir
     assert list(means[:, 1]) == sorted(means[:, 1])
     assert np.mean(own <= distances.min(axis=1)) >= 0.99
     assert (own**2).sum() <= 0.6 * (points**2).sum()
-    profiles = [(n, int((segments == n).sum()), *raw[segments == n].mean(axis=0)) for n in range(1, 5)]
+    profiles = [
+        (n, int((segments == n).sum()), *raw[segments == n].mean(axis=0)) for n in range(1, 5)
+    ]
     assert_same_rows(Warehouse(spark, tmp_path).read("segment_profiles"), profiles)
 
 
@@ -150,7 +167,9 @@ def test_shock_model_scores_exactly_the_later_months(spark, odd_dir):
     cut = examples[len(examples) * 4 // 5 - 1][2]
     base_rate = np.mean([shock for *_, month, shock in examples if month <= cut])
     scored = rows_of(alerts.price_shock_classifier(spark, odd_dir))
-    assert_same_rows([row[:5] for row in scored], [(*row, base_rate) for row in examples if row[2] > cut])
+    assert_same_rows(
+        [row[:5] for row in scored], [(*row, base_rate) for row in examples if row[2] > cut]
+    )
     assert all(0 < row[5] < 1 for row in scored)
 
 
@@ -160,7 +179,10 @@ def test_shock_model_ranks_held_out_shocks_high(spark, large_dir, tmp_path):
     calm = np.array([row.shock_probability for row in scored if not row.is_shock])
     area = (np.sign(shocks[:, None] - calm).mean() + 1) / 2
     assert area >= 0.72
-    quality = {row.predictor: row for row in Warehouse(spark, tmp_path).read("shock_model_quality").collect()}
+    quality = {
+        row.predictor: row
+        for row in Warehouse(spark, tmp_path).read("shock_model_quality").collect()
+    }
     assert quality["model"].roc_area == pytest.approx(area, abs=1e-3)
     assert quality["base_rate"].roc_area == 0.5
     assert quality["model"].brier_score < quality["base_rate"].brier_score

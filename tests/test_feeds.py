@@ -30,7 +30,9 @@ def test_schema_drift_report(spark, data_dir):
         header, _ = brute_force.read_file(file["content"])
         for name in {*header, *QUOTE_COLUMNS} - {""}:
             wanted, found = (
-                names.index(name) + 1 if name in names else None for names in (QUOTE_COLUMNS, header)
+                names.index(name) + 1 if name in names else None for names in (
+                    QUOTE_COLUMNS, header
+                )
             )
             if wanted != found:
                 drift = "moved" if wanted and found else "missing" if wanted else "unknown"
@@ -99,7 +101,9 @@ def test_every_country_gets_its_own_mart(spark, data_dir, tmp_path):
     assert_same_rows(mart, brute_force.per_country(inputs_sql.MART, data_dir))
     release = Warehouse(spark, tmp_path).current()
     assert release.number == 1
-    assert {"staged_prices", "prices_clean", "weather_monthly", "prices_monthly"} < set(release.tables)
+    assert {"staged_prices", "prices_clean", "weather_monthly", "prices_monthly"} < set(
+        release.tables
+    )
 
 
 def test_a_missing_feed_stops_the_build(spark, tmp_path):
@@ -110,7 +114,9 @@ def test_a_missing_feed_stops_the_build(spark, tmp_path):
 
 
 def test_streamed_files_give_monthly_prices(spark, data_dir):
-    assert_same_rows(streams.stream_price_files(spark, data_dir), brute_force.country_prices(data_dir))
+    assert_same_rows(
+        streams.stream_price_files(spark, data_dir), brute_force.country_prices(data_dir)
+    )
 
 
 @pytest.mark.parametrize("commodity", ["Maize", 'Tea ("dust" grade)'])

@@ -46,7 +46,9 @@ def test_percent_change_needs_a_nonzero_base(spark):
 
 
 def test_title_case_starts_every_run_of_letters(spark):
-    titles = {"N'ÉKO-EAST": "N'Éko-East", "a/b  2nd": "A/B  2Nd", "ZONE Ⅳ": "Zone Ⅳ", "": "", None: None}
+    titles = {
+        "N'ÉKO-EAST": "N'Éko-East", "a/b  2nd": "A/B  2Nd", "ZONE Ⅳ": "Zone Ⅳ", "": "", None: None
+    }
     assert evaluate(spark, title_case("x"), "string", titles) == [*titles.values()]
 
 

@@ -29,7 +29,9 @@ TOLERANCE = 1e-7
 
 
 def backtests(data_dir: str):
-    return [(key, series, Backtest(series.x, series.y)) for key, series in long_series(data_dir).items()]
+    return [
+        (key, series, Backtest(series.x, series.y)) for key, series in long_series(data_dir).items()
+    ]
 
 
 def test_fit_per_series(spark, data_dir):
@@ -55,7 +57,9 @@ def test_series_backtest(spark, data_dir):
 
 
 def test_recursive_forecast(spark, data_dir):
-    expected = [(*key, *row) for key, series in long_series(data_dir).items() for row in series.forecast()]
+    expected = [
+        (*key, *row) for key, series in long_series(data_dir).items() for row in series.forecast()
+    ]
     assert_same_rows(forecasts.recursive_forecast(spark, data_dir), expected, TOLERANCE)
     banded = forecasts.forecast_band(spark, data_dir)
     assert_same_rows(banded.drop("band_low", "band_high"), expected, TOLERANCE)
@@ -75,7 +79,9 @@ def test_leak_free_backtest(spark, data_dir):
     expected = []
     for key, series, leaky in backtests(data_dir):
         test = Backtest(series.features(include_current=False), series.y)
-        expected.append((*key, test.n_test, test.baseline_mae, test.model_mae, leaky.model_mae, test.wins))
+        expected.append(
+            (*key, test.n_test, test.baseline_mae, test.model_mae, leaky.model_mae, test.wins)
+        )
     assert_same_rows(forecasts.leak_free_backtest(spark, data_dir), expected, TOLERANCE)
 
 
@@ -116,7 +122,9 @@ def test_chart_lines(spark, data_dir):
         for key, series in long_series(data_dir).items()
         for _, month, forecast in [(0, series.months[-1], series.prices[-1]), *series.forecast()]
     }
-    sql = f"SELECT region, commodity, month, avg_price, real_price, rainfall_mm FROM ({inputs_sql.MART})"
+    sql = f"""
+        SELECT region, commodity, month, avg_price, real_price, rainfall_mm
+        FROM ({inputs_sql.MART})"""
     history = {row[:3]: row[3:] for row in sql_rows(sql, data_dir) if None not in row[:3]}
     expected = [(*key, *history.get(key, [None] * 3), line.get(key)) for key in {*history, *line}]
     assert_same_rows(serving.dashboard_refresh(spark, data_dir), expected, TOLERANCE)
@@ -131,7 +139,9 @@ def test_streamed_forecast_errors(spark, data_dir):
 
 
 def test_fit_pooled(spark, data_dir):
-    expected = [(name, test.n_train, *test.model) for name, (_, test) in pooled_backtests(data_dir).items()]
+    expected = [
+        (name, test.n_train, *test.model) for name, (_, test) in pooled_backtests(data_dir).items()
+    ]
     assert_same_rows(forecasts.fit_pooled(spark, data_dir), expected, TOLERANCE)
 
 
@@ -145,7 +155,10 @@ def test_pooled_predictions(spark, data_dir):
 
 
 def test_pooled_model_vs_baseline(spark, data_dir):
-    expected = [(name, test.n_test, *test.scorecard) for name, (_, test) in pooled_backtests(data_dir).items()]
+    expected = [
+        (name, test.n_test, *test.scorecard)
+        for name, (_, test) in pooled_backtests(data_dir).items()
+    ]
     assert_same_rows(forecasts.pooled_model_vs_baseline(spark, data_dir), expected, TOLERANCE)
 
 
@@ -167,7 +180,8 @@ def indicators(labels) -> np.ndarray:
 def test_price_attribution(spark, data_dir):
     sql = f"""
         WITH rain AS (FROM ({inputs_sql.WEATHER_MONTHLY}) WHERE rainfall_mm NOTNULL)
-        SELECT commodity, region, month(p.month), ln(avg_price), ln(cpi), a.rainfall_mm, b.rainfall_mm
+        SELECT commodity, region, month(p.month), ln(avg_price), ln(cpi),
+               a.rainfall_mm, b.rainfall_mm
         FROM ({inputs_sql.DATED_SERIES}) p
         JOIN ({inputs_sql.YEARLY_INDEX}) ON year = year(p.month)
         JOIN rain a ON p.month = a.month + INTERVAL 1 MONTH
@@ -187,7 +201,9 @@ def test_price_attribution(spark, data_dir):
         return [(fit - full) / total if total >= 1e-9 else None for fit in worse]
 
     commodities = grouped(sql_rows(sql, data_dir), 1)
-    expected = [(*key, len(rows), *shares(rows)) for key, rows in commodities.items() if len(rows) >= 60]
+    expected = [
+        (*key, len(rows), *shares(rows)) for key, rows in commodities.items() if len(rows) >= 60
+    ]
     assert_same_rows(causes.price_attribution(spark, data_dir), expected, TOLERANCE)
 
 

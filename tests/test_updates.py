@@ -47,7 +47,9 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "table", "expected"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "table", "expected"), STREAMS, ids=[s[0].__name__ for s in STREAMS]
+)
 def test_stream_resumes_after_stops(spark, odd_dir, tmp_path, monkeypatch, job, table, expected):
     data_dir, target = without_table(odd_dir, table, tmp_path / "data"), tmp_path / "target"
     rows, publish = table_rows(odd_dir, table), Draft._publish
@@ -102,9 +104,14 @@ def test_a_refresh_inserts_updates_and_deletes_also_after_a_rebuild(spark, tmp_p
     january, february, march = (date(2020, month, 1) for month in (1, 2, 3))
     prices = [quote(price=1e30), quote(market="Ford", price=1.0), quote(date=february)]
     corrections = [quote(price=2.0), quote(date=february, unit="Crate"), quote(date=march)]
-    updates = [dict(row, update_id=n, received_at=datetime(2024, 1, 1)) for n, row in enumerate(corrections)]
+    updates = [
+        dict(row, update_id=n, received_at=datetime(2024, 1, 1))
+        for n, row in enumerate(corrections)
+    ]
     warehouse = Warehouse(spark, tmp_path)
-    sources = MartSources(*(source(spark, *table) for table in zip(MartSources._fields, [prices, [], []])))
+    sources = MartSources(
+        *(source(spark, *table) for table in zip(MartSources._fields, [prices, [], []]))
+    )
     for _ in range(2):
         build_tables(warehouse, sources, [MART])
         with warehouse.release() as draft:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from staplewatch.operators import alerts, browsing, forecasting, markets, series, volatility
-from tests.support import add_months, monthly_series, rows_of
+from tests.support import MONTHLY_SCHEMA, add_months, monthly_series, rows_of
 
 RISING = [10, 12, 11, 13, 15, 14, 18, 17, 16, 20, 23, 21, 22, 26, 25]
 
@@ -26,16 +26,21 @@ def test_windows_run_over_rows_across_a_gap_and_a_zero(spark):
 
 
 def test_row_ranks_count_months_and_series_ranks_count_series(spark):
-    prices = monthly_series(spark, {"A": [10, 20, 30], "B": [1, 2, 3], "C": [4.1, 5.1, 6.1], "D": [7]})
+    prices = monthly_series(
+        spark, {"A": [10, 20, 30], "B": [1, 2, 3], "C": [4.1, 5.1, 6.1], "D": [7]}
+    )
     by_rows = volatility.volatility_rank_rows(prices).select("region", "volatility_rank").distinct()
     assert column(by_rows, "volatility_rank", "region") == [1, 4, 4, 10]
-    assert column(volatility.volatility_rank_series(prices), "volatility_rank", "region") == [1, 2, 2, 4]
+    by_series = volatility.volatility_rank_series(prices)
+    assert column(by_series, "volatility_rank", "region") == [1, 2, 2, 4]
 
 
 def test_forecasts_need_twelve_rows_and_the_volatility_list_thirteen(spark):
     prices = monthly_series(spark, {str(length): RISING[:length] for length in (11, 12, 13)})
     scorecards = forecasting.series_outlook(forecasting.forecast_features(prices))
-    assert sorted(rows_of(scorecards.select("region", "n_train", "n_test"))) == [("12", 8, 3), ("13", 9, 3)]
+    assert sorted(rows_of(scorecards.select("region", "n_train", "n_test"))) == [
+        ("12", 8, 3), ("13", 9, 3)
+    ]
     assert column(volatility.volatility_min_support(prices), "region", "region") == ["13"]
 
 
@@ -49,8 +54,18 @@ def test_a_tie_for_the_last_place_goes_to_the_lower_region(spark):
 @pytest.mark.parametrize(
     ("include_current", "model_mae", "model", "path"),
     [
-        (True, 1.76269, [-0.203186, -0.571566, 1.625665, 0.059868], [25.304986, 26.981467, 26.614961]),
-        (False, 29.350953, [0.579475, -0.275675, 1.345353, 0.115511], [26.886562, 28.673378, 29.495188]),
+        (
+            True,
+            1.76269,
+            [-0.203186, -0.571566, 1.625665, 0.059868],
+            [25.304986, 26.981467, 26.614961],
+        ),
+        (
+            False,
+            29.350953,
+            [0.579475, -0.275675, 1.345353, 0.115511],
+            [26.886562, 28.673378, 29.495188],
+        ),
     ],
 )
 def test_scorecard_of_a_rising_series(spark, include_current, model_mae, model, path):
@@ -59,15 +74,21 @@ def test_scorecard_of_a_rising_series(spark, include_current, model_mae, model,
     (row,) = forecasting.series_outlook(features).collect()
     assert (row.n_train, row.n_test, row.beats_baseline) == (11, 3, include_current)
     assert (row.baseline_mae, row.model_mae) == pytest.approx((2, model_mae), abs=1e-6)
-    assert [row[name] for name in forecasting.SERIES_MODEL.coefficients] == pytest.approx(model, abs=1e-6)
+    assert [row[name] for name in forecasting.SERIES_MODEL.coefficients] == pytest.approx(
+        model, abs=1e-6
+    )
     assert [row.forecast_1, row.forecast_2, row.forecast_3] == pytest.approx(path, abs=1e-6)
 
 
 def test_series_can_have_further_keys_and_a_longer_horizon(spark):
     prices = monthly_series(spark, {"QAX": [0.1] * 12, "QBX": [5] * 12})
-    prices = prices.selectExpr("region AS country", "'NORTH' AS region", "commodity", "month", "avg_price")
+    prices = prices.selectExpr(
+        "region AS country", "'NORTH' AS region", "commodity", "month", "avg_price"
+    )
     keys = ["country", "region", "commodity"]
-    path = forecasting.recursive_forecast(forecasting.forecast_features(prices, keys), keys, horizon=5)
+    path = forecasting.recursive_forecast(
+        forecasting.forecast_features(prices, keys), keys, horizon=5
+    )
     assert column(path, "forecast", "country") == pytest.approx([0.1] * 5 + [5] * 5, abs=1e-12)
 
 
@@ -80,7 +101,9 @@ def test_a_dear_new_market_does_not_look_like_a_price_rise(spark):
     start = date(2020, 1, 1)
     seen = [(1, 0, 2.0), (1, 1, 2.0), (2, 1, 50.0), (2, 3, 100.0), (3, 4, 7.0)]
     rows = [("Maize", market, add_months(start, offset), price) for market, offset, price in seen]
-    prices = spark.createDataFrame(rows, "commodity string, market_id long, month date, avg_price double")
+    prices = spark.createDataFrame(
+        rows, "commodity string, market_id long, month date, avg_price double"
+    )
     trend = sorted(rows_of(markets.coverage_adjusted_trend(prices)))
     assert [row[3] for row in trend] == pytest.approx([20, 100, 1000, 70])
     assert [row[4] for row in trend] == pytest.approx([100, 100, 200, None])
@@ -89,8 +112,10 @@ def test_a_dear_new_market_does_not_look_like_a_price_rise(spark):
 
 def test_lookup_treats_names_as_data_and_puts_an_undated_row_last(spark):
     region, months = "N'ÉKO' OR '1'='1", [None, date(2020, 2, 1), date(2020, 1, 1)]
-    rows = [(name, "Maize", month, 1.0, None, None) for name in (region, "OTHER") for month in months]
-    schema = "region string, commodity string, month date, avg_price double, real_price double, rainfall_mm double"
+    rows = [
+        (name, "Maize", month, 1.0, None, None) for name in (region, "OTHER") for month in months
+    ]
+    schema = f"{MONTHLY_SCHEMA}, real_price double, rainfall_mm double"
     found = browsing.series_lookup(spark.createDataFrame(rows, schema), region, "Maize")
     assert [row.month for row in found.collect()] == months[::-1]
 
