@@ -21,7 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-SALT_ROWS = 4096
+SALTS = 64
 
 
 def start_stream(
@@ -95,9 +95,10 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each ``update_id`` once, however late its copies arrive.
 
     Streaming deduplication shuffles every row, so a flood of one update would land on one task.
-    A first pass within runs of neighbouring rows spreads such a flood and thins it out.
+    A first, salted pass spreads such a flood and leaves a few copies per input partition.
     """
-    salted = updates.withColumn("_salt", F.expr(f"monotonically_increasing_id() div {SALT_ROWS}"))
+    salt = F.spark_partition_id() * SALTS + F.floor(F.rand() * SALTS)
+    salted = updates.withColumn("_salt", salt)
     return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
 
 
