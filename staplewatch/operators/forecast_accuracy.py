@@ -93,8 +93,11 @@ def forecast_band(
     ]
     # A hair more per step keeps rounding error from making an equally wide band look narrower.
     hair = f"{NOISE} * max_by({' + '.join(f'abs(forecast_{s})' for s in steps)} + _level, month)"
+    # A model misses its own rows by less than new ones. This is Akaike's correction for that.
+    k = len(SERIES_MODEL.coefficients)
+    scale = f"max_by(_level, month) * sqrt((count(*) + {k}) / greatest(count(*) - {k}, 1))"
     widths = [
-        f"max_by(_level, month) * greatest(0D, {', '.join(misses[:s])}) + {s} * {hair} AS width_{s}"
+        f"{scale} * greatest(0D, {', '.join(misses[:s])}) + {s} * {hair} AS width_{s}"
         for s in steps
     ]
     latest = [f"max_by(forecast_{s}, month) AS forecast_{s}" for s in steps]

@@ -213,10 +213,10 @@ def test_coverage_adjusted_trend(spark, data_dir):
         markets, months, prices = map(np.array, zip(*rows))
         counts, logs = Counter(months), np.log(prices)
         base = max(counts, key=lambda month: (counts[month], month))
-        linked = months == base
-        for _ in counts:
-            reached = set(months[np.isin(markets, markets[linked])])
-            linked = np.array([month in reached for month in months])
+        reached, before = {base}, None
+        while reached != before:
+            bridges = {market for market, month, _ in rows if month in reached}
+            before, reached = reached, {month for market, month, _ in rows if market in bridges}
         x = np.column_stack([indicators(months), indicators(markets)])
         effects = dict(zip(sorted(counts), np.linalg.lstsq(x.T @ x, x.T @ logs, rcond=1e-11)[0]))
         for month in counts:
