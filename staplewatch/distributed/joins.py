@@ -28,6 +28,16 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(others), F.expr(same_key), how).drop(*others.values())
 
 
+def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch, plus any whose key only hashes alike.
+
+    A left join cannot broadcast its left side, so it would shuffle the whole stored table for
+    every batch. After this filter it shuffles about as many rows as the batch has.
+    """
+    wanted = batch.select(F.xxhash64(*key).alias("_wanted"))
+    return stored.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest version for every key.
 

@@ -6,4 +6,4 @@ class BuildError(RuntimeError):
 
 
 class PublishConflict(BuildError):
-    """Another writer published to the same warehouse first."""
+    """Another writer was first to change a table that this job read or wrote."""

@@ -44,6 +44,8 @@ def duplicate_keys(prices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .where("n > 1")
         .withColumnRenamed("admin1", "region")
+        # A sort reads its input twice. This small shuffle keeps it from counting all keys twice.
+        .repartition("n", "region", *QUOTE_KEY[1:])
         .orderBy(F.desc("n"), "region", *QUOTE_KEY[1:])
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staplewatch.distributed.joins import join_on_key, latest_per_key
+from staplewatch.distributed.joins import join_on_key, latest_per_key, narrow_to_keys
 from staplewatch.functions.calendar import month_start
 from staplewatch.functions.numbers import NOISE
 from staplewatch.operators.cleaning import clean_prices, filter_pricetype
@@ -33,7 +33,8 @@ def newer_than_stored(
 
     Upserting just these rows makes a merge repeatable and independent of the order of batches.
     """
-    held = drop_incomplete(stored, version).select(*key, F.struct(*version).alias("_held"))
+    versioned = narrow_to_keys(drop_incomplete(stored, version), arrivals, key)
+    held = versioned.select(*key, F.struct(*version).alias("_held"))
     return (
         join_on_key(latest_per_key(arrivals, key, version), held, key, "left")
         .where(F.isnull("_held") | (F.struct(*version) > F.col("_held")))
@@ -60,7 +61,8 @@ def revised_months(prices: DataFrame, winners: DataFrame, arrivals: DataFrame) -
         placed = quotes.select(*_PRICING_COLUMNS, month_start("date").alias("_month"))
         return join_on_key(placed, touched, cell, "left_semi").drop("_month")
 
-    quotes = quotes_in_force(in_touched_months(prices), in_touched_months(winners))
+    span = _months_spanned(arrivals)
+    quotes = quotes_in_force(*(in_touched_months(rows.where(span)) for rows in (prices, winners)))
     return monthly_totals(clean_prices(quotes)).selectExpr(
         *SERIES_MONTH, "try_divide(price_sum, n_quotes) AS avg_price"
     )
@@ -68,7 +70,8 @@ def revised_months(prices: DataFrame, winners: DataFrame, arrivals: DataFrame) -
 
 def mart_changes(old_mart: DataFrame, revised: DataFrame) -> DataFrame:
     """The revised mart rows that differ from the old mart, as inserted, updated or deleted."""
-    old = old_mart.selectExpr(*SERIES_MONTH, "avg_price AS old_avg_price")
+    affected = narrow_to_keys(old_mart, revised, SERIES_MONTH)
+    old = affected.selectExpr(*SERIES_MONTH, "avg_price AS old_avg_price")
     change = f"""
         CASE WHEN old_avg_price IS NULL AND avg_price IS NOT NULL THEN 'inserted'
              WHEN old_avg_price IS NOT NULL AND avg_price IS NULL THEN 'deleted'
@@ -85,3 +88,14 @@ def mart_changes(old_mart: DataFrame, revised: DataFrame) -> DataFrame:
         )
         .where("change IS NOT NULL")
     )
+
+
+def _months_spanned(quotes: DataFrame) -> str:
+    """A date filter, one range per year, that lets a scan skip files far from these quotes."""
+    first, last = month_start(F.min("date")), F.last_day(F.max("date"))
+    years = quotes.groupBy(F.year("date")).agg(first.cast("string"), last.cast("string")).collect()
+    ranges = (
+        "date IS NULL" if year is None else f"(date >= DATE'{start}' AND date <= DATE'{end}')"
+        for year, start, end in years
+    )
+    return " OR ".join(sorted(ranges, reverse=True)) or "false"

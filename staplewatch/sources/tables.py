@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staplewatch.schemas import SOURCE_SCHEMAS
 from staplewatch.sources.folders import Location, require_paths
 
+# A long backlog is worked off in batches, each of which is published and survives a stop.
+FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies."""
@@ -23,12 +26,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a source table as a stream; files added to its folder are new deliveries."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option(
+        "maxFilesPerTrigger", files_per_batch
+    )
     if Location(spark, table_path(data_dir, name)).is_folder():
         return reader.parquet(table_path(data_dir, name))
     require_paths(spark, {name: table_path(data_dir, name)})

@@ -8,7 +8,7 @@ atomically, as HDFS and POSIX file systems do.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -99,6 +99,15 @@ class Release:
             return False
         return True
 
+    def changed_since(self, other: "Release") -> set[str]:
+        """Names of the tables whose files or stream positions differ between the two releases."""
+        return {
+            name
+            for mine, theirs in ((self.tables, other.tables), (self.streams, other.streams))
+            for name in {*mine, *theirs}
+            if mine.get(name) != theirs.get(name)
+        }
+
     def _scan(self, schema: StructType, folders: Mapping[str, int]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -119,9 +128,15 @@ class Draft(Release):
 
     def __init__(self, base: Release):
         super().__init__(base.spark, base.root, base.number + 1, base.tables, base.streams)
+        self._base = base
+        self._read: set[str] = set()
         self._attempt = uuid.uuid4().hex
         self._folder = f"data/{self._attempt}"
 
+    def read(self, name: str) -> DataFrame:
+        self._read.add(name)
+        return super().read(name)
+
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
         self.tables.setdefault(name, StoredTable(schema.jsonValue()))
@@ -203,21 +218,42 @@ class Draft(Release):
         rows.write.parquet(place.path)
         return {folder: place.size()}
 
-    def _publish(self) -> None:
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        manifest = json.dumps({"attempt": self._attempt, "tables": tables, "streams": self.streams})
+    def _publish(self, current: Callable[[], Release]) -> None:
+        """Follow whatever release is newest, unless that changed a table which this draft used."""
+        used = self._read | self.changed_since(self._base)
+        newest = self._base
+        while not self._follow(newest, used):
+            newest = current()
+            clashes = used & newest.changed_since(self._base)
+            if clashes:
+                self._discard()
+                raise PublishConflict(f"Another job has just changed {', '.join(sorted(clashes))}.")
+
+    def _follow(self, newest: Release, used: set[str]) -> bool:
+        """Try to take the next release number. A rename never replaces another's manifest."""
+
+        def merged(theirs: Mapping, mine: Mapping) -> dict:
+            kept = {name: entry for name, entry in theirs.items() if name not in used}
+            return kept | {name: entry for name, entry in mine.items() if name in used}
+
+        listed = {
+            "attempt": self._attempt,
+            "tables": merged(newest.tables, self.tables),
+            "streams": merged(newest.streams, self.streams),
+        }
+        manifest = json.dumps(listed, default=asdict)
         staged = self.root / self._folder / self._attempt
         (staged / MANIFEST).write_text(manifest)
         (self.root / "releases").make_folder()
-        final = _release_folder(self.root, self.number)
-        staged.rename_to(final)
-        # A rename never replaces the manifest of a writer who took this number first.
-        if (final / MANIFEST).read_text() != manifest:
-            (final / self._attempt).remove()
-            self._discard()
-            raise PublishConflict(
-                f"Another job published release {self.number} of {self.root.path}."
-            )
+        final = _release_folder(self.root, newest.number + 1)
+        if not final.exists():
+            staged.rename_to(final)
+            if (final / MANIFEST).read_text() == manifest:
+                return True
+        # A rename that lost the race has either failed or moved the folder into the winner's.
+        staged.remove()
+        (final / self._attempt).remove()
+        return False
 
     def _discard(self) -> None:
         (self.root / self._folder).remove()
@@ -256,8 +292,8 @@ class Warehouse:
     def release(self, base: Release | None = None) -> Iterator[Draft]:
         """Draft the release after ``base``, by default the current one, and publish it on exit.
 
-        If the block fails, or another writer has published since ``base``, the draft's files are
-        removed and readers see no change.
+        If the block fails, or another writer has since changed a table that the draft read or
+        wrote, the draft's files are removed and readers see no change.
         """
         draft = Draft(base or self.current())
         try:
@@ -265,7 +301,7 @@ class Warehouse:
         except BaseException:
             draft._discard()
             raise
-        draft._publish()
+        draft._publish(self.current)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table whole, and return it as stored."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from staplewatch.distributed.joins import join_on_key
+from staplewatch.distributed.joins import join_on_key, narrow_to_keys
 from staplewatch.distributed.workspace import pin, run_together
 from staplewatch.functions.numbers import pct_change
 from staplewatch.operators import cleaning, marts
@@ -40,26 +40,29 @@ def start_price_files(
     """
     key = ["country", *SERIES_MONTH]
 
-    def totals(parsed: DataFrame) -> DataFrame:
-        clean = cleaning.clean_prices(price_files.accepted_quotes(parsed), "country")
-        return marts.monthly_totals(clean, ["country"]).where("n_quotes > 0")
+    def add_quotes(draft: Draft, quotes: DataFrame) -> None:
+        clean = cleaning.clean_prices(quotes, "country")
+        arrived = marts.monthly_totals(clean, ["country"]).where("n_quotes > 0")
+        held = narrow_to_keys(draft.read(COUNTRY_PRICES), arrived, key)
+        held = held.selectExpr(*key, "n_quotes AS held_quotes", "price_sum AS held_sum")
+        totals = join_on_key(arrived, held, key, "left").selectExpr(
+            *key,
+            "n_quotes + coalesce(held_quotes, 0) AS n_quotes",
+            "price_sum + coalesce(held_sum, 0) AS price_sum",
+        )
+        draft.upsert(
+            COUNTRY_PRICES, totals.selectExpr("*", "price_sum / n_quotes AS avg_price"), key
+        )
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
         draft.declare(INGESTED_FILES, batch.select("file_id").schema)
-        fresh = batch.dropDuplicates(["file_id"]).join(
-            draft.read(INGESTED_FILES), "file_id", "left_anti"
-        )
+        seen = narrow_to_keys(draft.read(INGESTED_FILES), batch, ["file_id"])
+        fresh = batch.dropDuplicates(["file_id"]).join(seen, "file_id", "left_anti")
         needed = ["country", *price_files.REQUIRED_COLUMNS, *price_files.REJECT_COLUMNS]
         parsed = pin(price_files.parse_price_files(fresh).select(*needed))
-        earlier = draft.read(COUNTRY_PRICES).selectExpr(*key, "n_quotes AS n", "price_sum AS total")
-        revised = join_on_key(totals(parsed), earlier, key, "left").selectExpr(
-            *key,
-            "n_quotes + coalesce(n, 0) AS n_quotes",
-            "price_sum + coalesce(total, 0) AS price_sum",
-        )
         run_together(
             draft.spark,
-            lambda: draft.upsert(COUNTRY_PRICES, _with_mean(revised), key),
+            lambda: add_quotes(draft, price_files.accepted_quotes(parsed)),
             lambda: draft.append(COUNTRY_PRICE_REJECTS, price_files.rejected_lines(parsed)),
             lambda: draft.append(INGESTED_FILES, fresh.select("file_id")),
         )
@@ -83,9 +86,9 @@ def start_latest_trend(
     def advance(draft: Draft, batch: DataFrame) -> None:
         arrived = dated_series(marts.monthly_totals(batch))
         arrived = _recent_months(arrived.where("n_quotes > 0"))
-        held = draft.read(LATEST_TREND).selectExpr(*SERIES, "recent AS held")
+        held = narrow_to_keys(draft.read(LATEST_TREND), arrived, SERIES)
         months = (
-            arrived.join(held, list(SERIES), "left")
+            arrived.join(held.selectExpr(*SERIES, "recent AS held"), list(SERIES), "left")
             .selectExpr(*SERIES, "inline(concat(recent, coalesce(held, array())))")
             .groupBy(*SERIES_MONTH)
             .agg(F.sum("n_quotes").alias("n_quotes"), F.sum("price_sum").alias("price_sum"))
@@ -102,10 +105,6 @@ def start_latest_trend(
     return start_stream(clean, warehouse, LATEST_TREND, StructType.fromDDL(schema), advance, every)
 
 
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr("*", "price_sum / n_quotes AS avg_price")
-
-
 def _recent_months(totals: DataFrame) -> DataFrame:
     """One row per series with the totals of its latest months, the newest first."""
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("month"))

@@ -24,7 +24,15 @@ from staplewatch.schemas import QUOTE_COLUMNS
 from staplewatch.sources import catalog
 from staplewatch.sources.price_files import scan_prices_csv
 from staplewatch.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, quote, rows_of, source, stored_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    quote,
+    rows_of,
+    source,
+    sql_rows,
+    stored_files,
+)
 
 MART_ROW = ("NORTH", "Maize", date(2020, 1, 1), 3.0, 4.5, 30.0, 150.0, 2.0)
 
@@ -80,6 +88,11 @@ def test_a_rebuild_replaces_every_table(spark, sources, tmp_path):
     assert_same_rows(rebuild_tables(warehouse, fresh), expected)
 
 
+def test_a_first_rebuild_starts_from_no_rows(spark, odd_dir):
+    counts = {row[0]: row[1:] for row in rows_of(builds.rebuild_all_tables(spark, odd_dir))}
+    assert counts[MART] == (0, len(sql_rows(inputs_sql.MART, odd_dir)))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_export_files_hold_the_rows_in_name_order(spark, odd_dir, tmp_path):
     files = stored_files(builds.mart_sorted_export(spark, odd_dir, tmp_path))

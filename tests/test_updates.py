@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from staplewatch.plans import inputs_sql, upserts, upserts_sql
 from staplewatch.plans.builds import MART, MartSources, build_tables
 from staplewatch.schemas import SOURCE_SCHEMAS
+from staplewatch.sources.tables import stream_table
 from staplewatch.sources.warehouse import Draft, Warehouse
-from staplewatch.streaming import jobs, jobs_sql, rollups
+from staplewatch.streaming import jobs, jobs_sql, quotes, rollups
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -54,11 +55,11 @@ def test_stream_resumes_after_stops(spark, odd_dir, tmp_path, monkeypatch, job,
     data_dir, target = without_table(odd_dir, table, tmp_path / "data"), tmp_path / "target"
     rows, publish = table_rows(odd_dir, table), Draft._publish
 
-    def stop_before_publishing(draft):
+    def stop_before_publishing(*arguments):
         raise InterruptedError
 
-    def stop_after_publishing(draft):
-        publish(draft)
+    def stop_after_publishing(*arguments):
+        publish(*arguments)
         raise InterruptedError
 
     deliver(data_dir, table, rows[::3])
@@ -72,6 +73,31 @@ def test_stream_resumes_after_stops(spark, odd_dir, tmp_path, monkeypatch, job,
     assert_same_rows(job(spark, data_dir, target), expected(odd_dir), tolerance=1e-8)
 
 
+def test_running_streams_can_share_a_warehouse(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    starters = {"prices": rollups.start_latest_trend, "price_updates": quotes.start_quality_monitor}
+    running = [
+        start(stream_table(spark, odd_dir, table, files_per_batch=1), warehouse, every="1 second")
+        for table, start in starters.items()
+    ]
+    try:
+        for stream in running:
+            stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    assert [position.batch for position in warehouse.current().streams.values()] == [1, 1]
+    trend = warehouse.read(rollups.LATEST_TREND).drop("recent")
+    assert_matches_sql(trend, jobs_sql.LATEST_TREND, odd_dir)
+    assert_matches_sql(warehouse.read(quotes.DAILY_QUALITY), jobs_sql.DAILY_QUALITY, odd_dir)
+
+
+def test_a_mart_rebuilt_after_damage_gets_the_whole_stream_again(spark, odd_dir, tmp_path):
+    stored_files(jobs.stream_mart_upsert(spark, odd_dir, tmp_path))[0].unlink()
+    mart = jobs.stream_mart_upsert(spark, odd_dir, tmp_path)
+    assert_matches_sql(mart, upserts_sql.REFRESHED_MART, odd_dir)
+
+
 def test_a_file_that_lands_twice_counts_once(spark, odd_dir, tmp_path):
     files = table_rows(odd_dir, "price_files")
     for delivery in (files[:12] + files[:4], files[8:]):

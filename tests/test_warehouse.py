@@ -54,6 +54,25 @@ def test_the_first_writer_to_publish_wins(spark, warehouse, tmp_path):
     assert len(list(tmp_path.rglob("manifest.json"))) == 1
 
 
+def test_writers_of_different_tables_both_publish(spark, warehouse):
+    warehouse.publish("c", spark.range(1))
+    with warehouse.release() as slow:
+        slow.write("a", spark.range(2))
+        slow.withdraw("c")
+        warehouse.publish("b", spark.range(7))
+    assert {name: warehouse.read(name).count() for name in warehouse.current().tables} == {
+        "a": 2, "b": 7
+    }
+
+
+def test_a_result_is_not_published_if_its_input_has_changed(spark, warehouse):
+    warehouse.publish("a", spark.range(1))
+    with pytest.raises(PublishConflict, match="changed a"), warehouse.release() as slow:
+        slow.write("b", slow.read("a"))
+        warehouse.publish("a", spark.range(7))
+    assert set(warehouse.current().tables) == {"a"}
+
+
 def test_an_empty_table_is_usable(spark, warehouse):
     warehouse.publish("a", spark.range(0))
     assert warehouse.current().is_usable("a")
