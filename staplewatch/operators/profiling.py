@@ -69,6 +69,7 @@ def coverage_by_year(prices: DataFrame) -> DataFrame:
             F.expr("count(if(year = first_year, market_id, NULL)) AS new_markets"),
         )
     )
+    # One row per calendar year, and so safe to broadcast.
     year_before = dated.groupBy((F.col("year") + 1).alias("year")).agg(F.count("*").alias("before"))
     return (
         years.join(F.broadcast(year_before), "year", "left")

@@ -91,11 +91,12 @@ def mart_changes(old_mart: DataFrame, revised: DataFrame) -> DataFrame:
 
 
 def _months_spanned(quotes: DataFrame) -> str:
-    """A date filter, one range per year, that lets a scan skip files far from these quotes."""
-    first, last = month_start(F.min("date")), F.last_day(F.max("date"))
-    years = quotes.groupBy(F.year("date")).agg(first.cast("string"), last.cast("string")).collect()
-    ranges = (
-        "date IS NULL" if year is None else f"(date >= DATE'{start}' AND date <= DATE'{end}')"
-        for year, start, end in years
-    )
-    return " OR ".join(sorted(ranges, reverse=True)) or "false"
+    """A date filter, of at most one range per year, that lets a scan skip unrelated files."""
+    first, after = month_start(F.min("date")), F.last_day(F.max("date")) + 1
+    years = quotes.groupBy(F.year("date")).agg(first.cast("string"), after.cast("string")).collect()
+    edges = [edge for _, *span in sorted(row for row in years if row[1]) for edge in span]
+    # Where one range ends just as the next begins, the two are one.
+    edges = [edge for edge in edges if edges.count(edge) == 1]
+    ranges = [f"date >= DATE'{a}' AND date < DATE'{b}'" for a, b in zip(edges[::2], edges[1::2])]
+    undated = ["date IS NULL" for row in years if not row[1]]
+    return " OR ".join(ranges + undated) or "false"

@@ -110,23 +110,16 @@ def rebuild_tables(warehouse: Warehouse, sources: MartSources) -> DataFrame:
     before = warehouse.current()
     with warehouse.release(before) as after:
         write_stages(after, sources, ALL_STAGES)
-    tagged = [
-        release.read(name).select(
-            F.lit(name).alias("table_name"), F.lit(release is after).alias("new")
+    counts = [
+        release.read(name).selectExpr(
+            f"'{name}' AS table_name", f"{is_new} AS new", "count(*) AS n"
         )
-        for release in (before, after)
+        for release, is_new in ((before, False), (after, True))
         for name in ALL_STAGES
         if release.is_complete(name)
     ]
-    # A row that is neither old nor new keeps empty tables in the report.
-    names = warehouse.spark.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(ALL_STAGES))), F.lit(None)
-    )
-    return (
-        reduce(DataFrame.union, [*tagged, names])
-        .groupBy("table_name")
-        .agg(F.expr("count_if(NOT new) AS rows_before"), F.expr("count_if(new) AS rows_after"))
-    )
+    totals = ["sum(if(new, 0, n)) AS rows_before", "sum(if(new, n, 0)) AS rows_after"]
+    return reduce(DataFrame.union, counts).groupBy("table_name").agg(*map(F.expr, totals))
 
 
 def clean_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

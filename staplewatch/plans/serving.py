@@ -11,6 +11,7 @@ from staplewatch.plans.trends import staple_trends
 from staplewatch.sources.catalog import register_source, run_statement
 from staplewatch.sources.warehouse import Draft, Warehouse
 
+# Both broadcast sides have one row per calendar year.
 YEARLY_SUMMARY_STATEMENT = """
     WITH yearly_prices AS (
         SELECT commodity, bigint(year(month)) AS year, count(*) AS n_rows,
