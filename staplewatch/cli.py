@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staplewatch.errors import BuildError
@@ -80,8 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = job(spark, **options)
-    except BuildError as error:
-        print(f"staplewatch: {error}", file=sys.stderr)
+    except (BuildError, AnalysisException) as error:
+        print(f"staplewatch: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     if output:
         result.write.parquet(output)

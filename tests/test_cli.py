@@ -22,6 +22,11 @@ def test_a_missing_source_ends_with_a_message(tmp_path, capsys):
     assert "Missing prices, weather_daily, cpi" in capsys.readouterr().err
 
 
+def test_a_slip_in_own_sql_ends_with_one_line(odd_dir, capsys):
+    assert main(["sql", odd_dir, "SELECT avg_prize FROM region_month_mart"]) == 1
+    assert "`avg_prize` cannot be resolved" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_own_sql_can_be_saved(spark, odd_dir, tmp_path):
     statement = "SELECT max(avg_price) FROM region_month_mart WHERE region = 'CONSTANT'"
     assert main(["sql", odd_dir, statement, "--output", str(tmp_path / "answer")]) == 0
