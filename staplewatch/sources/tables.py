@@ -1,6 +1,7 @@
 """Source tables kept as ``<name>.parquet`` files or folders in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staplewatch.schemas import SOURCE_SCHEMAS
 from staplewatch.sources.folders import Location, require_paths
@@ -8,6 +9,9 @@ from staplewatch.sources.folders import Location, require_paths
 # A long backlog is worked off in batches, each of which is published and survives a stop.
 FILES_PER_BATCH = 10_000
 
+# By default a stream skips files a week older than the newest, as moved or restored files are.
+ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies."""
@@ -29,11 +33,19 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a source table as a stream; files added to its folder are new deliveries."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option(
-        "maxFilesPerTrigger", files_per_batch
-    )
-    if Location(spark, table_path(data_dir, name)).is_folder():
-        return reader.parquet(table_path(data_dir, name))
     require_paths(spark, {name: table_path(data_dir, name)})
+    return stream_files(spark, table_path(data_dir, name), SOURCE_SCHEMAS[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a Parquet file or folder as a stream that takes every file, however old."""
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
+    )
+    if Location(spark, path).is_folder():
+        return reader.parquet(path)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    folder, slash, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")

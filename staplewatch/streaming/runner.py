@@ -1,14 +1,15 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from staplewatch.distributed.workspace import default_settings
 from staplewatch.errors import BuildError
 from staplewatch.sources.warehouse import Draft, StreamPosition, Warehouse
 
@@ -19,6 +20,10 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor holds many stores: they share one memory limit and reserve no disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 SALTS = 64
@@ -65,7 +70,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
     )
-    with _state_defaults(rows.sparkSession):
+    with state_defaults(rows.sparkSession):
         return writer.start()
 
 
@@ -102,18 +107,10 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def state_defaults(spark: SparkSession) -> AbstractContextManager:
     """Fill in the state settings that the session leaves open; a starting stream copies them."""
     defaults = dict(STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         # Spark's own default would open 200 state stores per operator on a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+    return default_settings(spark, defaults)
