@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.workspace import pin
+from staplewatch.errors import BuildError
 
 # Grid cells per unit of asinh(z). No standard score exceeds the root of the number of points, so
 # even 2^63 points give at most 361 cells a side.
 GRID_DENSITY = 8
 RESTARTS = 10
-MAX_PASSES = 100
+MAX_PASSES = 1000
 # Passes stop once at most this share of the points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.002
 # Smaller deviations and distances are rounding error.
@@ -100,10 +101,10 @@ def _refine(points: DataFrame, centres: Centres, clusters: int) -> tuple[Centres
         elif len(found) < len(centres):
             before, centres = None, means
         elif before and sum(c.moved for c in found) <= SETTLED_SHARE * sum(c.size for c in found):
-            break
+            return before, centres
         else:
             before, centres = centres, means
-    return before or centres, centres
+    raise BuildError(f"The clusters have not settled after {MAX_PASSES} passes.")
 
 
 def _farthest(points: DataFrame, centres: Centres) -> tuple[float, float]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staplewatch.distributed.workspace import pin
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+FEW_ROWS = 5000
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -21,6 +22,17 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a side of short rows that usually has a handful.
+
+    Up to ``FEW_ROWS`` are fetched at once, which spares the checkpoint and the measuring job.
+    """
+    head = rows.limit(FEW_ROWS + 1).toArrow()
+    if len(head) > FEW_ROWS:
+        return broadcast_if_small(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Inner or left join in which null keys equal each other. Only the left key is kept."""
     others = {name: f"_other_{name}" for name in key}
@@ -34,7 +46,8 @@ def narrow_to_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     A left join cannot broadcast its left side, so it would shuffle the whole stored table for
     every batch. After this filter it shuffles about as many rows as the batch has.
     """
-    wanted = batch.select(F.xxhash64(*key).alias("_wanted"))
+    # Distinct, or a flood of one key would land on one task of the semi join.
+    wanted = batch.select(F.xxhash64(*key).alias("_wanted")).distinct()
     return stored.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 

@@ -3,6 +3,10 @@
 Means and covariances are ordinary Spark aggregates, so a model can be fitted per group, with
 partial aggregation, or per row over a window. The normal equations are then solved on each row
 by generated code; no rows are gathered and no Python runs on the executors.
+
+Covariances square the condition number, and under steady inflation all price terms are almost
+multiples of each other. So a first pass *guesses* each term's slope on the first feature, and the
+moments are taken of what that leaves. A guess cancels out of the fit and only buys accuracy.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-# Variation below these shares of a feature's deviation and of its mean is rounding error.
-DEVIATION_NOISE = 2e-6
-MEAN_NOISE = 1e-10
+from staplewatch.distributed.joins import broadcast_if_few
+
+# A feature that varies by less than this share of its mean is constant.
+CONSTANT_SHARE = 1e-10
+# What is left of a feature is rounding error below these shares of its values, and of the
+# deviation that went into the covariances.
+VALUE_NOISE = 1e-12
+DEVIATION_NOISE = 3e-7
 
 
 @dataclass(frozen=True)
@@ -21,50 +30,78 @@ class LinearModel:
     """Unpenalised least squares with an intercept.
 
     ``slopes`` maps each feature column to the name of its coefficient column. With constant or
-    collinear features the fit takes the best slopes of least Euclidean length.
-
-    ``guess`` may name a column with a rough first slope, constant within each fit. Only what it
-    leaves unexplained is then solved for, which keeps an almost perfect fit accurate even when
-    its features are almost collinear.
+    collinear features the fit takes the best slopes of least Euclidean length. Features and label
+    must not be null.
     """
 
     label: str
     slopes: Mapping[str, str]
-    guess: str | None = None
 
     @property
     def coefficients(self) -> list[str]:
         """Names of the columns that hold a fitted model."""
         return ["intercept", *self.slopes.values()]
 
-    def fit(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One row per group, with ``n_rows`` and the coefficients."""
-        return self.solve(rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *self.moments()))
+    def fit(
+        self, rows: DataFrame, by: Sequence[str], window: WindowSpec | None = None
+    ) -> DataFrame:
+        """One row per group, with ``n_rows`` and the coefficients.
+
+        Groups of any size take two aggregations over ``rows``. For small groups, a ``window``
+        over each whole group saves reading them twice.
+        """
+        if window:
+            guessed = self.guess_over(rows, window)
+        else:
+            guessed = rows.join(broadcast_if_few(rows.groupBy(*by).agg(*self._guesses())), list(by))
+        return self.solve(guessed.groupBy(*by).agg(F.count("*").alias("n_rows"), *self.moments()))
 
     def fit_over(self, rows: DataFrame, window: WindowSpec, where: str | None = None) -> DataFrame:
-        """Give every row the model fitted on the rows of its window that meet ``where``."""
-        return self.solve(rows.select("*", *self.moments(where, window)))
+        """Give every row the model fitted on the rows of its whole group that meet ``where``."""
+        guessed = self.guess_over(rows, window, where)
+        return self.solve(guessed.select("*", *self.moments(where, window)))
+
+    def fit_running(
+        self, rows: DataFrame, so_far: WindowSpec, whole: WindowSpec, wanted: str
+    ) -> DataFrame:
+        """The ``wanted`` rows, each with the model fitted on its group's rows up to itself.
+
+        All fits of a group share the guesses of the one that needs them most, in which the first
+        two features are closest to collinear.
+        """
+        first, second = list(self.slopes)[:2]
+        closeness = F.when(F.expr(wanted), F.regr_r2(second, first).over(so_far))
+        tried = rows.select("*", closeness.alias("_closeness"), *self._guesses(window=so_far))
+        shared = {
+            name: F.coalesce(F.max_by(name, "_closeness").over(whole), F.lit(0.0))
+            for name in tried.columns
+            if name.startswith("_guess")
+        }
+        moments = tried.withColumns(shared).select("*", *self.moments(window=so_far))
+        return self.solve(moments.where(wanted).drop("_closeness"))
 
     def prediction(self, **features: str) -> Column:
         """The model's value at a row's features, or at the SQL expressions given in their place."""
         terms = [f"{slope} * ({features.get(name, name)})" for name, slope in self.slopes.items()]
         return F.expr(" + ".join(["intercept", *terms]))
 
+    def guess_over(
+        self, rows: DataFrame, window: WindowSpec, where: str | None = None
+    ) -> DataFrame:
+        """Add the guesses that :meth:`moments` needs, from a window over each whole group."""
+        return rows.select("*", *self._guesses(where, window))
+
     def moments(self, where: str | None = None, window: WindowSpec | None = None) -> list[Column]:
-        """The aggregates that :meth:`solve` needs. Features and label must not be null."""
-        terms = [*self.slopes, self.label]
-        if where:
-            terms = [f"if({where}, {term}, NULL)" for term in terms]
+        """The aggregates, of rows with guesses, that :meth:`solve` needs."""
+        terms = self._terms(where)
         aggregates = {f"_mean{a}": f"avg({term})" for a, term in enumerate(terms)}
-        if self.guess:
-            terms[-1] = f"{terms[-1]} - {self.guess} * {terms[0]}"
+        for a in range(1, len(terms)):
+            terms[a] = f"{terms[a]} - _guess{a} * {terms[0]}"
+            aggregates[f"_weight{a}_0"] = f"first(_guess{a})"
         for a in range(len(self.slopes)):
             for b in range(a, len(terms)):
                 aggregates[f"_cov{a}_{b}"] = f"covar_pop({terms[a]}, {terms[b]})"
-        return [
-            (F.expr(sql).over(window) if window else F.expr(sql)).alias(name)
-            for name, sql in aggregates.items()
-        ]
+        return [_aggregate(sql, window).alias(name) for name, sql in aggregates.items()]
 
     def solve(self, moments: DataFrame) -> DataFrame:
         """Replace the columns made by :meth:`moments` with the coefficients.
@@ -72,18 +109,11 @@ class LinearModel:
         This is Gram-Schmidt on the covariances, with the label as the last term. ``_weight{a}_{i}``
         is how much of feature i has been taken out of term a, so the label's are the slopes.
         """
-        label = len(self.slopes)
-        kept = [f"`{name}`" for name in moments.columns if not name.startswith(("_mean", "_cov"))]
-        noises = {
-            f"_noise{i}": f"{DEVIATION_NOISE} * sqrt(_cov{i}_{i}) + {MEAN_NOISE} * abs(_mean{i})"
-            for i in range(label)
-        }
-        rows = _assign(moments, noises)
+        label, working = len(self.slopes), ("_mean", "_cov", "_weight", "_guess")
+        kept = [f"`{name}`" for name in moments.columns if not name.startswith(working)]
+        rows = _assign(moments, {f"_noise{i}": _noise(i) for i in range(label)})
         for feature in range(label):
             rows = _take_out(rows, feature, range(feature + 1, label + 1))
-            if self.guess and feature == 0:
-                first = f"_weight{label}_0"
-                rows = _assign(rows, {first: f"{first} + if(_varies, {self.guess}, 0D)"})
         explained = " + ".join(f"_weight{label}_{i} * _mean{i}" for i in range(label))
         return rows.selectExpr(
             *kept,
@@ -91,6 +121,33 @@ class LinearModel:
             *(f"_weight{label}_{i} AS {name}" for i, name in enumerate(self.slopes.values())),
         )
 
+    def _terms(self, where: str | None) -> list[str]:
+        terms = [*self.slopes, self.label]
+        return [f"if({where}, {term}, NULL)" for term in terms] if where else terms
+
+    def _guesses(self, where: str | None = None, window: WindowSpec | None = None) -> list[Column]:
+        first, *later = self._terms(where)
+        variance = _aggregate(f"covar_pop({first}, {first})", window)
+        varies = variance > (CONSTANT_SHARE * _aggregate(f"avg({first})", window)) ** 2
+        return [
+            F.when(varies, _aggregate(f"covar_pop({first}, {term})", window) / variance)
+            .otherwise(0.0)
+            .alias(f"_guess{a}")
+            for a, term in enumerate(later, 1)
+        ]
+
+
+def _aggregate(sql: str, window: WindowSpec | None) -> Column:
+    return F.expr(sql).over(window) if window else F.expr(sql)
+
+
+def _noise(i: int) -> str:
+    """SQL for the deviation below which what is left of feature i is rounding error."""
+    left, level = f"sqrt(_cov{i}_{i})", f"abs(_mean{i})"
+    deviation = f"({left} + abs(_weight{i}_0) * sqrt(_cov0_0))" if i else left
+    rounding = f"{DEVIATION_NOISE} * {left} + {VALUE_NOISE} * ({level} + {deviation})"
+    return f"if({deviation} > {CONSTANT_SHARE} * {level}, {rounding}, {CONSTANT_SHARE} * {level})"
+
 
 def _take_out(rows: DataFrame, j: int, later: range) -> DataFrame:
     """Remove from every later term its share of what is left of feature j.
@@ -99,27 +156,27 @@ def _take_out(rows: DataFrame, j: int, later: range) -> DataFrame:
     shortest is then taken, which leads to the minimum-norm solution.
     """
     earlier = range(j)
-    noise = " + ".join([f"_noise{j}", *(f"abs(_weight{j}_{i}) * _noise{i}" for i in earlier)])
-    varies = f"sqrt(greatest(_cov{j}_{j}, 0D)) > {noise}"
+    varies = f"sqrt(greatest(_cov{j}_{j}, 0D)) > _noise{j}"
 
     def overlap(a: int) -> str:
         return " + ".join(f"_weight{a}_{i} * _weight{j}_{i}" for i in earlier) or "0D"
 
     shares = {
-        f"_weight{a}_{j}": (
+        f"_share{a}": (
             f"if({varies}, _cov{j}_{a} / _cov{j}_{j}, ({overlap(a)}) / (1D + {overlap(j)}))"
         )
         for a in later
     }
     remainders = {}
     for a in later:
+        remainders[f"_weight{a}_{j}"] = f"_share{a}" if j else f"_weight{a}_0 + _share{a}"
         for i in earlier:
-            remainders[f"_weight{a}_{i}"] = f"_weight{a}_{i} - _weight{a}_{j} * _weight{j}_{i}"
+            remainders[f"_weight{a}_{i}"] = f"_weight{a}_{i} - _share{a} * _weight{j}_{i}"
     for a in later[:-1]:
+        taken = f"if(_varies, _share{a}, 0D)"
+        remainders[f"_noise{a}"] = f"_noise{a} + abs({taken}) * _noise{j}"
         for b in range(a, later.stop):
-            remainders[f"_cov{a}_{b}"] = (
-                f"_cov{a}_{b} - if(_varies, _weight{a}_{j} * _cov{j}_{b}, 0D)"
-            )
+            remainders[f"_cov{a}_{b}"] = f"_cov{a}_{b} - {taken} * _cov{j}_{b}"
     return _assign(_assign(rows, {"_varies": varies, **shares}), remainders)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staplewatch.distributed.joins import broadcast_if_small
+from staplewatch.distributed.joins import broadcast_if_few
 from staplewatch.distributed.workspace import partition_count, pin
 
 
@@ -37,7 +37,7 @@ def number_rows(
         )
     )
     # Without groups there is one start per slice. With them, no join key is larger than a slice.
-    starts = broadcast_if_small(starts) if by else F.broadcast(starts)
+    starts = broadcast_if_few(starts) if by else F.broadcast(starts)
     return sliced.join(starts, ["_group", "_slice"]).select(
         *rows.columns, F.expr("_id + _shift AS position"), "group_size"
     )

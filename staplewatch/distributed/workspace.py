@@ -1,5 +1,6 @@
 """Shared working storage, so that intermediate results outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -14,6 +15,9 @@ from staplewatch.errors import BuildError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Split a hot join key even when the following aggregation then needs its own shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may lack one."""
@@ -33,10 +37,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """The target or, without one, a new folder whose path is logged so that it can be found."""
+    if not target:
+        target = new_folder(spark, purpose)
+        logging.getLogger(__name__).warning("No target given; the %s is in %s", purpose, target)
+    return str(target)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, for plans that read them repeatedly."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, SKEW_SETTINGS):
+        return rows.checkpoint()
 
 
 def partition_count(rows: DataFrame) -> int:

@@ -1,7 +1,6 @@
 """How far the per-series forecasts can be trusted."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +49,9 @@ def rolling_origin_backtest(
     up_to_origin = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     all_months = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     actuals = {f"actual_{s}": F.first("avg_price").over(calendar.rangeBetween(s, s)) for s in steps}
-    # The guess cancels out of every fit, so taking it from the whole series leaks nothing.
-    slope = F.regr_slope("avg_price", "prev_month_price").over(all_months)
-    outcomes = (
-        features.withColumn("_month_index", month_index("month"))
-        .withColumns({**actuals, "_slope": slope})
-        .withColumn("_guess", F.expr("if(abs(_slope) < 10, _slope, 0D)"))
-    )
-    fitted = replace(SERIES_MODEL, guess="_guess").fit_over(outcomes, up_to_origin)
-    replays = _forecast_from_each_row(fitted.where(F.col("place") >= MIN_HISTORY), horizon)
+    outcomes = features.withColumn("_month_index", month_index("month")).withColumns(actuals)
+    fitted = SERIES_MODEL.fit_running(outcomes, up_to_origin, all_months, f"place >= {MIN_HISTORY}")
+    replays = _forecast_from_each_row(fitted, horizon)
     pairs = row_per_step(steps, forecast="forecast_{step}", actual="actual_{step}")
     return (
         replays.select(*keys, "last_price", pairs)

@@ -76,12 +76,13 @@ def chronological_split(features: DataFrame, train_share: float = TRAIN_SHARE) -
 
 def fit_per_series(split: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series' model, fitted on its training rows."""
-    return SERIES_MODEL.fit(split.where("is_train"), keys).withColumnRenamed("n_rows", "n_train")
+    models = SERIES_MODEL.fit(split.where("is_train"), keys, whole_series(keys))
+    return models.withColumnRenamed("n_rows", "n_train")
 
 
 def refit_full_history(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series' model, fitted on all its rows."""
-    return SERIES_MODEL.fit(features, keys)
+    return SERIES_MODEL.fit(features, keys, whole_series(keys))
 
 
 def naive_baseline(features: DataFrame) -> DataFrame:
@@ -167,7 +168,8 @@ def forecast_paths(
     features: DataFrame, keys: Sequence[str] = SERIES, horizon: int = HORIZON
 ) -> DataFrame:
     """One row per series with its model refitted on all rows and rolled forward from the last."""
-    moments = features.groupBy(*keys).agg(*SERIES_MODEL.moments(), *_latest_origin())
+    guessed = SERIES_MODEL.guess_over(features, whole_series(keys))
+    moments = guessed.groupBy(*keys).agg(*SERIES_MODEL.moments(), *_latest_origin())
     return roll_forward(SERIES_MODEL.solve(moments), horizon)
 
 
@@ -184,6 +186,7 @@ def series_outlook(
 ) -> DataFrame:
     """One row per series with its scorecard, its refitted model and its forecasts."""
     scored = backtest_predictions(chronological_split(features), keys)
+    scored = SERIES_MODEL.guess_over(scored, whole_series(keys))
     scorecards = model_vs_baseline(scored, keys, *SERIES_MODEL.moments(), *_latest_origin())
     return roll_forward(SERIES_MODEL.solve(scorecards), horizon)
 

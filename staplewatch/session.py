@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from staplewatch.distributed.workspace import SKEW_SETTINGS
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the following aggregation then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most jobs begin with the same roll-up. These let them share its compiled, warmed-up code.

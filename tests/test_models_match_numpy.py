@@ -1,9 +1,11 @@
 """The regressions and forecasts against NumPy, fitted one series or commodity at a time."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 
+from staplewatch.distributed import joins
 from staplewatch.plans import (
     alerts,
     causes,
@@ -23,7 +25,7 @@ from tests.brute_force import (
     long_series,
     pooled_backtests,
 )
-from tests.support import assert_same_rows, sql_rows
+from tests.support import add_months, assert_same_rows, deliver, quote, sql_rows
 
 TOLERANCE = 1e-7
 
@@ -85,7 +87,7 @@ def test_leak_free_backtest(spark, data_dir):
     assert_same_rows(forecasts.leak_free_backtest(spark, data_dir), expected, TOLERANCE)
 
 
-def test_rolling_origin_backtest(spark, data_dir):
+def rolling_origin_errors(data_dir: str) -> list[tuple]:
     errors = defaultdict(list)
     for key, series in long_series(data_dir).items():
         observed = dict(zip(series.months, series.prices))
@@ -94,10 +96,45 @@ def test_rolling_origin_backtest(spark, data_dir):
                 if month in observed:
                     predictions = np.array([forecast, series.prices[length - 1]])
                     errors[(*key, step)].append(abs(observed[month] - predictions))
-    expected = [(*key, len(misses), *np.mean(misses, axis=0)) for key, misses in errors.items()]
+    return [(*key, len(misses), *np.mean(misses, axis=0)) for key, misses in errors.items()]
+
+
+def test_rolling_origin_backtest(spark, data_dir):
+    expected = rolling_origin_errors(data_dir)
     assert_same_rows(forecasts.rolling_origin_backtest(spark, data_dir), expected, TOLERANCE)
 
 
+def test_steady_inflation_in_cents_is_not_mistaken_for_collinearity(spark, tmp_path):
+    def inflating(rate: float, months: int) -> list[float]:
+        return [round(rate**month, 2) for month in range(months)]
+
+    series = {
+        "5 percent": inflating(1.05, 213),
+        "20 percent": inflating(1.2, 72),
+        "15 percent": inflating(1.15, 120),
+        "until a reform": [*inflating(1.1, 130), *[9e4, 7e4, 8e4] * 5],
+        "exactly": [1.25**month for month in range(30)],
+    }
+    days, data_dir = [add_months(date(2006, 1, 15), n) for n in range(213)], str(tmp_path)
+    quotes = [
+        quote(commodity=name, date=day, price=price)
+        for name, prices in series.items()
+        for day, price in zip(days, prices)
+    ]
+    deliver(data_dir, "prices", quotes)
+    rain = [dict(time=day, precipitation_sum=n * 37 % 101) for n, day in enumerate(days)]
+    deliver(data_dir, "weather_daily", rain)
+    tests, pools = backtests(data_dir), pooled_backtests(data_dir).items()
+    expected = {
+        forecasts.fit_per_series: [(*key, test.n_train, *test.model) for key, _, test in tests],
+        forecasts.recursive_forecast: [(*k, *row) for k, own, _ in tests for row in own.forecast()],
+        forecasts.fit_pooled: [(name, test.n_train, *test.model) for name, (_, test) in pools],
+        forecasts.rolling_origin_backtest: rolling_origin_errors(data_dir),
+    }
+    for job, rows in expected.items():
+        assert_same_rows(job(spark, data_dir), rows, 1e-6)
+
+
 def test_stock_watch_list(spark, data_dir):
     latest, candidates = {}, defaultdict(list)
     for (_, commodity), series in long_series(data_dir).items():
@@ -145,6 +182,12 @@ def test_fit_pooled(spark, data_dir):
     assert_same_rows(forecasts.fit_pooled(spark, data_dir), expected, TOLERANCE)
 
 
+def test_pooled_models_are_the_same_with_many_commodities(spark, odd_dir, monkeypatch):
+    expected = forecasts.pooled_model_vs_baseline(spark, odd_dir)
+    monkeypatch.setattr(joins, "FEW_ROWS", 1)
+    assert_same_rows(forecasts.pooled_model_vs_baseline(spark, odd_dir), expected, TOLERANCE)
+
+
 def test_pooled_predictions(spark, data_dir):
     expected = [
         (region, name, month, *scored)
