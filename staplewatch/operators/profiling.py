@@ -69,13 +69,9 @@ def coverage_by_year(prices: DataFrame) -> DataFrame:
             F.expr("count(if(year = first_year, market_id, NULL)) AS new_markets"),
         )
     )
-    # One row per calendar year, and so safe to broadcast.
-    year_before = dated.groupBy((F.col("year") + 1).alias("year")).agg(F.count("*").alias("before"))
-    return (
-        years.join(F.broadcast(year_before), "year", "left")
-        .withColumn("quote_growth", F.try_divide("n_quotes", "before"))
-        .drop("before")
-    )
+    # There is one row per calendar year, so a single task can hold them all.
+    before = F.first("n_quotes").over(Window.orderBy("year").rangeBetween(-1, -1))
+    return years.withColumn("quote_growth", F.try_divide("n_quotes", before))
 
 
 def approx_coverage(prices: DataFrame) -> DataFrame:

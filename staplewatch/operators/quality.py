@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.medians import exact_median
+from staplewatch.distributed.workspace import pin
 from staplewatch.functions.calendar import calendar_year, month_start
 from staplewatch.functions.numbers import RATIO_DECIMALS
 from staplewatch.functions.units import per_kilogram
@@ -33,8 +34,7 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def null_audit(prices: DataFrame) -> DataFrame:
     """One row with ``total_rows`` and the null counts, which are null for an empty table."""
-    nulls = [f"sum(int({column} IS NULL)) AS {name}" for name, column in AUDITED_COLUMNS.items()]
-    return prices.selectExpr("count(*) AS total_rows", *nulls)
+    return prices.agg(*_null_counts())
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
@@ -60,6 +60,18 @@ def excluded_units(clean: DataFrame) -> DataFrame:
     )
 
 
+def audit_in_one_scan(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What :func:`null_audit` and :func:`excluded_units` give, from one pass over the quotes."""
+    excluded = F.count_if((F.col("pricetype") == WHOLESALE) & per_kilogram().isNull())
+    counts = pin(prices.groupBy("commodity", "unit").agg(excluded.alias("n"), *_null_counts()))
+    nulls = (f"sum({name}) AS {name}" for name in AUDITED_COLUMNS)
+    units = counts.where("n > 0").select("commodity", "unit", "n")
+    return (
+        counts.selectExpr("coalesce(sum(total_rows), 0) AS total_rows", *nulls),
+        units.orderBy(F.desc("n"), "commodity", "unit"),
+    )
+
+
 def quality_totals(duplicates: DataFrame, excluded: DataFrame) -> DataFrame:
     """One row with the number of repeated keys and of excluded quotes."""
     return _side_by_side(
@@ -151,3 +163,8 @@ def _side_by_side(*summaries: DataFrame) -> DataFrame:
     """The columns of several one-row frames in one row."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
+
+
+def _null_counts() -> list[Column]:
+    nulls = [f"sum(int({column} IS NULL)) AS {name}" for name, column in AUDITED_COLUMNS.items()]
+    return [F.expr(sql) for sql in ("count(*) AS total_rows", *nulls)]

@@ -45,17 +45,19 @@ def earlier_rainfall(
 def rainfall_lead_correlation(
     monthly: DataFrame,
     national: DataFrame,
-    regional: DataFrame,
+    regional: DataFrame | None = None,
     leads: Sequence[int] = LEADS,
     min_pairs: int = 3,
 ) -> DataFrame:
     """Per series, the correlation of monthly price changes with earlier national or local rain."""
-    local_rain = earlier_rainfall(regional, "regional", ["region"], leads)
-    changes = calendar_change(dated_series(monthly).join(local_rain, ["region", "month"], "left"))
-    changes = join_weather(changes, earlier_rainfall(national, "national", leads=leads))
-    pairings = [
-        f"'{source}', {k}L, {source}_{k}" for source in ("national", "regional") for k in leads
-    ]
+    prices, sources = dated_series(monthly), ["national"]
+    if regional is not None:
+        local_rain = earlier_rainfall(regional, "regional", ["region"], leads)
+        prices = prices.join(local_rain, ["region", "month"], "left")
+        sources.append("regional")
+    national_rain = earlier_rainfall(national, "national", leads=leads)
+    changes = join_weather(calendar_change(prices), national_rain)
+    pairings = [f"'{source}', {k}L, {source}_{k}" for source in sources for k in leads]
     rain = f"stack({len(pairings)}, {', '.join(pairings)}) AS (weather_source, lead_months, rain)"
     correlation = f"""
         CASE WHEN least(stddev(change), stddev(rain)) >= {NOISE}

@@ -94,6 +94,16 @@ def rolling_mean(
     return series.withColumn(name, F.avg("avg_price").over(frame))
 
 
+def latest_trend(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Every series' ``last_month`` with its price, change and rolling mean."""
+    trend = rolling_mean(mom_change(dated_series(monthly, keys), keys), keys)
+    return (
+        with_places(trend, keys)
+        .where("place = n_months")
+        .selectExpr(*keys, "month AS last_month", "avg_price", "mom_pct_change", "rolling_3mo_avg")
+    )
+
+
 def series_gaps(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every stretch of missing months inside a series, with the prices on either side."""
     window = in_month_order(keys)

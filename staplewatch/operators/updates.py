@@ -21,6 +21,13 @@ def wholesale_updates(updates: DataFrame) -> DataFrame:
     return filter_pricetype(updates).select(*_PRICING_COLUMNS, *UPDATE_VERSION)
 
 
+def unversioned(prices: DataFrame) -> DataFrame:
+    """Quotes from a full pull, with the null version that any update supersedes."""
+    return prices.selectExpr(
+        "*", "CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS update_id"
+    )
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of every quote key; redelivered copies count once."""
     return latest_per_key(updates, QUOTE_KEY, UPDATE_VERSION)
@@ -48,22 +55,21 @@ def quotes_in_force(prices: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.union(winners.select(*prices.columns))
 
 
-def revised_months(prices: DataFrame, winners: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The new ``avg_price`` of every series and month that wholesale ``arrivals`` fall in.
+def months_of(quotes: DataFrame) -> DataFrame:
+    """The series and months that wholesale quotes fall in."""
+    placed = filter_pricetype(quotes).select("admin1", "commodity", month_start("date"))
+    return placed.toDF(*SERIES_MONTH).distinct()
 
-    It is null where no usable quote is left. The mean is taken afresh from the quotes in force,
-    because subtracting a replaced outlier from a running sum would leave rounding error behind.
-    """
-    cell = ["admin1", "commodity", "_month"]
-    touched = arrivals.withColumn("_month", month_start("date")).select(*cell).distinct()
 
-    def in_touched_months(quotes: DataFrame) -> DataFrame:
-        placed = quotes.select(*_PRICING_COLUMNS, month_start("date").alias("_month"))
-        return join_on_key(placed, touched, cell, "left_semi").drop("_month")
+def revised_months(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``avg_price``, by the ``quotes`` in force, of each series and month with arrivals.
 
-    span = _months_spanned(arrivals)
-    quotes = quotes_in_force(*(in_touched_months(rows.where(span)) for rows in (prices, winners)))
-    return monthly_totals(clean_prices(quotes)).selectExpr(
+    It is null where no usable quote is left. The mean is taken afresh, because subtracting a
+    replaced outlier from a running sum would leave rounding error behind.
+    """
+    # Totals first: the join then sees one row per month, however hot a quote key is.
+    totals = monthly_totals(clean_prices(quotes))
+    return join_on_key(totals, months_of(arrivals), SERIES_MONTH, "left_semi").selectExpr(
         *SERIES_MONTH, "try_divide(price_sum, n_quotes) AS avg_price"
     )
 
@@ -88,15 +94,3 @@ def mart_changes(old_mart: DataFrame, revised: DataFrame) -> DataFrame:
         )
         .where("change IS NOT NULL")
     )
-
-
-def _months_spanned(quotes: DataFrame) -> str:
-    """A date filter, of at most one range per year, that lets a scan skip unrelated files."""
-    first, after = month_start(F.min("date")), F.last_day(F.max("date")) + 1
-    years = quotes.groupBy(F.year("date")).agg(first.cast("string"), after.cast("string")).collect()
-    edges = [edge for _, *span in sorted(row for row in years if row[1]) for edge in span]
-    # Where one range ends just as the next begins, the two are one.
-    edges = [edge for edge in edges if edges.count(edge) == 1]
-    ranges = [f"date >= DATE'{a}' AND date < DATE'{b}'" for a, b in zip(edges[::2], edges[1::2])]
-    undated = ["date IS NULL" for row in years if not row[1]]
-    return " OR ".join(ranges + undated) or "false"

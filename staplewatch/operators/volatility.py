@@ -1,8 +1,11 @@
-"""How much prices vary: the sample standard deviation of a series' monthly prices."""
+"""How much prices vary: the sample standard deviation of a series' monthly prices.
+
+``by`` names further columns, such as ``country``, within each value of which series are compared.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.ordering import equal_classes, number_rows, rank_descending
@@ -29,9 +32,12 @@ def series_volatility(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataF
     )
 
 
-def volatility_min_support(monthly: DataFrame, more_than: int = SUPPORT_ROWS) -> DataFrame:
+def volatility_min_support(
+    monthly: DataFrame, more_than: int = SUPPORT_ROWS, by: Sequence[str] = ()
+) -> DataFrame:
     """The volatility of the series that have more than ``more_than`` rows."""
-    return series_volatility(monthly).where(F.col("n_months") > more_than).drop("n_months")
+    volatility = series_volatility(monthly, [*by, *SERIES])
+    return volatility.where(F.col("n_months") > more_than).drop("n_months")
 
 
 def partition_stddev(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -40,13 +46,15 @@ def partition_stddev(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     return monthly.withColumn("region_price_stddev", deviation)
 
 
-def attach_volatility(monthly: DataFrame, volatility: DataFrame) -> DataFrame:
+def attach_volatility(
+    monthly: DataFrame, volatility: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Join per-series volatility to the monthly rows; rows of unnamed series drop out."""
     named = volatility.withColumnRenamed("price_stddev", "region_price_stddev").drop("n_months")
-    return monthly.join(named, list(SERIES))
+    return monthly.join(named, [*by, *SERIES])
 
 
-def volatility_rank_rows(monthly: DataFrame) -> DataFrame:
+def volatility_rank_rows(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the volatility and its rank among the *monthly rows* of the same commodity.
 
     All rows of a series tie, so three regions with 80 months each rank 1, 81 and 161. The ranking
@@ -54,35 +62,41 @@ def volatility_rank_rows(monthly: DataFrame) -> DataFrame:
     """
     monthly = pin(drop_incomplete(monthly, SERIES))
     ranks = rank_descending(
-        series_volatility(monthly),
+        series_volatility(monthly, [*by, *SERIES]),
         _comparable_volatility(),
         "volatility_rank",
-        by=["commodity"],
+        by=[*by, "commodity"],
         weight=F.col("n_months"),
     )
-    return attach_volatility(monthly, ranks)
+    return attach_volatility(monthly, ranks, by)
 
 
-def series_trends(monthly: DataFrame) -> DataFrame:
+def series_trends(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The trend report: previous price, change, rolling mean, volatility and its rank."""
-    return rolling_mean(mom_change(volatility_rank_rows(monthly)))
+    keys = [*by, *SERIES]
+    return rolling_mean(mom_change(volatility_rank_rows(monthly, by), keys), keys)
 
 
-def volatility_rank_series(monthly: DataFrame) -> DataFrame:
+def volatility_rank_series(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rank all series of all commodities by volatility, however short they are."""
-    volatility = series_volatility(monthly).drop("n_months")
-    ranked = rank_descending(volatility, _comparable_volatility(), "volatility_rank")
+    volatility = series_volatility(monthly, [*by, *SERIES]).drop("n_months")
+    ranked = rank_descending(volatility, _comparable_volatility(), "volatility_rank", by)
     return ranked.withColumn("label", series_label("region", "commodity"))
 
 
-def top_volatile(monthly: DataFrame, count: int = 10, more_than: int = SUPPORT_ROWS) -> DataFrame:
+def top_volatile(
+    monthly: DataFrame, count: int = 10, more_than: int = SUPPORT_ROWS, by: Sequence[str] = ()
+) -> DataFrame:
     """The most volatile series with enough history, labelled for display."""
-    return (
-        volatility_min_support(monthly, more_than)
-        .orderBy(_comparable_volatility().desc(), *map(F.asc_nulls_last, SERIES))
-        .limit(count)
-        .withColumn("label", series_label(title_case("region"), "commodity"))
-    )
+    top = volatility_min_support(monthly, more_than, by)
+    order = [_comparable_volatility().desc(), *map(F.asc_nulls_last, SERIES)]
+    if by:
+        # Spark applies this limit before the shuffle too, so a large group sends few rows.
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        top = top.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    else:
+        top = top.orderBy(*order).limit(count)
+    return top.withColumn("label", series_label(title_case("region"), "commodity"))
 
 
 def volatility_quartiles(monthly: DataFrame, more_than: int = SUPPORT_ROWS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that point to where prices are, or may soon be, out of hand."""
+"""Jobs that point to where prices are, or may soon be, out of hand.
+
+Given a ``target``, the alerts read the mart published there instead of the raw quotes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,19 +10,21 @@ from staplewatch.plans import inputs
 from staplewatch.sources.warehouse import Warehouse
 
 
-def price_shock_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_shock_months(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The months in which a series' price jumped by a fifth or more."""
-    return alerts.price_shock_months(inputs.prices_monthly(spark, data_dir))
+    return alerts.price_shock_months(inputs.prices_monthly(spark, data_dir, target))
 
 
-def early_warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_warning_episodes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The spells in which a series' rolling mean kept climbing."""
-    return alerts.early_warning_episodes(inputs.prices_monthly(spark, data_dir))
+    return alerts.early_warning_episodes(inputs.prices_monthly(spark, data_dir, target))
 
 
-def stock_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_watch_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per commodity, the ten regions where prices are forecast to rise most."""
-    return alerts.stock_watch_list(inputs.series_outlook(spark, data_dir))
+    return alerts.stock_watch_list(inputs.series_outlook(spark, data_dir, target))
 
 
 def price_shock_classifier(

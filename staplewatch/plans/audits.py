@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staplewatch.distributed.workspace import new_folder, pin
-from staplewatch.operators import cleaning, profiling, quality, sampling, series
+from staplewatch.distributed.workspace import output_folder, pin, run_together
+from staplewatch.operators import profiling, quality, sampling, series
 from staplewatch.plans import inputs
 from staplewatch.sources.exports import write_csv
 from staplewatch.sources.tables import read_table
@@ -12,13 +12,20 @@ from staplewatch.sources.warehouse import Draft, Warehouse
 
 def write_quality_report(draft: Draft, prices: DataFrame) -> DataFrame:
     """Store the null audit, the repeated keys, the excluded units and their one-row summary."""
-    findings = {
-        "null_audit": quality.null_audit(prices),
-        "duplicate_keys": quality.duplicate_keys(prices),
-        "excluded_units": quality.excluded_units(cleaning.clean_prices(prices)),
-    }
-    draft.write_all(findings)
-    return draft.write("quality_report", quality.quality_report(*map(draft.read, findings)))
+
+    def write_list(name: str, rows: DataFrame) -> DataFrame:
+        return draft.write(name, rows, order=["n DESC", *rows.drop("n").columns])
+
+    def write_counts() -> tuple[DataFrame, DataFrame]:
+        audit, excluded = quality.audit_in_one_scan(prices)
+        return draft.write("null_audit", audit), write_list("excluded_units", excluded)
+
+    (audit, excluded), duplicates = run_together(
+        draft.spark,
+        write_counts,
+        lambda: write_list("duplicate_keys", quality.duplicate_keys(prices)),
+    )
+    return draft.write("quality_report", quality.quality_report(audit, duplicates, excluded))
 
 
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -91,5 +98,5 @@ def spot_check_sample(
 ) -> DataFrame:
     """Draw a repeatable sample of every commodity's quotes and write it as CSV to a new folder."""
     sample = pin(sampling.stratified_sample(read_table(spark, data_dir, "prices"), seed=seed))
-    write_csv(sample, target or new_folder(spark, "sample"))
+    write_csv(sample, output_folder(spark, target, "sample"))
     return sample

@@ -1,6 +1,7 @@
 """Building and publishing the mart and the tables on the way to it."""
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from staplewatch.distributed.workspace import run_together
 from staplewatch.errors import BuildError, PublishConflict
 from staplewatch.operators import browsing, cleaning, marts
-from staplewatch.plans import inputs
+from staplewatch.schemas import SERIES
+from staplewatch.sources.partitioning import Partitioning
 from staplewatch.sources.tables import read_table, read_tables
 from staplewatch.sources.warehouse import Draft, Warehouse
 
@@ -19,8 +21,8 @@ MONTHLY_STAGES = ("weather_monthly", "prices_monthly", MART)
 DERIVED_STAGES = ("prices_clean", *MONTHLY_STAGES)
 ALL_STAGES = ("prices", *DERIVED_STAGES)
 
-# The quote updates applied to the mart since it was built.
-MART_UPDATES = "mart_updates"
+# The wholesale quotes behind the mart, with the updates applied to it since it was built.
+MART_QUOTES = "mart_quotes"
 
 PREVIEW_ROWS = 10
 
@@ -36,21 +38,29 @@ class MartSources(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> "MartSources":
         return cls(*read_tables(spark, data_dir, *cls._fields))
 
+    def mart(self) -> DataFrame:
+        """The mart without storing it, so that filters and column choices reach the quote scan."""
+        monthly = marts.prices_monthly(cleaning.clean_prices(self.prices))
+        return marts.region_month_mart(monthly, marts.weather_monthly(self.weather_daily), self.cpi)
+
 
 def write_stages(
-    draft: Draft, sources: MartSources, stored: Collection[str], by: Sequence[str] = ()
+    draft: Draft,
+    sources: MartSources,
+    stored: Collection[str],
+    by: Sequence[str] = (),
+    prefix: str = "",
 ) -> DataFrame:
     """Run load, clean and mart in order, then check the mart and return it.
 
-    Stages outside ``stored`` are computed on the way but not kept. Older tables of their names are
-    withdrawn, so that all stages in a release stem from the same sources.
+    Stages outside ``stored`` are computed on the way but kept only if they are published already,
+    so that all stages in a release stem from the same sources. Tables are named after ``prefix``.
     """
+    mart_name = prefix + MART
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
-        if name in stored:
-            return draft.write(name, rows)
-        draft.withdraw(name)
-        return rows
+        kept = name in stored or prefix + name in draft.tables
+        return draft.write(prefix + name, rows) if kept else rows
 
     def monthly_prices() -> DataFrame:
         clean = stage("prices_clean", cleaning.clean_prices(stage("prices", sources.prices), *by))
@@ -63,19 +73,20 @@ def write_stages(
         monthly, weather = run_together(draft.spark, monthly_prices, monthly_weather)
         rows = marts.region_month_mart(monthly, weather, sources.cpi, by)
         # Sorted files let a lookup skip the pages of other regions.
-        return draft.write(MART, rows.sortWithinPartitions("region"))
+        rows = rows.sortWithinPartitions("region")
+        return draft.write(mart_name, rows, Partitioning([*by, *SERIES], "month", "year"))
 
     # The new mart holds no updates yet, whatever had been merged or streamed into the old one.
-    draft.withdraw(MART_UPDATES)
-    draft.streams.pop(MART, None)
+    draft.withdraw(prefix + MART_QUOTES)
+    draft.streams.pop(mart_name, None)
     mart, _, _ = run_together(
         draft.spark,
         write_mart,
         lambda: _require_unique(sources.weather_daily, "weather_daily", [*by, "time"]),
         lambda: _require_unique(sources.cpi, "cpi", [*by, "year"]),
     )
-    if not draft.is_usable(MART):
-        raise BuildError(f"The new {MART} cannot be queried, so nothing was published.")
+    if not draft.is_usable(mart_name):
+        raise BuildError(f"The new {mart_name} cannot be queried, so nothing was published.")
     return mart
 
 
@@ -87,24 +98,53 @@ def build_tables(
         return write_stages(draft, sources, stored)
 
 
-def ensure_mart(
-    warehouse: Warehouse, sources: MartSources, stored: Collection[str] = (MART,)
+def ensure_table(
+    warehouse: Warehouse,
+    name: str,
+    columns: Sequence[str],
+    build: Callable[[Draft], DataFrame],
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The published mart, built first if it is missing or damaged. Its age is never checked.
+    """A published table, built first if it is missing, damaged or has other columns.
 
-    When several builders start together, the first to publish wins and the others use its mart.
+    Its age is never checked. With ``keys``, only their partitions are checked and need be read.
+    When several builders start together, the first to publish wins and the others use its table.
     """
     while True:
         current = warehouse.current()
-        if current.is_usable(MART):
-            return current.read(MART)
+        if current.is_usable(name, keys):
+            rows = current.read(name, keys)
+            if rows.columns == list(columns):
+                return rows
+        if name in current.tables:
+            logging.getLogger(__name__).warning(
+                "%s is unusable and is built anew; merge its updates again.", name
+            )
         try:
             with warehouse.release(current) as draft:
-                return write_stages(draft, sources, stored)
+                return build(draft)
         except PublishConflict:
             continue
 
 
+def ensure_mart(
+    warehouse: Warehouse, sources: MartSources, stored: Collection[str] = (MART,)
+) -> DataFrame:
+    """The published mart, built from the sources only if there is no usable one."""
+    return ensure_table(
+        warehouse, MART, marts.MART_COLUMNS, lambda draft: write_stages(draft, sources, stored)
+    )
+
+
+def published_mart(warehouse: Warehouse, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Like :func:`ensure_mart`, but the data folder is not even opened unless it must build."""
+
+    def build(draft: Draft) -> DataFrame:
+        return write_stages(draft, MartSources.read(draft.spark, data_dir), [MART])
+
+    return ensure_table(warehouse, MART, marts.MART_COLUMNS, build, keys)
+
+
 def rebuild_tables(warehouse: Warehouse, sources: MartSources) -> DataFrame:
     """Force a rebuild of all stages and report each table's rows before and after."""
     before = warehouse.current()
@@ -124,7 +164,8 @@ def rebuild_tables(warehouse: Warehouse, sources: MartSources) -> DataFrame:
 
 def clean_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the wholesale quotes with their prices per kilogram."""
-    return Warehouse(spark, target).publish("prices_clean", inputs.clean_quotes(spark, data_dir))
+    clean = cleaning.clean_prices(read_table(spark, data_dir, "prices"))
+    return Warehouse(spark, target).publish("prices_clean", clean)
 
 
 def region_month_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -146,20 +187,20 @@ def regional_weather_mart(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish a mart in which every region has its own weather."""
-    mart = marts.regional_weather_mart(
-        inputs.prices_monthly(spark, data_dir),
-        inputs.region_weather_monthly(spark, data_dir),
-        read_table(spark, data_dir, "cpi"),
-    )
+    prices, weather, cpi = read_tables(spark, data_dir, "prices", "region_weather", "cpi")
+    monthly = marts.prices_monthly(cleaning.clean_prices(prices))
+    mart = marts.regional_weather_mart(monthly, marts.region_weather_monthly(weather), cpi)
     return Warehouse(spark, target).publish("regional_weather_mart", mart)
 
 
 def mart_sorted_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the mart as numbered rows in files that read in order, with a short preview."""
     with Warehouse(spark, target).release() as draft:
-        export = draft.write("mart_export", browsing.numbered_mart(inputs.mart(spark, data_dir)))
+        numbered = browsing.numbered_mart(MartSources.read(spark, data_dir).mart())
+        export = draft.write("mart_export", numbered, order=["row_no"])
         first_rows = export.where(F.col("row_no") <= PREVIEW_ROWS)
-        draft.write("mart_preview", browsing.preview(first_rows, ["row_no"], PREVIEW_ROWS))
+        preview = browsing.preview(first_rows, ["row_no"], PREVIEW_ROWS)
+        draft.write("mart_preview", preview, order=["row_no"])
         return export
 
 

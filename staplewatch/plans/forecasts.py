@@ -1,4 +1,7 @@
-"""Jobs that fit, test and run the price models."""
+"""Jobs that fit, test and run the price models.
+
+Given a ``target``, each reads the mart published there instead of the raw quotes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,73 +10,78 @@ from staplewatch.plans import inputs
 from staplewatch.schemas import SERIES_MONTH
 
 
-def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Lag, rolling and season features of every long series, split in time."""
-    split = forecasting.chronological_split(inputs.series_features(spark, data_dir))
+    split = forecasting.chronological_split(inputs.series_features(spark, data_dir, target))
     return split.select(*SERIES_MONTH, "avg_price", *forecasting.SERIES_MODEL.slopes, "is_train")
 
 
-def fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_per_series(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One linear model per series, fitted on its earlier months."""
-    return forecasting.fit_per_series(forecast_features(spark, data_dir))
+    return forecasting.fit_per_series(forecast_features(spark, data_dir, target))
 
 
-def series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_backtest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each series' held-out months, predicted by its model and by the naive baseline."""
-    scored = forecasting.backtest_predictions(forecast_features(spark, data_dir))
+    scored = forecasting.backtest_predictions(forecast_features(spark, data_dir, target))
     return scored.where("NOT is_train").select(*SERIES_MONTH, "avg_price", "predicted", "baseline")
 
 
-def refit_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_full_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One linear model per series, fitted on its whole history."""
-    return forecasting.refit_full_history(inputs.series_features(spark, data_dir))
+    return forecasting.refit_full_history(inputs.series_features(spark, data_dir, target))
 
 
-def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_tail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every series' latest month and prices, and whether it is long enough to forecast."""
-    return forecasting.series_tail(inputs.prices_monthly(spark, data_dir))
+    return forecasting.series_tail(inputs.prices_monthly(spark, data_dir, target))
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Three months ahead for every long series, each prediction feeding the next."""
-    return forecasting.recursive_forecast(inputs.series_features(spark, data_dir)).drop(
-        "last_price"
-    )
+    features = inputs.series_features(spark, data_dir, target)
+    return forecasting.recursive_forecast(features).drop("last_price")
 
 
-def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One scorecard per series: back-test errors, verdict and next month's forecast."""
-    return forecasting.forecast_summary(inputs.series_outlook(spark, data_dir))
+    return forecasting.forecast_summary(inputs.series_outlook(spark, data_dir, target))
 
 
-def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_band(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The three-month forecasts with an 80 percent band."""
-    return forecast_accuracy.forecast_band(inputs.series_features(spark, data_dir))
+    return forecast_accuracy.forecast_band(inputs.series_features(spark, data_dir, target))
 
 
-def leak_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_backtest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Back-test errors when the rolling mean cannot see the price being predicted."""
-    return forecast_accuracy.leak_free_backtest(inputs.prices_monthly(spark, data_dir))
+    return forecast_accuracy.leak_free_backtest(inputs.prices_monthly(spark, data_dir, target))
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Errors one, two and three months ahead, from replaying the forecast in every past month."""
-    return forecast_accuracy.rolling_origin_backtest(inputs.series_features(spark, data_dir))
+    features = inputs.series_features(spark, data_dir, target)
+    return forecast_accuracy.rolling_origin_backtest(features)
 
 
-def pooled_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_split(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Features with rainfall for one model per commodity, split exactly in time."""
-    monthly, weather = inputs.prices_monthly(spark, data_dir), inputs.weather_monthly(
-        spark, data_dir
-    )
-    return pooled.pooled_split(marts.join_weather(monthly, weather))
+    if target:
+        return pooled.pooled_split(inputs.mart(spark, data_dir, target))
+    weather = inputs.weather_monthly(spark, data_dir)
+    return pooled.pooled_split(marts.join_weather(inputs.prices_monthly(spark, data_dir), weather))
 
 
-def fit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_pooled(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One linear model per commodity across all regions."""
-    return pooled.fit_pooled(pooled_split(spark, data_dir))
+    return pooled.fit_pooled(pooled_split(spark, data_dir, target))
 
 
-def pooled_model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_model_vs_baseline(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Whether each commodity's pooled model beats repeating the previous price."""
-    return pooled.pooled_scorecards(pooled.pooled_predictions(pooled_split(spark, data_dir)))
+    split = pooled_split(spark, data_dir, target)
+    return pooled.pooled_scorecards(pooled.pooled_predictions(split))

@@ -1,9 +1,16 @@
-"""The tables that most jobs start from, computed lazily from the source tables."""
+"""The tables that most jobs start from, computed lazily from the source tables.
+
+Given a ``target``, they come from the mart published there instead, and so reflect the updates that
+have been merged or streamed into it. That mart is built first if there is none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staplewatch.operators import cleaning, forecasting, marts
+from staplewatch.plans.builds import MartSources, published_mart
+from staplewatch.schemas import SERIES_MONTH
 from staplewatch.sources.tables import read_table
+from staplewatch.sources.warehouse import Warehouse
 
 DEFAULT_STAPLE = "Maize"
 DEFAULT_REGION = "GREATER VELMORAN"
@@ -14,8 +21,10 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_prices(read_table(spark, data_dir, "prices"))
 
 
-def prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_monthly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Mean wholesale price per kilogram for each region, commodity and month."""
+    if target:
+        return mart(spark, data_dir, target).select(*SERIES_MONTH, "avg_price")
     return marts.prices_monthly(clean_quotes(spark, data_dir))
 
 
@@ -29,20 +38,18 @@ def region_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.region_weather_monthly(read_table(spark, data_dir, "region_weather"))
 
 
-def mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart without storing it, so that filters and column choices reach the quote scan."""
-    return marts.region_month_mart(
-        prices_monthly(spark, data_dir),
-        weather_monthly(spark, data_dir),
-        read_table(spark, data_dir, "cpi"),
-    )
+def mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The mart; without a target it is not stored, and filters reach the scan of the quotes."""
+    if target:
+        return published_mart(Warehouse(spark, target), data_dir)
+    return MartSources.read(spark, data_dir).mart()
 
 
-def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The feature rows of every series that is long enough to forecast."""
-    return forecasting.forecast_features(prices_monthly(spark, data_dir))
+    return forecasting.forecast_features(prices_monthly(spark, data_dir, target))
 
 
-def series_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_outlook(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Scorecard, model and forecasts of every series that is long enough, one row each."""
-    return forecasting.series_outlook(series_features(spark, data_dir))
+    return forecasting.series_outlook(series_features(spark, data_dir, target))

@@ -1,13 +1,22 @@
 """Jobs for readers of the mart: lookups, dashboard data, the staple study and ad hoc SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staplewatch.distributed.workspace import pin, run_together
 from staplewatch.operators import browsing, cleaning, forecasting, pooled, volatility
 from staplewatch.plans import inputs
 from staplewatch.plans.audits import write_quality_report
-from staplewatch.plans.builds import DERIVED_STAGES, MART, MartSources, ensure_mart, write_stages
+from staplewatch.plans.builds import (
+    DERIVED_STAGES,
+    MART,
+    MartSources,
+    ensure_mart,
+    published_mart,
+    write_stages,
+)
 from staplewatch.plans.trends import staple_trends
+from staplewatch.schemas import SERIES
 from staplewatch.sources.catalog import register_source, run_statement
 from staplewatch.sources.warehouse import Draft, Warehouse
 
@@ -38,7 +47,7 @@ def write_dashboard(draft: Draft) -> DataFrame:
 
     def write_forecasts() -> None:
         outlook = pin(forecasting.series_outlook(forecasting.forecast_features(mart)))
-        chart = browsing.stitch_forecast(mart, browsing.bridge_forecast(outlook))
+        chart = browsing.stitch_forecast(mart, outlook)
         draft.write_all(
             {"chart_lines": chart, "scorecards": browsing.scorecard_texts(mart, outlook)}
         )
@@ -46,8 +55,12 @@ def write_dashboard(draft: Draft) -> DataFrame:
     run_together(
         draft.spark,
         write_forecasts,
-        lambda: draft.write("selection_lists", browsing.selection_lists(mart)),
-        lambda: draft.write("top_volatile", volatility.top_volatile(mart)),
+        lambda: draft.write(
+            "selection_lists", browsing.selection_lists(mart), order=["list_name", "place"]
+        ),
+        lambda: draft.write(
+            "top_volatile", volatility.top_volatile(mart), order=["price_stddev DESC", *SERIES]
+        ),
     )
     return draft.read("chart_lines")
 
@@ -61,8 +74,10 @@ def open_for_sql(warehouse: Warehouse, sources: MartSources) -> None:
         register_source(name, rows)
 
 
-def selection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_lists(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The regions and commodities that a reader can choose from, numbered in name order."""
+    if target:
+        return browsing.selection_lists(inputs.mart(spark, data_dir, target))
     return browsing.selection_lists(
         cleaning.filter_convertible(inputs.clean_quotes(spark, data_dir))
     )
@@ -76,7 +91,8 @@ def series_lookup(
     commodity: str = inputs.DEFAULT_STAPLE,
 ) -> DataFrame:
     """One series' nominal price, real price and rainfall from the stored mart."""
-    mart = ensure_mart(Warehouse(spark, target), MartSources.read(spark, data_dir))
+    chosen = spark.range(1).select(F.lit(region), F.lit(commodity)).toDF(*SERIES)
+    mart = published_mart(Warehouse(spark, target), data_dir, chosen)
     return browsing.series_lookup(mart, region, commodity)
 
 
@@ -116,7 +132,9 @@ def staple_study(
             run_together(
                 spark,
                 lambda: write_backtest(mart),
-                lambda: draft.write("staple_trends", staple_trends(mart, commodity)),
+                lambda: draft.write(
+                    "staple_trends", staple_trends(mart, commodity), order=["region", "month"]
+                ),
                 lambda: draft.write("volatility_ranking", volatility.volatility_rank_series(mart)),
             )
 

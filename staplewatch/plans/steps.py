@@ -150,7 +150,7 @@ def attach_volatility(
     spark: SparkSession, data_dir: str, commodity: str = DEFAULT_STAPLE
 ) -> DataFrame:
     """One staple's monthly prices in named regions, each with its region's deviation."""
-    prices = _staple_prices(spark, data_dir, commodity)
+    prices = pin(_staple_prices(spark, data_dir, commodity))
     return volatility.attach_volatility(prices, volatility.series_volatility(prices))
 
 
@@ -200,7 +200,7 @@ def stitch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and forecast line on one time axis, without publishing them."""
     mart = pin(inputs.mart(spark, data_dir))
     paths = forecasting.forecast_paths(forecasting.forecast_features(mart))
-    return browsing.stitch_forecast(mart, browsing.bridge_forecast(paths))
+    return browsing.stitch_forecast(mart, paths)
 
 
 def _staple_prices(spark: SparkSession, data_dir: str, commodity: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Jobs that describe how prices have moved."""
+"""Jobs that describe how prices have moved.
+
+Given a ``target``, the trend and volatility reports read the mart published there.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,47 +16,56 @@ from staplewatch.sources.warehouse import Warehouse
 _TREND = ("prev_month_price", "mom_pct_change", "rolling_3mo_avg")
 
 
-def staple_trends(mart: DataFrame, commodity: str) -> DataFrame:
-    """The trend report of one commodity of a mart, by region and month."""
-    report = volatility.series_trends(cleaning.filter_commodity(mart, commodity)).select(
-        "region", "month", *browsing.HISTORY_MEASURES, *_TREND, "volatility_rank"
+def staple_trends(mart: DataFrame, commodity: str, by: Sequence[str] = ()) -> DataFrame:
+    """The trend report of one commodity of a mart, in no particular order."""
+    return volatility.series_trends(cleaning.filter_commodity(mart, commodity), by).select(
+        *by, "region", "month", *browsing.HISTORY_MEASURES, *_TREND, "volatility_rank"
     )
-    return browsing.sort_rows(report, "region", "month")
 
 
 def staple_analysis(
-    spark: SparkSession, data_dir: str, commodity: str = inputs.DEFAULT_STAPLE
+    spark: SparkSession,
+    data_dir: str,
+    commodity: str = inputs.DEFAULT_STAPLE,
+    target: str | None = None,
 ) -> DataFrame:
     """Previous price, change, rolling mean and volatility rank of one staple in every region."""
-    return staple_trends(inputs.mart(spark, data_dir), commodity)
+    report = staple_trends(inputs.mart(spark, data_dir, target), commodity)
+    return browsing.sort_rows(report, "region", "month")
 
 
-def series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_trends(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The trend report for all commodities at once."""
-    report = volatility.series_trends(inputs.prices_monthly(spark, data_dir))
+    report = volatility.series_trends(inputs.prices_monthly(spark, data_dir, target))
     return report.select(
         *SERIES_MONTH, "avg_price", *_TREND, "region_price_stddev", "volatility_rank"
     )
 
 
-def calendar_aligned_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_aligned_trends(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Monthly and yearly changes on an unbroken calendar, so that none reaches across a gap."""
-    return series.calendar_aligned_trends(inputs.prices_monthly(spark, data_dir))
+    return series.calendar_aligned_trends(inputs.prices_monthly(spark, data_dir, target))
 
 
-def volatility_rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_rank_series(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Every region and commodity, ranked by how much its monthly price varies."""
-    return volatility.volatility_rank_series(inputs.prices_monthly(spark, data_dir))
+    return volatility.volatility_rank_series(inputs.prices_monthly(spark, data_dir, target))
 
 
-def top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_volatile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten most volatile series among those with more than twelve months."""
-    return volatility.top_volatile(inputs.prices_monthly(spark, data_dir))
+    return volatility.top_volatile(inputs.prices_monthly(spark, data_dir, target))
 
 
-def volatility_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_quartiles(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each commodity's regions in four equally large risk classes."""
-    return volatility.volatility_quartiles(inputs.prices_monthly(spark, data_dir))
+    return volatility.volatility_quartiles(inputs.prices_monthly(spark, data_dir, target))
 
 
 def series_segmentation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

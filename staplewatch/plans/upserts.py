@@ -1,4 +1,4 @@
-"""Merging later deliveries into stored tables without rewriting them."""
+"""Merging later deliveries into stored tables, rewriting only the partitions they fall in."""
 
 from collections.abc import Sequence
 
@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplewatch.operators import marts, updates
-from staplewatch.plans.builds import MART, MART_UPDATES, MartSources, ensure_mart
+from staplewatch.plans.builds import MART, MART_QUOTES, MartSources, published_mart
 from staplewatch.schemas import QUOTE_COLUMNS, QUOTE_KEY, SERIES_MONTH, UPDATE_VERSION
+from staplewatch.sources.partitioning import Partitioning
 from staplewatch.sources.tables import read_table, read_tables
 from staplewatch.sources.warehouse import Draft, Warehouse
 
 CURRENT_PRICES = "current_prices"
 
+# All quotes behind one monthly price lie in one partition.
+BY_MONTH_AND_SERIES = Partitioning(["admin1", "commodity"], "date")
+
 
 def merge_newer(
     draft: Draft, name: str, arrivals: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
     """Upsert the arrivals that are newer than what the table holds, and return those."""
     draft.declare(name, arrivals.schema)
-    return draft.upsert(
-        name, updates.newer_than_stored(arrivals, draft.read(name), key, version), key
-    )
+    newer = updates.newer_than_stored(arrivals, draft.read(name, arrivals), key, version)
+    return draft.upsert(name, newer, key)
 
 
 def store_prices(draft: Draft, prices: DataFrame) -> DataFrame:
     """Start the table of current prices from a full pull, which any update supersedes."""
-    unversioned = [
-        "CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS update_id"
-    ]
-    return draft.write(CURRENT_PRICES, prices.selectExpr(*QUOTE_COLUMNS, *unversioned))
+    quotes = updates.unversioned(prices.select(*QUOTE_COLUMNS))
+    return draft.write(CURRENT_PRICES, quotes, BY_MONTH_AND_SERIES)
 
 
 def merge_price_updates(draft: Draft, arrivals: DataFrame) -> DataFrame:
@@ -39,25 +40,27 @@ def merge_price_updates(draft: Draft, arrivals: DataFrame) -> DataFrame:
     return draft.read(CURRENT_PRICES)
 
 
-def revise_months(draft: Draft, log: str, prices: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Keep the winning wholesale updates in ``log``; return the monthly prices they now revise."""
-    accepted = merge_newer(
-        draft, log, updates.wholesale_updates(arrivals), QUOTE_KEY, UPDATE_VERSION
-    )
-    return updates.revised_months(prices, draft.read(log), accepted)
+def revise_months(draft: Draft, name: str, arrivals: DataFrame) -> DataFrame:
+    """Merge updates into a table of wholesale quotes; return the monthly prices they revise."""
+    arrivals = updates.wholesale_updates(arrivals)
+    draft.declare(name, arrivals.schema, BY_MONTH_AND_SERIES)
+    accepted = merge_newer(draft, name, arrivals, QUOTE_KEY, UPDATE_VERSION)
+    return updates.revised_months(draft.read(name, accepted), accepted)
 
 
 def refresh_mart(draft: Draft, sources: MartSources, arrivals: DataFrame) -> DataFrame:
     """Apply quote updates to the mart that was built from ``sources``, and list what changed.
 
-    Only the series and months that the updates fall in are recomputed and written.
+    The first refresh stores the wholesale quotes beside the mart. From then on only the partitions
+    that the updates fall in are read and written.
     """
-    old_mart = draft.read(MART)
-    revised = marts.region_month_mart(
-        revise_months(draft, MART_UPDATES, sources.prices, arrivals),
-        marts.weather_monthly(sources.weather_daily),
-        sources.cpi,
-    )
+    if MART_QUOTES not in draft.tables:
+        quotes = updates.wholesale_updates(updates.unversioned(sources.prices))
+        draft.write(MART_QUOTES, quotes, BY_MONTH_AND_SERIES)
+    weather = marts.weather_monthly(sources.weather_daily)
+    months = revise_months(draft, MART_QUOTES, arrivals)
+    old_mart = draft.read(MART, updates.months_of(arrivals))
+    revised = marts.region_month_mart(months, weather, sources.cpi)
     revised = draft.upsert(MART, revised, SERIES_MONTH, deleted=F.isnull("avg_price"))
     return updates.mart_changes(old_mart, revised)
 
@@ -80,6 +83,7 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Bring the stored mart up to date with the quote updates and report the changed rows."""
     warehouse, sources = Warehouse(spark, target), MartSources.read(spark, data_dir)
-    ensure_mart(warehouse, sources)
+    arrivals = read_table(spark, data_dir, "price_updates")
+    published_mart(warehouse, data_dir, updates.months_of(arrivals))
     with warehouse.release() as draft:
-        return refresh_mart(draft, sources, read_table(spark, data_dir, "price_updates"))
+        return refresh_mart(draft, sources, arrivals)

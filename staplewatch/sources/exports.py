@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+EXACT_TEXT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write standard CSV with a header to a new folder, keeping every character of the text."""
-    rows.write.csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    rows.write.options(**EXACT_TEXT).csv(path, header=True)

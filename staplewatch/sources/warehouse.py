@@ -7,8 +7,10 @@ atomically, as HDFS and POSIX file systems do.
 """
 
 import json
+import logging
+import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -20,28 +22,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staplewatch.distributed.joins import join_on_key, latest_per_key
-from staplewatch.distributed.workspace import new_folder, run_together
+from staplewatch.distributed.joins import join_on_key
+from staplewatch.distributed.workspace import (
+    SKEW_SETTINGS,
+    default_settings,
+    output_folder,
+    pin,
+    run_together,
+)
 from staplewatch.errors import BuildError, PublishConflict
 from staplewatch.sources.folders import Location
+from staplewatch.sources.partitioning import Partitioning
 
 MANIFEST = "manifest.json"
 
-# Change sets are merged when there are more than this many, and the table itself is rewritten
-# once they have reached this share of its size. An upsert thus costs about as much as its rows.
-MAX_CHANGE_SETS = 8
-REWRITE_SHARE = 0.25
 MAX_PARTS = 32
 
+# What Spark's errors say when a file is lost or corrupt, rather than out of reach for a moment.
+_DAMAGE = re.compile(
+    "FileNotFoundException|FILE_NOT_EXIST|PATH_NOT_FOUND|ChecksumException|not a Parquet file"
+    "|corrupted file|can not read class|ParquetDecodingException"
+)
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows and later upserts lie, as folders with their sizes in bytes."""
+    """A table's folders with their sizes in bytes, how it is cut up, and the order of delivery."""
 
     schema: dict
     rows: dict[str, int] = field(default_factory=dict)
-    changes: dict[str, int] = field(default_factory=dict)
-    key: Sequence[str] = ()
+    partitioning: Partitioning | None = None
+    order: list[str] = field(default_factory=list)
+
+    @classmethod
+    def from_json(cls, listed: dict) -> "StoredTable":
+        cut = listed.get("partitioning")
+        return cls(**{**listed, "partitioning": cut and Partitioning(**cut)})
 
 
 class StreamPosition(NamedTuple):
@@ -68,34 +84,37 @@ class Release:
         self.tables = dict(tables)
         self.streams = dict(streams)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table, with its upserts applied."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a table, in its order if it has one.
+
+        With ``keys``, only the partitions that can hold those keys are read, though all of each.
+        """
         if name not in self.tables:
             raise BuildError(f"No table {name} is published in {self.root.path}.")
         table = self.tables[name]
-        rows = self._scan(StructType.fromJson(table.schema), table.rows)
-        if not table.changes:
-            return rows
-        untouched = join_on_key(rows, self._changes(table), table.key, "left_anti")
-        return untouched.union(
-            self._latest_changes(table).where("NOT _deleted").select(*rows.columns)
-        )
+        rows = self._scan(StructType.fromJson(table.schema), self._folders(table, keys))
+        return rows.orderBy(*map(_sort_key, table.order)) if table.order else rows
 
-    def is_complete(self, name: str) -> bool:
-        """Whether the table is listed and its folders still hold what was written."""
+    def is_complete(self, name: str, keys: DataFrame | None = None) -> bool:
+        """Whether the table is listed and its folders, or the keys', hold what was written."""
         table = self.tables.get(name)
         return table is not None and all(
-            (place := self.root / folder).exists() and place.size() == size
-            for folder, size in {**table.rows, **table.changes}.items()
+            (place := self.root / folder).exists() and place.size() == table.rows[folder]
+            for folder in self._folders(table, keys)
         )
 
-    def is_usable(self, name: str) -> bool:
-        """Whether the table is complete and a query can open all its files. It may be empty."""
-        if not self.is_complete(name):
+    def is_usable(self, name: str, keys: DataFrame | None = None) -> bool:
+        """Whether those folders are complete and a query can open their files, if there are any.
+
+        An error that does not show damage to a file, such as a lost executor, is raised.
+        """
+        if not self.is_complete(name, keys):
             return False
         try:
-            self.read(name).select().write.format("noop").mode("append").save()
-        except (PySparkException, Py4JJavaError):
+            self.read(name, keys).select().write.format("noop").mode("append").save()
+        except (PySparkException, Py4JJavaError) as error:
+            if not _DAMAGE.search(str(error)):
+                raise
             return False
         return True
 
@@ -108,19 +127,16 @@ class Release:
             if mine.get(name) != theirs.get(name)
         }
 
-    def _scan(self, schema: StructType, folders: Mapping[str, int]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).where("false").select(*nulls)
         return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{f}" for f in folders))
 
-    def _changes(self, table: StoredTable) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("_deleted", "boolean").add("_set", "integer")
-        return self._scan(schema, table.changes)
-
-    def _latest_changes(self, table: StoredTable) -> DataFrame:
-        changes = self._changes(table)
-        return changes if len(table.changes) == 1 else latest_per_key(changes, table.key, ["_set"])
+    def _folders(self, table: StoredTable, keys: DataFrame | None) -> list[str]:
+        if keys is None or table.partitioning is None:
+            return list(table.rows)
+        return table.partitioning.folders_of(keys, list(table.rows))
 
 
 class Draft(Release):
@@ -133,22 +149,34 @@ class Draft(Release):
         self._attempt = uuid.uuid4().hex
         self._folder = f"data/{self._attempt}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         self._read.add(name)
-        return super().read(name)
+        return super().read(name, keys)
 
-    def declare(self, name: str, schema: StructType) -> None:
+    def declare(
+        self, name: str, schema: StructType, partitioning: Partitioning | None = None
+    ) -> None:
         """Create an empty table unless one of that name exists."""
-        self.tables.setdefault(name, StoredTable(schema.jsonValue()))
+        self.tables.setdefault(name, StoredTable(schema.jsonValue(), partitioning=partitioning))
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of this release. Its files stay for readers of earlier ones."""
         self.tables.pop(name, None)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table whole, and return it as stored."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), self._store(name, rows))
-        return self.read(name)
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        order: Sequence[str] = (),
+    ) -> DataFrame:
+        """Create or replace a table whole, and return a plain scan of it.
+
+        ``order`` lists the columns, each optionally followed by ``DESC``, by which readers get it.
+        """
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), {}, partitioning, list(order))
+        self._replace_folders(name, [], rows)
+        return self._scan(rows.schema, self.tables[name].rows)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
@@ -184,39 +212,53 @@ class Draft(Release):
     ) -> DataFrame:
         """Replace or insert by key, and remove the keys of the rows where ``deleted`` holds.
 
-        ``rows`` holds each key once; null keys equal each other. Only these rows are written,
-        and they are returned as stored.
+        ``rows`` holds each key once; null keys equal each other. The partitions that they fall in
+        are written anew, so reading stays a plain scan. ``rows`` is returned, computed once.
         """
         self.declare(name, rows.schema)
         table = self.tables[name]
-        if deleted is None and not table.rows and not table.changes:
-            return self.write(name, rows)
-        marks = {
-            "_deleted": F.lit(False) if deleted is None else deleted,
-            "_set": F.lit(len(table.changes)),
-        }
-        change_set = self._store(name, rows.withColumns(marks))
-        self.tables[name] = replace(table, changes={**table.changes, **change_set}, key=list(key))
-        if len(self.tables[name].changes) > MAX_CHANGE_SETS:
-            self._compact(name)
-        return self._scan(rows.schema, change_set)
-
-    def _compact(self, name: str) -> None:
-        table = self.tables[name]
-        if sum(table.changes.values()) >= REWRITE_SHARE * sum(table.rows.values()):
-            self.write(name, self.read(name))
-        else:
-            merged = self._latest_changes(table).withColumn("_set", F.lit(0))
-            self.tables[name] = replace(table, changes=self._store(name, merged))
+        partitioning = table.partitioning or Partitioning.by_key(rows, key)
+        if deleted is None and not table.rows:
+            return self.write(name, rows, partitioning)
+        self.tables[name] = table = replace(table, partitioning=partitioning)
+        rows = pin(rows)
+        if not rows.isEmpty():
+            touched = self._folders(table, rows)
+            stored = self._scan(StructType.fromJson(table.schema), touched)
+            untouched = join_on_key(stored, rows.select(*key), key, "left_anti")
+            arriving = rows if deleted is None else rows.where(~deleted)
+            self._replace_folders(name, touched, untouched.unionByName(arriving))
+        return rows
+
+    def _replace_folders(self, name: str, old: Collection[str], rows: DataFrame) -> None:
+        """Put the rows in the place of some folders, and cut the table finer if it has grown."""
+        table, old = self.tables[name], set(old)
+        folders = {folder: size for folder, size in table.rows.items() if folder not in old}
+        folders |= self._store(name, rows, partitioning := table.partitioning)
+        if partitioning and partitioning.is_outgrown(folders.values()):
+            whole = self._scan(rows.schema, folders)
+            partitioning = partitioning.refined(whole, sum(folders.values()))
+            if partitioning != table.partitioning:
+                folders = self._store(name, whole, partitioning)
+        self.tables[name] = replace(table, rows=folders, partitioning=partitioning)
 
     def _new_folder(self, name: str) -> str:
         return f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
 
-    def _store(self, name: str, rows: DataFrame) -> dict[str, int]:
+    def _store(
+        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
+    ) -> dict[str, int]:
         folder = self._new_folder(name)
         place = self.root / folder
-        rows.write.parquet(place.path)
-        return {folder: place.size()}
+        if not (partitioning and partitioning.buckets):
+            rows.write.parquet(place.path)
+            return {folder: place.size()}
+        # Unlike repartitioning, rebalancing shares the rows of a hot partition among tasks.
+        dealt = rows.withColumn("_part", partitioning.folder()).hint("rebalance", "_part")
+        dealt = dealt.sortWithinPartitions("_part", *partitioning.hashed)
+        dealt.write.partitionBy("_part").parquet(place.path)
+        parts = [part for part in place.names() if part.startswith("_part=")]
+        return {f"{folder}/{part}": (place / part).size() for part in parts}
 
     def _publish(self, current: Callable[[], Release]) -> None:
         """Follow whatever release is newest, unless that changed a table which this draft used."""
@@ -264,25 +306,29 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.root = Location(spark, path or new_folder(spark, "warehouse"))
+        self.root = Location(spark, output_folder(spark, path, "warehouse"))
         self._newest = 0
 
     def current(self) -> Release:
-        """The newest release. One whose manifest is lost or garbled has no tables."""
+        """The newest release. If its manifest is damaged, it has the last readable one's tables."""
         if not self._newest:
             names = (self.root / "releases").names()
             self._newest = max((int(name) for name in names if name.isdigit()), default=0)
         while _release_folder(self.root, self._newest + 1).exists():
             self._newest += 1
-        number = self._newest
-        manifest = _release_folder(self.root, number) / MANIFEST
-        try:
-            listed = json.loads(manifest.read_text()) if manifest.exists() else {}
-        except ValueError:
-            listed = {}
-        tables = {name: StoredTable(**table) for name, table in listed.get("tables", {}).items()}
-        streams = {name: StreamPosition(*at) for name, at in listed.get("streams", {}).items()}
-        return Release(self.spark, self.root, number, tables, streams)
+        for number in range(self._newest, 0, -1):
+            manifest = _release_folder(self.root, number) / MANIFEST
+            try:
+                listed = json.loads(manifest.read_text()) if manifest.exists() else {}
+                tables = {name: StoredTable.from_json(t) for name, t in listed["tables"].items()}
+                streams = {name: StreamPosition(*at) for name, at in listed["streams"].items()}
+                return Release(self.spark, self.root, self._newest, tables, streams)
+            except (ValueError, LookupError, TypeError):
+                logging.getLogger(__name__).warning(
+                    "%s is damaged. Going back one release; repeat the job that wrote it.",
+                    manifest.path,
+                )
+        return Release(self.spark, self.root, self._newest, {}, {})
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published now."""
@@ -297,7 +343,8 @@ class Warehouse:
         """
         draft = Draft(base or self.current())
         try:
-            yield draft
+            with default_settings(self.spark, SKEW_SETTINGS):
+                yield draft
         except BaseException:
             draft._discard()
             raise
@@ -309,5 +356,10 @@ class Warehouse:
             return draft.write(name, rows)
 
 
+def _sort_key(term: str) -> Column:
+    name = term.removesuffix(" DESC")
+    return F.asc_nulls_last(name) if name == term else F.desc_nulls_last(name)
+
+
 def _release_folder(root: Location, number: int) -> Location:
     return root / f"releases/{number:010d}"

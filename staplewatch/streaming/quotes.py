@@ -103,7 +103,7 @@ def start_forecast_errors(
 
     def score(draft: Draft, batch: DataFrame) -> None:
         # The actual prices come from the updates alone, not from the quotes behind the forecast.
-        actuals = revise_months(draft, FORECAST_OUTCOMES, prices.where("false"), batch)
+        actuals = revise_months(draft, FORECAST_OUTCOMES, batch)
         revised = errors(draft.read(FORECASTS), actuals)
         draft.upsert(FORECAST_ERRORS, revised, SERIES_MONTH, deleted=F.isnull("actual_price"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from staplewatch.distributed.workspace import default_settings
+from staplewatch.distributed.workspace import SKEW_SETTINGS, default_settings
 from staplewatch.errors import BuildError
 from staplewatch.sources.warehouse import Draft, StreamPosition, Warehouse
 
@@ -47,7 +47,9 @@ def start_stream(
         with warehouse.release() as first:
             first.declare(table, schema)
             first.streams[table] = StreamPosition(f"streams/{table}-{uuid.uuid4().hex}")
-    checkpoint = warehouse.current().streams[table].checkpoint
+    checkpoint, applied = warehouse.current().streams[table]
+    if (warehouse.root / checkpoint / f"commits/{applied + 1}").exists():
+        raise BuildError(f"{table} has lost batch {applied + 1} of its stream and must be rebuilt.")
 
     def publish(batch: DataFrame, number: int) -> None:
         current = warehouse.current()
@@ -109,7 +111,7 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
 
 def state_defaults(spark: SparkSession) -> AbstractContextManager:
     """Fill in the state settings that the session leaves open; a starting stream copies them."""
-    defaults = dict(STATE_SETTINGS)
+    defaults = STATE_SETTINGS | SKEW_SETTINGS
     if spark.sparkContext.master.partition("[")[0] == "local":
         # Spark's own default would open 200 state stores per operator on a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -237,8 +237,8 @@ def latest(records: list[dict], *key: str) -> list[dict]:
     return list({tuple(record[name] for name in key): record for record in records}.values())
 
 
-def per_country(sql: str, data_dir: str) -> list[tuple]:
-    """Run a statement on each country's decoded feeds in place of the home country's tables."""
+def country_tables(data_dir: str) -> dict[str, dict[str, list[dict]]]:
+    """Each country's decoded feeds as the rows of the home country's three tables."""
     quotes, _ = load_files(data_dir)
     days, _ = load_payloads(data_dir, "weather_payloads")
     years, _ = load_payloads(data_dir, "cpi_payloads")
@@ -248,12 +248,20 @@ def per_country(sql: str, data_dir: str) -> list[tuple]:
         "weather_daily": latest(national, "country", "time"),
         "cpi": latest(years, "country", "year"),
     }
-    rows = []
-    for country in {quote["country"] for quote in quotes}:
-        tables = {
-            name: arrow_table(name, [record for record in records if record["country"] == country])
+    return {
+        country: {
+            name: [record for record in records if record["country"] == country]
             for name, records in decoded.items()
         }
+        for country in {quote["country"] for quote in quotes}
+    }
+
+
+def per_country(sql: str, data_dir: str) -> list[tuple]:
+    """Run a statement on each country's decoded feeds in place of the home country's tables."""
+    rows = []
+    for country, decoded in country_tables(data_dir).items():
+        tables = {name: arrow_table(name, records) for name, records in decoded.items()}
         rows += [(country, *row) for row in sql_rows(sql, data_dir, **tables)]
     return rows
 

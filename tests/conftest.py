@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from staplewatch.session import build_session
+from staplewatch.sources import partitioning
 from tests.odd_rows import write_odd_tables
 
 # Thousands of tiny jobs end before the optimising compiler would pay off.
@@ -49,9 +50,17 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Have even tiny stored tables cut into partitions."""
+    monkeypatch.setattr(partitioning, "PARTITION_BYTES", 4000)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated sample tables. TEST_SCALE names another folder inside TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001")))
 
 

@@ -61,11 +61,12 @@ def monthly_series(spark, series: dict[str, list], start: date = date(2020, 1, 1
     return spark.createDataFrame(rows, MONTHLY_SCHEMA)
 
 
-def deliver(data_dir, name: str, rows: list[dict]) -> None:
+def deliver(data_dir, name: str, rows: list[dict]) -> Path:
     """Add one Parquet file to the folder of a source table."""
-    folder = Path(data_dir, f"{name}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = Path(data_dir, f"{name}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def table_rows(data_dir, name: str) -> list[dict]:

@@ -10,6 +10,7 @@ import pytest
 from staplewatch.distributed.workspace import run_together
 from staplewatch.errors import BuildError
 from staplewatch.plans import (
+    audits,
     audits_sql,
     builds,
     builds_sql,
@@ -17,6 +18,8 @@ from staplewatch.plans import (
     inputs_sql,
     serving,
     serving_sql,
+    steps,
+    trends,
     trends_sql,
 )
 from staplewatch.plans.builds import MART, MartSources, build_tables, ensure_mart, rebuild_tables
@@ -24,6 +27,7 @@ from staplewatch.schemas import QUOTE_COLUMNS
 from staplewatch.sources import catalog
 from staplewatch.sources.price_files import scan_prices_csv
 from staplewatch.sources.warehouse import Warehouse
+from tests.brute_force import per_country
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -162,11 +166,68 @@ def test_csv_scan_skips_a_tag_row_only_where_there_is_one(spark, tmp_path, tag_r
     assert rows_of(scanned) == [(date(2020, 1, 15), 'Ford, "Old"', 150)]
 
 
-def test_csv_scan_refuses_a_reordered_header(spark, tmp_path):
-    header = CSV_HEADER.replace("admin1,admin2", "admin2,admin1")
-    (tmp_path / "prices.csv").write_text(f"{header}\n{CSV_LINE}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_prices_csv(spark, str(tmp_path)).collect()
+def test_csv_columns_are_matched_by_the_header_of_each_file(spark, tmp_path):
+    (tmp_path / "full.csv").write_text(f"{CSV_HEADER}\n{CSV_LINE}\n")
+    (tmp_path / "odd [1] 100%.csv").write_text(
+        "\ufeffprice,remark,unit,commodity,admin1,date,pricetype,priceflag,market\n"
+        '7,"a,b",KG,Rice, SOUTH ,2021-02-03,Retail,,"two\n#lines"\n'
+    )
+    scanned = scan_prices_csv(spark, str(tmp_path))
+    assert scanned.dtypes == source(spark, "prices", []).dtypes
+    assert_same_rows(
+        scanned.select("admin1", "market", "market_id", "priceflag", "price"),
+        [("NORTH", 'Ford, "Old"', 1, "actual", 150.0), (" SOUTH ", "two\n#lines", None, None, 7.0)],
+    )
+    (tmp_path / "short.csv").write_text(CSV_HEADER.replace(",unit", ""))
+    with pytest.raises(BuildError, match="short.csv lacks the required column unit"):
+        scan_prices_csv(spark, str(tmp_path))
+
+
+def test_jobs_that_share_a_target_keep_each_others_tables(spark, odd_dir, tmp_path):
+    warehouse, published = Warehouse(spark, tmp_path), set()
+    jobs = [builds.clean_prices, feeds.build_marts_from_feeds, serving.series_lookup]
+    for job in (*jobs, builds.rebuild_all_tables, builds.region_month_mart):
+        result = job(spark, odd_dir, tmp_path)
+        assert published <= set(warehouse.current().tables)
+        published = set(warehouse.current().tables)
+        if job is serving.series_lookup:
+            assert_matches_sql(result, serving_sql.SERIES_LOOKUP, odd_dir)
+    assert_matches_sql(warehouse.read("prices_clean"), builds_sql.CLEAN_PRICES, odd_dir)
+    assert_same_rows(warehouse.read(feeds.FEED_MART), per_country(inputs_sql.MART, odd_dir))
+
+
+def test_a_mart_with_other_columns_is_not_reused(spark, sources, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish(MART, spark.range(1))
+    assert rows_of(ensure_mart(warehouse, sources)) == [MART_ROW]
+
+
+def test_a_job_without_a_target_says_where_its_output_is(spark, odd_dir, caplog):
+    audits.quality_report(spark, odd_dir)
+    folder = caplog.messages[0].split()[-1]
+    assert "duplicate_keys" in Warehouse(spark, folder).current().tables
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_ordered_results_arrive_in_order(spark, odd_dir, tmp_path):
+    serving.staple_study(spark, odd_dir, tmp_path)
+    read = Warehouse(spark, tmp_path).read
+    deliveries = [
+        (trends.staple_analysis(spark, odd_dir), "region", "month"),
+        (read("staple_trends"), "region", "month"),
+        (steps.distinct_commodities(spark, odd_dir), "commodity"),
+        (steps.sorted_mart(spark, odd_dir), "region", "commodity", "month"),
+        (serving.series_lookup(spark, odd_dir, tmp_path), "month"),
+        (trends.top_volatile(spark, odd_dir), "-round(price_stddev, 9)"),
+        (audits.duplicate_keys(spark, odd_dir), "-n"),
+        (audits.excluded_units(spark, odd_dir), "-n"),
+        (read("duplicate_keys"), "-n"),
+        (read("excluded_units"), "-n"),
+    ]
+    for rows, *order in deliveries:
+        delivered = rows.selectExpr(*order).collect()
+        keys = [[(value is None, value) for value in row] for row in delivered]
+        assert len(keys) > 1 and keys == sorted(keys), order
 
 
 def test_sql_runs_only_when_its_tables_are_there(spark):

@@ -13,7 +13,7 @@ def test_a_build_reports_the_rows_of_its_mart(odd_dir, tmp_path, capsys):
     rows = len(per_country(inputs_sql.MART, odd_dir))
     assert main(["build_marts_from_feeds", odd_dir, "--target", str(tmp_path)]) == 0
     assert capsys.readouterr().out.endswith(f"build_marts_from_feeds: {rows} rows\n")
-    assert main(["show", str(tmp_path), "region_month_mart", "--rows", "0"]) == 0
+    assert main(["show", str(tmp_path), "feed_region_month_mart", "--rows", "0"]) == 0
     assert capsys.readouterr().out == f"show: {rows} rows\n"
 
 

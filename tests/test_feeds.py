@@ -7,6 +7,7 @@ import pytest
 from staplewatch.errors import BuildError
 from staplewatch.plans import feeds, inputs_sql, steps
 from staplewatch.schemas import QUOTE_COLUMNS
+from staplewatch.sources.payloads import decode_weather
 from staplewatch.sources.warehouse import Warehouse
 from staplewatch.streaming import jobs as streams
 from tests import brute_force
@@ -101,9 +102,20 @@ def test_every_country_gets_its_own_mart(spark, data_dir, tmp_path):
     assert_same_rows(mart, brute_force.per_country(inputs_sql.MART, data_dir))
     release = Warehouse(spark, tmp_path).current()
     assert release.number == 1
-    assert {"staged_prices", "prices_clean", "weather_monthly", "prices_monthly"} < set(
-        release.tables
-    )
+    stages = {f"feed_{name}" for name in ("prices_clean", "weather_monthly", "prices_monthly")}
+    assert {"staged_prices", *stages} < set(release.tables)
+    assert_same_rows(release.read(feeds.PRICE_REJECTS), brute_force.load_files(data_dir)[1])
+    for feed in ("weather", "cpi"):
+        quarantine = release.read(f"staged_{feed}_rejects").select("payload_id")
+        rejected = brute_force.load_payloads(data_dir, f"{feed}_payloads")[1]
+        assert_same_rows(quarantine, [(number,) for number in rejected])
+
+
+@pytest.mark.parametrize("ending", ['],"closed":true}', '],"seal":0}', '],"other":[1', ',"x":1'])
+def test_text_after_a_body_cannot_pass_for_the_envelope(spark, ending):
+    body = '{"daily":{"time":[],"precipitation_sum":[],"temperature_2m_max":[]}}'
+    decoded = decode_weather(spark.createDataFrame([(body,), (body + ending,)], ["body"]))
+    assert [row.reason for row in decoded.collect()] == [None, "bad_json"]
 
 
 def test_a_missing_feed_stops_the_build(spark, tmp_path):

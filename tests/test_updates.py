@@ -1,5 +1,6 @@
 """Merges and streams give the same tables in any order, in any batches and across stops."""
 
+import os
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -7,8 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staplewatch.plans import inputs_sql, upserts, upserts_sql
-from staplewatch.plans.builds import MART, MartSources, build_tables
+from staplewatch.errors import BuildError
+from staplewatch.operators.updates import months_of
+from staplewatch.plans import inputs_sql, serving, upserts, upserts_sql
+from staplewatch.plans.builds import MART, MART_QUOTES, MartSources, build_tables
 from staplewatch.schemas import SOURCE_SCHEMAS
 from staplewatch.sources.tables import stream_table
 from staplewatch.sources.warehouse import Draft, Warehouse
@@ -18,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    physical_plan,
     quote,
     source,
     sql_rows,
@@ -69,7 +73,8 @@ def test_stream_resumes_after_stops(spark, odd_dir, tmp_path, monkeypatch, job,
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Draft, "_publish", stop)
             job(spark, data_dir, target)
-    deliver(data_dir, table, rows[2::3])
+    # A file that was moved in or restored keeps its old time, and must count all the same.
+    os.utime(deliver(data_dir, table, rows[2::3]), (0, 0))
     assert_same_rows(job(spark, data_dir, target), expected(odd_dir), tolerance=1e-8)
 
 
@@ -112,12 +117,54 @@ def test_price_updates_merge_alike_in_any_batches(spark, odd_dir, tmp_path):
     updates = sorted(table_rows(odd_dir, "price_updates"), key=lambda row: row["received_at"])
     warehouse = Warehouse(spark, tmp_path)
     with warehouse.release() as draft:
-        stored = upserts.store_prices(draft, source(spark, "prices", table_rows(odd_dir, "prices")))
+        upserts.store_prices(draft, source(spark, "prices", table_rows(odd_dir, "prices")))
     for batch in (updates[400:], updates[:400], updates[::2]):
         with warehouse.release() as draft:
             merged = upserts.merge_price_updates(draft, source(spark, "price_updates", batch))
     assert_matches_sql(merged.drop("received_at"), upserts_sql.MERGED_PRICES, odd_dir)
-    assert set(stored_files(stored)) < set(stored_files(merged))
+    assert "Exchange" not in physical_plan(merged)
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_a_small_batch_and_a_lookup_need_only_their_own_partitions(spark, tmp_path):
+    months = [date(year, month, 15) for year in (2015, 2020) for month in (1, 2)]
+    prices = [
+        quote(admin1=f"R{n % 150}", market=f"M{n}", date=month, price=n / 7 + month.toordinal())
+        for n in range(300)
+        for month in months
+    ]
+
+    def refresh(number: int, *updates: dict):
+        folder, version = tmp_path / str(number), dict(received_at=datetime(2024, 1, 1))
+        tables = [prices, [], [], [dict(row, update_id=number, **version) for row in updates]]
+        for table in zip([*MartSources._fields, "price_updates"], tables):
+            deliver(folder, *table)
+        return upserts.incremental_mart_refresh(spark, folder, tmp_path / "target")
+
+    refresh(1, quote(admin1="R1"))
+    before = Warehouse(spark, tmp_path / "target").current()
+    batch = [quote(admin1="R7", market="M7", date=months[0], price=1.0), quote(admin1="R9")]
+    keys = source(spark, "prices", batch)
+    needed = stored_files(before.read(MART_QUOTES, keys))
+    needed += stored_files(before.read(MART, months_of(keys).drop("month")))
+    others = {*stored_files(before.read(MART_QUOTES)), *stored_files(before.read(MART))} - {*needed}
+    assert len(others) > len(needed)
+    # Any read of another partition now fails.
+    for file in others:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+    changes = refresh(2, *batch).select("region", "change")
+    assert_same_rows(changes, [("R7", "updated"), ("R9", "updated")])
+    history = serving.series_lookup(spark, "nowhere", tmp_path / "target", region="R7").collect()
+    assert len(history) == 4
+    assert history[0].avg_price == pytest.approx((1 + 157 / 7 + months[0].toordinal()) / 2)
+
+
+def test_a_stream_refuses_to_go_on_past_a_lost_batch(spark, odd_dir, tmp_path):
+    jobs.stream_latest_trend(spark, odd_dir, tmp_path)
+    max(tmp_path.rglob("manifest.json")).write_text("?")
+    with pytest.raises(BuildError, match="latest_trend has lost batch 0"):
+        jobs.stream_latest_trend(spark, odd_dir, tmp_path)
 
 
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, odd_dir, tmp_path):

@@ -1,14 +1,16 @@
 """Publishing, upserting and recovering stored tables."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from staplewatch.errors import BuildError, PublishConflict
+from staplewatch.sources import partitioning
 from staplewatch.sources import warehouse as storage
 from staplewatch.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, stored_files
+from tests.support import assert_same_rows, physical_plan, stored_files
 
 
 @pytest.fixture
@@ -92,10 +94,30 @@ def test_a_damaged_table_is_not_usable(spark, warehouse, tmp_path, damage):
     assert warehouse.read("a").count() == 4
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1e9], ids=["rewritten", "merged"])
-def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, rewrite_share):
-    monkeypatch.setattr(storage, "MAX_CHANGE_SETS", 2)
-    monkeypatch.setattr(storage, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("text", ["", "{\"tab", "[]"])
+def test_a_garbled_manifest_loses_no_earlier_table_and_is_reported(
+    spark, warehouse, tmp_path, caplog, text
+):
+    for name in "ab":
+        warehouse.publish(name, spark.range(3))
+    max(tmp_path.rglob("manifest.json")).write_text(text)
+    max(tmp_path.rglob(".manifest.json.crc")).unlink()
+    warehouse.publish("c", spark.range(1))
+    assert set(warehouse.current().tables) == {"a", "c"}
+    assert "0000000002/manifest.json is damaged" in caplog.text
+
+
+def test_a_passing_failure_is_not_taken_for_damage(spark, warehouse, monkeypatch):
+    warehouse.publish("a", spark.range(3))
+    failing = spark.range(1).where("raise_error('An executor was lost') IS NULL")
+    monkeypatch.setattr(storage.Release, "read", lambda *_: failing)
+    with pytest.raises(Exception, match="An executor was lost"):
+        warehouse.current().is_usable("a")
+
+
+@pytest.mark.parametrize("partition_bytes", [1000, 10**9], ids=["partitioned", "whole"])
+def test_upserts_and_deletes(spark, warehouse, monkeypatch, partition_bytes):
+    monkeypatch.setattr(partitioning, "PARTITION_BYTES", partition_bytes)
     chance, keys, schema = random.Random(2), [None, *range(7)], "id long, value long"
     expected = dict.fromkeys(keys[:5], 1)
     warehouse.publish("a", spark.createDataFrame(list(expected.items()), schema))
@@ -106,7 +128,8 @@ def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch, r
             draft.upsert("a", rows, ["id"], deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(warehouse.read("a"), list(expected.items()))
-        assert len(warehouse.current().tables["a"].changes) <= 2
+        assert not re.search("Join|Exchange", physical_plan(warehouse.read("a")))
+    assert (len(warehouse.current().tables["a"].rows) > 1) == (partition_bytes == 1000)
 
 
 def test_appends_survive_compaction(spark, warehouse, monkeypatch):
