@@ -19,6 +19,7 @@ from staplewatch.plans import (
     inputs,
     serving,
     steps,
+    studies,
     trends,
     upserts,
 )
@@ -38,6 +39,7 @@ JOB_MODULES = (
     forecasts,
     alerts,
     serving,
+    studies,
     inputs,
     steps,
 )
