@@ -25,7 +25,8 @@ def connected_components(
     edges = scratch.store(links.select(*ends).where("node != root"))
     while True:
         tasks = edges.count() // links_per_task + 1
-        edges = scratch.store(edges.repartition(tasks).mapInArrow(_contract, "node long, root long"))
+        contracted = edges.repartition(tasks).mapInArrow(_contract, "node long, root long")
+        edges = scratch.store(contracted)
         if tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges, scratch), scratch)

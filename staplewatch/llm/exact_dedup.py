@@ -54,7 +54,7 @@ class ExactDeduplicator:
         return self
 
     def verdicts(self) -> DataFrame:
-        """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of all rows so far."""
+        """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of every row."""
         return (
             self._ledger()
             .join(self._checked_hits(), "locator", "left")

@@ -104,7 +104,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int, max_padding: float)
     slots, end = [], 0
 
     def assign(item: int, count: int, place: int, stride: int) -> None:
-        slots.append((shortest[item], sizes[item], rank[item], rank[item] + count - 1, place, stride))
+        ranks = rank[item], rank[item] + count - 1
+        slots.append((shortest[item], sizes[item], *ranks, place, stride))
         rank[item] += count
 
     for pattern, uses in plan_patterns(sizes, demand, capacity):

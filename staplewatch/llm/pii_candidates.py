@@ -96,7 +96,7 @@ NEUTRAL_CUES = (
 UNITS = "bytes|dollars|euros|items|kg|km|ms|people|units|usd"
 
 _CUE_OF_KIND = " ".join(
-    f"WHEN '{kind}' THEN before RLIKE '(?<![a-z])({words})(?![a-z])'" for kind, words in CUES.items()
+    f"WHEN '{kind}' THEN before RLIKE '(?<![a-z])({cues})(?![a-z])'" for kind, cues in CUES.items()
 )
 FEATURES = (
     *(f"span.kind = '{kind}'" for kind in KINDS),

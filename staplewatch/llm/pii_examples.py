@@ -89,6 +89,7 @@ def starter_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         for mark, alphabet in ALPHABETS.items()
     )
     remainder = luhn_remainder("regexp_replace(value, '[^0-9]', '') || '0'")
+    check_digit = f"string((10 - {remainder}) % 10)"
     return (
         spark.range(count)
         .selectExpr("id", pick(f"array({templates})", "-1") + " AS template")
@@ -100,7 +101,7 @@ def starter_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
             f" {one_of(repr(FILLERS), 5)}) AS phrase",
         )
         .selectExpr(
-            f"replace(phrase, '{{}}', replace(value, '!', string((10 - {remainder}) % 10))) AS text",
+            f"replace(phrase, '{{}}', replace(value, '!', {check_digit})) AS text",
             "filter(array(struct(kind, instr(phrase, '{}') - 1 AS start,"
             " instr(phrase, '{}') - 1 + length(value) AS end)), s -> s.kind != '') AS spans",
         )

@@ -4,12 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staplewatch.distributed.workspace import default_settings, new_folder
+from staplewatch.distributed.workspace import SKEW_SETTINGS, default_settings, new_folder
 from staplewatch.sources.folders import Location
 
 WRITE_SETTINGS = {
-    # Split a hot join key even when the following aggregation then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Once a table is written, the shuffle files behind it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

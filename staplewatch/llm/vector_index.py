@@ -71,9 +71,9 @@ def build_index(
             return None
         length, total = commonest
         vectors = vectors.where(F.size("embedding") == length)
-        sample = matrix(bounded_sample(vectors, total, sample_size, "vec_id").toArrow()["embedding"])
+        sample = bounded_sample(vectors, total, sample_size, "vec_id").toArrow()["embedding"]
         lists = max(min(round(total**0.5), len(sample) // SAMPLE_ROWS_PER_LIST), 1)
-        centroids = _spherical_kmeans(unit(sample), lists)
+        centroids = _spherical_kmeans(unit(matrix(sample)), lists)
 
         @F.arrow_udf("int")
         def nearest_list(embeddings: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ def brute_force(rows) -> list[tuple]:
 
 
 @pytest.mark.parametrize("digest_chars", [32, 1])
-def test_state_carries_over_between_runs_and_collisions_merge_nothing(spark, tmp_path, digest_chars):
+def test_state_carries_over_and_collisions_merge_nothing(spark, tmp_path, digest_chars):
     source, state, landed = tmp_path / "landed", str(tmp_path / "state"), []
     source.mkdir()
     deliveries = [

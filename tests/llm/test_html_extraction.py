@@ -33,7 +33,7 @@ LAYOUTS = {
     "table": "<table><tr><td colspan=2>{notice}<tr><td><ul>{menu}</ul><td><h1>{title}</h1>"
     "{first}{rest}<tr><td>{legal}</table>",
     "flat": "<p>{notice}<h1>{title}</h1>{first}{rest}<p>{plea}<p>{legal}",
-    "plea_in_article": "<article><h1>{title}</h1>{first}<div>{advert}</div>{rest}<p>{plea}</article>",
+    "inner_plea": "<article><h1>{title}</h1>{first}<div>{advert}</div>{rest}<p>{plea}</article>",
 }
 
 

@@ -23,7 +23,8 @@ def corpus_dir(request, tmp_path_factory) -> str:
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     texts = awkward_texts()
-    texts += [f"\vIn Ten \r\n{prose(n, 9)}\n\nin ten" + "\nin nine" * 2 * (n > 0) for n in range(10)]
+    for n in range(10):
+        texts.append(f"\vIn Ten \r\n{prose(n, 9)}\n\nin ten" + "\nin nine" * 2 * (n > 0))
     rows = enumerate(texts if request.param == "awkward" else [])
     return write_table(tmp_path_factory.mktemp("corpus"), "documents", document_table(rows))
 

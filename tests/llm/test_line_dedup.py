@@ -29,7 +29,9 @@ def brute_force(rows, min_documents: int, keep_first: bool) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("min_documents, keep_first", [(1, True), (2, True), (7, True), (10, False)])
+@pytest.mark.parametrize(
+    "min_documents, keep_first", [(1, True), (2, True), (7, True), (10, False)]
+)
 def test_matches_brute_force(spark, configure, many_partitions, min_documents, keep_first):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     rng = random.Random(1)

@@ -66,7 +66,8 @@ def test_awkward_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_a_crowd_of_equal_vectors(spark):
     table = vector_frame(spark, [(n, [0.3] * 20) for n in range(300)])
-    found = nearest_neighbours(build_index(table, shard_values=1000), table.where("vec_id = 2"), k=4)
+    index = build_index(table, shard_values=1000)
+    found = nearest_neighbours(index, table.where("vec_id = 2"), k=4)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4]
 
 

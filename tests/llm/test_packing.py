@@ -51,8 +51,8 @@ def test_the_job_covers_every_id_once_with_little_padding_and_few_cuts(spark, sa
 def test_awkward_rows_come_back_from_the_sequences(spark, many_partitions, encode):
     rows = [*enumerate(awkward_texts()), (3, "one"), (None, "no id"), (None, None)]
     packed = pack_documents(documents(spark, rows), jobs.tokenizer_file(), 1, capacity=100)
-    pieces = packed.collect()
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    pieces, assembled = packed.collect(), assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert padding(pieces, 100) < 0.01
     assert Counter(
         (piece.doc_id, piece.start + n, sequences[piece.sequence_id][piece.offset + n])

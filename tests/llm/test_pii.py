@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. All addresses, numbers and tokens are made up for the test."""
+"""Redacting personal data. All addresses, numbers and keys are made up for the test."""
 
 import random
 import re
@@ -38,7 +38,8 @@ def redactor(spark):
 
 def test_certain_spans_match_plain_regular_expressions(spark, sample_dir, tmp_path):
     rng = random.Random(0)
-    bits = "a@b.c _ @ . - + ( ) é 😀 \ufeff \n 0 00 25 256 1.2.3 +49 4111111111111111 378282246310005"
+    bits = "a@b.c _ @ . - + ( ) é 😀 \ufeff \n 0 00 25 256 1.2.3 +49"
+    bits += " 4111111111111111 378282246310005"
     texts = ["".join(rng.choices([*bits.split(" "), " "], k=30)) for _ in range(600)]
     texts += [*awkward_texts(), *(row["text"] for row in table_rows(sample_dir, "documents"))]
     data_dir = write_table(tmp_path, "documents", document_table(enumerate(texts)))

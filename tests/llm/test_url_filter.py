@@ -56,7 +56,8 @@ def test_the_longest_rule_decides_and_awkward_urls_get_a_verdict(spark):
 def test_accuracy_on_held_out_urls(spark):
     model = fit_url_model(pages(spark, map(made_up_url, range(3000))), sample_size=1000)
     held_out = [made_up_url(number) for number in range(5000, 6000)]
-    verdicts = dict(judge_urls(pages(spark, held_out), model).select("page_id", "verdict").collect())
+    judged = judge_urls(pages(spark, held_out), model)
+    verdicts = dict(judged.select("page_id", "verdict").collect())
     assert np.mean([(verdicts[n] == "block") == blocked for n, _, blocked in held_out]) > 0.97
 
 
