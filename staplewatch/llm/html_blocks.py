@@ -1,6 +1,7 @@
 """Cutting one page of possibly broken HTML into text blocks that know where they stand."""
 
 import re
+import sys
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
@@ -35,6 +36,8 @@ FURNITURE_WORDS = frozenset(
     " replies share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# The names of these describe the whole page, or repeat a heading such as "Related work".
+NEVER_NAMED = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -49,38 +52,40 @@ _NAME_WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z][A-Z0-9]*")
 
 
 class Element:
-    """An element with the facts that it inherits; ``path`` is equal across pages of one layout."""
+    """An element with the facts that it inherits and those that its content gives it.
+
+    ``path`` is equal across pages of one layout. ``box`` is the nearest element that sets its
+    content apart, and ``holder`` the nearest container of several blocks. The element spans the
+    blocks from ``first`` to ``last``.
+    """
 
     def __init__(self, tag: str, attributes: str = "", parent: "Element | None" = None):
         words, self.hidden = _read_attributes(attributes)
-        self.tag, self.parent = tag, parent
-        self.token = f"<{tag}.{'.'.join(words)}"
+        self.tag, self.parent, self.holder = tag, parent, self
         self.chars, self.has_headline = 0, tag in ("h1", "main")
+        self.first, self.last = sys.maxsize, -1
         if parent is None:
             self.path, self.article, self.block, self.container, self.box = 0, None, *[self] * 3
-            self.in_link = self.in_main = self.suspect = self.furniture = False
+            self.in_link = self.in_code = self.in_main = self.suspect = self.furniture = False
             return
-        self.path = hash((parent.path, self.token))
+        self.path = hash((parent.path, tag, *words))
         self.article = self if tag == "article" else parent.article
         self.block = self if tag in BLOCK_TAGS else parent.block
         self.container = self if tag in CONTAINER_TAGS else parent.container
         self.box = self if tag in ("div", "section") or tag == "p" and words else parent.box
         self.in_link = parent.in_link or tag == "a"
+        self.in_code = parent.in_code or tag in ("code", "pre")
         self.in_main = parent.in_main or tag in ("article", "main")
         self.hidden |= parent.hidden or tag in FURNITURE_TAGS and tag not in BLOCK_TAGS
         header = tag == "header" or "header" in words
         self.furniture = (
             tag in FURNITURE_TAGS or header and not self.in_main and ARTICLE_WORDS.isdisjoint(words)
         )
-        named = tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
+        named = not (FURNITURE_WORDS.isdisjoint(words) or tag in NEVER_NAMED or self.in_code)
         self.suspect = named or tag == "form" or tag == "article" and parent.article is not None
 
-    def ancestry(self) -> list["Element"]:
-        """This element and all around it, innermost first."""
-        chain = [self]
-        while chain[-1].parent:
-            chain.append(chain[-1].parent)
-        return chain
+    def spans(self, index: int) -> bool:
+        return self.first <= index <= self.last
 
 
 class Block(NamedTuple):
@@ -95,6 +100,20 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those that the markup itself declares furniture."""
     elements, pieces = _read_page(html)
+    _mark_furniture(elements)
+    blocks = _join_pieces(pieces)
+    for index, (_, _, element, _) in enumerate(blocks):
+        element.first, element.last = min(element.first, index), index
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.first, parent.last = min(parent.first, element.first), max(parent.last, element.last)
+    for element in elements[1:]:
+        if element.container is not element or element.first >= element.last:
+            element.holder = element.parent.holder
+    return blocks
+
+
+def _mark_furniture(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.has_headline |= element.has_headline
@@ -102,10 +121,12 @@ def parse_blocks(html: str) -> list[Block]:
         if element.suspect:
             # A name such as "with-sidebar", or a form around everything, does not hide an article.
             most = 2 * element.chars > elements[0].chars
-            holds_article = element.has_headline and (most or element.tag == "article")
-            element.furniture |= not holds_article
+            wraps = element.tag in ("article", "form") and element.parent.article is None
+            element.furniture |= element.has_headline + most + wraps < 2
         element.furniture |= element.parent.furniture
 
+
+def _join_pieces(pieces: list[tuple[str, Element | None]]) -> list[Block]:
     blocks, markup, parts = [], [], []
     for text, element in pieces:
         if element is not None:
@@ -164,7 +185,7 @@ def _read_page(html: str) -> tuple[list[Element], list[tuple[str, Element | None
                 elements.append(top)
                 opened[tag] += 1
             if tag in BLOCK_TAGS:
-                pieces.append((top.token, None))
+                pieces.append((f"<{tag}", None))
     return elements, [*pieces, ("", None)]
 
 

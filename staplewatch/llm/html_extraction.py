@@ -26,6 +26,7 @@ COVERED_SHARE = 0.8
 # the page itself calls its article needs stronger evidence, since articles also quote each other.
 TEMPLATE_EVIDENCE = (2, 0.5)
 ARTICLE_EVIDENCE = (4, 0.8)
+HEADING_CHARS = 60
 
 
 class _Page(NamedTuple):
@@ -81,17 +82,19 @@ def _main_texts(site: list[list[Block]], min_tokens: int) -> list[str]:
     if np.median([_share_below(page, template) for page in pages]) < 0.02:
         pages = [_Page(page.blocks, [1] * len(page.blocks)) for page in pages]
 
-    scores = [_container_scores(page, template) for page in pages]
-    votes = Counter(max(score, key=score.get) for score in scores)
+    scores = [_holder_scores(page, template) for page in pages]
+    votes = Counter(max(score, key=score.get).path for score in scores)
     cores = [
-        _core(page, max(score, key=lambda path: score[path] * (1 + votes[path])), template)
+        _core(page, max(score, key=lambda held: score[held] * (1 + votes[held.path])), template)
         for page, score in zip(pages, scores)
     ]
-    slots = _rotating_slots(pages, cores)
-    texts = {
-        key: " ".join(_article(page, core, slots, in_article if core.article else template))
-        for key, page, core in zip(distinct, pages, cores)
-    }
+    rates = _repeat_rates(pages, cores)
+    texts = {}
+    for key, page, core in zip(distinct, pages, cores):
+        least = in_article if page.blocks[core].element.article else template
+        dropped = _boilerplate(page, core, rates, least)
+        run = _article_run(page, core, dropped, _headline(page, least))
+        texts[key] = " ".join(page.blocks[index].text for index in run if not dropped[index])
     return [texts.get(key, "") for key in keys]
 
 
@@ -125,86 +128,101 @@ def _headline(page: _Page, template: float) -> int | None:
     return min(headings)[1] if headings else None
 
 
-def _container_scores(page: _Page, template: float) -> dict[int, float]:
-    """How much unique prose each container path holds, counting less the later it begins."""
+def _holder_scores(page: _Page, template: float) -> dict[Element, float]:
+    """How much unique prose each holder has, counting less the further it is from the headline."""
     headline = _headline(page, template)
     article = None if headline is None else page.blocks[headline].element.article
-    scores, ranks = defaultdict(float), {}
+    scores, ranks, trust = defaultdict(float), {}, 1
     for index, (block, shared_by) in enumerate(zip(*page)):
         element = block.element
         if article and element.article is not article:
             continue
         if shared_by >= template or block.is_links:
-            weight = 1e-6
+            weight = 1e-9
+            # Once the template or a menu resumes, what follows is more likely comments.
+            trust = 0.2 if len(ranks) and index > (headline or 0) + 1 else trust
         elif index < (headline or 0):
             weight = 0.1
         else:
-            weight = 1 / ranks.setdefault(element.container, len(ranks) + 1)
+            weight = trust / ranks.setdefault(element.container, len(ranks) + 1)
         weight *= (1 if shared_by == 1 else 0.3) * (4 if element.in_main else 1)
-        scores[element.container.path] += weight * len(block.text)
+        scores[element.holder] += weight * len(block.text)
     return scores
 
 
-def _core(page: _Page, path: int, template: float) -> Element:
-    """The element of the longest block of the page's own in the containers with this path."""
-    headline = _headline(page, template)
-    article = None if headline is None else page.blocks[headline].element.article
-    held = [
-        (block.element.article is article, shared_by < template, len(block.text), block.element)
-        for block, shared_by in zip(*page)
-        if block.element.container.path == path
-    ]
-    return max(held, key=lambda entry: entry[:3])[3]
+def _core(page: _Page, holder: Element, template: float) -> int:
+    """The index of the holder's longest block that is not template."""
+    return max(
+        (shared_by < template, len(block.text), index)
+        for index, (block, shared_by) in enumerate(zip(*page))
+        if block.element.holder is holder
+    )[2]
 
 
-def _rotating_slots(pages: list[_Page], cores: list[Element]) -> set[int]:
-    """Paths of boxes whose text changes between pages but is hardly ever unique, like adverts."""
+def _repeat_rates(pages: list[_Page], cores: list[int]) -> dict[int, float]:
+    """For each common path of a box, the share of its blocks that repeat, over original pages."""
     seen, repeated = Counter(), Counter()
     for page, core in zip(pages, cores):
-        if any(block.element is core and shared_by == 1 for block, shared_by in zip(*page)):
+        if page.shared_by[core] == 1:
             for block, shared_by in zip(*page):
                 seen[block.element.box.path] += 1
                 repeated[block.element.box.path] += shared_by > 1
-    least, share = ARTICLE_EVIDENCE
-    return {path for path, count in repeated.items() if count >= max(least, share * seen[path])}
+    return {path: repeated[path] / n for path, n in seen.items() if n >= ARTICLE_EVIDENCE[0]}
 
 
-def _article(page: _Page, core: Element, slots: set[int], template: float) -> list[str]:
-    """The texts of the run of blocks around the core, without the boilerplate in it."""
-
-    def is_boilerplate(index: int) -> bool:
-        block = page.blocks[index]
-        if page.shared_by[index] >= template:
-            return True
+def _boilerplate(page: _Page, core: int, rates: dict[int, float], template: float) -> list[bool]:
+    """For each block, whether it is template, links, a rotating advert or part of a widget."""
+    prose, dropped = page.blocks[core].element, []
+    repeats = [shared_by > page.shared_by[core] for shared_by in page.shared_by]
+    for block, shared_by, repeated in zip(*page, repeats):
+        box = block.element.box
         if block.element.tag == "h1":
-            return False
-        if block.element.box.path != core.box.path:
-            return block.is_links or block.element.box.path in slots
-        return block.is_links and not core.article
-
-    if core.article:
-        run = [i for i, block in enumerate(page.blocks) if block.element.article is core.article]
-    else:
-        held = _within(page, core.container.path)
-        first, last, headline = held[0], held[-1], _headline(page, template)
-        if headline is not None and headline < first:
-            # The article goes on, up to the next boilerplate, in the element around both parts.
-            first, around = headline, set(page.blocks[headline].element.ancestry())
-            end = _within(page, next(e for e in core.ancestry() if e in around).path)[-1]
-            while last < end and not is_boilerplate(last + 1):
-                last += 1
-        run = range(first, last + 1)
-    return [page.blocks[index].text for index in run if not is_boilerplate(index)]
-
-
-def _within(page: _Page, path: int) -> list[int]:
-    """The indexes of the blocks that lie, at any depth, in an element with this path."""
-    inside = {None: False}
-    for block in page.blocks:
-        unknown, element = [], block.element
-        while element not in inside:
-            unknown.append(element)
-            element = element.parent
-        for element in reversed(unknown):
-            inside[element] = element.path == path or inside[element.parent]
-    return [index for index, block in enumerate(page.blocks) if inside[block.element]]
+            odd = False
+        elif box.spans(core) or box.path == prose.box.path:
+            odd = block.is_links and not prose.article
+        else:
+            rate = rates.get(box.path, repeated)
+            odd = block.is_links or rate >= (0.5 if repeated else ARTICLE_EVIDENCE[1])
+        dropped.append(odd or shared_by >= template)
+
+    # A widget, such as a thread of comments, is a box of boxes under a repeated heading or with
+    # links of their own. Its unique text is no part of the article.
+    start = core + 1
+    while start < len(dropped):
+        box = page.blocks[start].element.box
+        while not box.spans(core) and not box.parent.box.spans(core):
+            box = box.parent.box
+        stop = start + 1 if box.spans(core) else box.last + 1
+        nested = [block for block in page.blocks[start:stop] if block.element.box is not box]
+        linked = {block.element.box for block in nested if block.is_links}
+        headed = repeats[start] and len(page.blocks[start].text) <= HEADING_CHARS
+        if 2 * len(nested) >= stop - start and (headed or len(linked) > 1):
+            dropped[start:stop] = [True] * (stop - start)
+        start = stop
+    return dropped
+
+
+def _article_run(page: _Page, core: int, dropped: list[bool], headline: int | None) -> list[int]:
+    """The indexes of the blocks from the article's beginning to its end."""
+    elements = [block.element for block in page.blocks]
+    article, holder = elements[core].article, elements[core].holder
+    titled = headline is not None and headline <= core
+    if article:
+        above = titled and headline < article.first and elements[headline].in_main
+        return [headline] * above + list(range(article.first, article.last + 1))
+
+    # An article may be cut into sections of one kind, but table cells are separate columns.
+    scope = holder if titled or holder.tag == "td" else holder.parent or holder
+    while titled and not scope.spans(headline):
+        scope = scope.parent
+    alike = [
+        index
+        for index in range(scope.first, scope.last + 1)
+        if elements[index].holder.path == holder.path and not dropped[index]
+    ]
+    first = min(holder.first, headline if titled else core, *alike)
+    last = max(holder.last, core, *alike)
+    # Within the element around headline and core, the unique run goes on to the next boilerplate.
+    while titled and last < scope.last and not dropped[last + 1]:
+        last += 1
+    return list(range(first, last + 1))

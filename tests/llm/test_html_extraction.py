@@ -30,6 +30,10 @@ LAYOUTS = {
     '<div class="c"><h1>{title}</h1>{first}<div class="d">{advert}</div>{rest}<p>{plea}</div>'
     '<div class="e"><h3>Readers say</h3><div class="f"><p>{comment}</div></div>'
     '<div class="g">{legal}</div>',
+    "bare": "<div><ul>{menu}</ul></div><div>{advert}</div><div><div>{title}</div>{first}{rest}"
+    "</div><div><h3>Readers say</h3><div><b>Ann</b><p>{comment}</div></div><div>{legal}</div>",
+    "thread": "<article><h1>{title}</h1><section>{first}</section><section>{rest}</section>"
+    "<div><h3>Readers say</h3><div><p>{comment}</p><a>Reply</a></div></div></article>",
     "table": "<table><tr><td colspan=2>{notice}<tr><td><ul>{menu}</ul><td><h1>{title}</h1>"
     "{first}{rest}<tr><td>{legal}</table>",
     "flat": "<p>{notice}<h1>{title}</h1>{first}{rest}<p>{plea}<p>{legal}",
@@ -95,6 +99,8 @@ def test_awkward_pages(spark):
         "<p>a&amp;b &lt;i&gt; &#233;&#x1F600;\t\n c<br>d <b>in</b>line": "a&b <i> é😀 c d inline",
         '<P title="a > b">x<SCRIPT>"</p>"</SCRIPT>y<!-- <p>z --></P><style>p{}': "xy",
         "<p>seen<span hidden>not</span><p style='display: none'>not</i></div><p>too<a": "seen too",
+        '<main><h1>Top</h1><article class="has-ads"><h2 id="related-work">Related work</h2>'
+        '<pre>x <span class="comment"># why</span></pre></article>': "Top Related work x # why",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>&#{'9' * 5000};": "\ufffd",
         "<p>".join(long): " ".join(long),
