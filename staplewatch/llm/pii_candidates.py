@@ -67,7 +67,7 @@ GENERATORS = (
     Generator(
         "email",
         r"(?<![\w.+-])[\w.+-]++(?: at | ?[\[(]at[\])] ?| @ )[\w-]++"
-        r"(?:(?:\.| dot | ?[\[(]dot[\])] ?)[\w-]++){1,4}",
+        r"(?:(?:\.| dot | ?[\[(]dot[\])] ?)[A-Za-z][\w-]*+){1,4}",
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     Generator("card", r"(?<!\w)[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?!\w)"),

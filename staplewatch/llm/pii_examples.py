@@ -26,7 +26,7 @@ TEMPLATES = (
         "~~~~~ at ~~~~~~ dot com|~~~.~~~~ [at] ~~~~~ [dot] org|~~~~##(at)~~~~.net|~~~~ @ ~~~~.de",
         "{}|email {}|write to {}|contact: {}",
     ),
-    ("", "look at ~~~~~~.com|~~~~~~ at ##.##|sold at #.##|~~~~ at ~~~~.~~~", "{} in 2020|4 {}"),
+    ("", "look at ~~~~~~.com|sold at ~~~~~.~~|~~~~ at ~~~~.~~~", "{} in 2020|4 {}"),
     (
         "ip",
         "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%|2001:db8::%%%%:%%%|fe80::%%%:%%%%:%%%%",

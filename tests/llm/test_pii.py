@@ -66,6 +66,7 @@ def test_format_and_context_decide_the_uncertain_spans(spark, redactor):
         f'use token = "{token}" here': 'use token = "[SECRET]" here',
         "their SSN is 078-05-1120": "their SSN is [SSN]",
         "seen from 2001:db8::8a2e:370": "seen from [IP]",
+        "down at 192.0.2.44 again": "down at [IP] again",
         "4111111111111111 4012888888881881": "[CARD] [CARD]",
         "\ufeff+1 (212) 555-0187 or a@192.0.2.1\ufeff!": "\ufeff[PHONE] or [EMAIL]\ufeff!",
     }
