@@ -20,18 +20,25 @@ from pyspark.sql import functions as F
 from staplewatch.distributed.joins import broadcast_if_small, latest_per_key
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.components import connected_components
-from staplewatch.llm.shingles import exact_difference, least_difference, profile_documents
+from staplewatch.llm.crowded_tiles import crowded_links
+from staplewatch.llm.shingles import (
+    SLICE_BYTES,
+    are_similar,
+    exact_difference,
+    least_difference,
+    profile_documents,
+)
 from staplewatch.llm.staging import Scratch
-from staplewatch.llm.words import PORTION_BYTES
 
 TILE = ["band", "shingle"]
 
-# Anchors are tried again while the tiles hold more pairs than this for each of their entries.
-PAIRS_PER_ENTRY = 20
+# A tile with more sets than this outside its largest component is compared in blocks, so no tile
+# makes more pairs than this for each of its sets.
+CROWDED_SETS = 32
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, percent: int = 75, slice_bytes: int = PORTION_BYTES
+    docs: DataFrame, width: int = 5, percent: int = 75, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``doc_id`` and ``text``.
 
@@ -85,17 +92,19 @@ def _spanning_links(
     distinct: DataFrame, sets: DataFrame, percent: int, scratch: Scratch
 ) -> DataFrame:
     """Links that connect the distinct sets exactly as all their links would."""
-    roots, before = None, float("inf")
-    while True:
+
+    def in_open_tiles(roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         entries = _tile_entries(distinct, roots, percent)
         tiles = scratch.store(_open_tiles(entries))
-        entries = entries.join(tiles.select(*TILE, "anchor"), TILE)
-        pairs, size = (total or 0 for total in tiles.agg(F.sum("pairs"), F.sum("entries")).first())
-        if roots is not None and (pairs <= PAIRS_PER_ENTRY * size or 2 * pairs > before):
-            return roots.union(_verified(_remaining_pairs(entries), sets, percent))
-        links = _verified(_anchor_pairs(entries), sets, percent)
-        roots = connected_components(links if roots is None else roots.union(links), scratch)
-        before = pairs
+        return entries.join(tiles, TILE), tiles
+
+    anchored = _verified(_anchor_pairs(in_open_tiles(None)[0]), sets, percent)
+    roots = connected_components(anchored, scratch)
+    entries, tiles = in_open_tiles(roots)
+    links = roots.union(_verified(_remaining_pairs(entries.where("NOT crowded")), sets, percent))
+    if tiles.where("crowded").isEmpty():
+        return links
+    return links.union(crowded_links(entries.where("crowded"), sets, percent, scratch))
 
 
 def _tile_entries(distinct: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
@@ -128,7 +137,7 @@ def _tile_entries(distinct: DataFrame, roots: DataFrame | None, percent: int) ->
 
 
 def _open_tiles(entries: DataFrame) -> DataFrame:
-    """The tiles in which unconnected sets can meet, with an estimate of how many pairs do.
+    """The tiles in which unconnected sets can meet, and whether they are ``crowded``.
 
     A tile's ``anchor`` is the set of its largest component that has the fewest rarer shingles.
     """
@@ -139,10 +148,10 @@ def _open_tiles(entries: DataFrame) -> DataFrame:
     summary = [
         "min(struct(-n, central)).central AS anchor",
         "any(host) AS host",
-        "sum(n) AS entries",
-        "double(sum(n)) * (sum(n) - max(n)) AS pairs",
+        "sum(n) - max(n) AS outside",
     ]
-    return groups.groupBy(*TILE).agg(*map(F.expr, summary)).where("host AND pairs > 0")
+    tiles = groups.groupBy(*TILE).agg(*map(F.expr, summary)).where("host AND outside > 0")
+    return tiles.select(*TILE, "anchor", (F.col("outside") > CROWDED_SETS).alias("crowded"))
 
 
 def _anchor_pairs(entries: DataFrame) -> DataFrame:
@@ -198,8 +207,7 @@ def _similar(
             sides = zip(batch["first_set"], batch["second_set"])
             apart = np.array([difference(a.as_py(), b.as_py()) for a, b in sides], np.int64)
             total = batch["first_size"].to_numpy() + batch["second_size"].to_numpy()
-            similar = 100 * (total - apart) >= percent * (total + apart)
-            yield batch.select(["first", "second"]).filter(similar)
+            yield batch.select(["first", "second"]).filter(are_similar(total, apart, percent))
 
     for side in ("first", "second"):
         payload = sets.select("doc_id", "size", column).toDF(side, f"{side}_size", f"{side}_set")

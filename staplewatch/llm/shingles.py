@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staplewatch.llm.columns import whole_text
-from staplewatch.llm.words import PORTION_BYTES, hash_strings, run_starts, scramble, split_words
+from staplewatch.llm.words import hash_strings, run_starts, scramble, split_words
 
+SLICE_BYTES = 4 << 20
 SLICES_PER_BUCKET = 2
 
 PROFILE = pa.schema(
@@ -40,7 +41,7 @@ _ANSWERS = pa.schema({"slice": pa.int64(), "bucket": pa.int64(), "levels": pa.bi
 
 
 def profile_documents(
-    docs: DataFrame, width: int, percent: int, slice_bytes: int = PORTION_BYTES
+    docs: DataFrame, width: int, percent: int, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``doc_id`` and set ``size`` of every row, and more for those that could have a link.
 
@@ -92,18 +93,33 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
+def fold(signature: bytes, length: int) -> np.ndarray:
+    """The bitmap that the same set would have with only so many bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(signature, np.uint8).reshape(-1, length))
+
+
 def least_difference(first: bytes, second: bytes) -> int:
     """A lower bound, from two bitmaps, on the number of shingles that only one of the sets has."""
-    short, long = sorted((np.frombuffer(side, np.uint8) for side in (first, second)), key=len)
-    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)))
-    return int(np.bitwise_count(short ^ folded).sum())
+    length = min(len(first), len(second))
+    return int(np.bitwise_count(fold(first, length) ^ fold(second, length)).sum())
 
 
 def exact_difference(first: bytes, second: bytes) -> int:
     """The number of shingles that only one of two sorted arrays has."""
     left, right = (np.frombuffer(side, np.uint64) for side in (first, second))
-    common = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-    return len(left) + len(right) - 2 * int(common)
+    return len(left) + len(right) - 2 * int(shared_counts(left, [right])[0])
+
+
+def shared_counts(shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """The size of a sorted array's intersection with each of the others, none of them empty."""
+    sought = np.concatenate(others)
+    found = shingles.take(np.searchsorted(shingles, sought), mode="clip") == sought
+    return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def are_similar(total: np.ndarray, difference: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets with so many shingles together, and so many in only one, are similar."""
+    return 100 * (total - difference) >= percent * (total + difference)
 
 
 def _chain(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from staplewatch.llm import jaccard_join
+from staplewatch.llm import crowded_tiles, jaccard_join
 from staplewatch.llm.components import connected_components
 from staplewatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from staplewatch.llm.shingles import bitmap, exact_difference, least_difference
@@ -61,10 +61,15 @@ def test_groups_match_brute_force(spark, many_partitions, width, percent):
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
-def test_trying_anchors_again_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", 0)
-    rows = borderline_corpus()
-    assert_same_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 5, 75))
+@pytest.mark.parametrize("crowded_sets", [0, 32])
+def test_variants_of_one_template_around_the_threshold(spark, monkeypatch, crowded_sets):
+    monkeypatch.setattr(jaccard_join, "CROWDED_SETS", crowded_sets)
+    monkeypatch.setattr(crowded_tiles, "BLOCK_SHINGLES", 20_000)
+    rows = [(1000 + n, edited(prose("template", 140), n, 3)) for n in range(250)]
+    rows += borderline_corpus()
+    expected = brute_force(rows, 5, 75)
+    assert 20 < len({row[2] for row in expected[:250]}) < 230
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
 def test_a_tie_with_the_threshold_links_across_size_bands(spark):
