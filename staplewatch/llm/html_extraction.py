@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.joins import broadcast_if_small
+from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import whole_text
 from staplewatch.llm.html_blocks import Block, Element, parse_blocks
 from staplewatch.llm.suffix_array import streams_sharing
@@ -28,6 +29,8 @@ TEMPLATE_EVIDENCE = (2, 0.5)
 ARTICLE_EVIDENCE = (4, 0.8)
 HEADING_CHARS = 60
 
+SHARDS_PER_TASK = 4
+
 
 class _Page(NamedTuple):
     blocks: list[Block]
@@ -52,7 +55,9 @@ def extract_main_text(
     pages = pages.select("page_id", "url", whole_text("html").alias("html"))
     pages = pages.withColumn("host", url_host("url"))
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
+    hosts = pin(pages.groupBy("host").agg(load.alias("load")))
+    large_hosts = hosts.where("load > 1").select("host", F.ceil("load").alias("shards"))
+    tasks = int(hosts.agg(F.sum("load")).first()[0] or 0) // SHARDS_PER_TASK + 1
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
 
     def extract(rows: pa.Table) -> pa.Table:
@@ -64,6 +69,7 @@ def extract_main_text(
     return (
         pages.join(broadcast_if_small(large_hosts), "host", "left")
         .withColumn("shard", shard)
+        .repartition(tasks, "host", "shard")
         .groupBy("host", "shard")
         .applyInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
     )
