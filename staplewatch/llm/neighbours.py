@@ -28,7 +28,9 @@ from staplewatch.llm.vector_index import (
 
 HITS = "query_id long, vec_id long, score double"
 
-QUERIES_PER_TASK = 512
+# A task gets this many queries with each copy of a shard, and works on so many at a time.
+QUERIES_PER_TASK = 4096
+QUERIES_AT_ONCE = 512
 # The bar that candidates must beat rises after each stretch of this many components.
 STRETCH_VALUES = 8192
 # The first pass covers lists with this many times k vectors, to set a high bar for the second.
@@ -158,8 +160,8 @@ def _route(queries: DataFrame, layout: Layout, k: int, probes: int | None) -> Da
 
     def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), QUERIES_PER_TASK):
-                yield route(batch.slice(start, QUERIES_PER_TASK))
+            for start in range(0, len(batch), QUERIES_AT_ONCE):
+                yield route(batch.slice(start, QUERIES_AT_ONCE))
 
     schema = "vec_id long, embedding array<double>, bar double, shard long, lists array<int>"
     return queries.select("vec_id", "embedding", "bar").mapInArrow(route_all, schema)
@@ -175,25 +177,33 @@ def _scan_shards(
     segments = index.segments.join(load, "shard").withColumn(
         "task", F.expr("explode(sequence(0L, tasks - 1))")
     )
+
+    def scan(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        # In a fixed order, the bars rise alike in every run and so the same candidates are found.
+        stored = shard.sort_by([("list", "ascending"), ("ids", "ascending")]).to_pylist()
+        starts = range(0, len(asking), QUERIES_AT_ONCE)
+        return pa.concat_tables(
+            _scan(asking.slice(start, QUERIES_AT_ONCE), stored, layout, k, limits)
+            for start in starts
+        )
+
     return (
         queries.drop("tasks")
         .groupBy("shard", "task")
         .cogroup(segments.drop("tasks").groupBy("shard", "task"))
-        .applyInArrow(lambda asking, shard: _scan(asking, shard, layout, k, limits), HITS)
+        .applyInArrow(scan, HITS)
     )
 
 
-def _scan(asking: pa.Table, shard: pa.Table, layout: Layout, k: int, limits: list) -> pa.Table:
+def _scan(asking: pa.Table, shard: list[dict], layout: Layout, k: int, limits: list) -> pa.Table:
     best = _Best(asking["vec_id"].to_numpy(), k)
-    if not len(asking):
-        return best.hits()
     queries, bars = matrix(asking["embedding"]), asking["bar"].to_numpy()
     query_blocks, query_norms = layout.column_blocks(queries), np.linalg.norm(queries, axis=1)
     lists = asking["lists"].combine_chunks()
     probed, prober = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
     stretch = max(STRETCH_VALUES // queries.shape[1], 1)
 
-    for segment in shard.sort_by("list").to_pylist():
+    for segment in shard:
         ids, vectors, blocks = unpack(segment)
         members, norms = prober[probed == segment["list"]], np.linalg.norm(vectors, axis=1)
         for start in range(0, len(ids) if len(members) else 0, stretch):

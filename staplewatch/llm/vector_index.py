@@ -12,6 +12,7 @@ from staplewatch.llm.columns import bounded_sample
 from staplewatch.llm.staging import Scratch, store
 
 BLOCK_COLUMNS = 16
+SEGMENT_ROWS = 256
 SAMPLE_ROWS_PER_LIST = 8
 KMEANS_PASSES = 10
 # Vectors are compared with the centroids this many at a time.
@@ -48,14 +49,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``segments`` has a row per ``shard`` and ``list`` with packed ids, vectors and blocks."""
+    """A row of ``segments`` packs ids, vectors and blocks from one ``shard`` and ``list``."""
 
     layout: Layout
     segments: DataFrame
 
 
 def build_index(
-    vectors: DataFrame, sample_size: int = 16_000, shard_values: int = 1 << 20
+    vectors: DataFrame, sample_size: int = 16_000, shard_values: int = 1 << 19
 ) -> VectorIndex | None:
     """Index every usable row of ``vec_id`` and ``embedding``; None if there is none.
 
@@ -139,9 +140,11 @@ def _segments(listed: DataFrame, layout: Layout) -> DataFrame:
         f"array({', '.join(f'{n}L' for n in numbers)})[list]"
         for numbers in (layout.starts, layout.sizes)
     )
-    shard = F.expr(f"({start} + pmod(xxhash64(vec_id), {size})) div {layout.shard_rows}")
+    place = f"({start} + pmod(xxhash64(vec_id), {size}))"
+    cuts = f"{place} div {layout.shard_rows} AS shard", f"{place} div {SEGMENT_ROWS} AS segment"
     schema = "shard long, list int, ids binary, vectors binary, blocks binary"
-    return listed.withColumn("shard", shard).groupBy("shard", "list").applyInArrow(pack, schema)
+    segments = listed.selectExpr("*", *cuts).groupBy("shard", "list", "segment")
+    return segments.applyInArrow(pack, schema)
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
