@@ -64,7 +64,8 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(starts, ids.values)
 
     def _encode_one(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # This form skips working out each token's offsets.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         place = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
