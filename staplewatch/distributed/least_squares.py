@@ -145,7 +145,10 @@ def _noise(i: int) -> str:
     """SQL for the deviation below which what is left of feature i is rounding error."""
     left, level = f"sqrt(_cov{i}_{i})", f"abs(_mean{i})"
     deviation = f"({left} + abs(_weight{i}_0) * sqrt(_cov0_0))" if i else left
-    rounding = f"{DEVIATION_NOISE} * {left} + {VALUE_NOISE} * ({level} + {deviation})"
+    # Covariances also lose digits when their terms lie far from zero.
+    offset = f"abs(_mean{i} - _weight{i}_0 * _mean0)" if i else level
+    rounding = f"{DEVIATION_NOISE} * sqrt({left} * ({left} + {offset}))"
+    rounding += f" + {VALUE_NOISE} * ({level} + {deviation})"
     return f"if({deviation} > {CONSTANT_SHARE} * {level}, {rounding}, {CONSTANT_SHARE} * {level})"
 
 
@@ -169,7 +172,8 @@ def _take_out(rows: DataFrame, j: int, later: range) -> DataFrame:
     }
     remainders = {}
     for a in later:
-        remainders[f"_weight{a}_{j}"] = f"_share{a}" if j else f"_weight{a}_0 + _share{a}"
+        with_guess = f"if(_varies, _weight{a}_0 + _share{a}, 0D)"
+        remainders[f"_weight{a}_{j}"] = f"_share{a}" if j else with_guess
         for i in earlier:
             remainders[f"_weight{a}_{i}"] = f"_weight{a}_{i} - _share{a} * _weight{j}_{i}"
     for a in later[:-1]:

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staplewatch.distributed import clustering
 from staplewatch.distributed.clustering import standardised_k_means
 from staplewatch.distributed.joins import broadcast_if_small, join_on_key
 from staplewatch.distributed.least_squares import LinearModel
 from staplewatch.distributed.medians import exact_median
 from staplewatch.distributed.ordering import equal_classes, number_rows, rank_descending
 from staplewatch.distributed.workspace import new_folder, run_together
+from staplewatch.errors import BuildError
 from tests.brute_force import grouped, least_squares
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -123,3 +125,10 @@ def test_a_failing_action_waits_for_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    points = spark.range(50).selectExpr("sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.raises(BuildError, match="not settled"):
+        standardised_k_means(points, "x", "y", 4)
