@@ -27,7 +27,6 @@ from staplewatch.distributed.workspace import (
     SKEW_SETTINGS,
     default_settings,
     output_folder,
-    pin,
     run_together,
 )
 from staplewatch.errors import BuildError, PublishConflict
@@ -178,6 +177,10 @@ class Draft(Release):
         self._replace_folders(name, [], rows)
         return self._scan(rows.schema, self.tables[name].rows)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into this draft's folder, without publishing them as a table."""
+        return self._scan(rows.schema, self._store("held", rows))
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
         run_together(self.spark, *(partial(self.write, *table) for table in tables.items()))
@@ -221,7 +224,7 @@ class Draft(Release):
         if deleted is None and not table.rows:
             return self.write(name, rows, partitioning)
         self.tables[name] = table = replace(table, partitioning=partitioning)
-        rows = pin(rows)
+        rows = self.hold(rows)
         if not rows.isEmpty():
             touched = self._folders(table, rows)
             stored = self._scan(StructType.fromJson(table.schema), touched)

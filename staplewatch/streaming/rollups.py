@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from staplewatch.distributed.joins import join_on_key, narrow_to_keys
-from staplewatch.distributed.workspace import pin, run_together
+from staplewatch.distributed.workspace import run_together
 from staplewatch.functions.numbers import pct_change
 from staplewatch.operators import cleaning, marts
 from staplewatch.operators.series import ROLLING_ROWS, dated_series
@@ -59,7 +59,7 @@ def start_price_files(
         seen = narrow_to_keys(draft.read(INGESTED_FILES), batch, ["file_id"])
         fresh = batch.dropDuplicates(["file_id"]).join(seen, "file_id", "left_anti")
         needed = ["country", *price_files.REQUIRED_COLUMNS, *price_files.REJECT_COLUMNS]
-        parsed = pin(price_files.parse_price_files(fresh).select(*needed))
+        parsed = draft.hold(price_files.parse_price_files(fresh).select(*needed))
         run_together(
             draft.spark,
             lambda: add_quotes(draft, price_files.accepted_quotes(parsed)),
