@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take ``(spark, data_dir)``, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -76,9 +77,10 @@ def show(spark: SparkSession, target: str, table: str) -> DataFrame:
     return Warehouse(spark, target).read(table)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Iterable[Callable] | None = None) -> int:
     """Run one job, print its first rows and its row count, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    offered = offered or (build_from_files, sql, show, *jobs().values())
+    options = vars(_parser(offered).parse_args(arguments))
     job, output, shown = (options.pop(name) for name in ("job", "output", "rows"))
     spark = build_session()
     try:
@@ -95,10 +97,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="staplewatch", description="Staple food price analytics.")
+def _parser(offered: Iterable[Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="staplewatch", description="Run one Spark job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (build_from_files, sql, show, *jobs().values()):
+    for job in offered:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=summary)
         command.set_defaults(job=job)
