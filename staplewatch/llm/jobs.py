@@ -33,9 +33,9 @@ URL_RULES = (
 )
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the tables ``documents``, ``pages`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return spark.read.parquet(table_path(folder, table))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
