@@ -11,6 +11,8 @@ WRITE_SETTINGS = {
     **SKEW_SETTINGS,
     # Once a table is written, the shuffle files behind it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a batch or two outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

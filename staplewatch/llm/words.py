@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text is worked off in portions of about this size, which bounds a Python worker's memory.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
