@@ -15,9 +15,10 @@ from staplewatch.llm.components import connected_components
 from staplewatch.llm.shingles import are_similar, fold, shared_counts
 from staplewatch.llm.staging import Scratch
 
-# A side of a cell holds about this many shingles, each set counting as some more than it has.
+# A side of a cell holds up to this many shingles, each set counting as some more than it has.
 BLOCK_SHINGLES = 1 << 20
 SET_OVERHEAD = 200
+SMALLEST_SIDE = 1 / 32
 
 
 def crowded_links(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -36,9 +37,11 @@ def crowded_links(entries: DataFrame, sets: DataFrame, percent: int, scratch: Sc
         .agg(F.bool_or("outside").alias("outside"))
     )
     weight = (F.col("size") + SET_OVERHEAD) / BLOCK_SHINGLES
+    rows = F.sum(F.when(F.col("outside"), weight))
+    # Cells are about square, so a grid with few rows spreads its columns over more tasks.
+    side = F.least(F.greatest(rows, F.lit(SMALLEST_SIDE)), F.lit(1.0))
     grids = members.groupBy("crowd", "band").agg(
-        F.ceil(F.sum(F.when(F.col("outside"), weight))).alias("height"),
-        F.ceil(F.sum(weight)).alias("width"),
+        F.ceil(rows).alias("height"), F.ceil(F.sum(weight) / side).alias("width")
     )
     cells = """
         inline(
