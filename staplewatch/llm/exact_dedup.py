@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staplewatch.distributed.joins import broadcast_if_small, join_on_key
-from staplewatch.distributed.workspace import new_folder, pin
+from staplewatch.distributed.workspace import default_settings, new_folder, pin
 from staplewatch.llm.columns import ascii_lower, whole_text
 from staplewatch.llm.staging import Scratch, store
 from staplewatch.sources.tables import stream_files
 from staplewatch.streaming.runner import state_defaults
 
+# The streams end once they have caught up, so their stores should not go on taking up memory.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+ROWS_PER_FILE = 10_000
+
 
 class ExactDeduplicator:
     """Deduplicates the Parquet file or folder ``source``, which has ``doc_id`` and ``text``.
@@ -75,7 +79,7 @@ class ExactDeduplicator:
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.state_dir}/{name}")
-        with state_defaults(self._spark):
+        with state_defaults(self._spark), default_settings(self._spark, CATCH_UP_SETTINGS):
             stream = writer.trigger(availableNow=True).start()
         stream.awaitTermination()
 
@@ -90,9 +94,9 @@ class ExactDeduplicator:
         """``locator``, ``keeper`` and ``group_size`` of the rows that share their digest."""
         ledger, row = self._ledger(), F.struct("doc_id", "locator")
         summary = F.max(row).alias("keeper"), F.count("*").alias("group_size")
-        if ledger.isEmpty():
+        if not (seen := ledger.count()):
             return ledger.groupBy("locator").agg(*summary)
-        with Scratch(self._spark, "exact-dedup-check") as scratch:
+        with Scratch(self._spark, "exact-dedup-check", seen // ROWS_PER_FILE + 1) as scratch:
             with state_defaults(self._spark):
                 state = self._spark.read.format("statestore").load(f"{self.state_dir}/state")
                 state = state.where("value.count > 1").selectExpr("key.*", "value.max AS holder")

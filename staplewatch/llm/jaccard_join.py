@@ -24,6 +24,7 @@ from staplewatch.llm.crowded_tiles import crowded_links
 from staplewatch.llm.shingles import (
     SLICE_BYTES,
     are_similar,
+    count_slices,
     exact_difference,
     least_difference,
     profile_documents,
@@ -53,8 +54,9 @@ def near_duplicate_groups(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent above 0 and at most 100")
-    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        profiles = scratch.store(profile_documents(docs, width, percent, slice_bytes))
+    slices = count_slices(docs, slice_bytes)
+    with Scratch(docs.sparkSession, "jaccard-join", files=slices) as scratch:
+        profiles = scratch.store(profile_documents(docs, width, percent, slices))
         sets = profiles.where("digest IS NOT NULL")
         firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
         copies = sets.join(scratch.store(firsts.where("n > 1")), "digest").where("doc_id != root")

@@ -40,9 +40,14 @@ _TALLIES = pa.schema(
 _ANSWERS = pa.schema({"slice": pa.int64(), "bucket": pa.int64(), "levels": pa.binary()})
 
 
-def profile_documents(
-    docs: DataFrame, width: int, percent: int, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def count_slices(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
+    """The number of slices of about that size in the corpus, and at least one for each core."""
+    # The constant stands for the cost of a row, so that slices of tiny texts stay bounded too.
+    total = docs.agg(F.sum(F.octet_length(whole_text("text")) + 100)).first()[0] or 0
+    return max(total // slice_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+
+
+def profile_documents(docs: DataFrame, width: int, percent: int, slices: int) -> DataFrame:
     """``doc_id`` and set ``size`` of every row, and more for those that could have a link.
 
     With shingles ordered from rare to frequent, two sets of that similarity share a shingle among
@@ -51,9 +56,6 @@ def profile_documents(
     documents, it is null, like the set's ``digest``, its ``bitmap`` and its sorted ``shingles``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    # The constant stands for the cost of a row, so that slices of tiny texts stay bounded too.
-    total = docs.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
-    slices = max(total // slice_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     read = partial(_read_slice, width=width, buckets=slices // SLICES_PER_BUCKET + 1)
     sliced = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
     answers = (

@@ -30,10 +30,17 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 class Scratch:
-    """A new folder for tables that are needed only until the end of a ``with`` block."""
+    """A new folder for tables that are needed only until the end of a ``with`` block.
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    ``files`` says how many files a table needs at most. In a session with many more shuffle
+    partitions than that, the rows are gathered first, as tiny files cost more than their rows.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, files: int | None = None):
         self._folder = Location(spark, new_folder(spark, purpose))
+        files = files and max(files, spark.sparkContext.defaultParallelism)
+        scattered = files and int(spark.conf.get("spark.sql.shuffle.partitions")) > 10 * files
+        self._files = files if scattered else None
 
     def __enter__(self) -> "Scratch":
         return self
@@ -42,4 +49,5 @@ class Scratch:
         self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(self._files) if self._files else rows
         return store(rows, (self._folder / uuid.uuid4().hex).path)

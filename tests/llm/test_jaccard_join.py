@@ -13,7 +13,7 @@ from staplewatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_gr
 from staplewatch.llm.shingles import bitmap, exact_difference, least_difference
 from staplewatch.llm.staging import Scratch
 from tests.llm.support import documents, edited, lower, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stored_files
 
 
 def smallest_reachable(links) -> dict[int, int]:
@@ -110,3 +110,12 @@ def test_components_of_links_spread_over_many_tasks(spark):
     with Scratch(spark, "components") as scratch:
         found = connected_components(spark.createDataFrame(links * 2), scratch, links_per_task=50)
         assert_same_rows(found, expected)
+
+
+def test_scratch_tables_are_gathered_into_few_files_and_removed(spark, configure, many_partitions):
+    configure({"spark.sql.shuffle.partitions": str(11 * spark.sparkContext.defaultParallelism)})
+    with Scratch(spark, "gathered", files=1) as scratch:
+        stored = scratch.store(spark.range(2000).selectExpr("id % 1000 AS n").distinct())
+        files = stored_files(stored)
+        assert stored.count() == 1000 and len(files) <= spark.sparkContext.defaultParallelism
+    assert not any(file.exists() for file in files)
