@@ -22,6 +22,9 @@ from staplewatch.llm.staging import store
 from staplewatch.llm.tokenizing import TextEncoder
 from staplewatch.llm.words import portions
 
+# Words are looked up once per portion of text, so larger portions encode faster.
+ENCODING_BYTES = 6 << 20
+
 # A slot takes the pieces ranked ``first`` to ``last``, all ``shortest`` to ``longest`` ids long.
 # With all sequences laid end to end, the first begins at ``place`` and each next ``stride`` later.
 SLOT = ["shortest", "longest", "first", "last", "place", "stride"]
@@ -142,7 +145,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> Dat
         encoder = None
         for batch in batches:
             encoder = encoder or TextEncoder(definition)
-            for part in portions(batch["text"]):
+            for part in portions(batch["text"], ENCODING_BYTES):
                 encoded = encoder.encode(batch["text"][part])
                 bounds = encoded.offsets.to_numpy()
                 ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")

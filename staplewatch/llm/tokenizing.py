@@ -35,6 +35,9 @@ class TextEncoder:
             and not splitter["add_prefix_space"]
             and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
         )
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model now sees only new words, so its own cache would just cost time.
+            self._tokenizer.model._resize_cache(0)
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(t["content"].encode()[0] for t in added)]] = False
 

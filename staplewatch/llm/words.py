@@ -39,10 +39,11 @@ class Words(NamedTuple):
         return result
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about ``PORTION_BYTES``."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, all about equally long and near ``size`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1
+    total = int(ends.max(initial=0)) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / size) // total)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
