@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import ascii_lower, whole_text
+from staplewatch.llm.repeats import Repeats
 from staplewatch.llm.staging import Scratch
 from staplewatch.llm.words import run_starts
 
@@ -32,7 +33,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True
     its lines or, with ``keep_first``, all but the first line of the smallest ``doc_id``.
 
     A null or empty text is one empty line, which stays. Every input row gives one output row. Rows
-    equal in id and text are one document, and a null id sorts first. Other columns are ignored.
+    equal in id and text are one document, whose result they all get, and a null id sorts first.
+    Other columns are ignored.
     """
     bitmaps = keep_bitmaps(docs, min_documents, keep_first)
     return (
@@ -55,9 +57,9 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     The bitmap is run-length coded: it starts with "keep", and lists the lines at which it flips.
     """
     key = ascii_lower(F.col("line"))
+    distinct = Repeats(_documents(docs), "document.doc_id").distinct
     lines = (
-        _documents(docs)
-        .select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        distinct.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where("line != ''")
         .select("document", "position", key.alias("key"))

@@ -47,3 +47,10 @@ def test_bitmap_lists_the_flips_and_texts_of_one_id_stay_apart(spark):
     rows = [(1, "x\ny"), (2, "x\na\nb\ny\nx\nc"), (2, "d\ne")]
     found = dedup_lines(documents(spark, rows)).select("text", "keep_bitmap")
     assert_same_rows(found, [("x\ny", []), ("a\nb\nc", [0, 1, 3, 5]), ("d\ne", [])])
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_every_copy_of_a_row_gets_the_result_of_a_single_one(spark, keep_first):
+    rows = [(1, "menu\nown\nMenu")] * 3 + [(2, "menu\nother")] * 2 + [(None, "alone")] * 2
+    found = dedup_lines(documents(spark, rows), keep_first=keep_first)
+    assert_same_rows(found.drop("keep_bitmap"), brute_force(rows, 2, keep_first))
