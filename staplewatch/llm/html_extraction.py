@@ -17,6 +17,7 @@ from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import whole_text
 from staplewatch.llm.html_blocks import Block, Element, parse_blocks
+from staplewatch.llm.repeats import Repeats
 from staplewatch.llm.suffix_array import streams_sharing
 from staplewatch.llm.urls import url_host
 from staplewatch.llm.words import split_words
@@ -50,28 +51,30 @@ def extract_main_text(
 
     Null or empty html gives empty text. A page without a host, or alone on its host, is judged by
     its markup, as are the pages of a host that holds only copies of one page. Ids may be null or
-    repeat: every input row gives one output row. Other columns are ignored.
+    repeat: every input row gives one output row, but a row that repeats in full is parsed only
+    once and does not make its host any larger. Other columns are ignored.
     """
-    pages = pages.select("page_id", "url", whole_text("html").alias("html"))
-    pages = pages.withColumn("host", url_host("url"))
+    repeats = Repeats(pages.select("page_id", "url", whole_text("html").alias("html")), "page_id")
+    pages = repeats.distinct.withColumn("host", url_host("url"))
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     hosts = pin(pages.groupBy("host").agg(load.alias("load")))
     large_hosts = hosts.where("load > 1").select("host", F.ceil("load").alias("shards"))
     tasks = int(hosts.agg(F.sum("load")).first()[0] or 0) // SHARDS_PER_TASK + 1
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    carried = ["page_id", "url", "copies"]
 
     def extract(rows: pa.Table) -> pa.Table:
         parsed = [parse_blocks(html) for html in rows["html"].to_pylist()]
         sites = [parsed] if rows["host"][0].as_py() else [[blocks] for blocks in parsed]
         texts = [text for site in sites for text in _main_texts(site, min_tokens)]
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        return rows.select(carried).append_column("text", pa.array(texts, pa.string()))
 
-    return (
+    return repeats.restore(
         pages.join(broadcast_if_small(large_hosts), "host", "left")
         .withColumn("shard", shard)
         .repartition(tasks, "host", "shard")
         .groupBy("host", "shard")
-        .applyInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
+        .applyInArrow(extract, pages.select(carried).schema.add("text", "string"))
     )
 
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from staplewatch.distributed.joins import broadcast_if_small, latest_per_key
 from staplewatch.distributed.workspace import pin
+from staplewatch.llm.columns import whole_text
 from staplewatch.llm.components import connected_components
 from staplewatch.llm.crowded_tiles import crowded_links
+from staplewatch.llm.repeats import Repeats
 from staplewatch.llm.shingles import (
     SLICE_BYTES,
     are_similar,
@@ -49,14 +51,17 @@ def near_duplicate_groups(
     64-bit hashes. ``slice_bytes`` sizes the tasks and never changes the result.
 
     Null and blank texts have no shingles and no links. Every input row gives one output row. Rows
-    with one id are one document, with the links of all their texts. A row with a null id has no
-    links and a null component. Other columns are ignored.
+    with one id are one document, with the links of all their texts, and a row that repeats in full
+    is shingled only once. A row with a null id has no links and a null component. Other columns
+    are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent above 0 and at most 100")
-    slices = count_slices(docs, slice_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    repeats = Repeats(texts, "doc_id")
+    slices = count_slices(repeats.distinct, slice_bytes)
     with Scratch(docs.sparkSession, "jaccard-join", files=slices) as scratch:
-        profiles = scratch.store(profile_documents(docs, width, percent, slices))
+        profiles = scratch.store(profile_documents(repeats.distinct, width, percent, slices))
         sets = profiles.where("digest IS NOT NULL")
         firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
         copies = sets.join(scratch.store(firsts.where("n > 1")), "digest").where("doc_id != root")
@@ -66,11 +71,10 @@ def near_duplicate_groups(
 
         links = _spanning_links(distinct, sets, percent, scratch).union(copies.drop("digest"))
         roots = connected_components(links, scratch).withColumnRenamed("node", "doc_id")
-        return pin(
-            profiles.join(roots, "doc_id", "left").selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
-            )
+        groups = profiles.join(roots, "doc_id", "left").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "copies"
         )
+        return pin(repeats.restore(groups))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staplewatch.llm.columns import whole_text
 from staplewatch.llm.words import hash_strings, run_starts, scramble, split_words
 
 SLICE_BYTES = 4 << 20
@@ -26,6 +25,7 @@ SLICES_PER_BUCKET = 2
 PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
+        "copies": pa.int64(),
         "size": pa.int64(),
         "n_unique": pa.int64(),
         "prefix": pa.list_(pa.int64()),
@@ -43,19 +43,20 @@ _ANSWERS = pa.schema({"slice": pa.int64(), "bucket": pa.int64(), "levels": pa.bi
 def count_slices(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> int:
     """The number of slices of about that size in the corpus, and at least one for each core."""
     # The constant stands for the cost of a row, so that slices of tiny texts stay bounded too.
-    total = docs.agg(F.sum(F.octet_length(whole_text("text")) + 100)).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length("text") + 100)).first()[0] or 0
     return max(total // slice_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def profile_documents(docs: DataFrame, width: int, percent: int, slices: int) -> DataFrame:
-    """``doc_id`` and set ``size`` of every row, and more for those that could have a link.
+    """``doc_id``, ``copies`` and set ``size`` of every row, and more if it could have a link.
+
+    ``docs`` holds distinct rows of ``doc_id``, ``copies`` and a ``text`` that is not null.
 
     With shingles ordered from rare to frequent, two sets of that similarity share a shingle among
     the first ``size - ceil(size * percent / 100) + 1`` of both. The first ``n_unique`` are in no
     other document, and ``prefix`` holds the rest of them. Where none is left, as for most
     documents, it is null, like the set's ``digest``, its ``bitmap`` and its sorted ``shingles``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     read = partial(_read_slice, width=width, buckets=slices // SLICES_PER_BUCKET + 1)
     sliced = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
     answers = (
@@ -173,21 +174,17 @@ def _profile(
 ) -> pa.Table:
     answered = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
     levels = answered[np.unique(keys, return_inverse=True)[1]]
-    profiles, seen, stop = [], set(), 0
-    for doc_id, shingles in zip(rows["doc_id"].to_pylist(), sets):
+    profiles, stop = rows.select(["doc_id", "copies"]).to_pylist(), 0
+    for profile, shingles in zip(profiles, sets):
         size, stop = len(shingles), stop + len(shingles)
         level = levels[stop - size : stop]
         n_unique, length = size - np.count_nonzero(level), size * (100 - percent) // 100 + 1
-        profiles.append({"doc_id": doc_id, "size": size})
-        if doc_id is None or n_unique >= min(length, size):
-            continue
-        digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        if (doc_id, digest) not in seen:
-            seen.add((doc_id, digest))
-            profiles[-1].update(
+        profile["size"] = size
+        if profile["doc_id"] is not None and n_unique < min(length, size):
+            profile.update(
                 n_unique=n_unique,
                 prefix=shingles[np.argsort(level, kind="stable")[n_unique:length]].view(np.int64),
-                digest=digest,
+                digest=xxhash.xxh3_128_digest(shingles.tobytes()),
                 bitmap=bitmap(shingles),
                 shingles=shingles.tobytes(),
             )

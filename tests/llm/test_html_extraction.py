@@ -89,6 +89,13 @@ def test_a_host_of_copies_keeps_its_text(spark):
     assert_same_rows(extract(spark, rows), [(n, url, f"{text} {n}") for n, url, _ in rows])
 
 
+def test_a_flood_of_one_row_does_not_scatter_the_other_pages_of_its_host(spark):
+    made = [(n, f"http://a.example/{n}", *made_up_page("flat", n, n)) for n in range(12)]
+    made += made[:1] * 1500
+    found = extract(spark, [row[:3] for row in made], shard_pages=20)
+    assert_same_rows(found, [(n, url, article) for n, url, _, article in made])
+
+
 def test_awkward_pages(spark):
     long = [prose(number, 30) for number in range(5000)]
     cases = {

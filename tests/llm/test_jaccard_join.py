@@ -84,6 +84,7 @@ def test_a_tie_with_the_threshold_links_across_size_bands(spark):
 def test_null_and_repeated_ids(spark):
     one, other = prose(1), prose(2)
     rows = [(None, one), (5, one), (5, one), (7, one), (7, other), (9, other), (3, None), (4, "")]
+    rows += [(9, other), (9, other.upper()), (3, None)] * 20
     docs = documents(spark, rows)
     assert_same_rows(near_duplicate_groups(docs), brute_force(rows, 5, 75))
     kept = drop_near_duplicates(docs)
