@@ -108,17 +108,27 @@ def mix_documents(
     fraction: float = 0.5,
     topics: int = 8,
     seed: int = 0,
+    topic_column: str | None = None,
+    token_column: str | None = None,
 ) -> DataFrame:
-    """Sample by ``source``, ``lang`` and topic, with white-space separated words as tokens.
+    """Sample by ``source``, ``lang`` and topic.
+
+    ``topic_column`` and ``token_column`` name the corpus's own topic labels and token counts.
+    Without them, :func:`describe_text` finds one of so many ``topics`` and counts the words.
 
     Returns the sampled input rows as the struct ``document``, whatever columns they have, beside
     ``topic``, ``n_tokens`` and ``probability``. A margin that ``targets`` leaves out is flattened
-    by :func:`tempered_targets`. Null is a level like any other. A null or blank text has no tokens
-    and is never sampled. The draw depends on id, text and seed alone, so repeated rows stay or go
-    together and every run gives the same sample.
+    by :func:`tempered_targets`. Null is a level like any other. A row without tokens is never
+    sampled: one with a null or blank text or, if counts are given, with none above zero. The draw
+    depends on id, text and seed alone, so repeated rows stay or go together and every run gives the
+    same sample.
     """
-    described = docs.select(F.struct("*").alias("document"), describe_text("text", topics))
-    described = described.select("document", "described.*")
+    own = F.col("document")
+    topic = own[topic_column] if topic_column else F.col("described.topic")
+    n_tokens = own[token_column] if token_column else F.col("described.n_tokens")
+    described = docs.select(F.struct("*").alias("document"), describe_text("text", topics)).select(
+        "document", topic.alias("topic"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens")
+    )
     margins = {name: F.col(f"document.{name}") for name in ("source", "lang")}
     margins["topic"] = F.col("topic")
     totals = token_totals(described, margins, F.col("n_tokens"))

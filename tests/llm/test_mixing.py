@@ -66,6 +66,24 @@ def test_the_sample_has_the_target_shares_whatever_the_partitioning(spark):
     assert_same_rows(again.select("document.doc_id"), sample.select("document.doc_id"))
 
 
+def test_given_topics_and_token_counts_are_raked_without_reading_words(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id",
+        "string(NULL) AS text",
+        "'en' AS lang",
+        "'web' AS source",
+        "if(id % 4 = 0, 'law', 'sport') AS subject",
+        "nullif(id % 11 - 2, 0) AS length",
+    )
+    targets = {"topic": {"law": 1, "sport": 1}}
+    sample = mix_documents(docs, targets, 0.3, topic_column="subject", token_column="length")
+    each = 0.15 * sum(max(n % 11 - 2, 0) for n in range(20_000))
+    taken = dict(sample.groupBy("topic").agg(F.sum("document.length")).collect())
+    assert taken == pytest.approx({"law": each, "sport": each}, rel=0.06)
+    assert sample.where("coalesce(document.length, 0) <= 0").isEmpty()
+    assert "Python" not in physical_plan(sample)
+
+
 def test_awkward_rows(spark):
     worded = [(1, "a b", None, None), (1, "a b", None, None), (None, prose(0, 200_000), "en", "x")]
     docs = documents(spark, [*worded, (2, None, "en", "x"), (3, " ", "en", "x")])
