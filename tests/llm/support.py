@@ -23,9 +23,9 @@ DOCUMENTS = pa.schema(
 
 # Names that the operators use for their own working columns.
 CLASHING = (
-    "_metadata bar count described digest document fold high host keep key length line list"
+    "_metadata bar copies count described digest document fold high host keep key length line list"
     " locator lot n_tokens path piece position probability quality_score range rank root score"
-    " shard size slice spans start tokens topic"
+    " shard shared size slice spans start tokens topic"
 ).split()
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu ve zo".split()
