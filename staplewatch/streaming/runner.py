@@ -1,11 +1,12 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -26,8 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-SALTS = 64
-
 
 def start_stream(
     rows: DataFrame,
@@ -102,11 +101,15 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each ``update_id`` once, however late its copies arrive.
 
     Streaming deduplication shuffles every row, so a flood of one update would land on one task.
-    A first, salted pass spreads such a flood and leaves a few copies per input partition.
+    A first pass, which needs neither state nor a shuffle, leaves one copy in each Arrow batch.
     """
-    salt = F.spark_partition_id() * SALTS + F.floor(F.rand() * SALTS)
-    salted = updates.withColumn("_salt", salt)
-    return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["update_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return updates.mapInArrow(thin, updates.schema).dropDuplicates(["update_id"])
 
 
 def state_defaults(spark: SparkSession) -> AbstractContextManager:

@@ -16,6 +16,7 @@ from staplewatch.schemas import SOURCE_SCHEMAS
 from staplewatch.sources.tables import stream_table
 from staplewatch.sources.warehouse import Draft, Warehouse
 from staplewatch.streaming import jobs, jobs_sql, quotes, rollups
+from staplewatch.streaming.runner import first_deliveries
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -113,6 +114,20 @@ def test_a_file_that_lands_twice_counts_once(spark, odd_dir, tmp_path):
     assert_same_rows(quarantine, brute_force.load_files(odd_dir)[1])
 
 
+def test_a_flood_of_one_update_is_thinned_before_a_single_state_store(spark, tmp_path):
+    landed, output = str(tmp_path / "landed"), str(tmp_path / "output")
+    flooded = "CASE WHEN id < 100 THEN id WHEN id % 2 = 0 THEN 7 END AS update_id"
+    spark.range(0, 60_000, 1, 2).selectExpr(flooded).write.parquet(landed)
+    firsts = first_deliveries(spark.readStream.schema("update_id long").parquet(landed))
+    writer = firsts.writeStream.trigger(availableNow=True)
+    stream = writer.start(output, checkpointLocation=str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+
+    assert_same_rows(spark.read.parquet(output), [(n,) for n in (None, *range(100))])
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_price_updates_merge_alike_in_any_batches(spark, odd_dir, tmp_path):
     updates = sorted(table_rows(odd_dir, "price_updates"), key=lambda row: row["received_at"])
     warehouse = Warehouse(spark, tmp_path)
