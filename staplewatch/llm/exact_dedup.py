@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staplewatch.distributed.joins import broadcast_if_small, join_on_key
+from staplewatch.distributed.joins import join_on_key
 from staplewatch.distributed.workspace import default_settings, new_folder, pin
 from staplewatch.llm.columns import ascii_lower, whole_text
+from staplewatch.llm.locators import filter_by_locator, locator
 from staplewatch.llm.staging import Scratch, store
 from staplewatch.sources.tables import stream_files
 from staplewatch.streaming.runner import state_defaults
@@ -73,9 +74,8 @@ class ExactDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The source, with all its columns, without the rows known to be copies."""
-        copies = self._checked_hits().where("keeper.locator != locator").select("locator")
-        copies, rows = broadcast_if_small(copies), self._rows()
-        return rows.join(copies, _locator(rows) == copies["locator"], "left_anti")
+        copies, rows = self._checked_hits().where("keeper.locator != locator"), self._rows()
+        return filter_by_locator(rows, locator(rows), copies, keep=False)
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.state_dir}/{name}")
@@ -90,6 +90,17 @@ class ExactDeduplicator:
         reader = self._spark.read.schema(_entries(self._rows()).schema)
         return reader.parquet(f"{self.state_dir}/ledger")
 
+    def _fetch(self, hits: DataFrame) -> DataFrame:
+        """``doc_id``, ``locator``, normalised ``text`` and ``digest`` of the rows located."""
+        rows = self._rows()
+        rows = rows.select("doc_id", "text", locator(rows).alias("locator"))
+        return (
+            filter_by_locator(rows, rows["locator"], hits)
+            .withColumn("text", _normalised())
+            .withColumn("text_sha256", F.sha2("text", 256))
+            .select("doc_id", "locator", "text", self._digest)
+        )
+
     def _checked_hits(self) -> DataFrame:
         """``locator``, ``keeper`` and ``group_size`` of the rows that share their digest."""
         ledger, row = self._ledger(), F.struct("doc_id", "locator")
@@ -102,13 +113,9 @@ class ExactDeduplicator:
                 state = state.where("value.count > 1").selectExpr("key.*", "value.max AS holder")
                 state = scratch.store(state)
             hits = ledger.select(self._digest, "locator").join(state, "digest")
-            hits = hits.selectExpr("digest", "locator", "locator = holder.locator AS is_holder")
-
-            rows = self._rows()
-            rows = rows.select("doc_id", "text", _locator(rows).alias("locator"))
-            texts = rows.join(broadcast_if_small(hits), "locator").withColumn("text", _normalised())
-            texts = scratch.store(texts)
-            held = texts.where("is_holder").selectExpr("digest", "text AS held")
+            texts = scratch.store(self._fetch(hits))
+            held = filter_by_locator(texts, texts["locator"], state.select("holder.locator"))
+            held = held.selectExpr("digest", "text AS held")
             # Only a text that differs from the holder's goes on, to form a group of its own.
             compared = scratch.store(
                 texts.join(held, "digest").selectExpr(
@@ -131,12 +138,7 @@ def _normalised() -> Column:
     return ascii_lower(whole_text("text"))
 
 
-def _locator(rows: DataFrame) -> Column:
-    place = rows.metadataColumn("_metadata")
-    return F.struct(place["row_index"].alias("row"), place["file_path"].alias("file"))
-
-
 def _entries(rows: DataFrame) -> DataFrame:
     return rows.select(
-        "doc_id", F.sha2(_normalised(), 256).alias("text_sha256"), _locator(rows).alias("locator")
+        "doc_id", F.sha2(_normalised(), 256).alias("text_sha256"), locator(rows).alias("locator")
     )
