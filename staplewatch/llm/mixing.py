@@ -40,8 +40,14 @@ class Mixture:
     expected: Levels
 
     def probability(self, margins: Mapping[str, Column]) -> Column:
-        """The chance of a document with these levels to be sampled."""
-        factors = (_look_up(self.factors[name], margins[name]) for name in self.factors)
+        """The chance of a document with these levels to be sampled.
+
+        A margin that is left out counts with its largest factor, which gives an upper bound.
+        """
+        factors = (
+            _look_up(levels, margins[name]) if name in margins else F.lit(max(levels.values()))
+            for name, levels in self.factors.items()
+        )
         return F.least(reduce(mul, factors, F.lit(1.0)), F.lit(1.0))
 
 
@@ -126,15 +132,21 @@ def mix_documents(
     own = F.col("document")
     topic = own[topic_column] if topic_column else F.col("described.topic")
     n_tokens = own[token_column] if token_column else F.col("described.n_tokens")
-    described = docs.select(F.struct("*").alias("document"), describe_text("text", topics)).select(
-        "document", topic.alias("topic"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens")
-    )
-    margins = {name: F.col(f"document.{name}") for name in ("source", "lang")}
-    margins["topic"] = F.col("topic")
-    totals = token_totals(described, margins, F.col("n_tokens"))
+
+    def described(rows: DataFrame) -> DataFrame:
+        return rows.select("document", describe_text(own["text"], topics)).select(
+            "document", topic.alias("topic"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens")
+        )
+
+    rows = docs.select(F.struct("*").alias("document"))
+    stated = {name: own[name] for name in ("source", "lang")}
+    margins = {**stated, "topic": F.col("topic")}
+    totals = token_totals(described(rows), margins, F.col("n_tokens"))
     mixture = rake(totals, {**tempered_targets(totals), **(targets or {})}, fraction)
     lot = draw(F.lit(f"mix {seed}"), "document.doc_id", "document.text")
-    return described.withColumn("probability", mixture.probability(margins)).where(
+    # A row that its draw rules out under any topic need not be split into words a second time.
+    hopeful = described(rows.where(lot < mixture.probability(stated)))
+    return hopeful.withColumn("probability", mixture.probability(margins)).where(
         (lot < F.col("probability")) & (F.col("n_tokens") > 0)
     )
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staplewatch.llm import jobs
-from staplewatch.llm.mixing import mix_documents, rake, tempered_targets
+from staplewatch.llm.columns import draw
+from staplewatch.llm.mixing import Mixture, describe_text, mix_documents, rake, tempered_targets
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, physical_plan, table_rows
 
@@ -24,6 +25,25 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio(spark):
     assert a_en * b_fr / (a_fr * b_en) == pytest.approx(8000 * 2500 / (1000 * 1500))
 
 
+def test_leaving_a_margin_out_gives_the_best_chance_of_any_of_its_levels(spark):
+    factors = {"source": {"a": 0.25, None: 2.0}, "lang": {"en": 0.5, "fr": 1.5, None: 0.0}}
+    cells = spark.sql("VALUES ('a'), ('b'), (NULL)").toDF("source")
+    bound = Mixture(factors, {}, {}).probability({"source": F.col("source")})
+    assert [row[0] for row in cells.select(bound).collect()] == [0.375, 1, 1]
+
+
+def test_every_row_whose_draw_is_below_its_probability_is_sampled(spark):
+    rows = [(n, prose(n, 20), "en", "ab"[n % 5 == 0]) for n in range(1000)]
+    docs = documents(spark, rows)
+    sample = mix_documents(docs, {"topic": {"0": 3, "1": 1}}, fraction=0.3, topics=2)
+    taken = sample.select("document.doc_id", "document.source", "topic", "probability").collect()
+    chances = {(row.source, row.topic): row.probability for row in taken}
+    lot = draw(F.lit("mix 0"), "doc_id", "text").alias("lot")
+    drawn = docs.select("doc_id", "source", describe_text("text", 2), lot).collect()
+    expected = [row.doc_id for row in drawn if row.lot < chances[row.source, row.described.topic]]
+    assert sorted(row.doc_id for row in taken) == sorted(expected)
+
+
 def test_small_absent_and_unnamed_levels(spark):
     cells = [("big", "en", 9000), ("small", "en", 100), ("other", "en", 600), (None, "en", 300)]
     totals = spark.createDataFrame(cells, TOTALS)
