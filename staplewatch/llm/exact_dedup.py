@@ -14,7 +14,7 @@ from staplewatch.distributed.joins import join_on_key
 from staplewatch.distributed.workspace import default_settings, new_folder, pin
 from staplewatch.llm.columns import ascii_lower, whole_text
 from staplewatch.llm.locators import filter_by_locator, locator
-from staplewatch.llm.staging import Scratch, store
+from staplewatch.llm.staging import Scratch, as_files
 from staplewatch.sources.tables import stream_files
 from staplewatch.streaming.runner import state_defaults
 
@@ -128,10 +128,12 @@ class ExactDeduplicator:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of a DataFrame that stay. They are landed first, as a stream needs files."""
-    landed = new_folder(docs.sparkSession, "landed-documents")
-    store(docs, landed)
-    return ExactDeduplicator(docs.sparkSession, landed).ingest().survivors()
+    """The rows of a DataFrame that stay, by the rules of :class:`ExactDeduplicator`.
+
+    A stream needs files. The plain scan of a Parquet folder is streamed where it lies, so that
+    folder must not change meanwhile; any other DataFrame is written out first.
+    """
+    return ExactDeduplicator(docs.sparkSession, as_files(docs)).ingest().survivors()
 
 
 def _normalised() -> Column:

@@ -1,7 +1,9 @@
 """Intermediate tables in shared storage, which cut lineage and outlive any executor."""
 
 import uuid
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staplewatch.distributed.workspace import SKEW_SETTINGS, default_settings, new_folder
@@ -29,6 +31,24 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def as_files(rows: DataFrame) -> str:
+    """A Parquet folder that holds exactly these rows.
+
+    If they are the plain, whole scan of a folder, that one serves and nothing is copied. Any other
+    DataFrame is written to a new folder in shared storage.
+    """
+    folders = {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
+    if len(folders) == 1:
+        [folder] = folders
+        # Scans are equal only if their paths are spelt alike, and a local one has three spellings.
+        for path in {folder.replace("file:///", start) for start in ("/", "file:/", "file:///")}:
+            if _is_scan_of(rows, path):
+                return path
+    path = new_folder(rows.sparkSession, "landed")
+    store(rows, path)
+    return path
+
+
 class Scratch:
     """A new folder for tables that are needed only until the end of a ``with`` block.
 
@@ -51,3 +71,12 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         rows = rows.repartition(self._files) if self._files else rows
         return store(rows, (self._folder / uuid.uuid4().hex).path)
+
+
+def _is_scan_of(rows: DataFrame, path: str) -> bool:
+    try:
+        scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    except AnalysisException:
+        # A folder whose name reads as a pattern is not found under that name.
+        return False
+    return scan.sameSemantics(rows) and set(scan.inputFiles()) == set(rows.inputFiles())
