@@ -2,10 +2,12 @@
 
 Iterative proportional fitting finds one factor for each source, language, topic or other level,
 such that sampling every document with the product of its factors meets all marginal targets in
-expectation. The corpus is aggregated once and then filtered where it lies, without a shuffle.
+expectation. The corpus is aggregated once and then filtered where it lies. It is shuffled only if
+the factors of a margin outgrow a broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from operator import mul
@@ -16,17 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staplewatch.distributed.joins import broadcast_if_small, join_on_key
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import draw, whole_text
 from staplewatch.llm.labellers import PUNCTUATION
+from staplewatch.llm.staging import Scratch
 from staplewatch.llm.words import hash_strings, portions, split_words
 
 # For each margin, a number for each of its levels. None stands for null and all unnamed levels.
 Levels = Mapping[str, Mapping[str | None, float]]
 
+EXPONENT = 0.5
 MAX_SWEEPS = 2000
+TOLERANCE = 1e-10
+FACTOR_RANGE = (1e-30, 1e30)
 CONTENT_WORD_LETTERS = 6
 
+# These choose how the work is done, not its result. More combinations of levels are raked as
+# tables instead of in memory, and more levels of a margin are joined instead of written into SQL.
+LOCAL_CELLS = 500_000
+INLINE_LEVELS = 128
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -48,7 +60,7 @@ class Mixture:
             _look_up(levels, margins[name]) if name in margins else F.lit(max(levels.values()))
             for name, levels in self.factors.items()
         )
-        return F.least(reduce(mul, factors, F.lit(1.0)), F.lit(1.0))
+        return _capped_product(factors)
 
 
 def token_totals(rows: DataFrame, margins: Mapping[str, Column], tokens: Column) -> DataFrame:
@@ -58,15 +70,19 @@ def token_totals(rows: DataFrame, margins: Mapping[str, Column], tokens: Column)
     return pin(totals.agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
 
 
-def tempered_targets(totals: DataFrame, exponent: float = 0.5, named_levels: int = 64) -> Levels:
+def tempered_targets(
+    totals: DataFrame, exponent: float = EXPONENT, named_levels: int | None = None
+) -> Levels:
     """Targets that flatten each margin: a level's weight is its tokens to the ``exponent``.
 
-    The largest ``named_levels`` get a target each. All others, and null, share one.
+    Every level gets its own, unless ``named_levels`` asks to pool all but the largest with null.
     """
     corpus, targets = totals.agg(F.sum("tokens")).first()[0] or 0, {}
     for name in totals.drop("tokens").columns:
         sizes = totals.dropna(subset=name).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-        largest = dict(sizes.orderBy(F.desc("tokens"), name).take(named_levels))
+        if named_levels is not None:
+            sizes = sizes.orderBy(F.desc("tokens"), name).limit(named_levels)
+        largest = dict(sizes.collect())
         largest[None] = corpus - sum(largest.values())
         targets[name] = {level: size**exponent for level, size in largest.items()}
     return targets
@@ -78,15 +94,14 @@ def rake(totals: DataFrame, targets: Levels, fraction: float) -> Mixture:
     Weights are relative within a margin, and a level without one is not sampled. No document is
     taken twice: a level that is too small gives all it has, and the others make up the rest.
     """
-    if not 0 < fraction <= 1 or any(w < 0 for levels in targets.values() for w in levels.values()):
-        raise ValueError("fraction must be above 0 and at most 1, and no weight may be negative")
+    _validate(targets, fraction)
     levels = {name: [None, *sorted(set(weights) - {None})] for name, weights in targets.items()}
-    numbered = [
-        _look_up({level: index for index, level in enumerate(named)}, F.col(name)).alias(name)
-        for name, named in levels.items()
-    ]
+    numbered, numbers = totals, [f"_number_{name}" for name in levels]
+    for number, (name, named) in zip(numbers, levels.items()):
+        indexes = {level: index for index, level in enumerate(named)}
+        numbered = _with_value(numbered, number, indexes, F.col(name))
     # Unnamed levels are pooled first, so the targets and not the data bound the number of cells.
-    cells = sorted(totals.groupBy(*numbered).agg(F.sum("tokens")).collect())
+    cells = sorted(numbered.groupBy(*numbers).agg(F.sum("tokens")).collect())
     *codes, tokens = np.array(cells, np.int64).reshape(-1, len(levels) + 1).T
 
     goals = [
@@ -108,6 +123,45 @@ def rake(totals: DataFrame, targets: Levels, fraction: float) -> Mixture:
     )
 
 
+def rake_tables(totals: DataFrame, targets: Levels, fraction: float) -> dict[str, DataFrame]:
+    """The factors of :func:`rake` for any number of levels, none of which is collected.
+
+    Each margin gets a table of its levels and their factors. Those that ``targets`` leaves out are
+    flattened as by :func:`tempered_targets`.
+    """
+    _validate(targets, fraction)
+    names = totals.drop("tokens").columns
+    for name, weights in targets.items():
+        named = _with_value(totals, "_named", dict.fromkeys(weights, 1) | {None: 0}, F.col(name))
+        totals = named.withColumn(name, F.when(F.col("_named") > 0, F.col(name))).drop("_named")
+    budget = fraction * (totals.agg(F.sum("tokens")).first()[0] or 0)
+    tables = {name: _goal_table(totals, name, targets.get(name), budget) for name in names}
+    low, high = map(F.lit, FACTOR_RANGE)
+
+    def cells() -> DataFrame:
+        return reduce(lambda rows, n: join_on_key(rows, tables[n], [n], "inner"), names, totals)
+
+    def chance(kind: str) -> Column:
+        return _capped_product([F.col(f"_{kind}_{name}") for name in names])
+
+    with ExitStack() as last_sweep:
+        for _ in range(MAX_SWEEPS):
+            with ExitStack() as sweep:
+                scratch = sweep.enter_context(Scratch(totals.sparkSession, "factors"))
+                for name in reversed(names):
+                    goal, factor = f"_goal_{name}", f"_factor_{name}"
+                    got = F.sum(F.col("tokens") * chance("factor"))
+                    scaled = F.least(F.greatest(F.col(factor) * F.col(goal) / got, low), high)
+                    levels = cells().groupBy(name, goal, factor)
+                    levels = levels.agg(F.when(got > 0, scaled).otherwise(F.col(factor)))
+                    tables[name] = scratch.store(levels.toDF(name, goal, f"_before_{name}", factor))
+                last_sweep.close()
+                last_sweep.push(sweep.pop_all())
+            if cells().where(F.abs(chance("factor") - chance("before")) > TOLERANCE).isEmpty():
+                break
+        return {name: pin(table.select(name, f"_factor_{name}")) for name, table in tables.items()}
+
+
 def mix_documents(
     docs: DataFrame,
     targets: Levels | None = None,
@@ -134,20 +188,31 @@ def mix_documents(
     n_tokens = own[token_column] if token_column else F.col("described.n_tokens")
 
     def described(rows: DataFrame) -> DataFrame:
-        return rows.select("document", describe_text(own["text"], topics)).select(
-            "document", topic.alias("topic"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens")
+        return rows.select("*", describe_text(own["text"], topics)).select(
+            *rows.columns, topic.alias("topic"), F.greatest(n_tokens, F.lit(0)).alias("n_tokens")
         )
 
     rows = docs.select(F.struct("*").alias("document"))
     stated = {name: own[name] for name in ("source", "lang")}
     margins = {**stated, "topic": F.col("topic")}
     totals = token_totals(described(rows), margins, F.col("n_tokens"))
-    mixture = rake(totals, {**tempered_targets(totals), **(targets or {})}, fraction)
+    if totals.count() <= LOCAL_CELLS:
+        factors = rake(totals, {**tempered_targets(totals), **(targets or {})}, fraction).factors
+        best_topic = max(factors["topic"].values())
+    else:
+        factors = rake_tables(totals, targets or {}, fraction)
+        best_topic = factors["topic"].agg(F.max("_factor_topic")).first()[0]
+    for name, level in stated.items():
+        rows = _with_value(rows, f"_factor_{name}", factors[name], level)
+    known = [F.col(f"_factor_{name}") for name in stated]
     lot = draw(F.lit(f"mix {seed}"), "document.doc_id", "document.text")
     # A row that its draw rules out under any topic need not be split into words a second time.
-    hopeful = described(rows.where(lot < mixture.probability(stated)))
-    return hopeful.withColumn("probability", mixture.probability(margins)).where(
-        (lot < F.col("probability")) & (F.col("n_tokens") > 0)
+    hopeful = described(rows.where(lot < _capped_product([*known, F.lit(best_topic)])))
+    probability = _capped_product([*known, F.col("_factor_topic")])
+    return (
+        _with_value(hopeful, "_factor_topic", factors["topic"], margins["topic"])
+        .select("document", "topic", "n_tokens", probability.alias("probability"))
+        .where((lot < F.col("probability")) & (F.col("n_tokens") > 0))
     )
 
 
@@ -176,6 +241,32 @@ def describe_text(text: Column | str, topics: int) -> Column:
     return describe.asNondeterministic()(whole_text(text)).alias("described")
 
 
+def _validate(targets: Levels, fraction: float) -> None:
+    if not 0 < fraction <= 1 or any(w < 0 for levels in targets.values() for w in levels.values()):
+        raise ValueError("fraction must be above 0 and at most 1, and no weight may be negative")
+
+
+def _capped_product(factors: Iterable[Column]) -> Column:
+    return F.least(reduce(mul, factors, F.lit(1.0)), F.lit(1.0))
+
+
+def _with_value(
+    rows: DataFrame, column: str, values: Mapping[str | None, float] | DataFrame, level: Column
+) -> DataFrame:
+    """Add the value of each row's level, from a mapping or from a table of levels and values."""
+    if isinstance(values, Mapping):
+        if len(values) <= INLINE_LEVELS:
+            return rows.withColumn(column, _look_up(values, level))
+        unnamed = values[None]
+        listed = {"level": pa.array(list(values), pa.string()), "value": list(values.values())}
+        values = rows.sparkSession.createDataFrame(pa.table(listed))
+    else:
+        unnamed = dict(values.where(values[0].isNull()).collect()).get(None, 0)
+    values = broadcast_if_small(values.toDF("_level", column))
+    rows = join_on_key(rows.withColumn("_level", level.cast("string")), values, ["_level"], "left")
+    return rows.drop("_level").withColumn(column, F.coalesce(column, F.lit(unnamed)))
+
+
 def _look_up(values: Mapping[str | None, float], level: Column) -> Column:
     named = [F.lit(part) for pair in values.items() if pair[0] is not None for part in pair]
     found = [F.try_element_at(F.create_map(*named), level.cast("string"))] if named else []
@@ -194,6 +285,33 @@ def _share_out(weights: np.ndarray, available: np.ndarray, budget: float) -> np.
     return goal
 
 
+def _goal_table(
+    totals: DataFrame, name: str, weights: Mapping[str | None, float] | None, budget: float
+) -> DataFrame:
+    """A margin's levels with their goals, as :func:`_share_out` sets them, and first factors."""
+    tokens, weight = F.col("tokens"), F.col("_weight")
+    levels = totals.groupBy(name).agg(F.sum(tokens).alias("tokens"))
+    if weights is None:
+        levels = pin(levels.withColumn("_weight", tokens**EXPONENT))
+    else:
+        weights = {None: 0.0} | {level: float(value) for level, value in weights.items()}
+        levels = pin(_with_value(levels, "_weight", weights, F.col(name)))
+    rate, growing = 0.0, None
+    while True:
+        exhausted = weight * rate > tokens
+        spent, open_weight, left = levels.agg(
+            F.sum(F.when(exhausted, tokens).otherwise(0)),
+            F.sum(F.when(~exhausted, weight)),
+            F.count_if(~exhausted),
+        ).first()
+        if not open_weight or left == growing:
+            break
+        rate, growing = max(rate, (budget - spent) / open_weight), left
+    goal = F.least(weight * rate, tokens)
+    first = (goal > 0).cast("double")
+    return levels.select(name, goal.alias(f"_goal_{name}"), first.alias(f"_factor_{name}"))
+
+
 def _probabilities(codes: Sequence[np.ndarray], factors: Sequence[np.ndarray]) -> np.ndarray:
     return np.minimum(np.prod([factor[code] for code, factor in zip(codes, factors)], axis=0), 1)
 
@@ -208,7 +326,7 @@ def _fit_factors(
         for code, goal, factor in reversed(list(zip(codes, goals, factors))):
             got = np.bincount(code, tokens * _probabilities(codes, factors), len(goal))
             sampled = got > 0
-            factor[sampled] = np.clip(factor[sampled] * goal[sampled] / got[sampled], 1e-30, 1e30)
-        if np.allclose(before, _probabilities(codes, factors), rtol=0, atol=1e-10):
+            factor[sampled] = np.clip(factor[sampled] * goal[sampled] / got[sampled], *FACTOR_RANGE)
+        if np.allclose(before, _probabilities(codes, factors), rtol=0, atol=TOLERANCE):
             break
     return factors

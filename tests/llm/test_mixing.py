@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from staplewatch.llm import jobs
+from staplewatch.llm import jobs, mixing
 from staplewatch.llm.columns import draw
 from staplewatch.llm.mixing import Mixture, describe_text, mix_documents, rake, tempered_targets
 from tests.llm.support import documents, prose
@@ -104,6 +104,39 @@ def test_given_topics_and_token_counts_are_raked_without_reading_words(spark):
     assert "Python" not in physical_plan(sample)
 
 
+def counted_documents(spark, rows):
+    schema = "doc_id long, source string, lang string, subject string, length long"
+    return spark.createDataFrame(rows, schema).withColumn("text", F.lit("text"))
+
+
+def test_each_of_a_thousand_sources_beside_a_hot_one_gets_its_own_share(spark):
+    rows = [(n, f"small {n}" if n < 1000 else "hot", "en", "law", 10) for n in range(1500)]
+    docs = counted_documents(spark, rows)
+    sample = mix_documents(docs, topic_column="subject", token_column="length")
+    chances = dict(sample.select("document.source", "probability").collect())
+    tokens_per_weight = 7500 / (5000**0.5 + 1000 * 10**0.5)
+    assert chances.pop("hot") == pytest.approx(tokens_per_weight / 5000**0.5)
+    assert len(chances) > 650
+    assert list(chances.values()) == pytest.approx([tokens_per_weight / 10**0.5] * len(chances))
+
+
+def test_raking_as_tables_gives_the_same_sample(spark, monkeypatch):
+    sources = ["hot"] * 20 + ["middle"] * 6 + [None] * 4 + ["tiny"]
+    langs = ["en", "en", "fr", None, "de"]
+    rows = [(n, sources[n % 31], langs[n % 5], "law", 7) for n in range(31 * 5 * 4)]
+    docs, targets = counted_documents(spark, rows), {"lang": {"en": 2, "de": 0, None: 1}}
+
+    def chances(targets, fraction):
+        sample = mix_documents(docs, targets, fraction, 8, 0, "subject", "length")
+        return dict(sample.select("document.doc_id", "probability").collect())
+
+    cases = [(targets, 0.2), ({"lang": {"en": 2, None: 3}}, 0.7)]
+    in_memory = [chances(*case) for case in cases]
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    for case, expected in zip(cases, in_memory):
+        assert chances(*case) == pytest.approx(expected)
+
+
 def test_awkward_rows(spark):
     worded = [(1, "a b", None, None), (1, "a b", None, None), (None, prose(0, 200_000), "en", "x")]
     docs = documents(spark, [*worded, (2, None, "en", "x"), (3, " ", "en", "x")])
