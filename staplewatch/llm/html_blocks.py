@@ -1,11 +1,14 @@
 """Cutting one page of possibly broken HTML into text blocks that know where they stand."""
 
+import json
 import re
 import sys
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # Tag names by the part that they play in a page's layout.
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
@@ -68,7 +71,7 @@ class Element:
             self.path, self.article, self.block, self.container, self.box = 0, None, *[self] * 3
             self.in_link = self.in_code = self.in_main = self.suspect = self.furniture = False
             return
-        self.path = hash((parent.path, tag, *words))
+        self.path = xxhash.xxh3_64_intdigest(" ".join((tag, *words)).encode(), parent.path)
         self.article = self if tag == "article" else parent.article
         self.block = self if tag in BLOCK_TAGS else parent.block
         self.container = self if tag in CONTAINER_TAGS else parent.container
@@ -113,6 +116,31 @@ def parse_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def pack_blocks(blocks: list[Block]) -> bytes:
+    """The blocks and the layout of the elements around them, so that a page is parsed only once."""
+    numbers = {None: 0}
+    for _, _, element, _ in blocks:
+        while element not in numbers:
+            numbers[element], element = len(numbers), element.parent
+    elements = [
+        (own.tag, own.path, own.in_main, own.first, own.last)
+        + tuple(map(numbers.get, (own.parent, own.holder, own.article, own.container, own.box)))
+        for own in list(numbers)[1:]
+    ]
+    listed = [(markup, text, numbers[element], links) for markup, text, element, links in blocks]
+    return json.dumps([elements, listed], ensure_ascii=False, separators=(",", ":")).encode()
+
+
+def unpack_blocks(packed: bytes) -> list[Block]:
+    """The blocks that :func:`pack_blocks` was given."""
+    facts, listed = json.loads(packed)
+    elements = [None, *(Element.__new__(Element) for _ in facts)]
+    for own, row in zip(elements[1:], facts):
+        own.tag, own.path, own.in_main, own.first, own.last = row[:5]
+        own.parent, own.holder, own.article, own.container, own.box = [elements[n] for n in row[5:]]
+    return [Block(markup, text, elements[number], links) for markup, text, number, links in listed]
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars

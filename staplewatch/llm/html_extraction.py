@@ -6,21 +6,26 @@ text shows where the article stands, and its run of blocks is kept.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import whole_text
-from staplewatch.llm.html_blocks import Block, Element, parse_blocks
+from staplewatch.llm.host_counts import Tally, count_alone, count_in_shards
+from staplewatch.llm.html_blocks import Block, Element, pack_blocks, parse_blocks, unpack_blocks
 from staplewatch.llm.repeats import Repeats
-from staplewatch.llm.suffix_array import streams_sharing
+from staplewatch.llm.staging import Scratch, store
+from staplewatch.llm.suffix_array import Substrings
 from staplewatch.llm.urls import url_host
-from staplewatch.llm.words import split_words
+from staplewatch.llm.words import Words, hash_strings, split_words
 
 # A block counts as repeated when this share of its words is, since templates hold dates and names.
 COVERED_SHARE = 0.8
@@ -32,6 +37,8 @@ HEADING_CHARS = 60
 
 SHARDS_PER_TASK = 4
 
+_CARRIED = ["page_id", "url", "copies"]
+
 
 class _Page(NamedTuple):
     blocks: list[Block]
@@ -39,6 +46,43 @@ class _Page(NamedTuple):
     shared_by: list[int]
 
 
+class _Site:
+    """The distinct pages of a host or of one of its shards, from pairs of digest and blocks."""
+
+    def __init__(self, pages: Iterable[tuple[bytes, list[Block]]], min_tokens: int):
+        distinct = {}
+        for digest, blocks in pages:
+            # Copies may differ in their class names. The choice must not depend on their order.
+            rival = distinct.get(digest)
+            distinct[digest] = min(rival, blocks, key=pack_blocks) if rival else blocks
+        self.digests, self.min_tokens = sorted(distinct), min_tokens
+        self.pages = [distinct[digest] for digest in self.digests]
+
+    @cached_property
+    def words(self) -> Words:
+        parts = [part for page in self.pages for block in page for part in block[:2]]
+        return split_words(pa.array(parts))
+
+    @cached_property
+    def substrings(self) -> Substrings:
+        numbers = np.repeat(np.arange(len(self.pages)), [2 * len(page) for page in self.pages])
+        return Substrings(self.words.codes, numbers[self.words.owners], self.min_tokens)
+
+    @cached_property
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each substring, and the order that sorts them."""
+        hashes = self.substrings.hashes(hash_strings(self.words.vocabulary)[self.words.codes])
+        return hashes, np.argsort(hashes)
+
+    def per_block(self, counts: np.ndarray) -> list[list[int]]:
+        """From the pages that hold each substring, those that share what covers each block."""
+        words, ends = self.words, np.cumsum([len(page) for page in self.pages])
+        ascending = np.sort(words.owners << 32 | self.substrings.covering(counts)) & 0xFFFFFFFF
+        spared = (words.counts[1::2] * (1 - COVERED_SHARE) + 1e-9).astype(int)
+        shared_by = ascending[words.starts[1::2] + spared]
+        return [page.tolist() for page in np.split(shared_by, ends[:-1])]
+
+
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 6, shard_pages: int = 256, shard_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -46,8 +90,8 @@ def extract_main_text(
 
     Character references are decoded, white space is collapsed and blocks are joined by a space.
     A repeat has at least ``min_tokens`` words and tags. A large host is dealt at random into
-    shards of about ``shard_pages`` pages or ``shard_bytes``, each with its own suffix array; its
-    template is on the same share of pages in each. No page is left out or cut short.
+    shards of about ``shard_pages`` pages or ``shard_bytes``, each with its own suffix array. All
+    counts are summed over the host, so shards change no result. No page is left out or cut short.
 
     Null or empty html gives empty text. A page without a host, or alone on its host, is judged by
     its markup, as are the pages of a host that holds only copies of one page. Ids may be null or
@@ -60,65 +104,162 @@ def extract_main_text(
     hosts = pin(pages.groupBy("host").agg(load.alias("load")))
     large_hosts = hosts.where("load > 1").select("host", F.ceil("load").alias("shards"))
     tasks = int(hosts.agg(F.sum("load")).first()[0] or 0) // SHARDS_PER_TASK + 1
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    carried = ["page_id", "url", "copies"]
+    pages = pages.join(broadcast_if_small(large_hosts), "host", "left")
+    if large_hosts.where("host != ''").isEmpty():
+        return repeats.restore(_extract_whole_hosts(pages, min_tokens, tasks))
+    sharded = F.col("shards").isNotNull() & (F.col("host") != "")
+    texts = _extract_sharded_hosts(pages.where(sharded), min_tokens, tasks)
+    others = _extract_whole_hosts(pages.where(~sharded), min_tokens, tasks)
+    return repeats.restore(others.unionByName(texts))
+
+
+def _extract_whole_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> DataFrame:
+    """In one pass, the texts of hosts that fit a shard and of pages without a host."""
 
     def extract(rows: pa.Table) -> pa.Table:
         parsed = [parse_blocks(html) for html in rows["html"].to_pylist()]
-        sites = [parsed] if rows["host"][0].as_py() else [[blocks] for blocks in parsed]
+        sites = [parsed] if rows["host"][0].as_py() else [[page] for page in parsed]
         texts = [text for site in sites for text in _main_texts(site, min_tokens)]
-        return rows.select(carried).append_column("text", pa.array(texts, pa.string()))
+        return rows.select(_CARRIED).append_column("text", pa.array(texts, pa.string()))
 
-    return repeats.restore(
-        pages.join(broadcast_if_small(large_hosts), "host", "left")
-        .withColumn("shard", shard)
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    return (
+        pages.withColumn("shard", shard)
         .repartition(tasks, "host", "shard")
         .groupBy("host", "shard")
-        .applyInArrow(extract, pages.select(carried).schema.add("text", "string"))
+        .applyInArrow(extract, pages.select(_CARRIED).schema.add("text", "string"))
     )
 
 
-def _main_texts(site: list[list[Block]], min_tokens: int) -> list[str]:
+def _extract_sharded_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> DataFrame:
+    """The texts of large hosts. Copies of a page meet in one shard, where they count as one."""
+
+    def load(rows: pa.Table) -> _Site:
+        blocks = map(unpack_blocks, rows["blocks"].to_pylist())
+        return _Site(zip(rows["digest"].to_pylist(), blocks), min_tokens)
+
+    def finish(site: _Site, notes: dict, totals: np.ndarray) -> pa.Table:
+        return pa.table({"digest": site.digests, "text": _cut_articles(site, notes, totals)})
+
+    schema = pages.drop("html").schema.add("digest", "binary").add("blocks", "binary")
+    with Scratch(pages.sparkSession, "pages", tasks) as scratch:
+        parsed = scratch.store(pages.mapInArrow(_parse_pages, schema))
+        shard = F.pmod(F.xxhash64("digest"), "shards")
+        shards = parsed.dropna(subset="blocks").drop(*_CARRIED).withColumn("shard", shard)
+        texts = count_in_shards(
+            shards, load, _STEPS, finish, "digest binary, text string", tasks, scratch
+        )
+        rows = parsed.select(*_CARRIED, "digest").join(texts.hint("merge"), "digest", "left")
+        return store(rows.select(*_CARRIED, F.coalesce("text", F.lit("")).alias("text")))
+
+
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn html into a digest and blocks. A task gives equal blocks once, lest copies flood one."""
+    seen = set()
+    for rows in batches:
+        digests, packed = [], []
+        for host, html in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
+            blocks = parse_blocks(html)
+            digest, body = _digest(blocks, host), pack_blocks(blocks)
+            mark = xxhash.xxh3_128_digest(digest + body)
+            digests.append(digest)
+            packed.append(body if blocks and mark not in seen else None)
+            seen.add(mark)
+        rows = rows.drop_columns("html").append_column("digest", pa.array(digests, pa.binary()))
+        yield rows.append_column("blocks", pa.array(packed, pa.binary()))
+
+
+def _digest(blocks: list[Block], host: str = "") -> bytes:
+    lines = "".join(f"{block.markup}\t{block.text}\t{block.is_links}\n" for block in blocks)
+    return xxhash.xxh3_128_digest(f"{lines}\n{host}".encode())
+
+
+def _main_texts(pages: list[list[Block]], min_tokens: int) -> list[str]:
     """The main text of each page of one host. Pages with the same blocks count as one."""
-    keys = [tuple((block.markup, block.text, block.is_links) for block in page) for page in site]
-    distinct = {key: blocks for key, blocks in zip(keys, site) if blocks}
-    if not distinct:
-        return [""] * len(site)
-    pages = _mark_repeats(list(distinct.values()), min_tokens)
-    template, in_article = (
-        max(least, share * len(pages)) for least, share in (TEMPLATE_EVIDENCE, ARTICLE_EVIDENCE)
-    )
-    if np.median([_share_below(page, template) for page in pages]) < 0.02:
-        pages = [_Page(page.blocks, [1] * len(page.blocks)) for page in pages]
-
-    scores = [_holder_scores(page, template) for page in pages]
-    votes = Counter(max(score, key=score.get).path for score in scores)
-    cores = [
-        _core(page, max(score, key=lambda held: score[held] * (1 + votes[held.path])), template)
-        for page, score in zip(pages, scores)
-    ]
-    rates = _repeat_rates(pages, cores)
-    texts = {}
-    for key, page, core in zip(distinct, pages, cores):
-        least = in_article if page.blocks[core].element.article else template
+    digests = [_digest(blocks) for blocks in pages]
+    site = _Site((pair for pair in zip(digests, pages) if pair[1]), min_tokens)
+    if not site.pages:
+        return [""] * len(pages)
+    texts = dict(zip(site.digests, _cut_articles(site, *count_alone(site, _STEPS))))
+    return [texts.get(digest, "") for digest in digests]
+
+
+def _count_substrings(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Count the pages, under the key zero, and those that hold each substring, even if just one."""
+    hashes, order = site.hashes
+    counts = site.substrings.streams[order]
+    return Tally(np.insert(hashes[order], 0, 0), np.insert(counts, 0, len(site.pages)))
+
+
+def _count_votes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Count near copies, and where pages have their prose if the host is a mirror and if not."""
+    counts = np.empty_like(totals[1:])
+    counts[site.hashes[1]] = totals[1:]
+    notes.update(pages=int(totals[0]), shared_by=site.per_block(counts))
+    template, votes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter()
+    for page in map(_Page, site.pages, notes["shared_by"]):
+        votes["near copies"] += _share_below(page, template) < 0.02
+        for mirror, judged in ((False, page), (True, _unshared(page))):
+            scores = _holder_scores(judged, template)
+            votes[mirror, max(scores, key=scores.get).path] += 1
+    return _tally(votes, notes)
+
+
+def _count_boxes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Find the cores. For each path of a box, count blocks and repeats over original pages."""
+    votes = Counter(dict(zip(notes["names"], totals.tolist())))
+    template, boxes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter()
+    pages = list(map(_Page, site.pages, notes["shared_by"]))
+    if mirror := 2 * votes["near copies"] > notes["pages"]:
+        pages = [_unshared(page) for page in pages]
+    notes.update(shared_by=[page.shared_by for page in pages], cores=[])
+    for page in pages:
+        scores = _holder_scores(page, template)
+        holder = max(scores, key=lambda held: scores[held] * (1 + votes[mirror, held.path]))
+        notes["cores"].append(core := _core(page, holder, template))
+        # Other pages add nothing, but need the totals of their boxes all the same.
+        original = page.shared_by[core] == 1
+        for block, shared_by in zip(*page):
+            boxes["seen", block.element.box.path] += original
+            boxes["repeated", block.element.box.path] += original and shared_by > 1
+    return _tally(boxes, notes)
+
+
+_STEPS = (_count_substrings, _count_votes, _count_boxes)
+
+
+def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[str]:
+    """The main text of each page, once all steps have counted."""
+    boxes = dict(zip(notes["names"], totals.tolist()))
+    rates = {
+        path: boxes["repeated", path] / count
+        for (kind, path), count in boxes.items()
+        if kind == "seen" and count >= ARTICLE_EVIDENCE[0]
+    }
+    texts = []
+    for page, core in zip(map(_Page, site.pages, notes["shared_by"]), notes["cores"]):
+        evidence = ARTICLE_EVIDENCE if page.blocks[core].element.article else TEMPLATE_EVIDENCE
+        least = _least_pages(evidence, notes["pages"])
         dropped = _boilerplate(page, core, rates, least)
         run = _article_run(page, core, dropped, _headline(page, least))
-        texts[key] = " ".join(page.blocks[index].text for index in run if not dropped[index])
-    return [texts.get(key, "") for key in keys]
+        texts.append(" ".join(page.blocks[index].text for index in run if not dropped[index]))
+    return texts
 
 
-def _mark_repeats(site: list[list[Block]], min_tokens: int) -> list[_Page]:
-    """Count for every block the pages that share the substrings covering it."""
-    words = split_words(pa.array([part for page in site for block in page for part in block[:2]]))
-    sizes = np.array([len(page) for page in site])
-    parts = words.owners
-    sharing = streams_sharing(
-        words.codes, np.repeat(np.arange(len(site)), 2 * sizes)[parts], min_tokens
-    )
-    ascending = np.sort(parts << 32 | sharing) & 0xFFFFFFFF
-    spared = (words.counts[1::2] * (1 - COVERED_SHARE) + 1e-9).astype(int)
-    counts = np.split(ascending[words.starts[1::2] + spared], np.cumsum(sizes)[:-1])
-    return [_Page(page, shared_by.tolist()) for page, shared_by in zip(site, counts)]
+def _tally(counts: Counter, notes: dict) -> Tally:
+    """The counts under hashes of their names, which are noted in the same order."""
+    hashes = {name: xxhash.xxh3_64_intdigest(repr(name).encode()) for name in counts}
+    names = notes["names"] = sorted(hashes, key=hashes.get)
+    keys = np.array([hashes[name] for name in names], np.uint64)
+    return Tally(keys, np.array([counts[name] for name in names], np.int64))
+
+
+def _least_pages(evidence: tuple[int, float], pages: int) -> float:
+    return max(evidence[0], evidence[1] * pages)
+
+
+def _unshared(page: _Page) -> _Page:
+    return _Page(page.blocks, [1] * len(page.blocks))
 
 
 def _share_below(page: _Page, pages: float) -> float:
@@ -168,17 +309,6 @@ def _core(page: _Page, holder: Element, template: float) -> int:
     )[2]
 
 
-def _repeat_rates(pages: list[_Page], cores: list[int]) -> dict[int, float]:
-    """For each common path of a box, the share of its blocks that repeat, over original pages."""
-    seen, repeated = Counter(), Counter()
-    for page, core in zip(pages, cores):
-        if page.shared_by[core] == 1:
-            for block, shared_by in zip(*page):
-                seen[block.element.box.path] += 1
-                repeated[block.element.box.path] += shared_by > 1
-    return {path: repeated[path] / n for path, n in seen.items() if n >= ARTICLE_EVIDENCE[0]}
-
-
 def _boilerplate(page: _Page, core: int, rates: dict[int, float], template: float) -> list[bool]:
     """For each block, whether it is template, links, a rotating advert or part of a widget."""
     prose, dropped = page.blocks[core].element, []

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from staplewatch.llm.words import run_starts
+from staplewatch.llm.words import run_starts, scramble
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,23 +24,43 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, differs
 
 
-def streams_sharing(tokens: np.ndarray, stream: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most streams that share one substring of ``min_tokens`` around it.
+class Substrings:
+    """The distinct substrings of ``length`` tokens, and for each how many ``streams`` hold it.
 
     ``stream`` numbers the concatenated stream that each token is from. A longer repeat is a chain
     of overlapping substrings of that length, so the suffixes need no deeper sorting.
     """
-    order, differs = suffix_array(tokens, min_tokens)
-    interval = np.empty(len(tokens), np.int64)
-    interval[order] = np.cumsum(differs) - 1
-    last = stream[min_tokens - 1 :]
-    inside = np.flatnonzero(stream[: len(last)] == last)
-
-    occurrences = np.sort(interval[inside] << 32 | stream[inside])
-    streams = np.bincount(occurrences[run_starts(occurrences)] >> 32)
-    starting_here = np.ones(len(tokens), np.int64)
-    starting_here[inside] = streams[interval[inside]]
-    covering = starting_here.copy()
-    for back in range(1, min_tokens):
-        np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
-    return covering
+
+    def __init__(self, tokens: np.ndarray, stream: np.ndarray, length: int):
+        order, differs = suffix_array(tokens, length)
+        last, inside = stream[length - 1 :], np.zeros(len(tokens), bool)
+        inside[: len(last)] = stream[: len(last)] == last
+        inside = inside[order]
+        new = run_starts(np.cumsum(differs)[inside])
+        self._size, self._length = len(tokens), length
+        self._starts, self._numbers = order[inside], np.cumsum(new) - 1
+        self._examples = self._starts[new]
+        occurrences = np.sort(self._numbers << 32 | stream[self._starts])
+        self.streams = np.bincount(occurrences[run_starts(occurrences)] >> 32)
+
+    def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
+        """A hash of each substring, by which it is known in other suffix arrays."""
+        hashes = np.zeros(max(self._size - self._length + 1, 0), np.uint64)
+        for offset in range(self._length):
+            hashes = scramble(hashes ^ token_hashes[offset : offset + len(hashes)])
+        return hashes[self._examples]
+
+    def covering(self, counts: np.ndarray) -> np.ndarray:
+        """For each token, the largest count of a substring around it, and one at least."""
+        starting_here = np.ones(self._size, np.int64)
+        starting_here[self._starts] = counts[self._numbers]
+        covering = starting_here.copy()
+        for back in range(1, self._length):
+            np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
+        return covering
+
+
+def streams_sharing(tokens: np.ndarray, stream: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the most streams that share one substring of ``min_tokens`` around it."""
+    substrings = Substrings(tokens, stream, min_tokens)
+    return substrings.covering(substrings.streams)

@@ -75,6 +75,22 @@ def test_articles_come_out_whole_and_alone_in_every_layout(spark, pages, shard_p
     assert_same_rows(extract(spark, rows, shard_pages=shard_pages), expected)
 
 
+@pytest.mark.parametrize("shard_pages", [256, 3])
+def test_rare_adverts_are_removed_whatever_the_size_of_the_shards(spark, shard_pages):
+    rows, expected = [], []
+    for number in range(130):
+        # The last ten pages are copies, and each advert is on three distinct pages.
+        story = number % 120
+        page, article = made_up_page("inner_plea", 0, story)
+        page = page.replace(prose("advert 0", 15), prose(f"teaser {story % 40}", 15))
+        rows.append((number, f"https://a.example/{number}", page))
+        expected.append((*rows[-1][:2], article))
+    for page in ("", "Hi"):
+        rows.append((None, "https://a.example/", page))
+        expected.append(rows[-1])
+    assert_same_rows(extract(spark, rows, shard_pages=shard_pages), expected)
+
+
 def test_only_repeats_within_the_host_are_removed(spark):
     shared, own = prose("shared", 30), [prose(number, 30) for number in range(4)]
     hosts = ["a.example", "A.example", "a.example", "b.example"]
