@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staplewatch.llm.words import Words, run_starts
+from staplewatch.llm.words import Words, run_starts, scramble
 
 # The most frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
@@ -24,7 +24,9 @@ PLAIN, SHOUTED, NUMERIC, SYMBOLIC, ENDS_SENTENCE, FUNCTION_WORD, OVERLONG = (
     1 << bit for bit in range(7)
 )
 
-# The longest phrase whose repetition is noticed.
+# A run of RUN_WORDS is an echo however far back the text had it. Pairs of words recur by chance in
+# any long text, so they count only within PHRASE_WORDS.
+RUN_WORDS = 5
 PHRASE_WORDS = 10
 
 _NEVER = (1, 0)
@@ -79,10 +81,21 @@ def echoes(words: Words) -> np.ndarray:
     for lag in range(2, PHRASE_WORDS + 1):
         same = marks[lag:] == marks[:-lag]
         echo[lag + 1 :] |= same[1:] & same[:-1]
+    echo[RUN_WORDS - 1 :] |= _repeated_runs(marks.astype(np.uint64))
     echo[~run_starts(marks)] = 2
     return echo
 
 
+def _repeated_runs(marks: np.ndarray) -> np.ndarray:
+    """For each run of ``RUN_WORDS`` marks, whether an equal one starts anywhere before it."""
+    hashes = np.zeros(max(len(marks) - RUN_WORDS + 1, 0), np.uint64)
+    for offset in range(RUN_WORDS):
+        hashes = scramble(hashes ^ marks[offset : offset + len(hashes)])
+    order, repeated = np.argsort(hashes), np.ones(len(hashes), bool)
+    repeated[np.minimum.reduceat(order, np.flatnonzero(run_starts(hashes[order])))] = False
+    return repeated
+
+
 def cast_votes(words: Words) -> np.ndarray:
     """A row for each text with the vote of each labeller: 1 good, -1 bad, 0 to abstain."""
     shape, echo = word_shapes(words.vocabulary)[words.codes], echoes(words)

@@ -3,9 +3,13 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from staplewatch.llm import jobs
+from staplewatch.llm.labellers import LABELLERS, cast_votes
 from staplewatch.llm.quality import classify_quality, fit_label_model, fit_quality_model
+from staplewatch.llm.words import split_words
 from tests.llm.support import documents, prose
 from tests.support import table_rows
 
@@ -49,6 +53,21 @@ def test_a_model_from_a_small_sample_judges_new_documents(spark):
     assert [doc_id for doc_id, keep in judged if keep == (doc_id % 6 == 0)] == []
 
 
+@pytest.mark.parametrize("period", [11, 30, 5000])
+def test_a_loop_of_any_length_is_repetition_but_another_text_is_not(period):
+    # The loop is made up for the test.
+    passage = prose("looped", period)
+    votes = cast_votes(split_words(pa.array([" ".join([passage] * 20), passage, ""])))
+    assert votes[:, list(LABELLERS).index("repetition")].tolist() == [-1, 0, 0]
+
+
+def test_looped_plain_sentences_are_dropped(spark):
+    # The loops are made up for the test.
+    rows = [(n, prose(n) if n % 6 else " ".join([prose(n, 30)] * 20)) for n in range(600)]
+    dropped = classify_quality(documents(spark, rows)).where("NOT keep").select("doc_id")
+    assert sorted(row.doc_id for row in dropped.collect()) == list(range(0, 600, 6))
+
+
 def test_a_clean_corpus_loses_only_texts_without_words(spark):
     rows = [(n, prose(n, 5 + n)) for n in range(150)]
     rows += [rows[9], (None, prose("long", 200_000)), (200, "Yes."), (-1, None), (-2, " \n")]
