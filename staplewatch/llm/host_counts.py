@@ -5,6 +5,7 @@ that the step before it counted. It may add to the notes, and returns the next k
 """
 
 import pickle
+import zlib
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
@@ -71,7 +72,7 @@ def count_in_shards(
     def resume(table: pa.Table) -> tuple[Any, dict, np.ndarray]:
         slices = table.filter(table["range"].is_valid()).sort_by("range")["values"].to_pylist()
         notes = pickle.loads(slices[0]) if slices else {}
-        totals = np.frombuffer(b"".join(slices[1:]), np.uint32).astype(np.int64)
+        totals = np.frombuffer(b"".join(map(zlib.decompress, slices[1:])), np.int64)
         return load(table.filter(table["range"].is_null())), notes, totals
 
     def counting(step: Step) -> Callable[[pa.Table], pa.Table]:
@@ -92,13 +93,15 @@ def count_in_shards(
     return by_shard(known).applyInArrow(lambda table: finish(*resume(table)), schema)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
 def _cut_up(tally: Tally, notes: dict, host: str, shard: int, shards: int) -> pa.Table:
     ranges = (tally.keys >> 32) * (shards // SHARDS_PER_RANGE + 1) >> 32
     starts = np.flatnonzero(run_starts(ranges))
-    keys, counts = (
-        [part.tobytes() for part in np.split(values, starts)[1:]]
-        for values in (tally.keys, tally.counts.astype(np.uint32))
-    )
+    keys = [part.tobytes() for part in np.split(tally.keys, starts)[1:]]
+    counts = map(_pack, np.split(tally.counts, starts)[1:])
     numbers = [-1 - shard, *ranges[starts].tolist()]
     places = [[host] * len(numbers), [shard] * len(numbers), numbers]
     return pa.table([*places, [None, *keys], [pickle.dumps(notes), *counts]], schema=_SLICES)
@@ -108,10 +111,10 @@ def _add_up(slices: pa.Table) -> pa.Table:
     """Put the host's totals in the place of each shard's counts. Notes pass through."""
     if slices["range"][0].as_py() < 0:
         return slices
-    counts = [np.frombuffer(part, np.uint32) for part in slices["values"].to_pylist()]
+    counts = [np.frombuffer(zlib.decompress(part.as_py()), np.int64) for part in slices["values"]]
     keys = np.frombuffer(b"".join(slices["keys"].to_pylist()), np.uint64)
     numbers = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(numbers, np.concatenate(counts)).astype(np.uint32)[numbers]
+    totals = np.bincount(numbers, np.concatenate(counts))[numbers]
     parts = np.split(totals, np.cumsum([len(part) for part in counts])[:-1])
-    columns = [*slices.columns[:3], [None] * len(parts), [part.tobytes() for part in parts]]
+    columns = [*slices.columns[:3], [None] * len(parts), [_pack(part) for part in parts]]
     return pa.table(columns, schema=_SLICES)

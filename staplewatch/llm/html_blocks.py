@@ -7,6 +7,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import pyarrow as pa
 import xxhash
 
 # Tag names by the part that they play in a page's layout.
@@ -128,12 +129,14 @@ def pack_blocks(blocks: list[Block]) -> bytes:
         for own in list(numbers)[1:]
     ]
     listed = [(markup, text, numbers[element], links) for markup, text, element, links in blocks]
-    return json.dumps([elements, listed], ensure_ascii=False, separators=(",", ":")).encode()
+    plain = json.dumps([elements, listed], ensure_ascii=False, separators=(",", ":")).encode()
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def unpack_blocks(packed: bytes) -> list[Block]:
     """The blocks that :func:`pack_blocks` was given."""
-    facts, listed = json.loads(packed)
+    size = int.from_bytes(packed[:8], "little")
+    facts, listed = json.loads(pa.decompress(packed[8:], size, "zstd", asbytes=True))
     elements = [None, *(Element.__new__(Element) for _ in facts)]
     for own, row in zip(elements[1:], facts):
         own.tag, own.path, own.in_main, own.first, own.last = row[:5]

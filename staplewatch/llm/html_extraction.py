@@ -23,9 +23,9 @@ from staplewatch.llm.host_counts import Tally, count_alone, count_in_shards
 from staplewatch.llm.html_blocks import Block, Element, pack_blocks, parse_blocks, unpack_blocks
 from staplewatch.llm.repeats import Repeats
 from staplewatch.llm.staging import Scratch, store
-from staplewatch.llm.suffix_array import Substrings
-from staplewatch.llm.urls import url_host
-from staplewatch.llm.words import Words, hash_strings, split_words
+from staplewatch.llm.suffix_array import Substrings, covering
+from staplewatch.llm.urls import url_host, url_path
+from staplewatch.llm.words import Words, hash_strings, run_starts, split_words
 
 # A block counts as repeated when this share of its words is, since templates hold dates and names.
 COVERED_SHARE = 0.8
@@ -33,30 +33,37 @@ COVERED_SHARE = 0.8
 # the page itself calls its article needs stronger evidence, since articles also quote each other.
 TEMPLATE_EVIDENCE = (2, 0.5)
 ARTICLE_EVIDENCE = (4, 0.8)
+# The same for the template of one section of a host.
+SECTION_EVIDENCE = (4, 0.5)
+# A page with less than this share of its text outside the template is a near copy.
+OWN_SHARE = 0.02
 HEADING_CHARS = 60
 
 SHARDS_PER_TASK = 4
 
 _CARRIED = ["page_id", "url", "copies"]
+_LANGUAGE = r"""(?i)<html(?=\s)[^<>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
 class _Page(NamedTuple):
     blocks: list[Block]
     # For each block, the number of pages that repeat it, this one included.
-    shared_by: list[int]
+    shared_by: list[float]
 
 
 class _Site:
-    """The distinct pages of a host or of one of its shards, from pairs of digest and blocks."""
+    """The distinct pages of a host or of one of its shards, from digests, sections and blocks."""
 
-    def __init__(self, pages: Iterable[tuple[bytes, list[Block]]], min_tokens: int):
+    def __init__(self, pages: Iterable[tuple[bytes, int, list[Block]]], min_tokens: int):
         distinct = {}
-        for digest, blocks in pages:
-            # Copies may differ in their class names. The choice must not depend on their order.
-            rival = distinct.get(digest)
-            distinct[digest] = min(rival, blocks, key=pack_blocks) if rival else blocks
+        for digest, *page in pages:
+            # Copies may differ in section and class names. Their order must not decide the choice.
+            if digest in distinct:
+                page = min(distinct[digest], page, key=lambda own: (own[0], pack_blocks(own[1])))
+            distinct[digest] = page
         self.digests, self.min_tokens = sorted(distinct), min_tokens
-        self.pages = [distinct[digest] for digest in self.digests]
+        self.sections = [distinct[digest][0] for digest in self.digests]
+        self.pages = [distinct[digest][1] for digest in self.digests]
 
     @cached_property
     def words(self) -> Words:
@@ -64,9 +71,14 @@ class _Site:
         return split_words(pa.array(parts))
 
     @cached_property
-    def substrings(self) -> Substrings:
+    def owners(self) -> np.ndarray:
+        """For each word, the index of its page."""
         numbers = np.repeat(np.arange(len(self.pages)), [2 * len(page) for page in self.pages])
-        return Substrings(self.words.codes, numbers[self.words.owners], self.min_tokens)
+        return numbers[self.words.owners]
+
+    @cached_property
+    def substrings(self) -> Substrings:
+        return Substrings(self.words.codes, self.owners, self.min_tokens)
 
     @cached_property
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +86,11 @@ class _Site:
         hashes = self.substrings.hashes(hash_strings(self.words.vocabulary)[self.words.codes])
         return hashes, np.argsort(hashes)
 
-    def per_block(self, counts: np.ndarray) -> list[list[int]]:
+    def per_block(self, starts: np.ndarray, counts: np.ndarray) -> list[list[int]]:
         """From the pages that hold each substring, those that share what covers each block."""
         words, ends = self.words, np.cumsum([len(page) for page in self.pages])
-        ascending = np.sort(words.owners << 32 | self.substrings.covering(counts)) & 0xFFFFFFFF
+        sharing = covering(len(words.codes), starts, counts, self.min_tokens)
+        ascending = np.sort(words.owners << 32 | sharing) & 0xFFFFFFFF
         spared = (words.counts[1::2] * (1 - COVERED_SHARE) + 1e-9).astype(int)
         shared_by = ascending[words.starts[1::2] + spared]
         return [page.tolist() for page in np.split(shared_by, ends[:-1])]
@@ -92,6 +105,8 @@ def extract_main_text(
     A repeat has at least ``min_tokens`` words and tags. A large host is dealt at random into
     shards of about ``shard_pages`` pages or ``shard_bytes``, each with its own suffix array. All
     counts are summed over the host, so shards change no result. No page is left out or cut short.
+    Template is what most pages of the host repeat, or most of a section: the pages with the same
+    first folder in their path and the same declared language.
 
     Null or empty html gives empty text. A page without a host, or alone on its host, is judged by
     its markup, as are the pages of a host that holds only copies of one page. Ids may be null or
@@ -104,6 +119,8 @@ def extract_main_text(
     hosts = pin(pages.groupBy("host").agg(load.alias("load")))
     large_hosts = hosts.where("load > 1").select("host", F.ceil("load").alias("shards"))
     tasks = int(hosts.agg(F.sum("load")).first()[0] or 0) // SHARDS_PER_TASK + 1
+    folder = F.regexp_extract(url_path("url"), "^/([^/]*)/", 1)
+    pages = pages.withColumn("section", F.xxhash64(folder, F.regexp_extract("html", _LANGUAGE, 1)))
     pages = pages.join(broadcast_if_small(large_hosts), "host", "left")
     if large_hosts.where("host != ''").isEmpty():
         return repeats.restore(_extract_whole_hosts(pages, min_tokens, tasks))
@@ -117,7 +134,7 @@ def _extract_whole_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> DataF
     """In one pass, the texts of hosts that fit a shard and of pages without a host."""
 
     def extract(rows: pa.Table) -> pa.Table:
-        parsed = [parse_blocks(html) for html in rows["html"].to_pylist()]
+        parsed = list(zip(rows["section"].to_pylist(), map(parse_blocks, rows["html"].to_pylist())))
         sites = [parsed] if rows["host"][0].as_py() else [[page] for page in parsed]
         texts = [text for site in sites for text in _main_texts(site, min_tokens)]
         return rows.select(_CARRIED).append_column("text", pa.array(texts, pa.string()))
@@ -136,7 +153,8 @@ def _extract_sharded_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> Dat
 
     def load(rows: pa.Table) -> _Site:
         blocks = map(unpack_blocks, rows["blocks"].to_pylist())
-        return _Site(zip(rows["digest"].to_pylist(), blocks), min_tokens)
+        digests, sections = rows["digest"].to_pylist(), rows["section"].to_pylist()
+        return _Site(zip(digests, sections, blocks), min_tokens)
 
     def finish(site: _Site, notes: dict, totals: np.ndarray) -> pa.Table:
         return pa.table({"digest": site.digests, "text": _cut_articles(site, notes, totals)})
@@ -158,10 +176,11 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = set()
     for rows in batches:
         digests, packed = [], []
-        for host, html in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
+        columns = (rows[name].to_pylist() for name in ("host", "section", "html"))
+        for host, section, html in zip(*columns):
             blocks = parse_blocks(html)
             digest, body = _digest(blocks, host), pack_blocks(blocks)
-            mark = xxhash.xxh3_128_digest(digest + body)
+            mark = section, xxhash.xxh3_128_digest(digest + body)
             digests.append(digest)
             packed.append(body if blocks and mark not in seen else None)
             seen.add(mark)
@@ -174,10 +193,10 @@ def _digest(blocks: list[Block], host: str = "") -> bytes:
     return xxhash.xxh3_128_digest(f"{lines}\n{host}".encode())
 
 
-def _main_texts(pages: list[list[Block]], min_tokens: int) -> list[str]:
+def _main_texts(pages: list[tuple[int, list[Block]]], min_tokens: int) -> list[str]:
     """The main text of each page of one host. Pages with the same blocks count as one."""
-    digests = [_digest(blocks) for blocks in pages]
-    site = _Site((pair for pair in zip(digests, pages) if pair[1]), min_tokens)
+    digests = [_digest(blocks) for _, blocks in pages]
+    site = _Site(((digest, *page) for digest, page in zip(digests, pages) if page[1]), min_tokens)
     if not site.pages:
         return [""] * len(pages)
     texts = dict(zip(site.digests, _cut_articles(site, *count_alone(site, _STEPS))))
@@ -191,31 +210,61 @@ def _count_substrings(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     return Tally(np.insert(hashes[order], 0, 0), np.insert(counts, 0, len(site.pages)))
 
 
-def _count_votes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
-    """Count near copies, and where pages have their prose if the host is a mirror and if not."""
-    counts = np.empty_like(totals[1:])
-    counts[site.hashes[1]] = totals[1:]
-    notes.update(pages=int(totals[0]), shared_by=site.per_block(counts))
-    template, votes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter()
+def _count_sections(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Count near copies and, for each section, its pages and those that hold each substring."""
+    found, (hashes, order), counts = site.substrings, site.hashes, np.empty_like(totals[1:])
+    counts[order] = totals[1:]
+    counts = counts[found.numbers]
+    notes.update(pages=int(totals[0]), shared_by=site.per_block(found.starts, counts))
+    template, sizes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter(site.sections)
     for page in map(_Page, site.pages, notes["shared_by"]):
-        votes["near copies"] += _share_below(page, template) < 0.02
-        for mirror, judged in ((False, page), (True, _unshared(page))):
-            scores = _holder_scores(judged, template)
-            votes[mirror, max(scores, key=scores.get).path] += 1
+        copied = _share_below(page, template) < OWN_SHARE
+        sizes["near copies"] += copied
+        sizes["copied text"] += copied * _repeated_chars(page, template)
+
+    # What the whole host repeats too rarely, none of its sections repeats often enough.
+    frequent = counts >= SECTION_EVIDENCE[0]
+    starts, numbers = found.starts[frequent], found.numbers[frequent]
+    sections, owners = np.array(site.sections, np.int64).view(np.uint64), site.owners[starts]
+    held = np.sort(numbers << 32 | owners)
+    held = held[run_starts(held)]
+    tally = _tally(sizes, notes, hashes[held >> 32] ^ sections[held & 0xFFFFFFFF])
+    places = np.searchsorted(tally.keys, hashes[numbers] ^ sections[owners])
+    notes.update(starts=starts.astype(np.uint32), places=places.astype(np.uint32))
+    return tally
+
+
+def _count_votes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Settle what each page repeats, and count the paths at which pages have their prose."""
+    sizes, template = _named(notes, totals), _least_pages(TEMPLATE_EVIDENCE, notes["pages"])
+    in_sections = site.per_block(notes.pop("starts"), totals[notes.pop("places")])
+    # Where most pages are near copies, their story looks like template. The pages that repeat
+    # about as much as they do keep it, while the others still lose the real template.
+    mirror = 2 * sizes["near copies"] > notes["pages"]
+    story = COVERED_SHARE * sizes["copied text"] / sizes["near copies"] if mirror else np.inf
+    votes = Counter()
+    for number, (section, in_section) in enumerate(zip(site.sections, in_sections)):
+        page = _Page(site.pages[number], notes["shared_by"][number])
+        copied = mirror and _share_below(page, template) < OWN_SHARE
+        if copied or _repeated_chars(page, template) >= story:
+            page = _Page(page.blocks, [1] * len(page.blocks))
+        else:
+            page = _with_section_template(page, in_section, sizes[section], notes["pages"])
+        notes["shared_by"][number] = page.shared_by
+        scores = _holder_scores(page, template)
+        # A path that wins only in other shards has its votes too, so all are asked for.
+        votes.update({held.path: 0 for held in scores})
+        votes[max(scores, key=scores.get).path] += 1
     return _tally(votes, notes)
 
 
 def _count_boxes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     """Find the cores. For each path of a box, count blocks and repeats over original pages."""
-    votes = Counter(dict(zip(notes["names"], totals.tolist())))
-    template, boxes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter()
-    pages = list(map(_Page, site.pages, notes["shared_by"]))
-    if mirror := 2 * votes["near copies"] > notes["pages"]:
-        pages = [_unshared(page) for page in pages]
-    notes.update(shared_by=[page.shared_by for page in pages], cores=[])
-    for page in pages:
+    votes, template = _named(notes, totals), _least_pages(TEMPLATE_EVIDENCE, notes["pages"])
+    boxes, notes["cores"] = Counter(), []
+    for page in map(_Page, site.pages, notes["shared_by"]):
         scores = _holder_scores(page, template)
-        holder = max(scores, key=lambda held: scores[held] * (1 + votes[mirror, held.path]))
+        holder = max(scores, key=lambda held: scores[held] * (1 + votes[held.path]))
         notes["cores"].append(core := _core(page, holder, template))
         # Other pages add nothing, but need the totals of their boxes all the same.
         original = page.shared_by[core] == 1
@@ -225,12 +274,12 @@ def _count_boxes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     return _tally(boxes, notes)
 
 
-_STEPS = (_count_substrings, _count_votes, _count_boxes)
+_STEPS = (_count_substrings, _count_sections, _count_votes, _count_boxes)
 
 
 def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[str]:
     """The main text of each page, once all steps have counted."""
-    boxes = dict(zip(notes["names"], totals.tolist()))
+    boxes = _named(notes, totals)
     rates = {
         path: boxes["repeated", path] / count
         for (kind, path), count in boxes.items()
@@ -246,20 +295,44 @@ def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[str]:
     return texts
 
 
-def _tally(counts: Counter, notes: dict) -> Tally:
-    """The counts under hashes of their names, which are noted in the same order."""
-    hashes = {name: xxhash.xxh3_64_intdigest(repr(name).encode()) for name in counts}
-    names = notes["names"] = sorted(hashes, key=hashes.get)
-    keys = np.array([hashes[name] for name in names], np.uint64)
-    return Tally(keys, np.array([counts[name] for name in names], np.int64))
+def _tally(named: Counter, notes: dict, hashes: np.ndarray | tuple = ()) -> Tally:
+    """The counts of some names, whose places are noted, and how often each of the hashes occurs."""
+    own = np.array([xxhash.xxh3_64_intdigest(repr(name).encode()) for name in named], np.uint64)
+    keys, counts = np.unique(np.asarray(hashes, np.uint64), return_counts=True)
+    keys, counts = np.append(own, keys), np.append(list(named.values()), counts)
+    order = np.argsort(keys)
+    notes["names"] = dict(zip(named, np.searchsorted(keys[order], own).tolist()))
+    return Tally(keys[order], counts[order])
+
+
+def _named(notes: dict, totals: np.ndarray) -> Counter:
+    return Counter({name: int(totals[place]) for name, place in notes["names"].items()})
 
 
 def _least_pages(evidence: tuple[int, float], pages: int) -> float:
     return max(evidence[0], evidence[1] * pages)
 
 
-def _unshared(page: _Page) -> _Page:
-    return _Page(page.blocks, [1] * len(page.blocks))
+def _with_section_template(page: _Page, in_section: list[int], section: int, host: int) -> _Page:
+    """Count a block of the section's template as if that share of the host's pages had it."""
+    least, template = _least_pages(SECTION_EVIDENCE, section), _least_pages(TEMPLATE_EVIDENCE, host)
+    counts = [
+        max(shared_by, count * host / section) if count >= least else shared_by
+        for shared_by, count in zip(page.shared_by, in_section)
+    ]
+    headlines = [
+        count
+        for block, shared_by, count in zip(*page, counts)
+        if block.element.tag == "h1" and shared_by < template
+    ]
+    # A section that repeats the page's headline or all its text holds versions of one story.
+    scaled, retold = _Page(page.blocks, counts), min(headlines, default=0) >= template
+    return page if retold or _share_below(scaled, template) < OWN_SHARE else scaled
+
+
+def _repeated_chars(page: _Page, pages: float) -> int:
+    """The length of the page's text that is on so many pages or more."""
+    return sum(len(block.text) for block, shared_by in zip(*page) if shared_by >= pages)
 
 
 def _share_below(page: _Page, pages: float) -> float:

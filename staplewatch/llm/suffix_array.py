@@ -38,9 +38,9 @@ class Substrings:
         inside = inside[order]
         new = run_starts(np.cumsum(differs)[inside])
         self._size, self._length = len(tokens), length
-        self._starts, self._numbers = order[inside], np.cumsum(new) - 1
-        self._examples = self._starts[new]
-        occurrences = np.sort(self._numbers << 32 | stream[self._starts])
+        self.starts, self.numbers = order[inside], np.cumsum(new) - 1
+        self._examples = self.starts[new]
+        occurrences = np.sort(self.numbers << 32 | stream[self.starts])
         self.streams = np.bincount(occurrences[run_starts(occurrences)] >> 32)
 
     def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
@@ -50,17 +50,18 @@ class Substrings:
             hashes = scramble(hashes ^ token_hashes[offset : offset + len(hashes)])
         return hashes[self._examples]
 
-    def covering(self, counts: np.ndarray) -> np.ndarray:
-        """For each token, the largest count of a substring around it, and one at least."""
-        starting_here = np.ones(self._size, np.int64)
-        starting_here[self._starts] = counts[self._numbers]
-        covering = starting_here.copy()
-        for back in range(1, self._length):
-            np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
-        return covering
+
+def covering(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``size`` tokens, the largest count of a substring around it, and one at least."""
+    starting_here = np.ones(size, np.int64)
+    starting_here[starts] = counts
+    largest = starting_here.copy()
+    for back in range(1, length):
+        np.maximum(largest[back:], starting_here[:-back], out=largest[back:])
+    return largest
 
 
 def streams_sharing(tokens: np.ndarray, stream: np.ndarray, min_tokens: int) -> np.ndarray:
     """For each token, the most streams that share one substring of ``min_tokens`` around it."""
-    substrings = Substrings(tokens, stream, min_tokens)
-    return substrings.covering(substrings.streams)
+    found = Substrings(tokens, stream, min_tokens)
+    return covering(len(tokens), found.starts, found.streams[found.numbers], min_tokens)

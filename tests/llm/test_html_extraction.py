@@ -105,6 +105,38 @@ def test_a_host_of_copies_keeps_its_text(spark):
     assert_same_rows(extract(spark, rows), [(n, url, f"{text} {n}") for n, url, _ in rows])
 
 
+@pytest.mark.parametrize("shard_pages", [256, 10])
+def test_template_is_found_in_small_sections_and_beside_near_copies(spark, shard_pages):
+    notice, story, made = prose("notice", 25), prose("story", 300), []
+    for n in range(40):
+        own, folder = prose(n, 60), "fr" if n < 6 else "en"
+        page = f"<p>{own}<p>{notice if n < 6 else ''}"
+        made.append((f"http://folders.example/{folder}/{n}", page, own))
+        made.append((f"http://declared.example/{n}", f'<html lang="{folder}">{page}', own))
+        text = own if n < 15 else f"{story} {n}"
+        made.append((f"http://mirror.example/{n}", f"<p>{text}<p>{notice}", text))
+    # Nothing tells a near copy's story from its template, so it keeps both.
+    made = [(url, page, text + f" {notice}" * (story in text)) for url, page, text in made]
+    longer = [story, notice, prose("update", 30)]
+    made.append(("http://mirror.example/longer", "<p>".join(longer), " ".join(longer)))
+    for n in range(5):
+        made.append((f"http://folders.example/drafts/{n}", f"<p>{story} {n}", f"{story} {n}"))
+    found = extract(spark, [(0, url, page) for url, page, _ in made], shard_pages=shard_pages)
+    assert_same_rows(found, [(0, url, text) for url, _, text in made])
+
+
+@pytest.mark.parametrize("shard_pages", [256, 1])
+def test_the_other_pages_of_the_host_show_which_box_is_the_article(spark, shard_pages):
+    rows, expected = [], []
+    for n in range(20):
+        article = [prose(f"{n} {part}", 30) for part in "ab"]
+        remarks = [prose(f"{n} {part}", 150 if n < 3 else 5) for part in "cd"]
+        page = "<table><td class=a><p>{}<p>{}<td class=b><p>{}<p>{}".format(*article, *remarks)
+        rows.append((n, "http://a.example/", page))
+        expected.append((n, "http://a.example/", " ".join(article)))
+    assert_same_rows(extract(spark, rows, shard_pages=shard_pages), expected)
+
+
 def test_a_flood_of_one_row_does_not_scatter_the_other_pages_of_its_host(spark):
     made = [(n, f"http://a.example/{n}", *made_up_page("flat", n, n)) for n in range(12)]
     made += made[:1] * 1500
