@@ -11,7 +11,7 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
 CONTEXT_CHARS = 32
 
 # Every generator needs one of these, so most texts are done after a single scan.
-TRIGGER = r"[0-9@]| dot |[\[(]at[\])]"
+TRIGGER = r"[0-9@]| (?:dot |at [\w-]++\.[A-Za-z])|[\[(](?:at|dot)[\])]|:\p{XDigit}{0,4}:"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from staplewatch.llm import jobs
+from staplewatch.llm import jobs, pii_candidates
 from staplewatch.llm.pii import find_personal_data, fit_redactor, redact
 from staplewatch.llm.pii_examples import starter_examples
 from tests.llm.support import awkward_texts, document_table, documents, write_table
@@ -36,6 +36,21 @@ def redactor(spark):
     return fit_redactor(starter_examples(spark))
 
 
+def test_the_prefilter_hides_no_candidate(spark, monkeypatch):
+    ats = [" at ", "[at]", " (at) ", " @ "]
+    dots = [".", " dot ", " [dot] ", "(dot)"]
+    texts = [f"write to ann{at}my-site{dot}org" for at in ats for dot in dots]
+    texts += ["from dead:beef::cafe", "from ::a", "from AB:CD:EF"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+
+    def found():
+        return dict(rows.selectExpr("text", pii_candidates.candidates("text")).collect())
+
+    filtered = found()
+    monkeypatch.setattr(pii_candidates, "TRIGGER", "^")
+    assert filtered == found() and all(filtered.values())
+
+
 def test_certain_spans_match_plain_regular_expressions(spark, sample_dir, tmp_path):
     rng = random.Random(0)
     bits = "a@b.c _ @ . - + ( ) é 😀 \ufeff \n 0 00 25 256 1.2.3 +49"
