@@ -40,10 +40,12 @@ def newer_than_stored(
 
     Upserting just these rows makes a merge repeatable and independent of the order of batches.
     """
-    versioned = narrow_to_keys(drop_incomplete(stored, version), arrivals, key)
-    held = versioned.select(*key, F.struct(*version).alias("_held"))
+    latest, versioned = latest_per_key(arrivals, key, version), drop_incomplete(stored, version)
+    if versioned.isEmpty():
+        return latest
+    held = narrow_to_keys(versioned, arrivals, key).select(*key, F.struct(*version).alias("_held"))
     return (
-        join_on_key(latest_per_key(arrivals, key, version), held, key, "left")
+        join_on_key(latest, held, key, "left")
         .where(F.isnull("_held") | (F.struct(*version) > F.col("_held")))
         .drop("_held")
     )

@@ -29,8 +29,9 @@ def merge_newer(
 
 def store_prices(draft: Draft, prices: DataFrame) -> DataFrame:
     """Start the table of current prices from a full pull, which any update supersedes."""
-    quotes = updates.unversioned(prices.select(*QUOTE_COLUMNS))
-    return draft.write(CURRENT_PRICES, quotes, BY_MONTH_AND_SERIES)
+    stored = draft.write(CURRENT_PRICES, updates.unversioned(prices.select(*QUOTE_COLUMNS)))
+    draft.partition_on_merge(CURRENT_PRICES, BY_MONTH_AND_SERIES)
+    return stored
 
 
 def merge_price_updates(draft: Draft, arrivals: DataFrame) -> DataFrame:

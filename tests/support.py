@@ -3,7 +3,9 @@
 import io
 import math
 import uuid
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -101,6 +103,26 @@ def physical_plan(frame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rows_moved(spark) -> Iterator[Counter]:
+    """Count the rows that are ``shuffled`` and ``written`` by the time the block ends."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    moved, before, tracker = Counter(), newest_job(), spark.sparkContext.statusTracker()
+    yield moved
+    jobs = map(tracker.getJobInfo, range(before + 1, newest_job() + 1))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Skipped stages are soon forgotten.
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def stored_files(frame) -> list[Path]:
     """The files that a DataFrame reads, in name order."""
     return sorted(Path(unquote(urlparse(name).path)) for name in frame.inputFiles())
