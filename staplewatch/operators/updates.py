@@ -69,6 +69,9 @@ def revised_months(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
     It is null where no usable quote is left. The mean is taken afresh, because subtracting a
     replaced outlier from a running sum would leave rounding error behind.
     """
+    month, key = month_start("date"), ["admin1", "commodity", "_month"]
+    arrived = filter_pricetype(arrivals).withColumn("_month", month)
+    quotes = narrow_to_keys(quotes.withColumn("_month", month), arrived, key)
     # Totals first: the join then sees one row per month, however hot a quote key is.
     totals = monthly_totals(clean_prices(quotes))
     return join_on_key(totals, months_of(arrivals), SERIES_MONTH, "left_semi").selectExpr(

@@ -57,7 +57,8 @@ def refresh_mart(draft: Draft, sources: MartSources, arrivals: DataFrame) -> Dat
     """
     if MART_QUOTES not in draft.tables:
         quotes = updates.wholesale_updates(updates.unversioned(sources.prices))
-        draft.write(MART_QUOTES, quotes, BY_MONTH_AND_SERIES)
+        draft.write(MART_QUOTES, quotes)
+        draft.partition_on_merge(MART_QUOTES, BY_MONTH_AND_SERIES)
     weather = marts.weather_monthly(sources.weather_daily)
     months = revise_months(draft, MART_QUOTES, arrivals)
     old_mart = draft.read(MART, updates.months_of(arrivals))

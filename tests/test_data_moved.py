@@ -64,3 +64,10 @@ def test_a_growing_table_goes_from_years_to_months(spark, tmp_path, monkeypatch)
             draft.upsert("a", rows.where(batch), ["id", "day"])
         assert draft.tables["a"].partitioning.yearly == yearly
     assert_same_rows(warehouse.read("a"), rows)
+
+
+def test_a_refresh_shuffles_all_months_only_to_build_the_mart(spark, market_dir):
+    with rows_moved(spark) as moved:
+        changes = upserts.incremental_mart_refresh(spark, market_dir)
+        assert_matches_sql(changes, upserts_sql.MART_CHANGES, market_dir)
+    assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
