@@ -8,6 +8,7 @@ from staplewatch.distributed import bloom, joins
 from staplewatch.plans import upserts, upserts_sql
 from staplewatch.sources import partitioning
 from staplewatch.sources.warehouse import Warehouse
+from staplewatch.streaming import jobs
 from tests.support import assert_matches_sql, assert_same_rows, deliver, quote, rows_moved
 
 QUOTES = 24_000
@@ -71,3 +72,10 @@ def test_a_refresh_shuffles_all_months_only_to_build_the_mart(spark, market_dir)
         changes = upserts.incremental_mart_refresh(spark, market_dir)
         assert_matches_sql(changes, upserts_sql.MART_CHANGES, market_dir)
     assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
+
+
+def test_a_stream_shuffles_all_months_only_to_seed_the_mart(spark, market_dir):
+    with rows_moved(spark) as moved:
+        mart = jobs.stream_mart_upsert(spark, market_dir)
+    assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
+    assert_matches_sql(mart, upserts_sql.REFRESHED_MART, market_dir)
