@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from staplewatch.distributed import bloom, joins
-from staplewatch.plans import upserts, upserts_sql
+from staplewatch.plans import studies, upserts, upserts_sql
+from staplewatch.plans.builds import MART
 from staplewatch.sources import partitioning
 from staplewatch.sources.warehouse import Warehouse
 from staplewatch.streaming import jobs
@@ -79,3 +80,11 @@ def test_a_stream_shuffles_all_months_only_to_seed_the_mart(spark, market_dir):
         mart = jobs.stream_mart_upsert(spark, market_dir)
     assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
     assert_matches_sql(mart, upserts_sql.REFRESHED_MART, market_dir)
+
+
+def test_an_analysis_gets_its_mart_for_one_shuffle_of_all_months(spark, market_dir, monkeypatch):
+    monkeypatch.setattr(studies, "write_mart_analysis", lambda draft, _: draft.read(MART))
+    with rows_moved(spark) as moved:
+        mart = studies.analysis_from_stored_mart(spark, market_dir)
+    assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
+    assert_matches_sql(mart, upserts_sql.REFRESHED_MART, market_dir)
