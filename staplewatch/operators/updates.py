@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staplewatch.distributed.joins import join_on_key, latest_per_key, narrow_to_keys
+from staplewatch.distributed.joins import join_on_key, latest_per_key, narrow_to_keys, without_keys
 from staplewatch.functions.calendar import month_start
 from staplewatch.functions.numbers import NOISE
 from staplewatch.operators.cleaning import clean_prices, filter_pricetype
@@ -53,8 +53,7 @@ def newer_than_stored(
 
 def quotes_in_force(prices: DataFrame, winners: DataFrame) -> DataFrame:
     """The quotes after each winning update has replaced all quotes of its key."""
-    untouched = join_on_key(prices, winners.select(*QUOTE_KEY), QUOTE_KEY, "left_anti")
-    return untouched.union(winners.select(*prices.columns))
+    return without_keys(prices, winners, QUOTE_KEY).union(winners.select(*prices.columns))
 
 
 def months_of(quotes: DataFrame) -> DataFrame:

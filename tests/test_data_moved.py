@@ -5,9 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from staplewatch.distributed import bloom, joins
+from staplewatch.operators.updates import latest_updates, quotes_in_force
 from staplewatch.plans import studies, upserts, upserts_sql
 from staplewatch.plans.builds import MART
 from staplewatch.sources import partitioning
+from staplewatch.sources.tables import read_tables
 from staplewatch.sources.warehouse import Warehouse
 from staplewatch.streaming import jobs
 from tests.support import assert_matches_sql, assert_same_rows, deliver, quote, rows_moved
@@ -88,3 +90,11 @@ def test_an_analysis_gets_its_mart_for_one_shuffle_of_all_months(spark, market_d
         mart = studies.analysis_from_stored_mart(spark, market_dir)
     assert QUOTES <= moved["shuffled"] < 1.6 * QUOTES
     assert_matches_sql(mart, upserts_sql.REFRESHED_MART, market_dir)
+
+
+def test_quotes_without_an_update_are_not_shuffled(spark, market_dir):
+    prices, updates = read_tables(spark, market_dir, "prices", "price_updates")
+    expected = f"SELECT * EXCLUDE (update_id) FROM ({upserts_sql.MERGED_PRICES})"
+    with rows_moved(spark) as moved:
+        assert_matches_sql(quotes_in_force(prices, latest_updates(updates)), expected, market_dir)
+    assert 0 < moved["shuffled"] < QUOTES / 4
