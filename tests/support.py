@@ -105,7 +105,7 @@ def physical_plan(frame) -> str:
 
 @contextmanager
 def rows_moved(spark) -> Iterator[Counter]:
-    """Count the rows that are ``shuffled`` and ``written`` by the time the block ends."""
+    """The rows ``shuffled`` and ``written``, and the ``shuffled_bytes``, once the block ends."""
     context = spark.sparkContext._jsc.sc()
 
     def newest_job() -> int:
@@ -121,6 +121,7 @@ def rows_moved(spark) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            moved.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 def stored_files(frame) -> list[Path]:

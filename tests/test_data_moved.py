@@ -1,12 +1,13 @@
 """Jobs that concern a few rows of a large table must not shuffle the whole of it."""
 
+import random
 from datetime import date, datetime
 
 import pytest
 
-from staplewatch.distributed import bloom, joins
+from staplewatch.distributed import bloom, duplicates, joins
 from staplewatch.operators.updates import latest_updates, quotes_in_force
-from staplewatch.plans import studies, upserts, upserts_sql
+from staplewatch.plans import audits, audits_sql, studies, upserts, upserts_sql
 from staplewatch.plans.builds import MART
 from staplewatch.sources import partitioning
 from staplewatch.sources.tables import read_tables
@@ -15,6 +16,7 @@ from staplewatch.streaming import jobs
 from tests.support import assert_matches_sql, assert_same_rows, deliver, quote, rows_moved
 
 QUOTES = 24_000
+NAME_BYTES = 200
 
 
 @pytest.fixture(scope="module")
@@ -35,11 +37,24 @@ def market_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_names_dir(tmp_path_factory) -> str:
+    """Made-up quotes of markets with long random names. A few keys repeat, one of them often."""
+    folder, chance = tmp_path_factory.mktemp("names"), random.Random(1)
+    prices = [quote(market=chance.randbytes(NAME_BYTES).hex()) for _ in range(QUOTES)]
+    deliver(folder, "prices", [*prices, quote(admin1=None, market="A")])
+    deliver(folder, "prices", [*prices[:5], *[quote(admin1="A", market=None)] * 3000])
+    for name in ("weather_daily", "cpi"):
+        deliver(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(partitioning, "PARTITION_BYTES", 100_000)
     monkeypatch.setattr(joins, "FEW_KEYS", 10)
+    monkeypatch.setattr(duplicates, "KEYS_PER_TASK", 2000)
 
 
 def test_even_a_crowded_filter_leaves_exactly_the_other_keys(spark, monkeypatch):
@@ -98,3 +113,10 @@ def test_quotes_without_an_update_are_not_shuffled(spark, market_dir):
     with rows_moved(spark) as moved:
         assert_matches_sql(quotes_in_force(prices, latest_updates(updates)), expected, market_dir)
     assert 0 < moved["shuffled"] < QUOTES / 4
+
+
+def test_only_keys_that_may_repeat_are_grouped(spark, long_names_dir):
+    with rows_moved(spark) as moved:
+        found = audits.duplicate_keys(spark, long_names_dir)
+        assert_matches_sql(found, audits_sql.DUPLICATE_KEYS, long_names_dir)
+    assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
