@@ -120,3 +120,10 @@ def test_only_keys_that_may_repeat_are_grouped(spark, long_names_dir):
         found = audits.duplicate_keys(spark, long_names_dir)
         assert_matches_sql(found, audits_sql.DUPLICATE_KEYS, long_names_dir)
     assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
+
+
+def test_the_quality_report_does_not_group_all_keys(spark, long_names_dir):
+    with rows_moved(spark) as moved:
+        report = audits.quality_report(spark, long_names_dir)
+        assert_matches_sql(report, audits_sql.QUALITY_REPORT, long_names_dir)
+    assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
