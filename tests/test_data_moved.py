@@ -7,7 +7,7 @@ import pytest
 
 from staplewatch.distributed import bloom, duplicates, joins
 from staplewatch.operators.updates import latest_updates, quotes_in_force
-from staplewatch.plans import audits, audits_sql, studies, upserts, upserts_sql
+from staplewatch.plans import audits, audits_sql, steps, studies, upserts, upserts_sql
 from staplewatch.plans.builds import MART
 from staplewatch.sources import partitioning
 from staplewatch.sources.tables import read_tables
@@ -127,3 +127,10 @@ def test_the_quality_report_does_not_group_all_keys(spark, long_names_dir):
         report = audits.quality_report(spark, long_names_dir)
         assert_matches_sql(report, audits_sql.QUALITY_REPORT, long_names_dir)
     assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
+
+
+def test_the_quality_totals_do_not_group_all_keys(spark, long_names_dir):
+    with rows_moved(spark) as moved:
+        totals = steps.quality_totals(spark, long_names_dir)
+        assert_matches_sql(totals, audits_sql.QUALITY_TOTALS, long_names_dir)
+    assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
