@@ -7,7 +7,7 @@ import pytest
 
 from staplewatch.distributed import bloom, duplicates, joins
 from staplewatch.operators.updates import latest_updates, quotes_in_force
-from staplewatch.plans import audits, audits_sql, steps, studies, upserts, upserts_sql
+from staplewatch.plans import audits, audits_sql, serving, steps, studies, upserts, upserts_sql
 from staplewatch.plans.builds import MART
 from staplewatch.sources import partitioning
 from staplewatch.sources.tables import read_tables
@@ -134,3 +134,11 @@ def test_the_quality_totals_do_not_group_all_keys(spark, long_names_dir):
         totals = steps.quality_totals(spark, long_names_dir)
         assert_matches_sql(totals, audits_sql.QUALITY_TOTALS, long_names_dir)
     assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
+
+
+def test_the_staple_study_does_not_group_all_keys(spark, long_names_dir, tmp_path):
+    with rows_moved(spark) as moved:
+        serving.staple_study(spark, long_names_dir, tmp_path)
+    listed = Warehouse(spark, tmp_path).read("duplicate_keys")
+    assert_matches_sql(listed, audits_sql.DUPLICATE_KEYS, long_names_dir)
+    assert 0 < moved["shuffled_bytes"] < QUOTES * NAME_BYTES / 4
