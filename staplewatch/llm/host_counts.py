@@ -53,7 +53,7 @@ def count_alone(whole: Any, steps: Sequence[Step]) -> tuple[dict, np.ndarray]:
 def count_in_shards(
     rows: DataFrame,
     load: Callable[[pa.Table], Any],
-    steps: Sequence[Step],
+    steps: Sequence[tuple[Step, DataFrame]],
     finish: Callable[[Any, dict, np.ndarray], pa.Table],
     schema: str,
     tasks: int,
@@ -62,11 +62,12 @@ def count_in_shards(
     """What ``finish`` makes of each shard with its last notes and totals.
 
     ``rows`` name their ``host``, their ``shard`` and the host's number of ``shards``. ``load`` must
-    give the same for a shard's rows in any order. The result reads from ``scratch``.
+    give the same for a shard's rows in any order. Each step comes with its own view of the rows,
+    which may leave out the values that it does not read. The result reads from ``scratch``.
     """
 
-    def by_shard(known: DataFrame):
-        both = rows.unionByName(known, allowMissingColumns=True)
+    def by_shard(view: DataFrame, known: DataFrame):
+        both = view.unionByName(known, allowMissingColumns=True)
         return both.repartition(tasks, "host", "shard").groupBy("host", "shard")
 
     def resume(table: pa.Table) -> tuple[Any, dict, np.ndarray]:
@@ -86,21 +87,32 @@ def count_in_shards(
 
     sliced = from_arrow_schema(_SLICES)
     known = rows.sparkSession.createDataFrame([], sliced).limit(0)
-    for step in steps:
-        slices = by_shard(known).applyInArrow(counting(step), sliced)
+    for step, view in steps:
+        slices = by_shard(view, known).applyInArrow(counting(step), sliced)
         ranges = slices.repartition(tasks, "host", "range").groupBy("host", "range")
         known = scratch.store(ranges.applyInArrow(_add_up, sliced))
-    return by_shard(known).applyInArrow(lambda table: finish(*resume(table)), schema)
+    return by_shard(rows, known).applyInArrow(lambda table: finish(*resume(table)), schema)
 
 
 def _pack(counts: np.ndarray) -> bytes:
     return zlib.compress(counts.astype(np.int64).tobytes(), 1)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """The gaps between ascending keys, byte plane by byte plane. The high ones are mostly zero."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return pa.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_keys(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, count)
+    return np.frombuffer(planes.T.tobytes(), np.uint64).cumsum()
+
+
 def _cut_up(tally: Tally, notes: dict, host: str, shard: int, shards: int) -> pa.Table:
     ranges = (tally.keys >> 32) * (shards // SHARDS_PER_RANGE + 1) >> 32
     starts = np.flatnonzero(run_starts(ranges))
-    keys = [part.tobytes() for part in np.split(tally.keys, starts)[1:]]
+    keys = map(_pack_keys, np.split(tally.keys, starts)[1:])
     counts = map(_pack, np.split(tally.counts, starts)[1:])
     numbers = [-1 - shard, *ranges[starts].tolist()]
     places = [[host] * len(numbers), [shard] * len(numbers), numbers]
@@ -112,7 +124,7 @@ def _add_up(slices: pa.Table) -> pa.Table:
     if slices["range"][0].as_py() < 0:
         return slices
     counts = [np.frombuffer(zlib.decompress(part.as_py()), np.int64) for part in slices["values"]]
-    keys = np.frombuffer(b"".join(slices["keys"].to_pylist()), np.uint64)
+    keys = np.concatenate(list(map(_unpack_keys, slices["keys"].to_pylist(), map(len, counts))))
     numbers = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(numbers, np.concatenate(counts))[numbers]
     parts = np.split(totals, np.cumsum([len(part) for part in counts])[:-1])

@@ -117,8 +117,8 @@ def parse_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def pack_blocks(blocks: list[Block]) -> bytes:
-    """The blocks and the layout of the elements around them, so that a page is parsed only once."""
+def pack_layout(blocks: list[Block]) -> bytes:
+    """The blocks' lengths and the elements around them, so that a page is parsed only once."""
     numbers = {None: 0}
     for _, _, element, _ in blocks:
         while element not in numbers:
@@ -128,20 +128,32 @@ def pack_blocks(blocks: list[Block]) -> bytes:
         + tuple(map(numbers.get, (own.parent, own.holder, own.article, own.container, own.box)))
         for own in list(numbers)[1:]
     ]
-    listed = [(markup, text, numbers[element], links) for markup, text, element, links in blocks]
-    plain = json.dumps([elements, listed], ensure_ascii=False, separators=(",", ":")).encode()
+    listed = [(markup, len(text), numbers[own], links) for markup, text, own, links in blocks]
+    return json.dumps([elements, listed], separators=(",", ":")).encode()
+
+
+def pack_texts(blocks: list[Block]) -> bytes:
+    """The blocks' texts, apart from the layout because they are most of a page's size."""
+    plain = "\n".join(block.text for block in blocks).encode()
     return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
-def unpack_blocks(packed: bytes) -> list[Block]:
-    """The blocks that :func:`pack_blocks` was given."""
-    size = int.from_bytes(packed[:8], "little")
-    facts, listed = json.loads(pa.decompress(packed[8:], size, "zstd", asbytes=True))
+def unpack_blocks(layout: bytes, texts: bytes | None) -> list[Block]:
+    """The blocks that were packed. Without ``texts``, each has blanks of its text's length."""
+    facts, listed = json.loads(layout)
+    if texts is None:
+        lines = [" " * length for _, length, _, _ in listed]
+    else:
+        size = int.from_bytes(texts[:8], "little")
+        lines = pa.decompress(texts[8:], size, "zstd", asbytes=True).decode().split("\n")
     elements = [None, *(Element.__new__(Element) for _ in facts)]
     for own, row in zip(elements[1:], facts):
         own.tag, own.path, own.in_main, own.first, own.last = row[:5]
         own.parent, own.holder, own.article, own.container, own.box = [elements[n] for n in row[5:]]
-    return [Block(markup, text, elements[number], links) for markup, text, number, links in listed]
+    return [
+        Block(markup, text, elements[number], links)
+        for (markup, _, number, links), text in zip(listed, lines)
+    ]
 
 
 def _mark_furniture(elements: list[Element]) -> None:

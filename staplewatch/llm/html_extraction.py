@@ -20,10 +20,17 @@ from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.workspace import pin
 from staplewatch.llm.columns import whole_text
 from staplewatch.llm.host_counts import Tally, count_alone, count_in_shards
-from staplewatch.llm.html_blocks import Block, Element, pack_blocks, parse_blocks, unpack_blocks
+from staplewatch.llm.html_blocks import (
+    Block,
+    Element,
+    pack_layout,
+    pack_texts,
+    parse_blocks,
+    unpack_blocks,
+)
 from staplewatch.llm.repeats import Repeats
 from staplewatch.llm.staging import Scratch, store
-from staplewatch.llm.suffix_array import Substrings, covering
+from staplewatch.llm.suffix_array import Substrings, covering, substring_hashes
 from staplewatch.llm.urls import url_host, url_path
 from staplewatch.llm.words import Words, hash_strings, run_starts, split_words
 
@@ -42,6 +49,7 @@ HEADING_CHARS = 60
 SHARDS_PER_TASK = 4
 
 _CARRIED = ["page_id", "url", "copies"]
+_PARSED = ["digest", "layout", "texts"]
 _LANGUAGE = r"""(?i)<html(?=\s)[^<>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
@@ -59,7 +67,7 @@ class _Site:
         for digest, *page in pages:
             # Copies may differ in section and class names. Their order must not decide the choice.
             if digest in distinct:
-                page = min(distinct[digest], page, key=lambda own: (own[0], pack_blocks(own[1])))
+                page = min(distinct[digest], page, key=lambda own: (own[0], pack_layout(own[1])))
             distinct[digest] = page
         self.digests, self.min_tokens = sorted(distinct), min_tokens
         self.sections = [distinct[digest][0] for digest in self.digests]
@@ -77,22 +85,21 @@ class _Site:
         return numbers[self.words.owners]
 
     @cached_property
-    def substrings(self) -> Substrings:
-        return Substrings(self.words.codes, self.owners, self.min_tokens)
-
-    @cached_property
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each substring, and the order that sorts them."""
-        hashes = self.substrings.hashes(hash_strings(self.words.vocabulary)[self.words.codes])
-        return hashes, np.argsort(hashes)
-
-    def per_block(self, starts: np.ndarray, counts: np.ndarray) -> list[list[int]]:
-        """From the pages that hold each substring, those that share what covers each block."""
-        words, ends = self.words, np.cumsum([len(page) for page in self.pages])
-        sharing = covering(len(words.codes), starts, counts, self.min_tokens)
-        ascending = np.sort(words.owners << 32 | sharing) & 0xFFFFFFFF
-        spared = (words.counts[1::2] * (1 - COVERED_SHARE) + 1e-9).astype(int)
-        shared_by = ascending[words.starts[1::2] + spared]
+    def hashes(self) -> np.ndarray:
+        """The hash of the substring that starts at each word."""
+        words = self.words
+        return substring_hashes(hash_strings(words.vocabulary)[words.codes], self.min_tokens)
+
+    def per_block(self, sizes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[list]:
+        """From the pages that hold each substring, those that share what covers each block.
+
+        ``sizes`` are the numbers of words in each block's markup and text, in turn.
+        """
+        owners, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum([*map(len, self.pages)])
+        sharing = covering(len(owners), starts, counts, self.min_tokens)
+        ascending = np.sort(owners << 32 | sharing) & 0xFFFFFFFF
+        spared = (sizes[1::2] * (1 - COVERED_SHARE) + 1e-9).astype(int)
+        shared_by = ascending[np.cumsum(sizes)[::2] + spared]
         return [page.tolist() for page in np.split(shared_by, ends[:-1])]
 
 
@@ -152,20 +159,24 @@ def _extract_sharded_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> Dat
     """The texts of large hosts. Copies of a page meet in one shard, where they count as one."""
 
     def load(rows: pa.Table) -> _Site:
-        blocks = map(unpack_blocks, rows["blocks"].to_pylist())
+        blocks = map(unpack_blocks, rows["layout"].to_pylist(), rows["texts"].to_pylist())
         digests, sections = rows["digest"].to_pylist(), rows["section"].to_pylist()
         return _Site(zip(digests, sections, blocks), min_tokens)
 
     def finish(site: _Site, notes: dict, totals: np.ndarray) -> pa.Table:
         return pa.table({"digest": site.digests, "text": _cut_articles(site, notes, totals)})
 
-    schema = pages.drop("html").schema.add("digest", "binary").add("blocks", "binary")
+    schema = pages.drop("html").schema
+    for name in _PARSED:
+        schema = schema.add(name, "binary")
     with Scratch(pages.sparkSession, "pages", tasks) as scratch:
         parsed = scratch.store(pages.mapInArrow(_parse_pages, schema))
         shard = F.pmod(F.xxhash64("digest"), "shards")
-        shards = parsed.dropna(subset="blocks").drop(*_CARRIED).withColumn("shard", shard)
+        shards = parsed.dropna(subset="layout").drop(*_CARRIED).withColumn("shard", shard)
+        layouts = shards.withColumn("texts", F.lit(None).cast("binary"))
+        steps = [(step, layouts if step in _LAYOUT_STEPS else shards) for step in _STEPS]
         texts = count_in_shards(
-            shards, load, _STEPS, finish, "digest binary, text string", tasks, scratch
+            shards, load, steps, finish, "digest binary, text string", tasks, scratch
         )
         rows = parsed.select(*_CARRIED, "digest").join(texts.hint("merge"), "digest", "left")
         return store(rows.select(*_CARRIED, F.coalesce("text", F.lit("")).alias("text")))
@@ -175,17 +186,18 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn html into a digest and blocks. A task gives equal blocks once, lest copies flood one."""
     seen = set()
     for rows in batches:
-        digests, packed = [], []
+        parsed = []
         columns = (rows[name].to_pylist() for name in ("host", "section", "html"))
         for host, section, html in zip(*columns):
             blocks = parse_blocks(html)
-            digest, body = _digest(blocks, host), pack_blocks(blocks)
-            mark = section, xxhash.xxh3_128_digest(digest + body)
-            digests.append(digest)
-            packed.append(body if blocks and mark not in seen else None)
+            digest, layout = _digest(blocks, host), pack_layout(blocks)
+            mark = section, xxhash.xxh3_128_digest(digest + layout)
+            is_new = blocks and mark not in seen
+            parsed.append((digest, layout, pack_texts(blocks)) if is_new else (digest, None, None))
             seen.add(mark)
-        rows = rows.drop_columns("html").append_column("digest", pa.array(digests, pa.binary()))
-        yield rows.append_column("blocks", pa.array(packed, pa.binary()))
+        for place, name in enumerate(_PARSED):
+            rows = rows.append_column(name, pa.array([page[place] for page in parsed], pa.binary()))
+        yield rows.drop_columns("html")
 
 
 def _digest(blocks: list[Block], host: str = "") -> bytes:
@@ -205,17 +217,20 @@ def _main_texts(pages: list[tuple[int, list[Block]]], min_tokens: int) -> list[s
 
 def _count_substrings(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     """Count the pages, under the key zero, and those that hold each substring, even if just one."""
-    hashes, order = site.hashes
-    counts = site.substrings.streams[order]
-    return Tally(np.insert(hashes[order], 0, 0), np.insert(counts, 0, len(site.pages)))
+    found = Substrings(site.words.codes, site.owners, site.min_tokens)
+    hashes, numbers = np.unique(site.hashes[found.examples], return_inverse=True)
+    counts = np.bincount(numbers, found.streams).astype(np.int64)
+    return Tally(np.insert(hashes, 0, 0), np.insert(counts, 0, len(site.pages)))
 
 
 def _count_sections(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     """Count near copies and, for each section, its pages and those that hold each substring."""
-    found, (hashes, order), counts = site.substrings, site.hashes, np.empty_like(totals[1:])
-    counts[order] = totals[1:]
-    counts = counts[found.numbers]
-    notes.update(pages=int(totals[0]), shared_by=site.per_block(found.starts, counts))
+    # The totals come in the order of the hashes, so no second suffix array is needed to place them.
+    starts = np.flatnonzero(site.owners[: len(site.hashes)] == site.owners[site.min_tokens - 1 :])
+    hashes, numbers = np.unique(site.hashes[starts], return_inverse=True)
+    counts = totals[1:][numbers]
+    notes.update(pages=int(totals[0]), words=site.words.counts)
+    notes["shared_by"] = site.per_block(notes["words"], starts, counts)
     template, sizes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter(site.sections)
     for page in map(_Page, site.pages, notes["shared_by"]):
         copied = _share_below(page, template) < OWN_SHARE
@@ -224,7 +239,7 @@ def _count_sections(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
 
     # What the whole host repeats too rarely, none of its sections repeats often enough.
     frequent = counts >= SECTION_EVIDENCE[0]
-    starts, numbers = found.starts[frequent], found.numbers[frequent]
+    starts, numbers = starts[frequent], numbers[frequent]
     sections, owners = np.array(site.sections, np.int64).view(np.uint64), site.owners[starts]
     held = np.sort(numbers << 32 | owners)
     held = held[run_starts(held)]
@@ -237,7 +252,8 @@ def _count_sections(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
 def _count_votes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     """Settle what each page repeats, and count the paths at which pages have their prose."""
     sizes, template = _named(notes, totals), _least_pages(TEMPLATE_EVIDENCE, notes["pages"])
-    in_sections = site.per_block(notes.pop("starts"), totals[notes.pop("places")])
+    counts = totals[notes.pop("places")]
+    in_sections = site.per_block(notes.pop("words"), notes.pop("starts"), counts)
     # Where most pages are near copies, their story looks like template. The pages that repeat
     # about as much as they do keep it, while the others still lose the real template.
     mirror = 2 * sizes["near copies"] > notes["pages"]
@@ -274,7 +290,9 @@ def _count_boxes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     return _tally(boxes, notes)
 
 
-_STEPS = (_count_substrings, _count_sections, _count_votes, _count_boxes)
+# These ask only how long a text is.
+_LAYOUT_STEPS = (_count_votes, _count_boxes)
+_STEPS = (_count_substrings, _count_sections, *_LAYOUT_STEPS)
 
 
 def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[str]:

@@ -37,18 +37,18 @@ class Substrings:
         inside[: len(last)] = stream[: len(last)] == last
         inside = inside[order]
         new = run_starts(np.cumsum(differs)[inside])
-        self._size, self._length = len(tokens), length
         self.starts, self.numbers = order[inside], np.cumsum(new) - 1
-        self._examples = self.starts[new]
+        self.examples = self.starts[new]
         occurrences = np.sort(self.numbers << 32 | stream[self.starts])
         self.streams = np.bincount(occurrences[run_starts(occurrences)] >> 32)
 
-    def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
-        """A hash of each substring, by which it is known in other suffix arrays."""
-        hashes = np.zeros(max(self._size - self._length + 1, 0), np.uint64)
-        for offset in range(self._length):
-            hashes = scramble(hashes ^ token_hashes[offset : offset + len(hashes)])
-        return hashes[self._examples]
+
+def substring_hashes(token_hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the substring at each position, by which it is known in other suffix arrays."""
+    hashes = np.zeros(max(len(token_hashes) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        hashes = scramble(hashes ^ token_hashes[offset : offset + len(hashes)])
+    return hashes
 
 
 def covering(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from staplewatch.llm import jobs
 from staplewatch.llm.html_extraction import extract_main_text
 from staplewatch.llm.suffix_array import streams_sharing
 from tests.llm.support import frame, prose
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, rows_moved, table_rows
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -144,6 +144,18 @@ def test_a_flood_of_one_row_does_not_scatter_the_other_pages_of_its_host(spark):
     assert_same_rows(found, [(n, url, article) for n, url, _, article in made])
 
 
+def test_steps_that_read_only_the_layout_do_not_shuffle_the_texts(spark, tmp_path):
+    # One long random word per page, which cannot be packed into less than its random bytes.
+    chance, size = random.Random(1), 50_000
+    texts = [(n, "http://a.example/", chance.randbytes(size).hex()) for n in range(20)]
+    folder = str(tmp_path / "pages")
+    spark.createDataFrame(texts, PAGES.names).write.parquet(folder)
+    with rows_moved(spark) as moved:
+        assert_same_rows(extract_main_text(spark.read.parquet(folder), shard_pages=5), texts)
+    # The texts move three times packed, and once as plain text of twice that size.
+    assert 0 < moved["shuffled_bytes"] < 6.5 * size * len(texts)
+
+
 def test_awkward_pages(spark):
     long = [prose(number, 30) for number in range(5000)]
     cases = {
