@@ -5,7 +5,7 @@ that the step before it counted. It may add to the notes, and returns the next k
 """
 
 import pickle
-import zlib
+import struct
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from staplewatch.llm.staging import Scratch
 from staplewatch.llm.words import run_starts
 
+SHARD = ["host", "shard"]
+
 # One task adds up a range of keys about as large as the tallies of this many shards.
 SHARDS_PER_RANGE = 4
 
@@ -30,6 +32,8 @@ _SLICES = pa.schema(
         "values": pa.binary(),
     }
 )
+# How many numbers are packed, the bytes of each, and the zero bits that they all end in.
+_HEADER = "<IBB"
 
 
 class Tally(NamedTuple):
@@ -61,70 +65,77 @@ def count_in_shards(
 ) -> DataFrame:
     """What ``finish`` makes of each shard with its last notes and totals.
 
-    ``rows`` name their ``host``, their ``shard`` and the host's number of ``shards``. ``load`` must
-    give the same for a shard's rows in any order. Each step comes with its own view of the rows,
-    which may leave out the values that it does not read. The result reads from ``scratch``.
+    ``rows`` name their ``host``, their ``shard`` and the host's number of ``shards``. If they are
+    bucketed by ``SHARD``, only counts and notes are shuffled. ``load`` must give the same for a
+    shard's rows in any order. Each step comes with its own view of the rows, which may leave out
+    the values that it does not read. The result reads from ``scratch``.
     """
 
-    def by_shard(view: DataFrame, known: DataFrame):
-        both = view.unionByName(known, allowMissingColumns=True)
-        return both.repartition(tasks, "host", "shard").groupBy("host", "shard")
+    def by_shard(view: DataFrame, known: DataFrame | None, work: Callable, result) -> DataFrame:
+        shards = view.groupBy(SHARD)
+        if known is None:
+            return shards.applyInArrow(lambda table: work(table, _SLICES.empty_table()), result)
+        return shards.cogroup(known.groupBy(SHARD)).applyInArrow(work, result)
 
-    def resume(table: pa.Table) -> tuple[Any, dict, np.ndarray]:
-        slices = table.filter(table["range"].is_valid()).sort_by("range")["values"].to_pylist()
+    def resume(table: pa.Table, known: pa.Table) -> tuple[Any, dict, np.ndarray]:
+        slices = known.sort_by("range")["values"].to_pylist()
         notes = pickle.loads(slices[0]) if slices else {}
-        totals = np.frombuffer(b"".join(map(zlib.decompress, slices[1:])), np.int64)
-        return load(table.filter(table["range"].is_null())), notes, totals
+        totals = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, slices[1:])])
+        return load(table), notes, totals.view(np.int64)
 
-    def counting(step: Step) -> Callable[[pa.Table], pa.Table]:
-        def count(table: pa.Table) -> pa.Table:
-            shard, notes, totals = resume(table)
+    def counting(step: Step) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def count(table: pa.Table, known: pa.Table) -> pa.Table:
+            shard, notes, totals = resume(table, known)
             tally = step(shard, notes, totals)
-            [place] = table.select(["host", "shard", "shards"]).drop_null()[:1].to_pylist()
+            [place] = table.select([*SHARD, "shards"])[:1].to_pylist()
             return _cut_up(tally, notes, **place)
 
         return count
 
-    sliced = from_arrow_schema(_SLICES)
-    known = rows.sparkSession.createDataFrame([], sliced).limit(0)
+    sliced, known = from_arrow_schema(_SLICES), None
     for step, view in steps:
-        slices = by_shard(view, known).applyInArrow(counting(step), sliced)
-        ranges = slices.repartition(tasks, "host", "range").groupBy("host", "range")
-        known = scratch.store(ranges.applyInArrow(_add_up, sliced))
-    return by_shard(rows, known).applyInArrow(lambda table: finish(*resume(table)), schema)
-
-
-def _pack(counts: np.ndarray) -> bytes:
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+        slices = by_shard(view, known, counting(step), sliced)
+        ranges = slices.repartition(tasks // SHARDS_PER_RANGE + 1, "host", "range")
+        known = scratch.store(ranges.groupBy("host", "range").applyInArrow(_add_up, sliced))
+    return by_shard(rows, known, lambda table, last: finish(*resume(table, last)), schema)
 
 
-def _pack_keys(keys: np.ndarray) -> bytes:
-    """The gaps between ascending keys, byte plane by byte plane. The high ones are mostly zero."""
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    return pa.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers from zero up, byte plane by byte plane, without the bits that none of them uses."""
+    numbers = numbers.astype("<u8")
+    used = int(np.bitwise_or.reduce(numbers)) or 1
+    shift = (used & -used).bit_length() - 1
+    width = ((used >> shift).bit_length() + 7) // 8
+    planes = (numbers >> shift).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    header = struct.pack(_HEADER, len(numbers), width, shift)
+    return header + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack_keys(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, count)
-    return np.frombuffer(planes.T.tobytes(), np.uint64).cumsum()
+def _unpack(packed: bytes) -> np.ndarray:
+    count, width, shift = struct.unpack_from(_HEADER, packed)
+    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], width * count, "zstd")
+    numbers = np.zeros((count, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        numbers[:, place] = plane
+    return numbers.view("<u8").ravel() << shift
 
 
 def _cut_up(tally: Tally, notes: dict, host: str, shard: int, shards: int) -> pa.Table:
     ranges = (tally.keys >> 32) * (shards // SHARDS_PER_RANGE + 1) >> 32
     starts = np.flatnonzero(run_starts(ranges))
-    keys = map(_pack_keys, np.split(tally.keys, starts)[1:])
+    gaps = (_pack(np.diff(keys, prepend=np.uint64(0))) for keys in np.split(tally.keys, starts)[1:])
     counts = map(_pack, np.split(tally.counts, starts)[1:])
     numbers = [-1 - shard, *ranges[starts].tolist()]
     places = [[host] * len(numbers), [shard] * len(numbers), numbers]
-    return pa.table([*places, [None, *keys], [pickle.dumps(notes), *counts]], schema=_SLICES)
+    return pa.table([*places, [None, *gaps], [pickle.dumps(notes), *counts]], schema=_SLICES)
 
 
 def _add_up(slices: pa.Table) -> pa.Table:
     """Put the host's totals in the place of each shard's counts. Notes pass through."""
     if slices["range"][0].as_py() < 0:
         return slices
-    counts = [np.frombuffer(zlib.decompress(part.as_py()), np.int64) for part in slices["values"]]
-    keys = np.concatenate(list(map(_unpack_keys, slices["keys"].to_pylist(), map(len, counts))))
+    counts = [_unpack(part) for part in slices["values"].to_pylist()]
+    keys = np.concatenate([_unpack(gaps).cumsum() for gaps in slices["keys"].to_pylist()])
     numbers = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(numbers, np.concatenate(counts))[numbers]
     parts = np.split(totals, np.cumsum([len(part) for part in counts])[:-1])

@@ -138,14 +138,16 @@ def pack_texts(blocks: list[Block]) -> bytes:
     return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
+def unpack_texts(texts: bytes) -> list[str]:
+    """The texts that were packed."""
+    size = int.from_bytes(texts[:8], "little")
+    return pa.decompress(texts[8:], size, "zstd", asbytes=True).decode().split("\n")
+
+
 def unpack_blocks(layout: bytes, texts: bytes | None) -> list[Block]:
     """The blocks that were packed. Without ``texts``, each has blanks of its text's length."""
     facts, listed = json.loads(layout)
-    if texts is None:
-        lines = [" " * length for _, length, _, _ in listed]
-    else:
-        size = int.from_bytes(texts[:8], "little")
-        lines = pa.decompress(texts[8:], size, "zstd", asbytes=True).decode().split("\n")
+    lines = [" " * length for _, length, _, _ in listed] if texts is None else unpack_texts(texts)
     elements = [None, *(Element.__new__(Element) for _ in facts)]
     for own, row in zip(elements[1:], facts):
         own.tag, own.path, own.in_main, own.first, own.last = row[:5]

@@ -12,14 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplewatch.distributed.joins import broadcast_if_small
-from staplewatch.distributed.workspace import pin
+from staplewatch.distributed.workspace import default_settings, pin, store_bucketed
 from staplewatch.llm.columns import whole_text
-from staplewatch.llm.host_counts import Tally, count_alone, count_in_shards
+from staplewatch.llm.host_counts import SHARD, Tally, count_alone, count_in_shards
 from staplewatch.llm.html_blocks import (
     Block,
     Element,
@@ -27,10 +28,11 @@ from staplewatch.llm.html_blocks import (
     pack_texts,
     parse_blocks,
     unpack_blocks,
+    unpack_texts,
 )
 from staplewatch.llm.repeats import Repeats
-from staplewatch.llm.staging import Scratch, store
-from staplewatch.llm.suffix_array import Substrings, covering, substring_hashes
+from staplewatch.llm.staging import WRITE_SETTINGS, Scratch, store
+from staplewatch.llm.suffix_array import Substrings, covering, substring_hashes, substring_starts
 from staplewatch.llm.urls import url_host, url_path
 from staplewatch.llm.words import Words, hash_strings, run_starts, split_words
 
@@ -47,6 +49,12 @@ OWN_SHARE = 0.02
 HEADING_CHARS = 60
 
 SHARDS_PER_TASK = 4
+# The pages of large hosts are dealt in this many parts, of which one at a time has shuffle files.
+DEALS = 2
+# The bits of a substring's short hash in a host of one shard. Twice the shards get one bit more.
+SHORT_HASH_BITS = 24
+# The low bits that a short hash always leaves free for the index of a page.
+_PAGE_BITS = 24
 
 _CARRIED = ["page_id", "url", "copies"]
 _PARSED = ["digest", "layout", "texts"]
@@ -62,14 +70,16 @@ class _Page(NamedTuple):
 class _Site:
     """The distinct pages of a host or of one of its shards, from digests, sections and blocks."""
 
-    def __init__(self, pages: Iterable[tuple[bytes, int, list[Block]]], min_tokens: int):
+    def __init__(
+        self, pages: Iterable[tuple[bytes, int, list[Block]]], min_tokens: int, shards: int = 1
+    ):
         distinct = {}
         for digest, *page in pages:
             # Copies may differ in section and class names. Their order must not decide the choice.
             if digest in distinct:
                 page = min(distinct[digest], page, key=lambda own: (own[0], pack_layout(own[1])))
             distinct[digest] = page
-        self.digests, self.min_tokens = sorted(distinct), min_tokens
+        self.digests, self.min_tokens, self.shards = sorted(distinct), min_tokens, shards
         self.sections = [distinct[digest][0] for digest in self.digests]
         self.pages = [distinct[digest][1] for digest in self.digests]
 
@@ -90,6 +100,17 @@ class _Site:
         words = self.words
         return substring_hashes(hash_strings(words.vocabulary)[words.codes], self.min_tokens)
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The words at which a substring starts that ends on the same page."""
+        return substring_starts(self.owners, self.min_tokens)
+
+    @cached_property
+    def short_hashes(self) -> np.ndarray:
+        """For each of the starts, only the leading bits of its hash."""
+        spare = max(64 - SHORT_HASH_BITS - (self.shards - 1).bit_length(), _PAGE_BITS)
+        return self.hashes[self.starts] >> spare << spare
+
     def per_block(self, sizes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[list]:
         """From the pages that hold each substring, those that share what covers each block.
 
@@ -156,34 +177,52 @@ def _extract_whole_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> DataF
 
 
 def _extract_sharded_hosts(pages: DataFrame, min_tokens: int, tasks: int) -> DataFrame:
-    """The texts of large hosts. Copies of a page meet in one shard, where they count as one."""
+    """The texts of large hosts. Copies of a page meet in one shard, where they count as one.
+
+    A page is shuffled once. After that only counts travel, and last the indexes of its blocks.
+    """
 
     def load(rows: pa.Table) -> _Site:
         blocks = map(unpack_blocks, rows["layout"].to_pylist(), rows["texts"].to_pylist())
         digests, sections = rows["digest"].to_pylist(), rows["section"].to_pylist()
-        return _Site(zip(digests, sections, blocks), min_tokens)
+        return _Site(zip(digests, sections, blocks), min_tokens, rows["shards"][0].as_py())
 
     def finish(site: _Site, notes: dict, totals: np.ndarray) -> pa.Table:
-        return pa.table({"digest": site.digests, "text": _cut_articles(site, notes, totals)})
+        kept = pa.array(_cut_articles(site, notes, totals), pa.list_(pa.int32()))
+        return pa.table({"digest": site.digests, "kept": kept})
+
+    # A task does only one of the steps here, so it takes on that many times more shards.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tasks, max(tasks // len(_STEPS), 2 * cores))
+    parsed = _deal_to_shards(pages, tasks)
+    shards = parsed.where("layout IS NOT NULL").drop(*_CARRIED)
+    layouts = shards.withColumn("texts", F.lit(None).cast("binary"))
+    steps = [(step, layouts if step in _LAYOUT_STEPS else shards) for step in _STEPS]
+    with Scratch(pages.sparkSession, "pages", tasks) as scratch:
+        cuts = count_in_shards(
+            layouts, load, steps, finish, "digest binary, kept array<int>", tasks, scratch
+        )
+        cuts = store(parsed.select(*SHARD, "digest").distinct().join(cuts.hint("merge"), "digest"))
+    both = parsed.select(*SHARD, *_CARRIED, "digest", "texts").groupBy(SHARD)
+    schema = pages.select(_CARRIED).schema.add("text", "string")
+    return both.cogroup(cuts.groupBy(SHARD)).applyInArrow(_join_kept_blocks, schema)
+
 
+def _deal_to_shards(pages: DataFrame, tasks: int) -> DataFrame:
+    """The parsed pages, stored by shard. Copies without a layout are spread over their host's."""
+    pages = pages.withColumn("lot", F.xxhash64("page_id", "url", "html"))
     schema = pages.drop("html").schema
     for name in _PARSED:
         schema = schema.add(name, "binary")
-    with Scratch(pages.sparkSession, "pages", tasks) as scratch:
-        parsed = scratch.store(pages.mapInArrow(_parse_pages, schema))
-        shard = F.pmod(F.xxhash64("digest"), "shards")
-        shards = parsed.dropna(subset="layout").drop(*_CARRIED).withColumn("shard", shard)
-        layouts = shards.withColumn("texts", F.lit(None).cast("binary"))
-        steps = [(step, layouts if step in _LAYOUT_STEPS else shards) for step in _STEPS]
-        texts = count_in_shards(
-            shards, load, steps, finish, "digest binary, text string", tasks, scratch
-        )
-        rows = parsed.select(*_CARRIED, "digest").join(texts.hint("merge"), "digest", "left")
-        return store(rows.select(*_CARRIED, F.coalesce("text", F.lit("")).alias("text")))
+    shard = F.expr("pmod(if(layout IS NULL, lot, xxhash64(digest)), shards)")
+    parts = (pages.where(F.pmod("lot", F.lit(DEALS)) == deal) for deal in range(DEALS))
+    parts = (part.mapInArrow(_parse_pages, schema).withColumn("shard", shard) for part in parts)
+    with default_settings(pages.sparkSession, WRITE_SETTINGS):
+        return store_bucketed([part.drop("lot") for part in parts], SHARD, tasks)
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn html into a digest and blocks. A task gives equal blocks once, lest copies flood one."""
+    """Turn html into a digest and blocks. A task gives a layout once, lest copies flood a shard."""
     seen = set()
     for rows in batches:
         parsed = []
@@ -193,13 +232,21 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest, layout = _digest(blocks, host), pack_layout(blocks)
             mark = section, xxhash.xxh3_128_digest(digest + layout)
             is_new = blocks and mark not in seen
-            parsed.append((digest, layout, pack_texts(blocks)) if is_new else (digest, None, None))
+            parsed.append((digest, layout if is_new else None, pack_texts(blocks)))
             seen.add(mark)
         for place, name in enumerate(_PARSED):
             rows = rows.append_column(name, pa.array([page[place] for page in parsed], pa.binary()))
         yield rows.drop_columns("html")
 
 
+def _join_kept_blocks(rows: pa.Table, cuts: pa.Table) -> pa.Table:
+    """The main text of each of a shard's rows. A page without blocks has no cut."""
+    kept = dict(zip(cuts["digest"].to_pylist(), cuts["kept"].to_pylist()))
+    pages = zip(rows["digest"].to_pylist(), map(unpack_texts, rows["texts"].to_pylist()))
+    texts = [" ".join(lines[index] for index in kept.get(digest, ())) for digest, lines in pages]
+    return rows.select(_CARRIED).append_column("text", pa.array(texts, pa.string()))
+
+
 def _digest(blocks: list[Block], host: str = "") -> bytes:
     lines = "".join(f"{block.markup}\t{block.text}\t{block.is_links}\n" for block in blocks)
     return xxhash.xxh3_128_digest(f"{lines}\n{host}".encode())
@@ -211,49 +258,58 @@ def _main_texts(pages: list[tuple[int, list[Block]]], min_tokens: int) -> list[s
     site = _Site(((digest, *page) for digest, page in zip(digests, pages) if page[1]), min_tokens)
     if not site.pages:
         return [""] * len(pages)
-    texts = dict(zip(site.digests, _cut_articles(site, *count_alone(site, _STEPS))))
+    cuts = zip(site.digests, site.pages, _cut_articles(site, *count_alone(site, _STEPS)))
+    texts = {digest: " ".join(page[index].text for index in kept) for digest, page, kept in cuts}
     return [texts.get(digest, "") for digest in digests]
 
 
+def _count_short_hashes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Count the pages that hold each short hash. If that is one, its substring is not shared."""
+    held = np.sort(site.short_hashes | site.owners[site.starts].view(np.uint64))
+    keys = held[run_starts(held)] >> _PAGE_BITS << _PAGE_BITS
+    firsts = np.flatnonzero(run_starts(keys))
+    return Tally(keys[firsts], np.diff(firsts, append=len(keys)))
+
+
 def _count_substrings(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
-    """Count the pages, under the key zero, and those that hold each substring, even if just one."""
-    found = Substrings(site.words.codes, site.owners, site.min_tokens)
-    hashes, numbers = np.unique(site.hashes[found.examples], return_inverse=True)
-    counts = np.bincount(numbers, found.streams).astype(np.int64)
-    return Tally(np.insert(hashes, 0, 0), np.insert(counts, 0, len(site.pages)))
-
-
-def _count_sections(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
-    """Count near copies and, for each section, its pages and those that hold each substring."""
-    # The totals come in the order of the hashes, so no second suffix array is needed to place them.
-    starts = np.flatnonzero(site.owners[: len(site.hashes)] == site.owners[site.min_tokens - 1 :])
-    hashes, numbers = np.unique(site.hashes[starts], return_inverse=True)
-    counts = totals[1:][numbers]
-    notes.update(pages=int(totals[0]), words=site.words.counts)
-    notes["shared_by"] = site.per_block(notes["words"], starts, counts)
-    template, sizes = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter(site.sections)
-    for page in map(_Page, site.pages, notes["shared_by"]):
-        copied = _share_below(page, template) < OWN_SHARE
-        sizes["near copies"] += copied
-        sizes["copied text"] += copied * _repeated_chars(page, template)
-
-    # What the whole host repeats too rarely, none of its sections repeats often enough.
-    frequent = counts >= SECTION_EVIDENCE[0]
-    starts, numbers = starts[frequent], numbers[frequent]
-    sections, owners = np.array(site.sections, np.int64).view(np.uint64), site.owners[starts]
-    held = np.sort(numbers << 32 | owners)
+    """For host and sections, count their pages and those with each substring that may be shared."""
+    keys = np.sort(site.short_hashes)
+    shared = pc.is_in(site.short_hashes, pa.array(keys[run_starts(keys)][totals > 1]))
+    starts = site.starts[shared.to_numpy(zero_copy_only=False)]
+    found = Substrings(site.words.codes, site.owners, site.min_tokens, starts)
+    hashes, sections = site.hashes[found.examples], np.array(site.sections, np.int64).view("u8")
+    held = np.sort(found.numbers << 32 | site.owners[found.starts])
     held = held[run_starts(held)]
-    tally = _tally(sizes, notes, hashes[held >> 32] ^ sections[held & 0xFFFFFFFF])
-    places = np.searchsorted(tally.keys, hashes[numbers] ^ sections[owners])
-    notes.update(starts=starts.astype(np.uint32), places=places.astype(np.uint32))
+    tally = _tally(
+        Counter(site.sections, pages=len(site.pages)),
+        notes,
+        np.append(hashes, hashes[held >> 32] ^ sections[held & 0xFFFFFFFF]),
+        np.append(found.streams, np.ones_like(held)),
+    )
+    asked = site.hashes[starts], site.hashes[starts] ^ sections[site.owners[starts]]
+    notes["places"] = np.searchsorted(tally.keys, asked).astype(np.uint32)
+    notes.update(words=site.words.counts, gaps=np.diff(starts, prepend=0).astype(np.uint32))
     return tally
 
 
+def _count_copies(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
+    """Note how many pages of the host and of its section share each block; count near copies."""
+    sizes, words, starts = _named(notes, totals), notes.pop("words"), notes.pop("gaps").cumsum()
+    notes.update(pages=sizes["pages"], sections=sizes)
+    for name, places in zip(("shared_by", "in_sections"), notes.pop("places")):
+        notes[name] = site.per_block(words, starts, totals[places])
+    template, copies = _least_pages(TEMPLATE_EVIDENCE, notes["pages"]), Counter()
+    for page in map(_Page, site.pages, notes["shared_by"]):
+        copied = _share_below(page, template) < OWN_SHARE
+        copies["near copies"] += copied
+        copies["copied text"] += copied * _repeated_chars(page, template)
+    return _tally(copies, notes)
+
+
 def _count_votes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
     """Settle what each page repeats, and count the paths at which pages have their prose."""
-    sizes, template = _named(notes, totals), _least_pages(TEMPLATE_EVIDENCE, notes["pages"])
-    counts = totals[notes.pop("places")]
-    in_sections = site.per_block(notes.pop("words"), notes.pop("starts"), counts)
+    sizes, in_sections = _named(notes, totals) + notes.pop("sections"), notes.pop("in_sections")
+    template = _least_pages(TEMPLATE_EVIDENCE, notes["pages"])
     # Where most pages are near copies, their story looks like template. The pages that repeat
     # about as much as they do keep it, while the others still lose the real template.
     mirror = 2 * sizes["near copies"] > notes["pages"]
@@ -291,36 +347,36 @@ def _count_boxes(site: _Site, notes: dict, totals: np.ndarray) -> Tally:
 
 
 # These ask only how long a text is.
-_LAYOUT_STEPS = (_count_votes, _count_boxes)
-_STEPS = (_count_substrings, _count_sections, *_LAYOUT_STEPS)
+_LAYOUT_STEPS = (_count_copies, _count_votes, _count_boxes)
+_STEPS = (_count_short_hashes, _count_substrings, *_LAYOUT_STEPS)
 
 
-def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[str]:
-    """The main text of each page, once all steps have counted."""
+def _cut_articles(site: _Site, notes: dict, totals: np.ndarray) -> list[list[int]]:
+    """The indexes of the blocks of each page's main text, once all steps have counted."""
     boxes = _named(notes, totals)
     rates = {
         path: boxes["repeated", path] / count
         for (kind, path), count in boxes.items()
         if kind == "seen" and count >= ARTICLE_EVIDENCE[0]
     }
-    texts = []
+    cuts = []
     for page, core in zip(map(_Page, site.pages, notes["shared_by"]), notes["cores"]):
         evidence = ARTICLE_EVIDENCE if page.blocks[core].element.article else TEMPLATE_EVIDENCE
         least = _least_pages(evidence, notes["pages"])
         dropped = _boilerplate(page, core, rates, least)
         run = _article_run(page, core, dropped, _headline(page, least))
-        texts.append(" ".join(page.blocks[index].text for index in run if not dropped[index]))
-    return texts
+        cuts.append([index for index in run if not dropped[index]])
+    return cuts
 
 
-def _tally(named: Counter, notes: dict, hashes: np.ndarray | tuple = ()) -> Tally:
-    """The counts of some names, whose places are noted, and how often each of the hashes occurs."""
+def _tally(
+    named: Counter, notes: dict, hashes: np.ndarray | tuple = (), counts: np.ndarray | tuple = ()
+) -> Tally:
+    """The counts of some names, whose places are noted, and the summed counts of the hashes."""
     own = np.array([xxhash.xxh3_64_intdigest(repr(name).encode()) for name in named], np.uint64)
-    keys, counts = np.unique(np.asarray(hashes, np.uint64), return_counts=True)
-    keys, counts = np.append(own, keys), np.append(list(named.values()), counts)
-    order = np.argsort(keys)
-    notes["names"] = dict(zip(named, np.searchsorted(keys[order], own).tolist()))
-    return Tally(keys[order], counts[order])
+    keys, places = np.unique(np.append(own, np.asarray(hashes, np.uint64)), return_inverse=True)
+    notes["names"] = dict(zip(named, places[: len(own)].tolist()))
+    return Tally(keys, np.bincount(places, np.append([*named.values()], counts)).astype(np.int64))
 
 
 def _named(notes: dict, totals: np.ndarray) -> Counter:

@@ -28,13 +28,18 @@ class Substrings:
     """The distinct substrings of ``length`` tokens, and for each how many ``streams`` hold it.
 
     ``stream`` numbers the concatenated stream that each token is from. A longer repeat is a chain
-    of overlapping substrings of that length, so the suffixes need no deeper sorting.
+    of overlapping substrings of that length, so the suffixes need no deeper sorting. If only the
+    substrings at some ``starts`` are wanted, just their tokens are sorted.
     """
 
-    def __init__(self, tokens: np.ndarray, stream: np.ndarray, length: int):
-        order, differs = suffix_array(tokens, length)
-        last, inside = stream[length - 1 :], np.zeros(len(tokens), bool)
-        inside[: len(last)] = stream[: len(last)] == last
+    def __init__(
+        self, tokens: np.ndarray, stream: np.ndarray, length: int, starts: np.ndarray | None = None
+    ):
+        starts = substring_starts(stream, length) if starts is None else starts
+        covered = np.flatnonzero(covering(len(tokens), starts, np.full(len(starts), 2), length) > 1)
+        order, differs = suffix_array(tokens[covered], length)
+        order, inside = covered[order], np.zeros(len(tokens), bool)
+        inside[starts] = True
         inside = inside[order]
         new = run_starts(np.cumsum(differs)[inside])
         self.starts, self.numbers = order[inside], np.cumsum(new) - 1
@@ -43,6 +48,12 @@ class Substrings:
         self.streams = np.bincount(occurrences[run_starts(occurrences)] >> 32)
 
 
+def substring_starts(stream: np.ndarray, length: int) -> np.ndarray:
+    """The positions from which ``length`` tokens belong to one stream."""
+    last = stream[length - 1 :]
+    return np.flatnonzero(stream[: len(last)] == last)
+
+
 def substring_hashes(token_hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the substring at each position, by which it is known in other suffix arrays."""
     hashes = np.zeros(max(len(token_hashes) - length + 1, 0), np.uint64)

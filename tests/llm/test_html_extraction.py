@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staplewatch.llm import jobs
+from staplewatch.llm import html_extraction, jobs
 from staplewatch.llm.html_extraction import extract_main_text
 from staplewatch.llm.suffix_array import streams_sharing
 from tests.llm.support import frame, prose
@@ -156,6 +156,25 @@ def test_steps_that_read_only_the_layout_do_not_shuffle_the_texts(spark, tmp_pat
     assert 0 < moved["shuffled_bytes"] < 6.5 * size * len(texts)
 
 
+def test_a_large_host_shuffles_its_texts_once_and_few_bits_for_each_word(spark, tmp_path):
+    chance, words = random.Random(1), 20_000
+    texts = [(n, "http://a.example/", chance.randbytes(3 * words).hex(" ", 3)) for n in range(20)]
+    folder, tables = str(tmp_path / "pages"), spark.catalog.listTables()
+    spark.createDataFrame(texts, PAGES.names).write.parquet(folder)
+    with rows_moved(spark) as moved:
+        assert_same_rows(extract_main_text(spark.read.parquet(folder), shard_pages=5), texts)
+    # A packed word takes under four bytes and its short hash under two. A whole hash takes eight.
+    assert 0 < moved["shuffled_bytes"] < 6.5 * words * len(texts)
+    assert spark.catalog.listTables() == tables
+
+
+def test_substrings_that_share_only_a_short_hash_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "SHORT_HASH_BITS", 1)
+    made = [(n, f"http://a.example/{n}", *made_up_page("opaque", n, n)) for n in range(24)]
+    found = extract(spark, [row[:3] for row in made], shard_pages=6)
+    assert_same_rows(found, [(n, url, article) for n, url, _, article in made])
+
+
 def test_awkward_pages(spark):
     long = [prose(number, 30) for number in range(5000)]
     cases = {
