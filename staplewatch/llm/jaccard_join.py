@@ -32,6 +32,7 @@ from staplewatch.llm.shingles import (
     profile_documents,
 )
 from staplewatch.llm.staging import Scratch
+from staplewatch.llm.worker_memory import releasing
 
 TILE = ["band", "shingle"]
 
@@ -218,4 +219,4 @@ def _similar(
     for side in ("first", "second"):
         payload = sets.select("doc_id", "size", column).toDF(side, f"{side}_size", f"{side}_set")
         pairs = pairs.join(payload, side)
-    return pairs.mapInArrow(keep, "first long, second long")
+    return pairs.mapInArrow(releasing(keep), "first long, second long")

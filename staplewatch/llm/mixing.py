@@ -24,6 +24,7 @@ from staplewatch.llm.columns import draw, whole_text
 from staplewatch.llm.labellers import PUNCTUATION
 from staplewatch.llm.staging import Scratch
 from staplewatch.llm.words import hash_strings, portions, split_words
+from staplewatch.llm.worker_memory import release_memory
 
 # For each margin, a number for each of its levels. None stands for null and all unnamed levels.
 Levels = Mapping[str, Mapping[str | None, float]]
@@ -235,7 +236,9 @@ def describe_text(text: Column | str, topics: int) -> Column:
 
     @F.arrow_udf("topic int, n_tokens long")
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe_portion(texts[part]) for part in portions(texts)])
+        described = [describe_portion(texts[part]) for part in portions(texts)]
+        release_memory()
+        return pa.concat_arrays(described)
 
     # It is deterministic, but declared so Spark would run it again for a filter on its result.
     return describe.asNondeterministic()(whole_text(text)).alias("described")

@@ -21,6 +21,7 @@ from staplewatch.llm.cutting_stock import plan_patterns
 from staplewatch.llm.staging import store
 from staplewatch.llm.tokenizing import TextEncoder
 from staplewatch.llm.words import portions
+from staplewatch.llm.worker_memory import releasing
 
 # Words are looked up once per portion of text, so larger portions encode faster.
 ENCODING_BYTES = 6 << 20
@@ -168,4 +169,4 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> Dat
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return spread(texts, "doc_id").mapInArrow(cut, schema)
+    return spread(texts, "doc_id").mapInArrow(releasing(cut), schema)

@@ -19,6 +19,7 @@ from staplewatch.llm.boosting import sigmoid
 from staplewatch.llm.columns import bounded_sample, whole_text
 from staplewatch.llm.labellers import LABELLERS, cast_votes, echoes, word_shapes
 from staplewatch.llm.words import Words, hash_strings, portions, scramble, split_words
+from staplewatch.llm.worker_memory import release_memory, releasing
 
 FEATURE_BITS = 12
 # Shares are taken of this many words more than a text has, so that a few words prove little.
@@ -61,7 +62,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([score_portion(texts[p]) for p in portions(texts)]))
+            scores = np.concatenate([score_portion(texts[part]) for part in portions(texts)])
+            release_memory()
+            return pa.array(scores)
 
         return quality_score(whole_text(text))
 
@@ -77,7 +80,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 8000) -> QualityModel:
     # There is a row for each pattern of votes, so at most three to the number of labellers.
     patterns = (
         docs.select("text")
-        .mapInArrow(_count_patterns, "votes array<tinyint>, n long")
+        .mapInArrow(releasing(_count_patterns), "votes array<tinyint>, n long")
         .groupBy("votes")
         .agg(F.sum("n").alias("n"))
     )
@@ -89,7 +92,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 8000) -> QualityModel:
     worded = docs.where(F.col("text").rlike(r"\S"))
     sample = bounded_sample(worded, int(counts.sum()), sample_size, "doc_id", "text")
     schema = "votes array<tinyint>, features array<smallint>, shares array<float>"
-    return _fit_scorer(sample.mapInArrow(_training_rows, schema).toArrow(), labels)
+    return _fit_scorer(sample.mapInArrow(releasing(_training_rows), schema).toArrow(), labels)
 
 
 def classify_quality(
