@@ -86,6 +86,6 @@ def incremental_mart_refresh(
     """Bring the stored mart up to date with the quote updates and report the changed rows."""
     warehouse, sources = Warehouse(spark, target), MartSources.read(spark, data_dir)
     arrivals = read_table(spark, data_dir, "price_updates")
-    published_mart(warehouse, data_dir, updates.months_of(arrivals))
+    published_mart(warehouse, data_dir, updates.months_of(arrivals), merging=True)
     with warehouse.release() as draft:
         return refresh_mart(draft, sources, arrivals)

@@ -6,6 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from staplewatch.distributed import bloom, duplicates, joins
+from staplewatch.operators import series
+from staplewatch.operators.marts import MART_COLUMNS
 from staplewatch.operators.updates import latest_updates, quotes_in_force
 from staplewatch.plans import audits, audits_sql, serving, steps, studies, upserts, upserts_sql
 from staplewatch.plans.builds import MART
@@ -107,6 +109,30 @@ def test_an_analysis_gets_its_mart_for_one_shuffle_of_all_months(spark, market_d
     assert_matches_sql(mart, upserts_sql.REFRESHED_MART, market_dir)
 
 
+def test_a_first_refresh_writes_quotes_and_mart_twice_each(spark, market_dir, tmp_path):
+    with rows_moved(spark) as moved:
+        upserts.incremental_mart_refresh(spark, market_dir, tmp_path)
+    assert moved["written"] < 4.2 * QUOTES
+    assert len(Warehouse(spark, tmp_path).current().tables[MART].rows) > 1
+
+
+def test_all_analyses_share_one_shuffle_of_the_mart(spark, tmp_path, monkeypatch):
+    mart = spark.range(QUOTES).selectExpr(
+        "nullif('R' || id % 10, 'R0') AS region",
+        "nullif('C' || id div 10 % 20, 'C0') AS commodity",
+        "add_months(date'2010-01-01', nullif(int(id div 200), 0)) AS month",
+        *(f"pmod(hash(id), 99) / 7 AS {name}" for name in MART_COLUMNS[3:]),
+    )
+    with Warehouse(spark, tmp_path).release() as draft:
+        draft.write(MART, mart)
+        expected = studies.write_mart_analysis(draft, "C1")
+        monkeypatch.setattr(series, "ROWS_PER_BUCKET", 5000)
+        with rows_moved(spark) as moved:
+            overview = studies.write_mart_analysis(draft, "C1")
+    assert QUOTES <= moved["shuffled"] < 1.3 * QUOTES
+    assert_same_rows(overview, expected)
+
+
 def test_quotes_without_an_update_are_not_shuffled(spark, market_dir):
     prices, updates = read_tables(spark, market_dir, "prices", "price_updates")
     expected = f"SELECT * EXCLUDE (update_id) FROM ({upserts_sql.MERGED_PRICES})"
