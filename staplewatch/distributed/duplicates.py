@@ -1,4 +1,4 @@
-"""Finding the few repeated keys of a table in which nearly every key is unique."""
+"""Finding the repeated keys of a table, be they few or most, in tasks of bounded size."""
 
 from collections.abc import Iterator, Sequence
 
@@ -13,31 +13,39 @@ from staplewatch.functions.hashing import fingerprint
 KEYS_PER_TASK = 1_000_000
 
 
-def narrow_to_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs more than once, plus a few whose key only hashes alike.
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their count ``n``. Null equals null.
 
-    Grouping by the key would hold every key of a task's input in memory, and shuffle them all.
-    Here only hashes are counted, in as many tasks as keep each to ``KEYS_PER_TASK``.
+    Plain grouping would hold every key of a task's input in memory, and shuffle them all. Here
+    hashes are counted first, and then only the keys whose hash repeats. Both counts take as many
+    tasks as keep each to ``KEYS_PER_TASK``.
     """
-    count = rows.count()
-    if count <= KEYS_PER_TASK:
-        return rows
+    rows, most = rows.select(*key), rows.count()
+    if most > KEYS_PER_TASK:
+        hashes = pin(_count_repeats(rows.select(fingerprint(key)), most).drop("n"))
+        marked, most = rows.select("*", fingerprint(key)), hashes.count()
+        rows = narrow_to_keys(marked, hashes, ["fingerprint"]).drop("fingerprint")
+    return _count_repeats(rows, most)
+
+
+def _count_repeats(keys: DataFrame, most: int) -> DataFrame:
+    """The rows that occur ``n`` times, more than once, among about ``most`` distinct or fewer."""
+    names = keys.columns
+    if most <= KEYS_PER_TASK:
+        return keys.groupBy(names).agg(F.count("*").alias("n")).where("n > 1")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count within each batch, so that a flood of one key does not land on one task."""
         for batch in batches:
-            counted = batch["fingerprint"].value_counts().flatten()
-            yield pa.record_batch(counted, names=["fingerprint", "n"])
-
-    tasks = max(count // KEYS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    repeated = (
-        rows.select(fingerprint(key))
-        .mapInArrow(tally, "fingerprint long, n long")
-        .repartition(tasks, "fingerprint")
-        .groupBy("fingerprint")
+            groups = pa.table(batch).group_by(names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
+            yield from counted.rename_columns([*names, "n"]).to_batches()
+
+    tasks = max(most // KEYS_PER_TASK + 1, keys.sparkSession.sparkContext.defaultParallelism)
+    return (
+        keys.mapInArrow(tally, keys.withColumn("n", F.lit(None).cast("long")).schema)
+        .repartition(tasks, *names)
+        .groupBy(names)
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
-        .drop("n")
     )
-    marked = rows.select("*", fingerprint(key))
-    return narrow_to_keys(marked, pin(repeated), ["fingerprint"]).drop("fingerprint")

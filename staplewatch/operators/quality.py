@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staplewatch.distributed.duplicates import narrow_to_repeats
+from staplewatch.distributed.duplicates import repeated_keys
 from staplewatch.distributed.joins import broadcast_if_small
 from staplewatch.distributed.medians import exact_median
 from staplewatch.distributed.workspace import pin
@@ -41,10 +41,7 @@ def null_audit(prices: DataFrame) -> DataFrame:
 def duplicate_keys(prices: DataFrame) -> DataFrame:
     """Quote keys that occur ``n`` times, more than once, the most frequent first."""
     return (
-        narrow_to_repeats(prices.select(*QUOTE_KEY), QUOTE_KEY)
-        .groupBy(*QUOTE_KEY)
-        .agg(F.count("*").alias("n"))
-        .where("n > 1")
+        repeated_keys(prices, QUOTE_KEY)
         .withColumnRenamed("admin1", "region")
         # A sort reads its input twice. This small shuffle keeps it from counting all keys twice.
         .repartition("n", "region", *QUOTE_KEY[1:])
