@@ -5,7 +5,7 @@ import re
 import pytest
 
 from staplewatch.distributed import duplicates, joins
-from staplewatch.plans import audits, audits_sql
+from staplewatch.plans import audits, audits_sql, steps
 from tests.support import assert_matches_sql, deliver, physical_plan, quote
 
 KEYS, KEYS_PER_TASK = 3000, 100
@@ -37,3 +37,9 @@ def test_the_report_lists_repeated_keys_from_tasks_of_bounded_size(spark, twice_
     assert_matches_sql(listed, audits_sql.DUPLICATE_KEYS, twice_dir)
     report = audits.quality_report(spark, twice_dir)
     assert_matches_sql(report, audits_sql.QUALITY_REPORT, twice_dir)
+
+
+def test_the_totals_count_repeated_keys_in_tasks_of_bounded_size(spark, twice_dir):
+    totals = steps.quality_totals(spark, twice_dir)
+    assert tasks_that_group_keys(totals) >= KEYS / KEYS_PER_TASK
+    assert_matches_sql(totals, audits_sql.QUALITY_TOTALS, twice_dir)
